@@ -1,0 +1,133 @@
+"""As-of and interval joins that sort once instead of pairing the rows of a key with each other."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stackwatch.operators.relational import union_all
+from stackwatch.operators.series import Series, latest, row_count, total
+from stackwatch.sources.scratch import materialize
+
+# With no more interval ends than this under any key, each can simply look through those before it.
+_FEW_EDGES = 64
+
+
+def asof_join(
+    rows: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    *,
+    tiebreak: Sequence[str] = (),
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Add to each row the other columns of its key's latest update at or before ``time``.
+
+    They are null where there is no such update. ``tiebreak`` orders updates that share a time, and
+    ``drop_copies`` keeps one of each set of identical rows at no further cost.
+    """
+    added = [name for name in updates.columns if name not in (*keys, time, *tiebreak)]
+    ties = {f"_tie_{name}": F.col(name) for name in tiebreak}
+    packed = updates.withColumns({"_is_row": F.lit(False), **ties, "_update": F.struct(*added)})
+    merged = union_all(
+        [rows.withColumn("_is_row", F.lit(True)), packed.select(*keys, time, "_is_row", *ties, "_update")]
+    )
+    series = Series.of(merged, keys, [time, "_is_row", *ties], drop_copies=drop_copies)
+    filled = series.running(_known=latest(F.col("_update"))).rows
+    return filled.where("_is_row").select(*rows.columns, "_known.*")
+
+
+def interval_join(
+    rows: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    *,
+    start: str,
+    end: str,
+    identity: str,
+    drop_copies: bool = False,
+) -> DataFrame:
+    """Add to each row the interval of its key that covers it, without ever multiplying rows.
+
+    An interval covers ``start <= time < end``; a null end is open. The struct ``cover`` holds the
+    covering interval with the latest start, then the greatest ``identity`` (unique within a key), or
+    null. ``n_covering`` counts all that cover the row.
+    """
+    edges = _edges(intervals, keys, time, start, end, identity)
+    series = Series.of(edges, keys, [time, "_identity"])
+    numbered = series.running(_edge=row_count(), n_covering=total(F.col("_change")))
+    if series.longest <= _FEW_EDGES:
+        timeline = _cover_by_search(numbered.rows, keys, time, end)
+    else:
+        timeline = materialize(_cover_by_blocks(materialize(numbered.rows), keys, series.longest))
+    timeline = timeline.select(*keys, time, "_edge", "cover", "n_covering")
+    joined = asof_join(rows, timeline, keys, time, tiebreak=["_edge"], drop_copies=drop_copies)
+    return joined.withColumn("n_covering", F.coalesce("n_covering", F.lit(0)))
+
+
+def _edges(
+    intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, identity: str
+) -> DataFrame:
+    """One row for each start and each end. ``_interval`` is a struct that sorts by priority."""
+    details = [name for name in intervals.columns if name not in (*keys, start, identity)]
+    ends = F.array(
+        F.struct(F.col(start).alias(time), F.lit(1).alias("_change")),
+        F.struct(F.col(end).alias(time), F.lit(-1).alias("_change")),
+    )
+    return (
+        intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+        .select(
+            *keys,
+            F.col(identity).alias("_identity"),
+            F.struct(start, identity, *details).alias("_interval"),
+            F.inline(ends),
+        )
+        .where(F.col(time).isNotNull())
+    )
+
+
+def _cover_by_search(edges: DataFrame, keys: Sequence[str], time: str, end: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(time, "_identity")
+    started = edges.withColumn("_started", F.collect_list("_interval").over(so_far))
+    still_open = F.filter("_started", lambda interval: interval[end].isNull() | (interval[end] > F.col(time)))
+    return started.withColumn("cover", F.array_max(still_open))
+
+
+def _cover_by_blocks(edges: DataFrame, keys: Sequence[str], most_edges: int) -> DataFrame:
+    """The winning interval after each edge, in O(n log n) rows however the intervals overlap.
+
+    Edge numbers are grouped into aligned blocks of 1, 2, 4, ... numbers. An interval is a union of at
+    most two blocks per size, and an edge lies in one block per size, so the two meet in an equi-join.
+    """
+    levels = most_edges.bit_length()
+    sizes = F.explode(F.lit([2**level for level in range(levels)])).alias("_size")
+
+    def edge_number(change: int) -> Column:
+        return F.max(F.when(F.col("_change") == change, F.col("_edge")))
+
+    spans = edges.groupBy(*keys, "_identity").agg(
+        F.first("_interval").alias("_interval"),
+        edge_number(1).alias("_from"),
+        F.coalesce(edge_number(-1), F.lit(2**levels)).alias("_until"),
+    )
+    # Of the blocks inside a span, only the outermost can lack the partner that forms a larger block.
+    first, last = F.expr("(_from + _size - 1) div _size"), F.expr("_until div _size - 1")
+    unpaired = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
+    block = [*keys, "_size", "_block"]
+    best_of_block = (
+        spans.select("*", sizes)
+        .where(first <= last)
+        .withColumn("_block", F.explode(unpaired))
+        .groupBy(*block)
+        .agg(F.max("_interval").alias("cover"))
+    )
+    best_of_edge = (
+        edges.select(*keys, "_edge", sizes)
+        .withColumn("_block", F.expr("_edge div _size"))
+        .join(best_of_block, block)
+        .groupBy(*keys, "_edge")
+        .agg(F.max("cover").alias("cover"))
+    )
+    return edges.join(best_of_edge, [*keys, "_edge"], "left")
