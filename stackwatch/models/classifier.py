@@ -29,8 +29,7 @@ from stackwatch.sources.versions import VersionedFolder
 BOOSTED_TREES, LOGISTIC_REGRESSION = "boosted_trees", "logistic_regression"
 _FITTED_CLASSES = {BOOSTED_TREES: GBTClassificationModel, LOGISTIC_REGRESSION: LogisticRegressionModel}
 
-_OUTPUTS = {"rawPredictionCol": "_margin", "probabilityCol": "_probability", "predictionCol": "_class"}
-_COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight", **_OUTPUTS}
+_COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
 
 # A training task gets enough input values to be worth starting, and few enough to stay in memory.
 _MIN_VALUES_PER_TASK = 500_000
@@ -66,10 +65,12 @@ class ModelSpec:
     def estimator(self, n_rows: int) -> Estimator:
         if self.model_type == BOOSTED_TREES:
             shape = {"maxIter": self.trees, "maxDepth": self.depth, "stepSize": self.rate}
-            return GBTClassifier(**shape, seed=self.seed, checkpointInterval=5, **_COLUMNS)
-        # MLlib averages the loss over the rows, so 1/n is a penalty of half the squared coefficients.
-        penalty = {"regParam": 1 / n_rows, "standardization": False}
-        return LogisticRegression(**penalty, maxIter=self.max_iterations, tol=1e-8, **_COLUMNS)
+            estimator = GBTClassifier(**shape, seed=self.seed, checkpointInterval=5, **_COLUMNS)
+        else:
+            # MLlib averages the loss over the rows, so 1/n is a penalty of half the squared coefficients.
+            penalty = {"regParam": 1 / n_rows, "standardization": False}
+            estimator = LogisticRegression(**penalty, maxIter=self.max_iterations, tol=1e-8, **_COLUMNS)
+        return estimator.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class FailureModel:
         """Add ``pred_proba``, the probability of a failure, to a batch or a stream. Null inputs are fine."""
         require_columns(rows, self.features)
         scored = self.classifier.transform(rows.withColumn("_inputs", array_to_vector(self.scaling.filled_array())))
-        return scored.withColumn("pred_proba", vector_to_array(F.col("_probability"))[1]).drop(*_COLUMNS.values())
+        return scored.withColumn("pred_proba", vector_to_array(F.col("_probability"))[1]).drop("_inputs", "_probability")
 
     def outcomes(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The named columns of labelled rows, with the ``positive``, ``alarm`` and score that metrics need."""

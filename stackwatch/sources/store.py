@@ -84,10 +84,6 @@ class StoredTable:
             raise ValueError("only a table with keys can be upserted")
         self.append(keep_last(rows, layout.keys, layout.precedence) if layout.precedence else rows)
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table as one folder of final rows, which any reader of the format can use."""
-        return self.replace(self.read())
-
     def _describe(self, rows: DataFrame) -> dict:
         return {"layout": asdict(self.layout), "schema": rows.schema.jsonValue()}
 
@@ -141,3 +137,14 @@ def save_report(rows: DataFrame, folder: str) -> DataFrame:
 def read_saved(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of any table or report that this library saved."""
     return StoredTable(spark, folder).read()
+
+
+def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite a stored table as one folder of final rows, which any reader of its format can use.
+
+    Stop the job that writes the table first.
+    """
+    versions = VersionedFolder(spark, folder)
+    layout = Layout(**versions.description(versions.require("table")[-1])["layout"])
+    table = StoredTable(spark, folder, layout)
+    return table.replace(table.read())

@@ -19,7 +19,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def expected_result(name: str, data_dir: str) -> pa.Table:
