@@ -116,8 +116,8 @@ def history_by_suffix(messages: DataFrame, suffixes: Sequence[str]) -> DataFrame
     topic = F.col("topic")
     chosen = readings(messages.where(reduce(or_, map(topic.endswith, suffixes))))
     history = Series.of(materialize(chosen.select(topic, "event_time", "value", *ARRIVAL)), ["topic"], ARRIVAL)
-    rows = history.running(history_no=row_count(), peak_so_far=highest(F.col("value"))).overall(_rows=row_count()).rows
-    return rows.select(
+    so_far = {"history_no": row_count(), "peak_so_far": highest(F.col("value"))}
+    return history.aggregate(running=so_far, overall={"_rows": row_count()}).rows.select(
         "message_id",
         F.coalesce(*[F.when(topic.endswith(suffix), suffix) for suffix in suffixes]).alias("suffix"),
         topic,

@@ -21,7 +21,7 @@ from stackwatch.functions.labels import (
     raises_alarm,
 )
 from stackwatch.operators.relational import salted_join
-from stackwatch.operators.series import Series, total
+from stackwatch.operators.series import Fold, Series, total
 from stackwatch.schemas import NO_FAULT
 from stackwatch.sources.scratch import materialize
 
@@ -90,8 +90,7 @@ def metrics_by_fault_type(outcomes: DataFrame, by: Sequence[str] = (), min_rows:
 def roc_curve(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score: the counts and rates of rows that score at least ``threshold``."""
     classes = {"_all_positives": total(F.col("_positives")), "_all_negatives": total(F.col("_negatives"))}
-    points = _falling_scores(outcomes, by).overall(**classes).rows
-    return points.select(
+    return _falling_scores(outcomes, by, **classes).select(
         *by,
         F.col("pred_proba").alias("threshold"),
         "tp",
@@ -108,7 +107,7 @@ def roc_auc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     positives, negatives = F.sum("_positives"), F.sum("_negatives")
     right_pairs = F.sum(F.col("_negatives") * (F.col("tp") - F.col("_positives") / 2))
-    points = _falling_scores(outcomes, by).rows
+    points = _falling_scores(outcomes, by)
     return points.groupBy(*by).agg(
         positives.alias("positives"),
         negatives.alias("negatives"),
@@ -116,13 +115,13 @@ def roc_auc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _falling_scores(outcomes: DataFrame, by: Sequence[str]) -> Series:
+def _falling_scores(outcomes: DataFrame, by: Sequence[str], **overall: Fold) -> DataFrame:
     """Per distinct score, from the highest down: its positives and negatives, and their running totals."""
     counts = outcomes.groupBy(*by, "pred_proba").agg(
         F.count_if("positive").alias("_positives"), F.count_if(~F.col("positive")).alias("_negatives")
     )
     falling = Series.of(materialize(counts).withColumn("_falling", -F.col("pred_proba")), by, ["_falling"])
-    return falling.running(tp=total(F.col("_positives")), fp=total(F.col("_negatives")))
+    return falling.aggregate({"tp": total(F.col("_positives")), "fp": total(F.col("_negatives"))}, overall).rows
 
 
 def evaluate(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

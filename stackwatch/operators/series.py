@@ -12,14 +12,16 @@ The cuts only divide the work. They never change a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from stackwatch.functions.arrays import count_leading
+from stackwatch.operators.relational import unpack
+
+Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 MAX_ROWS_SETTING = "spark.stackwatch.series.maxRows"
 
@@ -81,33 +83,53 @@ def latest(value: Column) -> Fold:
     )
 
 
+def _name_fields(keys: Sequence[str]) -> list[Column | str]:
+    """The fields that name a series. A table without keys is one series with a constant name."""
+    return list(keys) or [F.lit(0).alias("_table")]
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """A constant, sorted array of (series, at) points. Cut n is the first row of slice n + 1."""
+    """Sorted points, as JSON objects of key and order values. Cut n is the first row of slice n + 1."""
 
-    points: Column
-    size: int
+    points: list[str]
+    name_type: DataType
+    point_type: DataType
+    has_hot_point: bool = False
 
     @classmethod
-    def choose(cls, rows: DataFrame, point: Column, slice_rows: int, min_rows: int) -> _Cuts:
-        """Cut at every n-th distinct sampled row, so that a slice before a cut has ``min_rows`` or more."""
-        spacing = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows, 2)
-        sample = rows.select(point.alias("point")).sample(min(1.0, spacing / slice_rows), seed=0).distinct()
-        place = F.row_number().over(Window.partitionBy("point.series").orderBy("point.at")) - 1
-        chosen = sample.withColumn("place", place).where(f"place > 0 AND place % {spacing} = 0")
-        points = F.sort_array(F.collect_list("point"))
-        text, size = chosen.agg(F.to_json(points, _EXACT_TIMES), F.count("*")).collect()[0]
-        return cls(F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES), size)
+    def none(cls, rows: DataFrame, name: Column, point: Column) -> _Cuts:
+        return cls([], *(field.dataType for field in rows.select(name, point).schema))
 
-    def count(self, holds: Callable[[Column], Column]) -> Column:
-        return count_leading(self.points, holds, self.size)
-
-    def series_at(self, index: Column) -> Column:
-        return F.get(self.points, index)["series"]
+    @classmethod
+    def choose(cls, rows: DataFrame, name: Column, point: Column, slice_rows: int, min_rows: int) -> _Cuts:
+        """Cut at every n-th distinct sampled point, so that a slice before a cut has ``min_rows`` or more."""
+        spacing = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows, 2)
+        sample = rows.select(name.alias("name"), point.alias("point")).sample(min(1.0, spacing / slice_rows), seed=0)
+        place = F.row_number().over(Window.partitionBy("name").orderBy("point")) - 1
+        cut = F.when((F.col("place") > 0) & (F.col("place") % spacing == 0), F.col("point"))
+        as_json = F.transform(F.sort_array(F.collect_list(cut)), lambda each: F.to_json(each, _EXACT_TIMES))
+        placed = sample.groupBy("name", "point").count().withColumn("place", place)
+        points, most_repeats = placed.agg(as_json, F.max("count")).collect()[0]
+        return replace(cls.none(rows, name, point), points=points, has_hot_point=(most_repeats or 0) >= spacing)
+
+    def with_count(self, rows: DataFrame, count: str, of: DataType, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add the number of cuts that each row has passed, by a binary search that stays in generated code.
+
+        Each step yields one binary digit of the count, and needs only the cuts that it could compare with.
+        """
+        rows, so_far = rows.withColumn(count, F.lit(0)), F.col(count)
+        for power in reversed(range(len(self.points).bit_length())):
+            candidates = self._array(of, self.points[2**power - 1 :: 2 ** (power + 1)])
+            rows = rows.withColumn(count, 2 * so_far + F.when(is_passed(F.get(candidates, so_far)), 1).otherwise(0))
+        return rows
 
+    def name_at(self, index: Column) -> Column:
+        return F.get(self._array(self.name_type, self.points), index)
 
-def _series_name(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
+    @staticmethod
+    def _array(of: DataType, points: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(of), _EXACT_TIMES)
 
 
 def _longest_whole_series(spark: SparkSession, n_rows: int) -> int:
@@ -128,6 +150,7 @@ class Series:
     order: tuple[str, ...]
     longest: int
     _reach: int
+    _has_copies: bool
     _cuts: _Cuts | None = None
 
     @classmethod
@@ -153,72 +176,94 @@ class Series:
         sizes = measured.groupBy(*keys).agg(F.count("*").alias("_size"))
         n_rows, longest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).collect()[0])
         limit = _longest_whole_series(rows.sparkSession, n_rows)
-        series = cls(rows, tuple(keys), tuple(order), longest, reach)
-        if keys and longest <= limit:
-            return series._without_adjacent_copies() if drop_copies else series
+        series = cls(rows, tuple(keys), tuple(order), longest, reach, drop_copies)
+        if longest <= limit:
+            return series if keys else series._cut_at(_Cuts.none(rows, series._name, series._point))
         slice_rows = max(limit // _SLICES_PER_PARTITION, n_rows // _MAX_SLICES, 1)
-        return series._sliced(measured, slice_rows, drop_copies)
+        return series._cut_at(_Cuts.choose(measured, series._name, series._point, slice_rows, reach))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _CONTINUES, _RESUMES) if self._cuts else self._rows
-
-    def with_columns(self, columns: dict[str, Column]) -> Series:
-        """Add columns computed from each row alone."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._without_copies()._rows.drop(_SLICE, _CONTINUES, _RESUMES)
 
     def running(self, **folds: Fold) -> Series:
         """Add aggregates of the series up to and including each row."""
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.with_columns({name: f.aggregate(f.value).over(so_far) for name, f in folds.items()})
-        if not self._cuts:
-            return local
-        so_far = Window.partitionBy("_series").orderBy(_SLICE)
-        carried = self._summaries(F.col(_CONTINUES), folds, so_far).withColumn(_SLICE, F.col(_SLICE) + 1)
-        return local._completed(
-            carried, {name: fold.combine(F.col("_summary")[name], F.col(name)) for name, fold in folds.items()}
-        )
+        return self.aggregate(running=folds, overall={})
 
     def overall(self, **folds: Fold) -> Series:
         """Add aggregates of the whole series to each of its rows."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        whole = self._window.rowsBetween(*everything)
-        local = self.with_columns({name: f.aggregate(f.value).over(whole) for name, f in folds.items()})
-        if not self._cuts:
-            return local
-        whole = Window.partitionBy("_series").orderBy(_SLICE).rowsBetween(*everything)
-        totals = self._summaries(F.col(_CONTINUES) | F.col(_RESUMES), folds, whole)
-        return local._completed(totals, {name: F.coalesce(F.col("_summary")[name], name) for name in folds})
-
-    def look_back(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
+        return self.aggregate(running={}, overall=folds)
+
+    def numbered(self, place: str, length: str) -> Series:
+        """Add each row's place in its series, from 1, and the length of that series."""
+        return self.aggregate(running={place: row_count()}, overall={length: row_count()})
+
+    def aggregate(self, running: Mapping[str, Fold], overall: Mapping[str, Fold]) -> Series:
+        """Add running and overall aggregates in one go."""
+        series = self._without_copies()
+
+        def over(window: WindowSpec, up_to: int, value_of: Callable[[str, Fold], Column]) -> dict[str, Column]:
+            return {
+                name: fold.aggregate(value_of(name, fold)).over(window.rowsBetween(Window.unboundedPreceding, end))
+                for folds, end in ((running, up_to), (overall, Window.unboundedFollowing))
+                for name, fold in folds.items()
+            }
+
+        rows = series._rows.withColumns(over(self._window, Window.currentRow, lambda _, fold: fold.value))
+        if not self._is_cut:
+            return replace(series, _rows=rows)
+
+        of_slices = over(Window.partitionBy("_name").orderBy("_part"), -1, lambda name, _: F.col(name))
+        summaries = series._per_slice({**running, **overall}).select(
+            "_name", "_part", F.struct(*[value.alias(name) for name, value in of_slices.items()]).alias("_others")
+        )
+        # There are at most two summaries per cut.
+        rows = rows.join(F.broadcast(summaries), (F.col("_part") == F.col(_SLICE)) & (F.col("_name") == self._name), "left")
+        completed = {name: fold.combine(F.col("_others")[name], F.col(name)) for name, fold in running.items()}
+        completed |= {name: F.coalesce(F.col("_others")[name], name) for name in overall}
+        return replace(series, _rows=rows.withColumns(completed).drop("_name", "_part", "_others"))
+
+    def look_back(self, compute: Compute) -> Series:
         """Let ``compute`` add columns over a window that shows it up to ``reach`` earlier rows."""
         return self._with_neighbours(compute, _CONTINUES, [F.desc(name) for name in self.order], step=1)
 
-    def look_ahead(self, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
+    def look_ahead(self, compute: Compute) -> Series:
         """Let ``compute`` add columns over a window that shows it up to ``reach`` later rows."""
         return self._with_neighbours(compute, _RESUMES, [F.asc(name) for name in self.order], step=-1)
 
     def previous(self, **values: Column | str) -> Series:
         """Add values of the row before; null on the first row."""
         return self.look_back(
-            lambda rows, window: rows.withColumns({n: F.lag(v).over(window) for n, v in values.items()})
+            lambda rows, window: rows.withColumns({name: F.lag(value).over(window) for name, value in values.items()})
         )
 
     def following(self, **values: Column | str) -> Series:
         """Add values of the row after; null on the last row."""
         return self.look_ahead(
-            lambda rows, window: rows.withColumns({n: F.lead(v).over(window) for n, v in values.items()})
+            lambda rows, window: rows.withColumns({name: F.lead(value).over(window) for name, value in values.items()})
         )
 
     def join(self, facts: DataFrame, how: str = "inner") -> Series:
         """Join a table with one row per series. A cut series meets its row once in every slice."""
-        if self._cuts:
-            name = _series_name(self.keys)
-            first = self._cuts.count(lambda cut: cut["series"] < name)
-            last = self._cuts.count(lambda cut: cut["series"] <= name)
-            facts = facts.withColumn(_SLICE, F.explode(F.sequence(first, last)))
+        if cuts := self._cuts:
+            columns, name = facts.columns, self._name
+            facts = cuts.with_count(facts, "_first", cuts.name_type, lambda cut: cut < name)
+            facts = cuts.with_count(facts, "_last", cuts.name_type, lambda cut: cut <= name)
+            facts = facts.select(*columns, F.explode(F.sequence("_first", "_last")).alias(_SLICE))
         return replace(self, _rows=self._rows.join(facts, self._partition, how))
 
+    @property
+    def _name(self) -> Column:
+        return F.struct(*_name_fields(self.keys))
+
+    @property
+    def _point(self) -> Column:
+        return F.struct(*_name_fields(self.keys), *self.order)
+
+    @property
+    def _is_cut(self) -> bool:
+        return bool(self._cuts and self._cuts.points)
+
     @property
     def _partition(self) -> list[str]:
         return [*self.keys, _SLICE] if self._cuts else list(self.keys)
@@ -227,51 +272,43 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def _without_adjacent_copies(self) -> Series:
-        """Drop copies in the sort that the windows need anyway, rather than in a shuffle of their own."""
+    def _cut_at(self, cuts: _Cuts) -> Series:
+        # Copies of one row cannot be cut apart. If they alone would fill a slice, they are merged map-side.
+        merge_first = self._has_copies and cuts.has_hot_point
+        rows = (self._rows.distinct() if merge_first else self._rows).withColumn("_point", self._point)
+        rows = cuts.with_count(rows, "_passed", cuts.point_type, lambda cut: cut <= F.col("_point"))
+        number = F.col("_passed")
+        place = F.struct(
+            number.alias(_SLICE),
+            cuts.name_at(number).eqNullSafe(self._name).alias(_CONTINUES),
+            cuts.name_at(number - 1).eqNullSafe(self._name).alias(_RESUMES),
+        )
+        rows = unpack(rows, place).drop("_point", "_passed")
+        return replace(self, _rows=rows, _cuts=cuts, _has_copies=self._has_copies and not merge_first)
+
+    def _without_copies(self) -> Series:
+        """Drop copies in the sort that the next window needs anyway, rather than in a shuffle of their own."""
+        if not self._has_copies:
+            return self
         is_original = F.rank().over(self._window) == F.row_number().over(self._window)
         originals = self._rows.withColumn("_original", is_original).where("_original").drop("_original")
-        return replace(self, _rows=originals)
-
-    def _sliced(self, measured: DataFrame, slice_rows: int, drop_copies: bool) -> Series:
-        name = _series_name(self.keys)
-        point = F.struct(name.alias("series"), F.struct(*self.order).alias("at"))
-        cuts = _Cuts.choose(measured, point, slice_rows, self._reach)
-        # Copies of one row cannot be cut apart, so they are merged map-side first.
-        rows = self._rows.distinct() if drop_copies else self._rows
-        rows = rows.withColumn(_SLICE, cuts.count(lambda cut: cut <= point)).withColumns(
-            {
-                _CONTINUES: cuts.series_at(F.col(_SLICE)).eqNullSafe(name),
-                _RESUMES: cuts.series_at(F.col(_SLICE) - 1).eqNullSafe(name),
-            }
-        )
-        return replace(self, _rows=rows, _cuts=cuts)
-
-    def _summaries(self, chosen: Column, folds: dict[str, Fold], across: WindowSpec) -> DataFrame:
-        """Fold each chosen slice to one row, and those rows over a window of slices."""
-        bounding_cut = F.when(F.col(_CONTINUES), F.col(_SLICE)).otherwise(F.col(_SLICE) - 1)
-        per_slice = (
-            self._rows.where(chosen)
-            .groupBy(_SLICE, bounding_cut.alias("_cut"))
+        return replace(self, _rows=originals, _has_copies=False)
+
+    def _per_slice(self, folds: Mapping[str, Fold]) -> DataFrame:
+        """One row for each slice, as ``_part``, of each series that was cut."""
+        return (
+            self._rows.where(F.col(_CONTINUES) | F.col(_RESUMES))
+            .groupBy(*self._partition, _RESUMES)
             .agg(*[fold.of_group(F.struct(*self.order)).alias(name) for name, fold in folds.items()])
-            .withColumn("_series", self._cuts.series_at(F.col("_cut")))
+            .withColumn("_name", self._cuts.name_at(F.col(_SLICE) - F.col(_RESUMES).cast("int")))
+            .withColumnRenamed(_SLICE, "_part")
         )
-        folded = [fold.aggregate(F.col(name)).over(across).alias(name) for name, fold in folds.items()]
-        return per_slice.select("_series", _SLICE, F.struct(*folded).alias("_summary"))
-
-    def _completed(self, summaries: DataFrame, columns: dict[str, Column]) -> Series:
-        """Put each slice's summary to use. There are at most two summaries per cut."""
-        summaries = F.broadcast(summaries.withColumnRenamed(_SLICE, "_for_slice"))
-        belongs = (F.col("_for_slice") == F.col(_SLICE)) & (F.col("_series") == _series_name(self.keys))
-        joined = self._rows.join(summaries, belongs, "left").withColumns(columns)
-        return replace(self, _rows=joined.drop("_series", "_for_slice", "_summary"))
-
-    def _with_neighbours(
-        self, compute: Callable[[DataFrame, WindowSpec], DataFrame], lends: str, nearest: list[Column], step: int
-    ) -> Series:
-        if not self._cuts:
-            return replace(self, _rows=compute(self._rows, self._window))
-        distance = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*nearest))
+
+    def _with_neighbours(self, compute: Compute, lends: str, nearest_first: list[Column], step: int) -> Series:
+        if not self._is_cut:
+            series = self._without_copies()
+            return replace(series, _rows=compute(series._rows, self._window))
+        distance = F.dense_rank().over(Window.partitionBy(*self._partition).orderBy(*nearest_first))
         lent = (
             self._rows.where(lends)
             .withColumn("_distance", distance)
@@ -279,5 +316,5 @@ class Series:
             .drop("_distance")
             .withColumns({_SLICE: F.col(_SLICE) + step, _BORROWED: F.lit(True)})
         )
-        padded = self._rows.withColumn(_BORROWED, F.lit(False)).unionByName(lent)
-        return replace(self, _rows=compute(padded, self._window).where(~F.col(_BORROWED)).drop(_BORROWED))
+        padded = replace(self, _rows=self._rows.withColumn(_BORROWED, F.lit(False)).unionByName(lent))._without_copies()
+        return replace(padded, _rows=compute(padded._rows, self._window).where(~F.col(_BORROWED)).drop(_BORROWED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stackwatch.functions.labels import HORIZON, failure_label
 from stackwatch.functions.randomness import SEED, row_seed
 from stackwatch.operators.relational import row_key, run_column, salted_join
-from stackwatch.operators.series import Series, row_count
+from stackwatch.operators.series import Series
 from stackwatch.sources.scratch import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -57,7 +57,7 @@ def stratified_split(
     keys = row_key(runs)
     drawn = runs.select(*keys, failure_label(horizon).alias("label"), row_seed(seed, keys).alias("_draw"))
     shuffled = Series.of(drawn, ["label"], ["_draw", *keys], drop_copies=True)
-    rows = shuffled.running(_place=row_count()).overall(_rows=row_count()).rows
+    rows = shuffled.numbered("_place", "_rows").rows
     train_end = _share_of(F.col("_rows"), train_share)
     validation_end = train_end + _share_of(F.col("_rows") - train_end, validation_share_of_rest)
     place = F.col("_place")
@@ -93,7 +93,7 @@ def rank_fault_types(runs: DataFrame, train_share: float = 0.7) -> DataFrame:
     run, rank = run_column(runs), F.col("_rank")
     starts = runs.groupBy("fault_type", run).agg(F.min("run_time").alias("run_time"))
     firsts = materialize(starts.groupBy("fault_type").agg(F.min(F.struct(run, "run_time")).alias("_first")))
-    types = Series.of(firsts, [], ["_first"]).running(_rank=row_count()).overall(_types=row_count()).rows
+    types = Series.of(firsts, [], ["_first"]).numbered("_rank", "_types").rows
     split = F.when(rank <= _share_of(F.col("_types"), train_share), TRAIN).otherwise(TEST)
     return materialize(types.select("fault_type", rank.cast("int").alias("type_rank"), split.alias("split")))
 
@@ -106,8 +106,7 @@ def fault_type_holdout(runs: DataFrame, ranked_types: DataFrame, columns: Sequen
 
 
 def _numbered(runs: DataFrame) -> DataFrame:
-    whole_table = Series.of(runs, [], row_key(runs), drop_copies=True)
-    rows = whole_table.running(row_index=row_count()).overall(_rows=row_count()).rows
+    rows = Series.of(runs, [], row_key(runs), drop_copies=True).numbered("row_index", "_rows").rows
     return rows.withColumn("row_index", F.col("row_index") - 1)
 
 
