@@ -21,6 +21,7 @@ from stackwatch.streaming.base import LiveView
 JOBS = {
     "build-labelled-dataset": datasets.build_labelled_dataset,
     "build-run-to-failure-dataset": datasets.build_run_to_failure_dataset,
+    "build-augmented-dataset": datasets.build_augmented_dataset,
     "build-feature-table": datasets.build_feature_table,
     "standardize-measurements": datasets.standardize_measurements,
     "load-failure-csv": exports.load_failure_csv,
@@ -56,13 +57,15 @@ VIEWS = {
     "stream-model-warnings": safety.ModelWarnings,
 }
 _MODEL_OPTIONS = ("trees", "depth", "rate", "seed")
+_SHOW_DEFAULT = "default: %(default)r"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show the first rows of its result. Returns the exit status."""
     options = build_parser().parse_args(argv)
+    settings = {name: value for name, _, value in (each.partition("=") for each in options.conf)}
     try:
-        options.run(build_session(options.master), options).show(options.show)
+        options.run(build_session(options.master, settings), options).show(options.show)
     except (AnalysisException, FileNotFoundError, ValueError, study.StageFailed) as error:
         print(f"{options.command}: {error}", file=sys.stderr)
         return 1
@@ -72,6 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stackwatch", description="Monitoring and early fault warning on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
@@ -88,7 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "", file_format: str = "parquet") -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str = "", file_format: str = "parquet"
+) -> DataFrame:
     """Run a ready-made query on a folder of the standard tables, and save its result if given an output."""
     queries = all_queries()
     if name not in queries:
@@ -109,13 +115,13 @@ def _add_command(commands: Any, name: str, target: Callable) -> argparse.Argumen
         if parameter.annotation is ModelSpec:
             for setting in _MODEL_OPTIONS:
                 default = getattr(parameter.default, setting)
-                command.add_argument(f"--{setting}", type=type(default), default=default, help="default: %(default)s")
+                command.add_argument(f"--{setting}", type=type(default), default=default, help=_SHOW_DEFAULT)
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, required=True)
         else:
-            command.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)r")
+            command.add_argument(flag, type=parameter.annotation, default=parameter.default, help=_SHOW_DEFAULT)
     return command
 
 
@@ -129,4 +135,5 @@ def _call(target: Callable, spark: SparkSession, options: argparse.Namespace) ->
 
 
 def _follow(view: type[LiveView], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _call(view, spark, options).run(options.source, options.checkpoint, options.files_per_batch, options.interval)
+    live = _call(view, spark, options)
+    return live.run(options.source, options.checkpoint, options.files_per_batch, options.interval)

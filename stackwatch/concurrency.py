@@ -1,4 +1,4 @@
-"""Running independent fits side by side."""
+"""Submitting independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,16 +7,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_FITS_SETTING = "spark.stackwatch.models.parallelism"
-_DEFAULT_MAX_FITS = 8
+MAX_TASKS_SETTING = "spark.stackwatch.concurrentJobs"
+_DEFAULT_MAX_TASKS = 8
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
     """The tasks' results, in order.
 
-    Boosting is hundreds of short jobs in a row, with the cluster idle between them. Submitting several
-    fits at once fills those gaps.
+    A model fit or a report is a chain of short jobs, with most of the cluster idle between them.
+    Running several such chains at once fills those gaps.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(MAX_FITS_SETTING, str(_DEFAULT_MAX_FITS)))) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(MAX_TASKS_SETTING, str(_DEFAULT_MAX_TASKS)))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The broker's topic layout: ``electrolyser/<plant>/<unit>/<sensor path>`` and its relatives."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ STATUS_LEVEL = "status"
 
 
 def topic_level(topic: Column, number: int) -> Column:
-    """One level of a topic, counted from 1; empty if the topic is shorter."""
-    return F.split_part(topic, F.lit("/"), F.lit(number))
+    """One level, counted from 1, of a topic that has at least as many."""
+    return F.substring_index(F.substring_index(topic, "/", number), "/", -1)
 
 
 def is_plant_topic(topic: Column) -> Column:
-    """The prefix test is implied by the pattern, but only it can be pushed into a file scan."""
-    return topic.startswith(f"{TOPIC_ROOT}/") & topic.like(f"{TOPIC_ROOT}/%/%")
+    """Whether a topic lies under the root and has three or more levels."""
+    return topic.startswith(f"{TOPIC_ROOT}/") & (F.substring_index(topic, "/", 2) != topic)
 
 
 def is_status_topic(topic: Column) -> Column:
@@ -27,6 +29,16 @@ def is_envelope_topic(topic: Column) -> Column:
     return topic.startswith("sites/") & topic.rlike(r"\Asites/[^/]*/envelope\z")
 
 
+def matches_filter(topic: Column, topic_filter: str) -> Column:
+    """Whether a subscription gets the topic: ``+`` is any one level, and a final ``#`` all that remain."""
+    levels = topic_filter.split("/")
+    is_open = levels[-1] == "#"
+    fixed = ["[^/]*+" if level == "+" else re.escape(level) for level in (levels[:-1] if is_open else levels)]
+    if not fixed:
+        return topic.isNotNull()
+    return topic.rlike(r"\A" + "/".join(fixed) + (r"(?:/|\z)" if is_open else r"\z"))
+
+
 def unit_topic(plant: Column, el: Column, path: Column) -> Column:
     return F.concat_ws("/", F.lit(TOPIC_ROOT), plant, el, path)
 

@@ -32,7 +32,7 @@ _FITTED_CLASSES = {BOOSTED_TREES: GBTClassificationModel, LOGISTIC_REGRESSION: L
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
 
 # A training task gets enough input values to be worth starting, and few enough to stay in memory.
-_MIN_VALUES_PER_TASK = 500_000
+_MIN_VALUES_PER_TASK = 300_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -69,7 +69,7 @@ class ModelSpec:
         else:
             # MLlib averages the loss over the rows, so 1/n is a penalty of half the squared coefficients.
             penalty = {"regParam": 1 / n_rows, "standardization": False}
-            estimator = LogisticRegression(**penalty, maxIter=self.max_iterations, tol=1e-8, **_COLUMNS)
+            estimator = LogisticRegression(**penalty, maxIter=self.max_iterations, **_COLUMNS)
         return estimator.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
@@ -88,22 +88,7 @@ class FailureModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], spec: ModelSpec = ModelSpec()) -> FailureModel:
         """Learn the scaling, the class weights and the classifier from these rows alone."""
-        require_columns(rows, [*features, "time_to_failure"])
-        positive = fails_within(spec.horizon)
-        positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).collect()[0]
-        if not (positives and negatives):
-            raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
-        scaling = Scaling.fit(rows, features)
-        positive_weight, negative_weight = spec.class_weights(positives, negatives)
-        keys = row_key(rows)
-        examples = rows.select(
-            *keys,
-            array_to_vector(scaling.filled_array()).alias("_inputs"),
-            positive.cast("double").alias("_label"),
-            F.when(positive, positive_weight).otherwise(negative_weight).alias("_weight"),
-        )
-        n_rows = positives + negatives
-        return cls(spec, scaling, spec.estimator(n_rows).fit(_dealt_out(examples, keys, n_rows * len(features))))
+        return TrainingSet.of(rows, features, spec.horizon).fit(spec)
 
     @property
     def features(self) -> list[str]:
@@ -113,7 +98,8 @@ class FailureModel:
         """Add ``pred_proba``, the probability of a failure, to a batch or a stream. Null inputs are fine."""
         require_columns(rows, self.features)
         scored = self.classifier.transform(rows.withColumn("_inputs", array_to_vector(self.scaling.filled_array())))
-        return scored.withColumn("pred_proba", vector_to_array(F.col("_probability"))[1]).drop("_inputs", "_probability")
+        failure_probability = vector_to_array(F.col("_probability"))[1]
+        return scored.withColumn("pred_proba", failure_probability).drop("_inputs", "_probability")
 
     def outcomes(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The named columns of labelled rows, with the ``positive``, ``alarm`` and score that metrics need."""
@@ -153,14 +139,45 @@ class FailureModel:
         return cls(spec, Scaling(**description["scaling"]), classifier)
 
 
-def _dealt_out(examples: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
-    """The examples in equal partitions, checkpointed for the many passes of a fit.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled, standardized vectors, checkpointed for the many passes of any number of fits."""
+
+    examples: DataFrame
+    scaling: Scaling
+    horizon: int
+    positives: int
+    negatives: int
 
-    Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample, and so
-    the model, independent of how the input happened to be stored.
-    """
-    spark = examples.sparkSession
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / _MIN_VALUES_PER_TASK))
-    partitions = max(worthwhile, math.ceil(n_values / _MAX_VALUES_PER_TASK))
-    checkpoint_root(spark)
-    return examples.repartition(partitions, *keys).sortWithinPartitions(*keys).drop(*keys).checkpoint()
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], horizon: int = HORIZON) -> TrainingSet:
+        require_columns(rows, [*features, "time_to_failure"])
+        spark, keys, positive = rows.sparkSession, row_key(rows), fails_within(horizon)
+        positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).collect()[0]
+        if not (positives and negatives):
+            raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
+        scaling = Scaling.fit(rows, features)
+        n_values = (positives + negatives) * len(features)
+        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / _MIN_VALUES_PER_TASK))
+        # Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample,
+        # and so the model, independent of how the rows happened to be stored.
+        examples = (
+            rows.select(*keys, scaling.filled_array().alias("_inputs"), positive.cast("double").alias("_label"))
+            .repartition(max(worthwhile, math.ceil(n_values / _MAX_VALUES_PER_TASK)), *keys)
+            .sortWithinPartitions(*keys)
+            .select(array_to_vector(F.col("_inputs")).alias("_inputs"), "_label")
+        )
+        checkpoint_root(spark)
+        return cls(examples.checkpoint(), scaling, horizon, positives, negatives)
+
+    @property
+    def n_rows(self) -> int:
+        return self.positives + self.negatives
+
+    def fit(self, spec: ModelSpec) -> FailureModel:
+        if spec.horizon != self.horizon:
+            raise ValueError(f"the rows are labelled for {self.horizon} seconds, not for {spec.horizon}")
+        positive_weight, negative_weight = spec.class_weights(self.positives, self.negatives)
+        weight = F.when(F.col("_label") == 1, positive_weight).otherwise(negative_weight)
+        classifier = spec.estimator(self.n_rows).fit(self.examples.withColumn("_weight", weight))
+        return FailureModel(spec, self.scaling, classifier)

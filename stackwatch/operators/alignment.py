@@ -9,8 +9,8 @@ from stackwatch.functions.measurements import sum_of_known
 from stackwatch.functions.rules import SafetyLimits, fault_signatures, names_where
 from stackwatch.functions.times import seconds_between
 from stackwatch.operators.messages import POINT_KEY
-from stackwatch.operators.relational import keep_last
-from stackwatch.operators.series import Series, latest
+from stackwatch.operators.relational import keep_last, union_all
+from stackwatch.operators.series import Fold, Series, latest
 from stackwatch.operators.temporal_joins import asof_join, interval_join
 from stackwatch.operators.trips import violation_time
 from stackwatch.schemas import ARRIVAL, CELLS, LIVE_SENSORS, NO_FAULT, UNIT, UNIT_SENSORS, WHOLE_PLANT
@@ -23,27 +23,34 @@ def last_per_sensor(sensors: Sequence[str]) -> list[Column]:
     return [F.expr(f"max_by(value, if(sensor = '{name}', {arrival}, NULL)) AS `{name}`") for name in sensors]
 
 
-def align_readings(readings: DataFrame, units: DataFrame | None = None) -> DataFrame:
+def align_readings(readings: DataFrame) -> DataFrame:
     """A row for each instant at which a unit sensor reported, with all twelve and the cells' sum.
 
     Values take their place by event time, however late they arrived. Of two for the same instant the
-    later arrival wins. With ``units``, only registered units are kept.
+    later arrival wins.
     """
-    aligned = _carry_forward(readings.where(F.col("sensor").isin(*UNIT_SENSORS)), UNIT_SENSORS)
-    if units is not None:
-        aligned = aligned.join(units.select(*UNIT), "left_semi")
-    return aligned.rows.select(*UNIT, "event_time", *UNIT_SENSORS, sum_of_known(CELLS).alias("stack_voltage"))
+    aligned = Series.of(_unit_instants(readings), UNIT, ["event_time"]).running(**_carried_forward(UNIT_SENSORS))
+    return aligned.rows.withColumn("stack_voltage", sum_of_known(CELLS))
 
 
 def match_signatures(readings: DataFrame, signatures: Mapping[str, Column] | None = None) -> DataFrame:
     """A row for each instant with a reading and each signature that the last known values then match."""
-    matches = names_where(signatures or fault_signatures())
-    return _carry_forward(readings, LIVE_SENSORS).rows.select(*UNIT, "event_time", F.explode(matches).alias("fault"))
+    instants = Series.of(_instants(readings, LIVE_SENSORS), UNIT, ["event_time"])
+    matches = F.explode(names_where(signatures or fault_signatures()))
+    return instants.running(**_carried_forward(LIVE_SENSORS)).rows.select(*UNIT, "event_time", matches.alias("fault"))
 
 
-def _carry_forward(readings: DataFrame, sensors: Sequence[str]) -> Series:
-    instants = materialize(readings.groupBy(*UNIT, "event_time").agg(*last_per_sensor(sensors)))
-    return Series.of(instants, UNIT, ["event_time"]).running(**{name: latest(F.col(name)) for name in sensors})
+def _instants(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """One row per unit and event time, with the values reported just then."""
+    return materialize(readings.groupBy(*UNIT, "event_time").agg(*last_per_sensor(sensors)))
+
+
+def _unit_instants(readings: DataFrame) -> DataFrame:
+    return _instants(readings.where(F.col("sensor").isin(*UNIT_SENSORS)), UNIT_SENSORS)
+
+
+def _carried_forward(columns: Sequence[str]) -> dict[str, Fold]:
+    return {name: latest(F.col(name)) for name in columns}
 
 
 def attach_irradiance(readings: DataFrame, units: DataFrame) -> DataFrame:
@@ -65,17 +72,22 @@ def attach_irradiance(readings: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def label_aligned(aligned: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Mark each aligned row with the latest of the faults then commanded on its unit, and count them."""
-    covered = interval_join(
-        materialize(aligned), intervals, UNIT, "event_time", start="start_at", end="end_at", identity="command_id"
-    )
-    return covered.select(
+def label_readings(readings: DataFrame, intervals: DataFrame, units: DataFrame) -> DataFrame:
+    """The aligned rows of registered units, with the latest of the faults then commanded and their number.
+
+    One sort does it all. A unit's register entry has no time, so it comes first and is carried forward
+    like a sensor value.
+    """
+    rows = union_all([_unit_instants(readings), units.select(*UNIT, F.lit(True).alias("is_registered"))])
+    span = {"start": "start_at", "end": "end_at", "identity": "command_id"}
+    known = _carried_forward([*UNIT_SENSORS, "is_registered"])
+    covered = interval_join(rows, materialize(intervals), UNIT, "event_time", **span, running=known)
+    return covered.where(F.col("is_registered") & F.col("event_time").isNotNull()).select(
         "el",
         "event_time",
         "plant",
         *UNIT_SENSORS,
-        "stack_voltage",
+        sum_of_known(CELLS).alias("stack_voltage"),
         F.coalesce("cover.fault", F.lit(NO_FAULT)).alias("fault_type"),
         F.coalesce("cover.severity", F.lit(0.0)).alias("fault_severity"),
         F.col("cover").isNotNull().cast("int").alias("fault_active"),

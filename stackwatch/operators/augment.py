@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackwatch.functions.measurements import cells_from_list
 from stackwatch.functions.physics import REVERSIBLE_CELL_VOLTAGE, StackDesign
 from stackwatch.functions.randomness import SEED, row_seed, standard_normal, uniform
-from stackwatch.operators.labelling import cover_states, with_default_severity
+from stackwatch.operators.labelling import cover_states, label_states, with_default_severity
 from stackwatch.operators.relational import row_key
 from stackwatch.schemas import CELLS, NO_FAULT, SENSORS
 from stackwatch.sources.scratch import materialize
@@ -42,8 +42,12 @@ def add_sensor_noise(
     runs: DataFrame, relative_std: float = 0.02, seed: int = SEED, sensors: Sequence[str] = NOISY_SENSORS
 ) -> DataFrame:
     """The distinct rows, with each sensor value multiplied by its own normal factor of mean 1."""
+    return _with_noise(runs.distinct(), relative_std, seed, sensors)
+
+
+def _with_noise(rows: DataFrame, relative_std: float, seed: int, sensors: Sequence[str]) -> DataFrame:
     noisy = {name: F.col(name) * (1 + relative_std * standard_normal(F.col("_seed"), name)) for name in sensors}
-    return runs.distinct().withColumn("_seed", row_seed(seed, row_key(runs))).withColumns(noisy).drop("_seed")
+    return rows.withColumn("_seed", row_seed(seed, row_key(rows))).withColumns(noisy).drop("_seed")
 
 
 def fault_parameters(schedule: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -114,6 +118,18 @@ def overlay_faults(
     )
 
 
+def augmented_training_set(
+    states: DataFrame, schedule: DataFrame, catalog: DataFrame, relative_std: float = 0.02, seed: int = SEED
+) -> DataFrame:
+    """The labelled set as if the synthetic faults had really happened, seen through noisy sensors."""
+    stamped = overlay_faults(states, schedule, catalog, seed=seed).withColumns(
+        {"cell_voltages": F.array(*CELLS), "tank_pressure": F.col("tank_pressure_shown")}
+    )
+    all_real = schedule.withColumn("synthetic", F.lit(False))
+    labelled = label_states(materialize(stamped.select(*states.columns)), all_real)
+    return _with_noise(labelled, relative_std, seed, NOISY_SENSORS)
+
+
 def _effects(entry: Column, design: StackDesign) -> dict[str, dict[str, Column]]:
     """For each fault, the new values of the sensors that it changes."""
     current, elapsed = F.col("stack_current"), F.col("run_time") - entry["start_time"]

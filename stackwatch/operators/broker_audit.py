@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwatch.functions.times import seconds_between
-from stackwatch.functions.topics import cell_number, sensor_topic, topic_level
+from stackwatch.functions.topics import cell_number, matches_filter, sensor_topic, topic_level
 from stackwatch.operators.messages import readings, valid_messages
 from stackwatch.operators.series import Series, highest, row_count
 from stackwatch.schemas import ARRIVAL
 from stackwatch.sources.scratch import materialize
 
 
+def subscribe(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
+    """The messages, batch or stream, whose topic matches any of a few filters."""
+    return messages.where(reduce(or_, [matches_filter(F.col("topic"), each) for each in topic_filters]))
+
+
 def match_topics(topics: DataFrame, filters: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Join each ``topic`` to every ``topic_filter`` that matches it and agrees in the columns ``on``.
 

@@ -3,6 +3,9 @@
 The decoders work on batches and streams alike, and no payload makes them fail.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +86,14 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def mentioning(messages: DataFrame, *words: str) -> DataFrame:
+    """Skip, without decoding them, the messages in which no string can contain one of the words.
+
+    JSON spells a word out unless it uses escapes, so a payload with neither is of no interest.
+    """
+    return messages.where(reduce(or_, [F.col("payload").contains(word) for word in (*words, "\\")]))
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The readings and status messages."""
     return decode(messages).where(F.col("problem").isNull())
@@ -150,9 +161,11 @@ def encode_states(
     values[STATUS_LEVEL] = F.lit(None).cast("double")
     channels = F.stack(F.lit(len(values)), *[part for name, value in values.items() for part in (F.lit(name), value)])
     is_status, value = F.col("_channel") == STATUS_LEVEL, F.col("value")
+    # Sensor names are unique in the catalogue, so these are twelve rows at most.
+    listed = F.broadcast(catalog.where(F.col("sensor").isin(*UNIT_SENSORS)))
     sent = (
         ticks.select(run_name().alias("el"), "run_time", "_tick", "_reason", channels.alias("_channel", "value"))
-        .join(catalog.where(F.col("sensor").isin(*UNIT_SENSORS)), F.col("_channel") == F.col("sensor"), "left")
+        .join(listed, F.col("_channel") == F.col("sensor"), "left")
         .where(is_status | (value.isNotNull() & F.col("sensor").isNotNull()))
     )
     fields = sent.select(

@@ -1,13 +1,13 @@
 """Exact window operations on ordered series that stay parallel however long one series is.
 
 A plain window sends all rows of a key to one task. ``Series.of`` therefore counts the rows per key
-first. If every series fits an average partition, it uses plain windows and one shuffle. Otherwise it
+first. If every series is small beside an average partition, it uses plain windows. Otherwise it
 picks cut points from a sample, and windows run on the slices between them:
 
 * running and overall aggregates are completed with one summary row per slice;
 * lags, leads and trailing frames borrow the few rows they need from the next slice over.
 
-The cuts only divide the work. They never change a result.
+Either way the rows are shuffled once. The cuts only divide the work, and never change a result.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ MAX_ROWS_SETTING = "spark.stackwatch.series.maxRows"
 
 # Series up to this length are never worth cutting.
 _SHORT_SERIES_ROWS = 10_000
-# Several slices per partition let hashing even out the load.
-_SLICES_PER_PARTITION = 8
+# Hashing evens out the load only if a partition holds several pieces. A whole series may fill this
+# fraction of an average partition, and slices aim at the same fraction of that.
+_PIECES = 4
 # Bounds all that is collected or broadcast here: the cuts, and one summary row for each.
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 64
@@ -133,12 +134,12 @@ class _Cuts:
 
 
 def _longest_whole_series(spark: SparkSession, n_rows: int) -> int:
-    """The length up to which a series stays in one piece: the rows of an average partition."""
+    """The length up to which a series stays in one piece."""
     configured = spark.conf.get(MAX_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_SHORT_SERIES_ROWS, n_rows // max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(_SHORT_SERIES_ROWS, n_rows // (partitions * _PIECES))
 
 
 @dataclass(frozen=True)
@@ -179,7 +180,7 @@ class Series:
         series = cls(rows, tuple(keys), tuple(order), longest, reach, drop_copies)
         if longest <= limit:
             return series if keys else series._cut_at(_Cuts.none(rows, series._name, series._point))
-        slice_rows = max(limit // _SLICES_PER_PARTITION, n_rows // _MAX_SLICES, 1)
+        slice_rows = max(limit // _PIECES, n_rows // _MAX_SLICES, 1)
         return series._cut_at(_Cuts.choose(measured, series._name, series._point, slice_rows, reach))
 
     @property
@@ -217,8 +218,9 @@ class Series:
         summaries = series._per_slice({**running, **overall}).select(
             "_name", "_part", F.struct(*[value.alias(name) for name, value in of_slices.items()]).alias("_others")
         )
+        its_slice = (F.col("_part") == F.col(_SLICE)) & (F.col("_name") == self._name)
         # There are at most two summaries per cut.
-        rows = rows.join(F.broadcast(summaries), (F.col("_part") == F.col(_SLICE)) & (F.col("_name") == self._name), "left")
+        rows = rows.join(F.broadcast(summaries), its_slice, "left")
         completed = {name: fold.combine(F.col("_others")[name], F.col(name)) for name, fold in running.items()}
         completed |= {name: F.coalesce(F.col("_others")[name], name) for name in overall}
         return replace(series, _rows=rows.withColumns(completed).drop("_name", "_part", "_others"))

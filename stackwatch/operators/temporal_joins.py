@@ -1,12 +1,12 @@
 """As-of and interval joins that sort once instead of pairing the rows of a key with each other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwatch.operators.relational import union_all
-from stackwatch.operators.series import Series, latest, row_count, total
+from stackwatch.operators.series import Fold, Series, latest, row_count, total
 from stackwatch.sources.scratch import materialize
 
 # With no more interval ends than this under any key, each can simply look through those before it.
@@ -21,12 +21,15 @@ def asof_join(
     *,
     tiebreak: Sequence[str] = (),
     drop_copies: bool = False,
+    running: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of its key's latest update at or before ``time``.
 
-    They are null where there is no such update. ``tiebreak`` orders updates that share a time, and
-    ``drop_copies`` keeps one of each set of identical rows at no further cost.
+    They are null where there is no such update. ``tiebreak`` orders updates that share a time. As the
+    rows are sorted anyway, two things come free: ``drop_copies`` keeps one of each set of identical
+    rows, and ``running`` adds aggregates of the rows' own columns, which are null on updates.
     """
+    running = running or {}
     added = [name for name in updates.columns if name not in (*keys, time, *tiebreak)]
     ties = {f"_tie_{name}": F.col(name) for name in tiebreak}
     packed = updates.withColumns({"_is_row": F.lit(False), **ties, "_update": F.struct(*added)})
@@ -34,8 +37,8 @@ def asof_join(
         [rows.withColumn("_is_row", F.lit(True)), packed.select(*keys, time, "_is_row", *ties, "_update")]
     )
     series = Series.of(merged, keys, [time, "_is_row", *ties], drop_copies=drop_copies)
-    filled = series.running(_known=latest(F.col("_update"))).rows
-    return filled.where("_is_row").select(*rows.columns, "_known.*")
+    filled = series.running(_known=latest(F.col("_update")), **running).rows
+    return filled.where("_is_row").select(*dict.fromkeys([*rows.columns, *running]), "_known.*")
 
 
 def interval_join(
@@ -48,12 +51,13 @@ def interval_join(
     end: str,
     identity: str,
     drop_copies: bool = False,
+    running: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """Add to each row the interval of its key that covers it, without ever multiplying rows.
 
     An interval covers ``start <= time < end``; a null end is open. The struct ``cover`` holds the
     covering interval with the latest start, then the greatest ``identity`` (unique within a key), or
-    null. ``n_covering`` counts all that cover the row.
+    null. ``n_covering`` counts all that cover the row. The last two options are those of ``asof_join``.
     """
     edges = _edges(intervals, keys, time, start, end, identity)
     series = Series.of(edges, keys, [time, "_identity"])
@@ -63,7 +67,7 @@ def interval_join(
     else:
         timeline = materialize(_cover_by_blocks(materialize(numbered.rows), keys, series.longest))
     timeline = timeline.select(*keys, time, "_edge", "cover", "n_covering")
-    joined = asof_join(rows, timeline, keys, time, tiebreak=["_edge"], drop_copies=drop_copies)
+    joined = asof_join(rows, timeline, keys, time, tiebreak=["_edge"], drop_copies=drop_copies, running=running)
     return joined.withColumn("n_covering", F.coalesce("n_covering", F.lit(0)))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch import schemas
+from stackwatch.concurrency import in_parallel
 from stackwatch.operators import exports
 from stackwatch.sources.scratch import materialize
 from stackwatch.sources.store import Layout, StoredTable, save_report, save_table
@@ -17,9 +18,12 @@ def load_failure_csv(spark: SparkSession, lines: str, output: str) -> DataFrame:
     accepted, skipped and rejected lines are reported under ``line_counts``.
     """
     parsed = _parse(spark, lines)
-    save_table(exports.rejected_lines(parsed), f"{output}/quarantine")
-    save_report(exports.line_counts(parsed), f"{output}/line_counts")
-    return save_table(exports.accepted_rows(parsed), f"{output}/rows")
+    outputs = [
+        lambda: save_table(exports.accepted_rows(parsed), f"{output}/rows"),
+        lambda: save_table(exports.rejected_lines(parsed), f"{output}/quarantine"),
+        lambda: save_report(exports.line_counts(parsed), f"{output}/line_counts"),
+    ]
+    return in_parallel(spark, outputs)[0]
 
 
 def merge_failure_exports(spark: SparkSession, dataset: str, lines: str, store: str) -> DataFrame:

@@ -99,5 +99,11 @@ def early_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.early_detection_report(spark, table_path(data_dir, "model_scores"), scratch_folder(spark))
 
 
+def failure_warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report with warning measured to the failure itself, which is what an operator gets."""
+    scores = table_path(data_dir, "model_scores")
+    return validation.early_detection_report(spark, scores, scratch_folder(spark), anchor="failure")
+
+
 def _outcomes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return metrics.with_outcomes(metrics.usable_scores(read_table(spark, data_dir, "model_scores"), *columns))

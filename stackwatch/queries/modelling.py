@@ -26,7 +26,7 @@ def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' F1 on three expanding folds."""
-    return evaluation.cross_validate(_failure_set(spark, data_dir), evaluation.linear_and_boosted())
+    return evaluation.cross_validate(_failure_set(spark, data_dir))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,12 @@ def build_run_to_failure_dataset(spark: SparkSession, data_dir: str) -> DataFram
     return datasets.build_run_to_failure_dataset(spark, *inputs, scratch_folder(spark))
 
 
+def build_augmented_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training set with the synthetic faults stamped on and sensor noise added, as saved."""
+    inputs = table_paths(data_dir, "stack_states", "fault_schedule", "fault_catalog")
+    return datasets.build_augmented_dataset(spark, *inputs, scratch_folder(spark))
+
+
 def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per injected fault, the runs that tripped and are kept for training, and those discarded."""
     return labelling.run_yield(*read_tables(spark, data_dir, "stack_states", "fault_schedule"))

@@ -5,6 +5,7 @@ WITH quartiles AS (
     FROM lead_time_to_onset WHERE edt IS NOT NULL GROUP BY model_name
 )
 SELECT model_name, n_runs, q1, median_edt, q3,
-    min(edt) FILTER (edt BETWEEN low AND high) AS whisker_low, max(edt) FILTER (edt BETWEEN low AND high) AS whisker_high,
+    min(edt) FILTER (edt BETWEEN low AND high) AS whisker_low,
+    max(edt) FILTER (edt BETWEEN low AND high) AS whisker_high,
     count(*) FILTER (edt < low) AS low_outliers, count(*) FILTER (edt > high) AS high_outliers
 FROM quartiles JOIN lead_time_to_onset USING (model_name) GROUP BY ALL

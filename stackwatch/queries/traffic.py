@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.operators import alignment, broker_audit, commands
-from stackwatch.operators.messages import readings, status_log
+from stackwatch.operators.messages import mentioning, readings, status_log
 from stackwatch.plans import broker
+from stackwatch.schemas import WHOLE_PLANT
 from stackwatch.sources.scratch import scratch_folder
 from stackwatch.sources.tables import read_messages, read_table, read_tables, table_path, table_paths
 
@@ -16,7 +17,8 @@ def align_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_plant_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's current beside the last irradiance from the plant sensor that serves it."""
-    return alignment.attach_irradiance(readings(_messages(spark, data_dir)), read_table(spark, data_dir, "plant_units"))
+    relevant = mentioning(_messages(spark, data_dir), "stack_current", WHOLE_PLANT)
+    return alignment.attach_irradiance(readings(relevant), read_table(spark, data_dir, "plant_units"))
 
 
 def match_fault_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,11 @@ def route_fault_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.route_commands(*read_tables(spark, data_dir, "fault_commands", "plant_units", "fault_catalog"))
 
 
+def ignored_fault_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands that reach no registered unit or no known fault, with the reason."""
+    return commands.ignored_commands(*read_tables(spark, data_dir, "fault_commands", "plant_units", "fault_catalog"))
+
+
 def fault_active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which each fault was commanded on each unit."""
     return commands.fault_intervals(route_fault_commands(spark, data_dir))
@@ -42,9 +49,8 @@ def fault_active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned rows of registered units, labelled with the fault commanded at the time."""
-    units = read_table(spark, data_dir, "plant_units")
-    aligned = alignment.align_readings(readings(_messages(spark, data_dir)), units)
-    return alignment.label_aligned(aligned, fault_active_intervals(spark, data_dir))
+    intervals, units = fault_active_intervals(spark, data_dir), read_table(spark, data_dir, "plant_units")
+    return alignment.label_readings(readings(_messages(spark, data_dir)), intervals, units)
 
 
 def verify_injected_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +80,12 @@ def sensor_history_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker_audit.history_by_suffix(_messages(spark, data_dir), ("stack/current", "tank/pressure"))
 
 
+def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a client receives if it subscribes to all unit statuses and all irradiance."""
+    filters = ("electrolyser/+/+/status", "electrolyser/+/irradiance/#")
+    return broker_audit.subscribe(read_table(spark, data_dir, "broker_messages"), filters)
+
+
 def audit_topic_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose publisher had no write grant on the topic."""
     return broker_audit.ungranted_messages(*read_tables(spark, data_dir, "broker_messages", "topic_grants"))

@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site per expression makes plans with hundreds of columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

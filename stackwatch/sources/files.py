@@ -1,6 +1,15 @@
-"""Listing and small text files on whatever file system a path names (HDFS, object store, local)."""
+"""Files and folders on whatever file system a path names: HDFS, an object store or a local disk."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_DICTIONARY_BYTES_PER_COLUMN = 2**20
+_DICTIONARY_BYTES_PER_FILE = 8 * 2**20
+
+
+def file_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose Parquet dictionaries fit the processor's cache together, however wide the table is."""
+    size = min(_DICTIONARY_BYTES_PER_COLUMN, _DICTIONARY_BYTES_PER_FILE // len(rows.columns))
+    return rows.write.option("parquet.dictionary.page.size", size)
 
 
 class Location:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackwatch.sources.files import OwnFolder
+from stackwatch.sources.files import OwnFolder, file_writer
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for work that several later steps read."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    file_writer(rows).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackwatch.operators.relational import keep_last
+from stackwatch.sources.files import file_writer
 from stackwatch.sources.versions import Version, VersionedFolder
 
 # With these options, padded and empty text, quotes, nulls and microseconds all read back as written.
@@ -89,7 +90,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         file_format = self.layout.file_format
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        writer = file_writer(rows).format(file_format).options(**_WRITE_OPTIONS[file_format])
         writer.partitionBy(*self.layout.partition_by).mode("append").save(path)
 
     def _read(self, versions: list[Version]) -> DataFrame:

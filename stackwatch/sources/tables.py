@@ -15,6 +15,7 @@ from stackwatch.sources.store import StoredTable
 
 # Loggers export the seconds since the start of a run under this name.
 _EXPORTED_NAMES = {"timestamp": "run_time"}
+_SPLIT_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -98,14 +99,18 @@ def _conform(rows: DataFrame, declared: StructType) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, a single file, or a saved table, as a stream."""
+    """The Parquet files that land in a folder, a single file, or a saved table, as a stream.
+
+    Without ``files_per_batch``, a backlog is worked off in batches of one file split per core.
+    """
     saved = StoredTable(spark, path)
     if saved.exists():
         path = _any_of(saved.paths())
     elif Location(spark, path).is_file():
         path = _any_of([path])
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    batch_bytes = _SPLIT_BYTES * spark.sparkContext.defaultParallelism
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**pace).parquet(path)
 
 
 def _any_of(siblings: list[str]) -> str:

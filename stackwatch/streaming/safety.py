@@ -39,7 +39,8 @@ class ActiveFaults(LiveView):
     def __init__(self, spark: SparkSession, store: str, units: str, catalog: str):
         super().__init__(spark, store)
         self.ignored = self.stored_table("ignored_commands", Layout(keys=("command_id",)))
-        self._last = self.stored_table("last_commands", Layout(keys=("el", "fault"), precedence=schemas.COMMAND_ARRIVAL))
+        last_wins = Layout(keys=("el", "fault"), precedence=schemas.COMMAND_ARRIVAL)
+        self._last = self.stored_table("last_commands", last_wins)
         self._units, self._catalog = units, catalog
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -41,4 +41,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(index for index, pair in enumerate(zip(ours, theirs, strict=True)) if pair[0] != pair[1])
-            raise AssertionError(f"{field.name}: {actual.slice(row, 1).to_pylist()} {expected.slice(row, 1).to_pylist()}")
+            found, wanted = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
+            raise AssertionError(f"{field.name} differs: {found} should be {wanted}")

@@ -13,7 +13,8 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # The quick compiler suits a JVM that runs thousands of tiny jobs.
-    jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": quick_compiler}
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("ERROR")
     return session

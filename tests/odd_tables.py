@@ -237,13 +237,15 @@ def _message(random: Random) -> tuple[str, str | None, float]:
         body.update(sensor=sensor, value=_value(random, sensor, 0.3), unit=random.choice(["V", "LPM"]))
     if random.random() < 0.12:
         field = random.choice([*body, "cell", "extra"])
-        body[field] = random.choice([None, "1.5", 3, 2.5, True, [1], {"value": 1}, float("nan"), 2**63, -1, "é\n", 2**40])
+        mistyped = [None, "1.5", 3, 2.5, True, [1], {"value": 1}, float("nan"), 2**63, -1, "é\n", 2**40]
+        body[field] = random.choice(mistyped)
     text = json.dumps(body)
     if random.random() < 0.05:
         corrupted = [None, "", " ", text[:-3], f"[{text}]", f"{text} x", text * 2, f" {text}\n", text.replace('"', "'")]
         text = random.choice(corrupted)
     if random.random() < 0.03:
-        topic = random.choice(["electrolyser/p1", "Electrolyser/p1/A/x", "electrolyser/p1/status", "electrolyser//", "+/#"])
+        wrong = ["electrolyser/p1", "Electrolyser/p1/A/x", "electrolyser/p1/status", "electrolyser//", "+/#"]
+        topic = random.choice(wrong)
     return topic, text, sent
 
 
@@ -296,5 +298,6 @@ def _grants(random: Random) -> list[dict]:
     ]
     grants = [{"username": "panel", "permission": "read", "topic_filter": each} for each in (*filters, "#", "#")]
     for user in ("probe", "gateway"):
-        grants += [{"username": user, "permission": "write", "topic_filter": each} for each in random.sample(filters, 4)]
+        allowed = random.sample(filters, 4)
+        grants += [{"username": user, "permission": "write", "topic_filter": each} for each in allowed]
     return grants

@@ -36,7 +36,8 @@ def three_runs(spark):
 
 def test_warning_is_measured_to_the_onset_or_to_the_failure(three_runs, either_way):
     to_onset = records(lead_time.lead_time_to_onset(three_runs), "run_id")
-    assert [(row["fault_onset_time"], row["status"]) for row in to_onset] == [(105, "exact"), (350, "exact"), (500, "missed")]
+    assert [row["fault_onset_time"] for row in to_onset] == [105, 350, 500]
+    assert [row["status"] for row in to_onset] == ["exact", "exact", "missed"]
     to_failure = records(lead_time.lead_time_to_failure(three_runs), "run_id")
     assert [(row["edt"], row["status"]) for row in to_failure] == [(45, "early"), (30, "early"), (None, "missed")]
 
@@ -82,7 +83,11 @@ def test_only_a_failure_still_ahead_is_positive(spark):
 
 def test_the_moving_average_alarms_on_jumps_but_not_on_drops_or_stuck_values(spark):
     currents = {1: [0.1] * 32, 2: [1.8] * 31 + [2.0], 3: [1.8] * 31 + [0.0], 4: [1.8] * 30 + [None, 9.0]}
-    rows = [failure_row(run, time, 5.0, stack_current=value) for run in currents for time, value in enumerate(currents[run])]
+    rows = [
+        failure_row(run, time, 5.0, stack_current=value)
+        for run, values in currents.items()
+        for time, value in enumerate(values)
+    ]
     alarms = records(moving_average_alarms(small_table(spark, rows, FAILURE_RUNS)))
     assert len(alarms) == 8
     assert [(row["run_id"], row["run_time"]) for row in alarms if row["alarm"]] == [(2, 31)]
@@ -113,7 +118,8 @@ def test_the_sketched_area_is_within_its_error_however_scores_cluster(spark):
     rows = [score(1, 0, 9, 0.3, model_name="no negatives")]
     for model, draw in draws.items():
         rows += [score(1, time, None, draw(0), model_name=model) for time in range(5000)]
-        rows += [score(2, time, 9, draw(time % 3 / 4), model_name=model, fault_type=str(time % 3)) for time in range(300)]
+        for run, lift in enumerate((0, 0.25, 0.5), start=2):
+            rows += [score(run, time, 9, draw(lift), model_name=model, fault_type=str(lift)) for time in range(100)]
     outcomes = metrics.with_outcomes(small_table(spark, rows, MODEL_SCORES).repartition(4))
     estimates, log = records(metrics.approx_auc_by_fault_type(outcomes)), outcomes.toPandas()
     assert len(estimates) == 10
@@ -135,7 +141,8 @@ def test_the_sketched_threshold_is_within_its_error(spark, request, tables):
     assert row["threshold"] in set(currents)
     assert (currents <= row["threshold"]).sum() >= 0.749 * len(currents) - 1
     assert (currents < row["threshold"]).sum() <= 0.751 * len(currents) + 1
-    alarm, positive = runs["stack_current"] > row["threshold"], runs["time_to_failure"].between(0, 60, inclusive="right")
+    alarm = runs["stack_current"] > row["threshold"]
+    positive = runs["time_to_failure"].between(0, 60, inclusive="right")
     counts = [len(runs), len(currents), positive.sum(), alarm.sum(), (alarm & positive).sum()]
     assert [row[name] for name in ("n_rows", "n_values", "positives", "alarms", "tp")] == counts
     assert row["f1"] == pytest.approx(2 * row["tp"] / (row["alarms"] + row["positives"]))

@@ -31,6 +31,6 @@ def test_a_query_can_be_saved(spark, small_data, tmp_path):
 
 
 def test_a_failing_study_exits_with_an_error_that_names_the_stage(spark, tmp_path, capsys):
-    missing = f"{tmp_path}/missing"
-    assert main(["run-study", "--states", missing, "--schedule", missing, "--output", str(tmp_path), "--trees", "2"]) == 1
+    missing = ["--states", f"{tmp_path}/missing", "--schedule", f"{tmp_path}/missing"]
+    assert main(["run-study", *missing, "--output", str(tmp_path), "--trees", "2"]) == 1
     assert "stage 'dataset' failed" in capsys.readouterr().err

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackwatch.operators import labelling
-from stackwatch.operators.augment import NOISY_SENSORS, add_sensor_noise, overlay_faults
+from stackwatch.operators.augment import NOISY_SENSORS, add_sensor_noise, augmented_training_set, overlay_faults
 from stackwatch.operators.splits import stratified_split, with_stratified_split
 from stackwatch.plans import datasets, exports
 from stackwatch.queries.recordings import approx_failure_profile, overlay_process_faults
@@ -37,14 +37,16 @@ def test_the_run_to_failure_set_comes_with_its_reports(spark, small_data, tmp_pa
 def test_an_invalid_run_to_failure_set_is_not_saved(spark, small_data, tmp_path, monkeypatch):
     invalid = small_table(spark, [failure_row(1, 0, 1.0), failure_row(1, 1, 0.0)], FAILURE_RUNS)
     monkeypatch.setattr(labelling, "run_to_failure", lambda *_: invalid)
+    inputs = table_paths(small_data, "stack_states", "fault_schedule")
     with pytest.raises(ValueError, match="time to failure"):
-        datasets.build_run_to_failure_dataset(spark, *table_paths(small_data, "stack_states", "fault_schedule"), tmp_path)
+        datasets.build_run_to_failure_dataset(spark, *inputs, tmp_path)
     assert not StoredTable(spark, tmp_path / "dataset").exists()
 
 
 def test_every_export_line_is_accounted_for(spark, odd_data, tmp_path):
     accepted = exports.load_failure_csv(spark, table_path(odd_data, "failure_csv_lines"), tmp_path)
-    lines, rejected = read_table(spark, odd_data, "failure_csv_lines").distinct(), read_saved(spark, tmp_path / "quarantine")
+    lines = read_table(spark, odd_data, "failure_csv_lines").distinct()
+    rejected = read_saved(spark, tmp_path / "quarantine")
     (counts,) = records(read_saved(spark, tmp_path / "line_counts"))
     assert counts["accepted"] + counts["skipped"] + counts["rejected"] == counts["lines"] == lines.count()
     assert (counts["accepted"], counts["rejected"]) == (accepted.count(), rejected.intersect(lines).count())
@@ -76,7 +78,8 @@ def test_a_stratified_split_is_exact_repeatable_and_unbiased(spark, either_way):
     assert assigned.groupby(["label", "split"]).size().tolist() == [61, 280, 60, 14, 63, 13]
     assert assigned[assigned["label"] == 0].groupby("split")["run_time"].mean().between(240, 340).all()
 
-    assert_same_rows(with_stratified_split(runs.repartition(5).distinct()).select("run_id", "run_time", "split"), split.drop(["label"]))
+    wide = with_stratified_split(runs.repartition(5).distinct())
+    assert_same_rows(wide.select("run_id", "run_time", "split"), split.drop(["label"]))
     reseeded = stratified_split(runs, seed=1).toPandas().merge(assigned, on="run_time")
     assert (reseeded["split_x"] != reseeded["split_y"]).mean() > 0.3
 
@@ -88,7 +91,8 @@ def test_sensor_noise_is_normal_independent_and_repeatable(spark):
     noisy = add_sensor_noise(runs)
     assert_same_rows(noisy, add_sensor_noise(runs.repartition(3, "run_id")))
 
-    after, before = (table.toPandas().set_index(["run_id", "run_time"]).sort_index() for table in (noisy, runs.distinct()))
+    key = ["run_id", "run_time"]
+    after, before = (table.toPandas().set_index(key).sort_index() for table in (noisy, runs.distinct()))
     sensors = list(NOISY_SENSORS)
     assert after.drop(columns=sensors).equals(before.drop(columns=sensors))
     assert np.isnan(after["stack_current"].iloc[-1]) and after["water_flow"].iloc[-1] == 0
@@ -103,7 +107,8 @@ def test_sensor_noise_is_normal_independent_and_repeatable(spark):
 @pytest.mark.parametrize("tables", ["data", "odd_data"])
 def test_process_faults_have_their_effects(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    stamped, expected = overlay_process_faults(spark, folder).toArrow(), expected_result("process_fault_effects", folder)
+    stamped = overlay_process_faults(spark, folder).toArrow()
+    expected = expected_result("process_fault_effects", folder)
     assert_same_rows(stamped.drop(["tank_pressure_shown"]), expected.drop(["max_display_error"]))
     rows = stamped.to_pandas().merge(expected.select(["run_id", "run_time", "max_display_error"]).to_pandas())
     assert rows["tank_pressure_shown"].isna().equals(rows["tank_pressure"].isna())
@@ -112,7 +117,7 @@ def test_process_faults_have_their_effects(spark, request, tables):
 
 def test_a_faulty_level_sensor_shows_uniform_noise(spark):
     entry = {"schedule_id": 1, "run_id": 1, "fault": "level_sensor", "start_time": 0.0, "synthetic": True}
-    curve = {"fault_id": 8, "fault": "level_sensor", "param_name": "pressure_noise", "severity": 0.5, "param_value": 2.0}
+    curve = {"fault": "level_sensor", "param_name": "pressure_noise", "severity": 0.5, "param_value": 2.0}
     stamped = overlay_faults(
         small_table(spark, [state(1, time) for time in range(3000)], STACK_STATES),
         small_table(spark, [entry], FAULT_SCHEDULE),
@@ -122,6 +127,35 @@ def test_a_faulty_level_sensor_shows_uniform_noise(spark):
     assert errors.quantile([0, 0.25, 0.5, 0.75, 1]).tolist() == pytest.approx([-2, -1, 0, 1, 2], abs=0.12)
 
 
+def test_stamped_faults_trip_and_label_the_augmented_set(spark):
+    def entry(number: int, fault: str, start: float, end: float, synthetic: bool) -> dict:
+        span = {"start_time": start, "end_time": end}
+        return {"schedule_id": number, "run_id": 1, "fault": fault, **span, "synthetic": synthetic}
+
+    schedule = [
+        entry(1, "loose_bolt", 1, 2, False),
+        entry(2, "telemetry_dropout", 2, 4, True),
+        entry(3, "pump_failure", 5, 6, True),
+    ]
+    curve = {"fault": "pump_failure", "param_name": "water_flow_multiplier", "severity": 0.5, "param_value": 0.25}
+    augmented = augmented_training_set(
+        small_table(spark, [state(1, time) for time in (*range(7), 5)], STACK_STATES),
+        small_table(spark, schedule, FAULT_SCHEDULE),
+        small_table(spark, [curve], FAULT_CATALOG),
+    )
+    rows = records(augmented, "run_time")
+    assert [(row["run_time"], row["fault_type"], row["is_tripped"]) for row in rows] == [
+        (0, "none", 0),
+        (1, "loose_bolt", 0),
+        (4, "none", 0),
+        (5, "pump_failure", 1),
+        (6, "none", 1),
+    ]
+    flows = [row["water_flow"] for row in rows]
+    assert flows == pytest.approx([1.2, 1.2, 1.2, 0.3, 1.2], rel=0.1) and len(set(flows)) == 5
+    assert {row["power"] for row in rows} == {9.75 * 1.8}
+
+
 @pytest.mark.parametrize("tables", ["data", "odd_data"])
 def test_the_sketched_profile_is_within_its_error(spark, request, tables):
     folder = request.getfixturevalue(tables)

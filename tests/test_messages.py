@@ -3,12 +3,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from stackwatch.operators.broker_audit import match_topics
+from stackwatch.operators.broker_audit import match_topics, subscribe
 from stackwatch.operators.commands import ignored_commands, route_commands
-from stackwatch.operators.messages import decode
+from stackwatch.operators.messages import decode, mentioning
 from stackwatch.plans import broker
 from stackwatch.queries.traffic import publish_state_messages
 from stackwatch.schemas import BROKER_MESSAGES
+from stackwatch.sources.kafka import from_kafka_records, to_kafka_records
 from stackwatch.sources.store import read_saved
 from stackwatch.sources.tables import read_table, read_tables, small_table, table_path, table_paths
 from stackwatch.streaming.ingest import SensorStore
@@ -70,9 +71,29 @@ def test_wildcards_match_whole_levels(spark):
         "+/+/+/#": {"a/b/c", "a//c"},
     }
     topics = small_table(spark, [{"topic": topic} for topic in expected["#"]], "topic string")
-    filters = small_table(spark, [{"topic_filter": each} for each in (*expected, "A/#", "a/#/c")], "topic_filter string")
+    expected |= dict.fromkeys(("A/#", "a/#/c", "a/."), set())
+    filters = small_table(spark, [{"topic_filter": each} for each in expected], "topic_filter string")
     found = sorted((row["topic_filter"], row["topic"]) for row in records(match_topics(topics, filters)))
     assert found == sorted((each, topic) for each, matches in expected.items() for topic in matches)
+    for each, matches in expected.items():
+        assert {row["topic"] for row in records(subscribe(topics, [each]))} == matches
+
+
+def test_skipping_by_word_keeps_words_spelled_with_escapes(spark):
+    payloads = [GOOD, GOOD.replace('"s"', '"tank"'), GOOD.replace('"s"', '"t\\u0061nk"'), None]
+    messages = small_table(spark, [{"payload": payload} for payload in payloads], "payload string")
+    assert [row["payload"] for row in records(mentioning(messages, "tank"))] == payloads[1:3]
+
+
+def test_messages_pass_through_kafka_records_unchanged(spark):
+    sent = [{"topic": "electrolyser/p/A/s", "payload": GOOD}, {"topic": "sites/é/envelope", "payload": None}]
+    kafka = to_kafka_records(small_table(spark, sent, "topic string, payload string")).selectExpr(
+        "*", "'telemetry' AS topic", "3 AS partition", "bigint(length(key)) AS offset", "now() AS timestamp"
+    )
+    landed = from_kafka_records(kafka)
+    assert landed.dtypes == small_table(spark, [], BROKER_MESSAGES).dtypes
+    assert records(landed.select("topic", "payload"), "topic") == sent
+    assert landed.select("message_id").distinct().count() == 2
 
 
 @pytest.mark.parametrize("tables", ["small_data", "odd_data"])
@@ -80,7 +101,8 @@ def test_published_messages_carry_each_state(spark, request, tables):
     folder = request.getfixturevalue(tables)
     published = records(publish_state_messages(spark, folder), "topic", "run_time")
     order = [("topic", "ascending"), ("run_time", "ascending")]
-    for row, expected in zip(published, expected_result("state_message_fields", folder).sort_by(order).to_pylist(), strict=True):
+    fields = expected_result("state_message_fields", folder).sort_by(order).to_pylist()
+    for row, expected in zip(published, fields, strict=True):
         payload, places, recorded = row.pop("payload"), expected.pop("decimals"), expected["value"]
         assert row == {**expected, "value": row["value"]}
         if recorded is None:
@@ -89,7 +111,8 @@ def test_published_messages_carry_each_state(spark, request, tables):
             assert abs(row["value"] - recorded) <= 0.5000001 * 10**-places
             assert row["value"] == float(f"{row['value']:.{places}f}")
         row["timestamp"] = row.pop("run_time")
-        assert json.loads(payload) == {name: value for name, value in row.items() if value is not None and name != "topic"}
+        del row["topic"]
+        assert json.loads(payload) == {name: value for name, value in row.items() if value is not None}
 
 
 def test_published_messages_replay_into_the_sensor_store(spark, small_data, tmp_path):

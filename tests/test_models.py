@@ -40,12 +40,14 @@ def plant(spark, tmp_path_factory) -> str:
             noisy = {name: row[name] * random.gauss(1, 0.01) for name in schemas.SENSORS[schemas.CELL_COUNT :]}
             odd = {"stack_current": None, "cell_voltages": None} if time % 50 == 7 else {}
             states.append({**row, **noisy, **odd, "irradiance": None, **({"water_flow": 0.1} if time == trip else {})})
-        schedule.append({"schedule_id": run, "run_id": run, "fault": FAULTS[run % 4], "start_time": 9, "synthetic": False})
+        fault = {"fault": FAULTS[run % 4], "start_time": 9, "synthetic": False}
+        schedule.append({"schedule_id": run, "run_id": run, **fault})
     write_parquet(folder / "stack_states.parquet", states + states[::40], schemas.STACK_STATES)
     write_parquet(folder / "fault_schedule.parquet", schedule, schemas.FAULT_SCHEDULE)
     rows = records(run_to_failure(*read_tables(spark, folder, "stack_states", "fault_schedule")))
     write_parquet(folder / "failure_runs.parquet", rows + rows[::30], schemas.FAILURE_RUNS)
-    labelled = [{**row, "electrolyser_id": f"EL_RUN_{row['run_id']}", "fault_active": 1, "is_tripped": 0} for row in rows]
+    flags = {"fault_active": 1, "is_tripped": 0}
+    labelled = [{**row, "electrolyser_id": f"EL_RUN_{row['run_id']}", **flags} for row in rows]
     write_parquet(folder / "labelled_runs.parquet", labelled + labelled[::30], schemas.LABELLED_RUNS)
     return str(folder)
 

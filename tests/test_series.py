@@ -82,8 +82,8 @@ def test_asof_join_takes_the_latest_update_and_its_nulls(spark, either_way):
     random = Random(1)
     rows = [{"key": key, "time": time} for key in (1, 2, 3) for time in range(120 // key)]
     updates = [
-        {"key": random.choice([1, 2, 4]), "time": random.randrange(5, 100, 5), "turn": turn, "seen": random.choice([None, turn])}
-        for turn in range(60)
+        {"key": key, "time": random.randrange(5, 100, 5), "turn": turn, "seen": random.choice([None, turn])}
+        for turn, key in enumerate(random.choices([1, 2, 4], k=60))
     ]
     joined = asof_join(
         small_table(spark, rows, "key int, time int"),
@@ -136,7 +136,8 @@ def test_quantiles_interpolate_like_numpy(spark, either_way):
     groups = {"long": list(accumulate(steps)), "one": [7.0], "pair": [-1.0, 4.0], "same": [2.5] * 9}
     rows = [{"name": name, "value": value} for name, values in groups.items() for value in (*values, None)]
     shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
-    for row in records(exact_quantiles(small_table(spark, rows, "name string, value double"), "value", shares, ["name"])):
+    table = small_table(spark, rows, "name string, value double")
+    for row in records(exact_quantiles(table, "value", shares, ["name"])):
         assert [row[name] for name in shares] == pytest.approx(np.quantile(groups[row["name"]], list(shares.values())))
 
 
