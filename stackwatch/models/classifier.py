@@ -31,8 +31,9 @@ _FITTED_CLASSES = {BOOSTED_TREES: GBTClassificationModel, LOGISTIC_REGRESSION: L
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
 
-# A training task gets enough input values to be worth starting, and few enough to stay in memory.
-_MIN_VALUES_PER_TASK = 300_000
+# Every training task sends histograms of all inputs for every tree node. It needs enough rows to be
+# worth that, and few enough values to keep them in memory.
+_MIN_ROWS_PER_TASK = 15_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -157,13 +158,13 @@ class TrainingSet:
         if not (positives and negatives):
             raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
         scaling = Scaling.fit(rows, features)
-        n_values = (positives + negatives) * len(features)
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / _MIN_VALUES_PER_TASK))
+        n_rows = positives + negatives
+        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
         # Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample,
         # and so the model, independent of how the rows happened to be stored.
         examples = (
             rows.select(*keys, scaling.filled_array().alias("_inputs"), positive.cast("double").alias("_label"))
-            .repartition(max(worthwhile, math.ceil(n_values / _MAX_VALUES_PER_TASK)), *keys)
+            .repartition(max(worthwhile, math.ceil(n_rows * len(features) / _MAX_VALUES_PER_TASK)), *keys)
             .sortWithinPartitions(*keys)
             .select(array_to_vector(F.col("_inputs")).alias("_inputs"), "_label")
         )

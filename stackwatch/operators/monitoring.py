@@ -92,16 +92,17 @@ def period_readings(readings: DataFrame, seconds: float = OBSERVATION_SECONDS) -
     )
 
 
-def period_statistics(placed: DataFrame) -> DataFrame:
-    """Per sensor and period of ``period_readings``: count, last value and peak, without redeliveries."""
-    return (
-        keep_first(placed, ["fingerprint"], ARRIVAL)
-        .groupBy(*PERIOD_KEY)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.max_by("value", F.struct(*RECENCY)).alias("last_value"),
-            F.max("value").alias("peak_value"),
-        )
+def first_deliveries(placed: DataFrame) -> DataFrame:
+    """``period_readings`` without their redeliveries."""
+    return keep_first(placed, ["fingerprint"], ARRIVAL)
+
+
+def period_statistics(delivered: DataFrame) -> DataFrame:
+    """Per sensor and period of ``first_deliveries``: the count, the last value and the peak."""
+    return delivered.groupBy(*PERIOD_KEY).agg(
+        F.count("*").alias("n_readings"),
+        F.max_by("value", F.struct(*RECENCY)).alias("last_value"),
+        F.max("value").alias("peak_value"),
     )
 
 

@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackwatch.functions.arrays import double_array
 from stackwatch.schemas import RUN_COLUMNS
 
+_PREFILTER_BUCKETS = 2**22
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Hot keys shrink before the shuffle."""
@@ -42,6 +45,20 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(rows: DataFrame, row_keys: Sequence[Column], wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not a row of ``wanted``; never one whose keys are.
+
+    Keys are hashed into a fixed number of buckets, which bounds the broadcast. The more keys are wanted,
+    the more other rows get through, so this can only save work for an exact step that follows.
+    """
+
+    def bucket(keys: Sequence[Column | str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(_PREFILTER_BUCKETS))
+
+    buckets = wanted.select(bucket(wanted.columns).alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket(row_keys) == F.col("_bucket"), "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
@@ -55,6 +72,12 @@ def unpack(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
+def melt(rows: DataFrame, columns: Sequence[str], *kept: Column) -> DataFrame:
+    """One narrow row per ``value`` of many numeric columns, with the ``position`` of its column."""
+    packed = rows.select(*kept, double_array(columns).alias("_values"))
+    return packed.select("*", F.posexplode_outer("_values").alias("position", "value")).drop("_values")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     missing = sorted(set(names) - set(rows.columns))
     if missing:

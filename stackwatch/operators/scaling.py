@@ -8,15 +8,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stackwatch.functions.arrays import double_array
-from stackwatch.operators.relational import require_columns
+from stackwatch.operators.relational import melt, require_columns
 from stackwatch.sources.versions import VersionedFolder
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], **statistics: Column) -> dict[str, Row]:
     """Aggregates of ``value`` for each of many numeric columns, in one narrow pass."""
-    melted = rows.select(F.posexplode(double_array(columns)).alias("position", "value"))
-    summary = melted.groupBy("position").agg(*[value.alias(name) for name, value in statistics.items()])
+    summary = melt(rows, columns).groupBy("position").agg(*[value.alias(name) for name, value in statistics.items()])
     return {columns[row["position"]]: row for row in summary.collect()}
 
 

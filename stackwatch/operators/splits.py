@@ -1,6 +1,5 @@
 """Dividing a training set into rows to learn from and rows to test on. Sizes are exact."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -98,11 +97,10 @@ def rank_fault_types(runs: DataFrame, train_share: float = 0.7) -> DataFrame:
     return materialize(types.select("fault_type", rank.cast("int").alias("type_rank"), split.alias("split")))
 
 
-def fault_type_holdout(runs: DataFrame, ranked_types: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows with the rank and split of their fault type, so that no type is on both sides."""
-    keys = row_key(runs)
-    rows = runs.select(*keys, "fault_type", *columns).distinct()
-    return salted_join(rows, ranked_types, ["fault_type"], spread_by=keys).select(*rows.columns, "type_rank", "split")
+def fault_type_holdout(rows: DataFrame, ranked_types: DataFrame) -> DataFrame:
+    """Add the rank and split of each row's fault type, so that no type is on both sides."""
+    ranked = salted_join(rows, ranked_types, ["fault_type"], spread_by=row_key(rows))
+    return ranked.select(*rows.columns, "type_rank", "split")
 
 
 def _numbered(runs: DataFrame) -> DataFrame:

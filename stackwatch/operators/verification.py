@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.rules import OBSERVATION_SECONDS, fault_signatures, holds, is_current_spike, names_where
 from stackwatch.functions.times import period_start, seconds_after
-from stackwatch.functions.topics import is_plant_topic, is_status_topic, topic_level
+from stackwatch.functions.topics import is_status_topic, topic_level
 from stackwatch.operators.messages import valid_messages
-from stackwatch.operators.relational import union_all
+from stackwatch.operators.relational import prefilter, union_all
 from stackwatch.operators.series import Series, highest, latest, total
 from stackwatch.schemas import ARRIVAL, LIVE_SENSORS, PLANT_SENSORS, UNIT, UNIT_SENSORS, WHOLE_PLANT
 from stackwatch.sources.scratch import materialize
@@ -53,16 +53,13 @@ def passes_by_fault(verified: DataFrame) -> DataFrame:
 
 
 def _traffic_near(tests: DataFrame, messages: DataFrame, seconds: float) -> DataFrame:
-    """Decode only the messages of the two periods of a plant that an observation can touch."""
-    period = period_start("received_at", seconds)
-    watched = tests.select(
-        F.col("plant").alias("_plant"), F.explode(F.array(period, seconds_after(period, seconds))).alias("_period")
-    )
-    placed = messages.where(is_plant_topic(F.col("topic"))).withColumns(
-        {"_plant": topic_level(F.col("topic"), 2), "_period": period}
-    )
-    near = valid_messages(placed.join(watched.distinct(), ["_plant", "_period"], "left_semi"))
-    sensor = F.when(~is_status_topic(F.col("topic")), F.col("sensor"))
+    """The valid messages, less most of those outside the two periods that an observation can touch."""
+    period, topic = period_start("received_at", seconds), F.col("topic")
+    watched = tests.select(*UNIT, F.explode(F.array(period, seconds_after(period, seconds))))
+    of_plant = prefilter(messages, [topic_level(topic, 2), period], watched.drop("el"))
+    senders = watched.withColumn("el", F.explode(F.array("el", F.lit(WHOLE_PLANT))))
+    near = prefilter(valid_messages(of_plant), [*map(F.col, UNIT), period], senders)
+    sensor = F.when(~is_status_topic(topic), F.col("sensor"))
     return near.select(*UNIT, *ARRIVAL, sensor.alias("sensor"), "value")
 
 

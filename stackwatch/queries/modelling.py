@@ -72,7 +72,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_fault_generalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well failures are predicted for fault types that were held out of training."""
-    return stress.unseen_fault_generalization(read_table(spark, data_dir, "failure_runs"), MEASUREMENTS)
+    rows = materialize(read_table(spark, data_dir, "failure_runs").distinct())
+    return stress.unseen_fault_generalization(rows, MEASUREMENTS)
 
 
 def run_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:

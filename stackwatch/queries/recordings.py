@@ -96,7 +96,7 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measurements, if any, give the label away."""
-    return quality.label_leakage(read_table(spark, data_dir, "failure_runs"))
+    return quality.label_leakage(read_table(spark, data_dir, "failure_runs").distinct())
 
 
 def rolling_sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +172,8 @@ def expanding_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_type_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split that holds out whole fault types."""
-    runs = read_table(spark, data_dir, "failure_runs")
-    return splits.fault_type_holdout(runs, splits.rank_fault_types(runs))
+    runs = read_table(spark, data_dir, "failure_runs").select("run_id", "run_time", "fault_type")
+    return splits.fault_type_holdout(runs.distinct(), splits.rank_fault_types(runs))
 
 
 def standardize_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

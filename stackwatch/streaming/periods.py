@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from stackwatch.functions.times import utc_date
 from stackwatch.operators import silences
 from stackwatch.operators.messages import readings, valid_messages
-from stackwatch.operators.monitoring import PERIOD_KEY, period_readings, period_signatures, period_statistics
+from stackwatch.operators.monitoring import (
+    PERIOD_KEY,
+    first_deliveries,
+    period_readings,
+    period_signatures,
+    period_statistics,
+)
 from stackwatch.schemas import UNIT
 from stackwatch.sources.scratch import cached
 from stackwatch.sources.store import Layout
@@ -23,20 +29,21 @@ class _PeriodView(LiveView):
         self._log = self.stored_table(f"{self.table_name}_readings", Layout(partition_by=("event_date",)))
 
     @abstractmethod
-    def summarize(self, placed: DataFrame) -> DataFrame:
-        """One row per key of the layout, from all readings of some periods."""
+    def summarize(self, delivered: DataFrame) -> DataFrame:
+        """One row per key of the layout, from all first deliveries in some periods."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return period_readings(readings(stream)).withColumn("event_date", utc_date("window_start"))
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(batch):
-            placed, keys = batch, list(self.layout.keys)
+        with cached(first_deliveries(batch)) as fresh:
+            delivered, keys = fresh, list(self.layout.keys)
             if self._log.exists():
-                logged = same_times(self._log.read(), batch, "window_start")
-                placed = batch.unionByName(logged.join(batch.select(*keys).distinct(), keys, "left_semi"))
-            self.table.upsert(self.summarize(placed))
-            self._log.append(batch)
+                logged = same_times(self._log.read(), fresh, "window_start")
+                earlier = logged.join(fresh.select(*keys).distinct(), keys, "left_semi")
+                delivered = first_deliveries(fresh.unionByName(earlier))
+            self.table.upsert(self.summarize(delivered))
+            self._log.append(fresh)
 
 
 class PeriodStatistics(_PeriodView):
@@ -45,8 +52,8 @@ class PeriodStatistics(_PeriodView):
     table_name = "period_statistics"
     layout = Layout(keys=PERIOD_KEY)
 
-    def summarize(self, placed: DataFrame) -> DataFrame:
-        return period_statistics(placed)
+    def summarize(self, delivered: DataFrame) -> DataFrame:
+        return period_statistics(delivered)
 
 
 class PeriodSignatures(_PeriodView):
@@ -55,8 +62,8 @@ class PeriodSignatures(_PeriodView):
     table_name = "period_signatures"
     layout = Layout(keys=(*UNIT, "window_start"))
 
-    def summarize(self, placed: DataFrame) -> DataFrame:
-        return period_signatures(period_statistics(placed))
+    def summarize(self, delivered: DataFrame) -> DataFrame:
+        return period_signatures(period_statistics(delivered))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.layout.keys, F.explode("faults").alias("fault"))
