@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stackwatch.functions.measurements import sum_of_known
 from stackwatch.functions.rules import SafetyLimits, fault_signatures, names_where
 from stackwatch.functions.times import seconds_between
+from stackwatch.operators.joins import asof_join, interval_join
 from stackwatch.operators.messages import POINT_KEY
 from stackwatch.operators.relational import keep_last, union_all
 from stackwatch.operators.series import Fold, Series, latest
-from stackwatch.operators.temporal_joins import asof_join, interval_join
 from stackwatch.operators.trips import violation_time
 from stackwatch.schemas import ARRIVAL, CELLS, LIVE_SENSORS, NO_FAULT, UNIT, UNIT_SENSORS, WHOLE_PLANT
 from stackwatch.sources.scratch import materialize

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.times import seconds_between
 from stackwatch.functions.topics import cell_number, matches_filter, sensor_topic, topic_level
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.messages import readings, valid_messages
 from stackwatch.operators.series import Series, highest, row_count
 from stackwatch.schemas import ARRIVAL
@@ -20,42 +21,38 @@ def subscribe(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
     return messages.where(reduce(or_, [matches_filter(F.col("topic"), each) for each in topic_filters]))
 
 
-def match_topics(topics: DataFrame, filters: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Join each ``topic`` to every ``topic_filter`` that matches it and agrees in the columns ``on``.
+def filter_patterns(filters: DataFrame) -> DataFrame:
+    """Add the ``pattern`` of each ``topic_filter``: the places of its wildcards (its shape), and its text."""
+    levels = F.split("topic_filter", "/")
+    is_open = F.element_at(levels, -1) == "#"
+    fixed = F.slice(levels, 1, F.size(levels) - is_open.cast("int"))
+    return filters.withColumn("pattern", _pattern(is_open, F.transform(fixed, lambda level: level == "+"), fixed))
 
-    In a filter, ``+`` stands for any one level and a final ``#`` for all remaining ones. Topics are
-    never tried against filters one by one. The places of its wildcards are a filter's shape, and shapes
-    are few. A topic is rewritten into each shape that fits it, and the result is looked up.
+
+def topic_patterns(topics: DataFrame, patterns: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each ``topic`` with every ``pattern`` that would match it and has the shape of one of ``patterns``.
+
+    So topics are never tried against filters one by one: shapes are few, and what is left is an equi-join
+    on ``pattern``. With ``on``, a topic takes only the shapes of the filters that agree in those columns.
     """
-    filter_levels = F.split("topic_filter", "/")
-    is_open = F.element_at(filter_levels, -1) == "#"
-    fixed = F.slice(filter_levels, 1, F.size(filter_levels) - is_open.cast("int"))
-    patterns = filters.withColumns(
-        {
-            "_is_open": is_open,
-            "_depth": F.size(fixed),
-            "_shape": F.transform(fixed, lambda level: level == "+"),
-            "_pattern": F.array_join(fixed, "/"),
-        }
-    )
-    fit = [*on, "_is_open", "_depth"]
-    shapes = patterns.select(*fit, "_shape").distinct()
 
-    def reach(open_ended: bool, depth: Column) -> Column:
-        return F.struct(F.lit(open_ended).alias("_is_open"), depth.alias("_depth"))
+    def reach(is_open: Column, depth: Column) -> Column:
+        return F.struct(is_open.alias("_is_open"), depth.alias("_depth"))
 
+    wild = F.col("pattern.wild")
+    shapes = patterns.select(*on, reach(F.col("pattern.is_open"), F.size(wild)).alias("_reach"), wild.alias("_wild"))
     levels = F.split("topic", "/")
-    prefixes = F.transform(F.sequence(F.lit(0), F.size(levels)), lambda depth: reach(True, depth))
+    prefixes = F.transform(F.sequence(F.lit(0), F.size(levels)), lambda depth: reach(F.lit(True), depth))
+    reaches = topics.withColumn("_reach", F.explode(F.array_append(prefixes, reach(F.lit(False), F.size(levels)))))
     masked = F.zip_with(
-        F.slice(levels, 1, F.col("_depth")), "_shape", lambda level, wild: F.when(wild, "+").otherwise(level)
-    )
-    return (
-        topics.select("*", F.inline(F.array_append(prefixes, reach(False, F.size(levels)))))
-        .join(shapes, fit)
-        .withColumn("_pattern", F.array_join(masked, "/"))
-        .join(patterns, [*fit, "_shape", "_pattern"])
-        .drop("_is_open", "_depth", "_shape", "_pattern")
+        F.slice(levels, 1, F.size("_wild")), "_wild", lambda level, is_wild: F.when(is_wild, "+").otherwise(level)
     )
+    shaped = lookup_join(reaches, shapes.distinct(), [*on, "_reach"], spread_by=["topic"])
+    return shaped.select(*topics.columns, _pattern(F.col("_reach._is_open"), F.col("_wild"), masked).alias("pattern"))
+
+
+def _pattern(is_open: Column, wild: Column, levels: Column) -> Column:
+    return F.struct(is_open.alias("is_open"), wild.alias("wild"), F.array_join(levels, "/").alias("text"))
 
 
 def ungranted_messages(messages: DataFrame, grants: DataFrame) -> DataFrame:
@@ -64,30 +61,30 @@ def ungranted_messages(messages: DataFrame, grants: DataFrame) -> DataFrame:
     log = messages.select("message_id", "received_at", *sender)
     named = log.where(F.col("publisher").isNotNull())
     grants = grants.withColumnRenamed("username", "publisher")
-    writable = grants.where(F.col("permission") == "write").select("publisher", "topic_filter").distinct()
-    users = grants.select("publisher", F.lit("topic_not_granted").alias("reason")).distinct()
-    seen = named.select(*sender).distinct()
-    refused = (
-        seen.join(match_topics(seen, writable, on=["publisher"]), sender, "left_anti")
-        .join(users, "publisher", "left")
-        .fillna({"reason": "unknown_publisher"})
+    writable = filter_patterns(grants.where(F.col("permission") == "write"))
+    seen = materialize(named.select(*sender).distinct())
+    allowed = topic_patterns(seen, writable, on=["publisher"]).join(
+        writable.select("publisher", "pattern").distinct(), ["publisher", "pattern"], "left_semi"
     )
-    offending = Series.of(named, sender, ["message_id"]).join(materialize(refused)).rows
+    users = grants.select("publisher", F.lit("topic_not_granted").alias("reason")).distinct()
+    refused = seen.join(allowed, sender, "left_anti").join(users, "publisher", "left")
+    offending = lookup_join(named, materialize(refused.fillna({"reason": "unknown_publisher"})), sender, ["message_id"])
     anonymous = log.where(F.col("publisher").isNull()).withColumn("reason", F.lit("anonymous"))
     return anonymous.unionByName(offending)
 
 
 def subscription_traffic(messages: DataFrame, grants: DataFrame) -> DataFrame:
     """For each distinct read grant: the messages, topics and bytes that its filter lets through."""
-    subscriptions = grants.where(F.col("permission") == "read").select("username", "topic_filter").distinct()
+    readable = grants.where(F.col("permission") == "read").select("username", "topic_filter")
+    subscriptions = filter_patterns(readable.distinct())
     per_topic = messages.groupBy("topic").agg(
         F.count("*").alias("n_messages"),
         F.sum(F.octet_length("payload")).alias("payload_bytes"),
         F.max("received_at").alias("last_received_at"),
     )
-    per_filter = (
-        match_topics(per_topic, subscriptions.select("topic_filter").distinct())
-        .groupBy("topic_filter")
+    per_pattern = (
+        topic_patterns(per_topic, subscriptions)
+        .groupBy("pattern")
         .agg(
             F.sum("n_messages").alias("n_messages"),
             F.count("*").alias("n_topics"),
@@ -95,7 +92,7 @@ def subscription_traffic(messages: DataFrame, grants: DataFrame) -> DataFrame:
             F.max("last_received_at").alias("last_received_at"),
         )
     )
-    return subscriptions.join(per_filter, "topic_filter", "left").select("username", *per_filter.columns).fillna(0)
+    return subscriptions.join(per_pattern, "pattern", "left").drop("pattern").fillna(0)
 
 
 def topic_layout(messages: DataFrame, catalog: DataFrame) -> DataFrame:

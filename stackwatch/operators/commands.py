@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.series import Series
 from stackwatch.schemas import COMMAND_ARRIVAL, DEFAULT_SEVERITY, WHOLE_PLANT
 from stackwatch.sources.scratch import materialize
 
 ALL_FAULTS = "*"
+_ADDRESS = ("plant", "unit_name")
 
 
 def route_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -19,8 +21,7 @@ def route_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame) ->
     active = F.col("active")
     severity = F.when(active, F.coalesce("severity", F.lit(DEFAULT_SEVERITY))).otherwise(0.0)
     return (
-        _addressed(commands)
-        .join(_unit_names(units), ["plant", "unit_name"])
+        lookup_join(_addressed(commands), _unit_names(units), _ADDRESS, spread_by=["command_id"])
         .join(_fault_names(catalog), ["fault_name", "active"])
         .select("command_id", "el", "fault", "plant", "received_at", active, severity.alias("severity"))
     )
@@ -32,11 +33,9 @@ def ignored_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame)
     def known(names: DataFrame, target: str, flag: str) -> DataFrame:
         return names.drop(target).distinct().withColumn(flag, F.lit(True))
 
-    checked = (
-        _addressed(commands.withColumn("command", F.struct("*")))
-        .join(known(_unit_names(units), "el", "has_unit"), ["plant", "unit_name"], "left")
-        .join(known(_fault_names(catalog), "fault", "has_fault"), ["fault_name", "active"], "left")
-    )
+    whole = _addressed(commands.withColumn("command", F.struct("*")))
+    placed = lookup_join(whole, known(_unit_names(units), "el", "has_unit"), _ADDRESS, ["command_id"], "left")
+    checked = placed.join(known(_fault_names(catalog), "fault", "has_fault"), ["fault_name", "active"], "left")
     reason = F.when(F.col("has_unit").isNull(), "unknown_unit").when(F.col("has_fault").isNull(), "unknown_fault")
     return checked.select("command.*", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -1,4 +1,7 @@
-"""As-of and interval joins that sort once instead of pairing the rows of a key with each other."""
+"""Joins that stay balanced under a hot key, and whose broadcasts are bounded.
+
+The as-of and interval joins sort once instead of pairing the rows of a key with each other.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,10 +12,41 @@ from stackwatch.operators.relational import union_all
 from stackwatch.operators.series import Fold, Series, latest, row_count, total
 from stackwatch.sources.scratch import materialize
 
+MAX_BROADCAST_SETTING = "spark.stackwatch.lookup.maxBroadcastRows"
+
+_DEFAULT_MAX_BROADCAST_ROWS = 50_000
+_PREFILTER_BUCKETS = 2**22
 # With no more interval ends than this under any key, each can simply look through those before it.
 _FEW_EDGES = 64
 
 
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a table that is usually small. It is counted first, so materialize a costly one.
+
+    If it is small, it is broadcast. If not, both sides are shuffled, with the rows of any hot key
+    divided into ranges of ``spread_by``.
+    """
+    if facts.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return Series.of(rows, keys, spread_by).join(facts, how).rows
+
+
+def prefilter(rows: DataFrame, row_keys: Sequence[Column], wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not a row of ``wanted``; never one whose keys are.
+
+    Keys are hashed into a fixed number of buckets, which bounds the broadcast. The more keys are wanted,
+    the more other rows get through, so this can only save work for an exact step that follows.
+    """
+
+    def bucket(keys: Sequence[Column | str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(_PREFILTER_BUCKETS))
+
+    buckets = wanted.select(bucket(wanted.columns).alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket(row_keys) == F.col("_bucket"), "left_semi")
+
+
 def asof_join(
     rows: DataFrame,
     updates: DataFrame,

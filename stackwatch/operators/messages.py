@@ -186,10 +186,11 @@ def encode_states(
 
 def as_landed(encoded: DataFrame) -> DataFrame:
     """Add the delivery columns of the message log, as if each message had arrived at its own time."""
+    seconds = F.least(F.greatest("run_time", F.lit(0.0)), F.lit(MAX_UNIX_SECONDS))
     return encoded.withColumns(
         {
             "message_id": F.xxhash64("topic", "run_time"),
-            "received_at": from_unix_seconds(F.col("run_time")),
+            "received_at": from_unix_seconds(seconds),
             "publisher": F.lit(None).cast("string"),
         }
     )

@@ -20,7 +20,7 @@ from stackwatch.functions.labels import (
     is_suspicious_auc,
     raises_alarm,
 )
-from stackwatch.operators.relational import salted_join
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.series import Fold, Series, total
 from stackwatch.schemas import NO_FAULT
 from stackwatch.sources.scratch import materialize
@@ -157,7 +157,7 @@ def approx_auc_by_fault_type(outcomes: DataFrame, max_error: float = 0.005) -> D
     beaten = count_leading(marks, lambda mark: mark < score, k)
     beaten_or_tied = count_leading(marks, lambda mark: mark <= score, k)
     return (
-        salted_join(positives, negatives, ["model_name"], spread_by=["pred_proba"], how="left")
+        lookup_join(positives, materialize(negatives), ["model_name"], spread_by=["pred_proba"], how="left")
         .withColumn("_wins", F.when(marks.isNotNull(), count * (beaten + beaten_or_tied) / (2 * k)))
         .groupBy("model_name", "fault_type")
         .agg(

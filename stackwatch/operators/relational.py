@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from stackwatch.functions.arrays import double_array
 from stackwatch.schemas import RUN_COLUMNS
 
-_PREFILTER_BUCKETS = 2**22
-
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Hot keys shrink before the shuffle."""
@@ -31,39 +29,16 @@ def _keep(
     return picked.selectExpr(*[f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns])
 
 
-def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many rows to a table with few keys without sending a hot key to one task.
-
-    ``facts`` is repeated once per shuffle partition, and ``spread_by`` picks the copy that a row meets.
-    Spark still broadcasts ``facts`` when it measures them as small.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def prefilter(rows: DataFrame, row_keys: Sequence[Column], wanted: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most rows whose keys are not a row of ``wanted``; never one whose keys are.
-
-    Keys are hashed into a fixed number of buckets, which bounds the broadcast. The more keys are wanted,
-    the more other rows get through, so this can only save work for an exact step that follows.
-    """
-
-    def bucket(keys: Sequence[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(_PREFILTER_BUCKETS))
-
-    buckets = wanted.select(bucket(wanted.columns).alias("_bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket(row_keys) == F.col("_bucket"), "left_semi")
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def with_total(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The aggregates per key, and over all rows under a null key. Unlike a rollup's, that row always exists."""
+    return union_all([rows.groupBy(key).agg(*aggregates), rows.agg(*aggregates)])
+
+
 def unpack(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct expression, evaluated once per row.
 

@@ -246,7 +246,7 @@ class Series:
         )
 
     def join(self, facts: DataFrame, how: str = "inner") -> Series:
-        """Join a table with one row per series. A cut series meets its row once in every slice."""
+        """Join on the keys. The facts of a cut series are repeated for each of its slices."""
         if cuts := self._cuts:
             columns, name = facts.columns, self._name
             facts = cuts.with_count(facts, "_first", cuts.name_type, lambda cut: cut < name)

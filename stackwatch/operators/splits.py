@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.labels import HORIZON, failure_label
 from stackwatch.functions.randomness import SEED, row_seed
-from stackwatch.operators.relational import row_key, run_column, salted_join
+from stackwatch.operators.joins import lookup_join
+from stackwatch.operators.relational import row_key, run_column
 from stackwatch.operators.series import Series
 from stackwatch.sources.scratch import materialize
 
@@ -99,7 +100,7 @@ def rank_fault_types(runs: DataFrame, train_share: float = 0.7) -> DataFrame:
 
 def fault_type_holdout(rows: DataFrame, ranked_types: DataFrame) -> DataFrame:
     """Add the rank and split of each row's fault type, so that no type is on both sides."""
-    ranked = salted_join(rows, ranked_types, ["fault_type"], spread_by=row_key(rows))
+    ranked = lookup_join(rows, ranked_types, ["fault_type"], spread_by=row_key(rows))
     return ranked.select(*rows.columns, "type_rank", "split")
 
 

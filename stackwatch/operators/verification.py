@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stackwatch.functions.rules import OBSERVATION_SECONDS, fault_signatures, holds, is_current_spike, names_where
 from stackwatch.functions.times import period_start, seconds_after
 from stackwatch.functions.topics import is_status_topic, topic_level
+from stackwatch.operators.joins import prefilter
 from stackwatch.operators.messages import valid_messages
-from stackwatch.operators.relational import prefilter, union_all
+from stackwatch.operators.relational import union_all
 from stackwatch.operators.series import Series, highest, latest, total
 from stackwatch.schemas import ARRIVAL, LIVE_SENSORS, PLANT_SENSORS, UNIT, UNIT_SENSORS, WHOLE_PLANT
 from stackwatch.sources.scratch import materialize

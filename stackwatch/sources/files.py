@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_SPLIT_BYTES = 128 * 2**20
 _DICTIONARY_BYTES_PER_COLUMN = 2**20
 _DICTIONARY_BYTES_PER_FILE = 8 * 2**20
 
 
+def bytes_per_wave(spark: SparkSession) -> int:
+    """What the cluster reads in one go, at one file split per core."""
+    return _SPLIT_BYTES * spark.sparkContext.defaultParallelism
+
+
 def file_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer whose Parquet dictionaries fit the processor's cache together, however wide the table is."""
     size = min(_DICTIONARY_BYTES_PER_COLUMN, _DICTIONARY_BYTES_PER_FILE // len(rows.columns))
@@ -26,6 +32,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def subfolders(self, pattern: str) -> list[str]:
         """Names of the folders directly inside this one that match a glob pattern."""
         if not self._files.isDirectory(self._path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackwatch.operators.relational import keep_last
-from stackwatch.sources.files import file_writer
+from stackwatch.sources.files import Location, bytes_per_wave, file_writer
 from stackwatch.sources.versions import Version, VersionedFolder
 
 # With these options, padded and empty text, quotes, nulls and microseconds all read back as written.
@@ -26,7 +26,7 @@ _READ_OPTIONS = {
     "json": _MICROSECONDS,
 }
 
-# This many versions of equal age are rewritten as one, so a table of n writes has O(log n) versions.
+# This many versions of equally many writes are rewritten as one, unless that would hold up a stream.
 _VERSIONS_PER_MERGE = 8
 
 
@@ -106,6 +106,8 @@ class StoredTable:
             newest = self._versions.current()[-_VERSIONS_PER_MERGE:]
             if len(newest) < _VERSIONS_PER_MERGE or len({v.last - v.first for v in newest}) > 1:
                 return
+            if sum(Location(self.spark, version.path).size() for version in newest) > bytes_per_wave(self.spark):
+                return
             rows = self._read(newest)
             self._versions.commit(
                 newest[0].first, newest[-1].last, self._describe(rows), partial(self._write, rows)

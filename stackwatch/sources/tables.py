@@ -10,12 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stackwatch import schemas
 from stackwatch.operators.relational import require_columns
-from stackwatch.sources.files import Location
+from stackwatch.sources.files import Location, bytes_per_wave
 from stackwatch.sources.store import StoredTable
 
 # Loggers export the seconds since the start of a run under this name.
 _EXPORTED_NAMES = {"timestamp": "run_time"}
-_SPLIT_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -108,8 +107,7 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
         path = _any_of(saved.paths())
     elif Location(spark, path).is_file():
         path = _any_of([path])
-    batch_bytes = _SPLIT_BYTES * spark.sparkContext.defaultParallelism
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_wave(spark)}
     return spark.readStream.schema(schema).options(**pace).parquet(path)
 
 

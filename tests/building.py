@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stackwatch.operators.joins import MAX_BROADCAST_SETTING
+from stackwatch.operators.series import MAX_ROWS_SETTING
 from stackwatch.schemas import CELLS, DERIVED_MEASUREMENTS
 
 # The measurements of a healthy stack.
@@ -67,3 +69,10 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession, longest_series: int) -> Iterator[None]:
+    """Make small tables take the ways of large ones: series are cut, and no lookup is broadcast on request."""
+    with setting(spark, MAX_ROWS_SETTING, str(longest_series)), setting(spark, MAX_BROADCAST_SETTING, "0"):
+        yield

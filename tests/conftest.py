@@ -1,12 +1,12 @@
 import os
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
 
-from stackwatch.operators.series import MAX_ROWS_SETTING
 from stackwatch.session import build_session
-from tests.building import setting
+from tests.building import as_if_large
 from tests.odd_tables import write_odd_tables
 
 
@@ -37,8 +37,7 @@ def odd_data(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["whole", "cut"])
+@pytest.fixture(params=["small", "as_if_large"])
 def either_way(request, spark) -> Iterator[None]:
-    """Run a test with every series in one piece, and again with the longer ones cut into slices."""
-    with setting(spark, MAX_ROWS_SETTING, "1000000" if request.param == "whole" else "40"):
+    with as_if_large(spark, longest_series=40) if request.param == "as_if_large" else nullcontext():
         yield

@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from stackwatch.operators.broker_audit import match_topics, subscribe
+from stackwatch.operators.broker_audit import filter_patterns, subscribe, topic_patterns
 from stackwatch.operators.commands import ignored_commands, route_commands
 from stackwatch.operators.messages import decode, mentioning
 from stackwatch.plans import broker
@@ -61,7 +61,7 @@ def test_payloads_are_read_by_the_letter(spark):
     assert accepted == {("A", 1.5, at(1749008285.428036))}
 
 
-def test_wildcards_match_whole_levels(spark):
+def test_wildcards_match_whole_levels(spark, either_way):
     expected = {
         "#": {"a", "a/b", "a/b/c", "a/bb", "a//c", "a/+"},
         "a/b/#": {"a/b", "a/b/c"},
@@ -73,7 +73,9 @@ def test_wildcards_match_whole_levels(spark):
     topics = small_table(spark, [{"topic": topic} for topic in expected["#"]], "topic string")
     expected |= dict.fromkeys(("A/#", "a/#/c", "a/."), set())
     filters = small_table(spark, [{"topic_filter": each} for each in expected], "topic_filter string")
-    found = sorted((row["topic_filter"], row["topic"]) for row in records(match_topics(topics, filters)))
+    patterns = filter_patterns(filters)
+    matched = topic_patterns(topics, patterns).join(patterns, "pattern")
+    found = sorted((row["topic_filter"], row["topic"]) for row in records(matched))
     assert found == sorted((each, topic) for each, matches in expected.items() for topic in matches)
     for each, matches in expected.items():
         assert {row["topic"] for row in records(subscribe(topics, [each]))} == matches

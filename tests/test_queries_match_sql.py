@@ -2,9 +2,8 @@
 
 import pytest
 
-from stackwatch.operators.series import MAX_ROWS_SETTING
 from stackwatch.queries.catalog import all_queries, has_sql
-from tests.building import setting
+from tests.building import as_if_large, setting
 from tests.comparing import assert_same_rows, expected_result
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
@@ -16,6 +15,6 @@ def test_on_plant_data(spark, data, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_hot_keys_cut_in_another_time_zone(spark, odd_data, name):
-    with setting(spark, MAX_ROWS_SETTING, "100"), setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
+def test_on_odd_rows_as_if_large_and_in_another_time_zone(spark, odd_data, name):
+    with as_if_large(spark, longest_series=100), setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
         assert_same_rows(QUERIES[name](spark, odd_data), expected_result(name, odd_data))

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stackwatch.operators.joins import asof_join, interval_join
 from stackwatch.operators.quantiles import exact_quantile, exact_quantiles
 from stackwatch.operators.series import Series, highest, latest, lowest, row_count, total
-from stackwatch.operators.temporal_joins import asof_join, interval_join
 from stackwatch.sources.tables import small_table
 from tests.building import at, records
 
