@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackwatch.functions.measurements import sum_of_known
 from stackwatch.functions.rules import SafetyLimits, fault_signatures, names_where
 from stackwatch.functions.times import seconds_between
-from stackwatch.operators.joins import asof_join, interval_join
+from stackwatch.operators.joins import asof_join, interval_join, lookup_join
 from stackwatch.operators.messages import POINT_KEY
 from stackwatch.operators.relational import keep_last, union_all
 from stackwatch.operators.series import Fold, Series, latest
@@ -66,7 +66,7 @@ def attach_irradiance(readings: DataFrame, units: DataFrame) -> DataFrame:
         F.col("value").alias("irradiance"),
         F.col("event_time").alias("irradiance_time"),
     )
-    served = Series.of(currents, UNIT, ["event_time"]).join(units).rows
+    served = lookup_join(currents, units, UNIT, spread_by=["event_time"])
     return asof_join(served, sunlight, ["plant", "irradiance_sensor"], "event_time").select(
         "el", "event_time", "plant", "stack_current", "irradiance_sensor", "irradiance", "irradiance_time"
     )

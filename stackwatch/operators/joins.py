@@ -163,6 +163,7 @@ def _cover_by_blocks(edges: DataFrame, keys: Sequence[str], most_edges: int) ->
     )
     best_of_edge = (
         edges.select(*keys, "_edge", sizes)
+        .where("_size <= _edge")
         .withColumn("_block", F.expr("_edge div _size"))
         .join(best_of_block, block)
         .groupBy(*keys, "_edge")

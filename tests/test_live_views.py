@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stackwatch.sources.tables import table_path, table_paths
 from stackwatch.streaming import displays, ingest, periods, safety
 from tests.comparing import assert_same_rows, expected_result
+from tests.overlapping import overlap_cases
 
 MESSAGES = "broker_messages"
 VIEWS = {
@@ -36,12 +38,14 @@ def land(source: str, folder: Path, start: float, end: float) -> None:
     pq.write_table(rows.slice(first, last - first), folder / f"from-{first}.parquet")
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_a_view_is_current_after_each_batch_and_survives_a_crash(spark, odd_data, tmp_path, name):
+def crash_and_restart(spark, data_dir: str, folder: Path, name: str) -> tuple[pa.Table, pa.Table, pa.Table]:
+    """The view after a crash in its first batch, what it should then be, and the view after two more."""
     view, table, *lookups = VIEWS[name]
-    source, landing = table_path(odd_data, table), tmp_path / f"{table}.parquet"
-    arguments = (spark, f"{tmp_path}/store", *table_paths(odd_data, *lookups))
-    folders = (str(landing), f"{tmp_path}/checkpoint")
+    source, landing = table_path(data_dir, table), folder / f"{table}.parquet"
+    for lookup in lookups:
+        (folder / f"{lookup}.parquet").symlink_to(table_path(data_dir, lookup))
+    arguments = (spark, f"{folder}/store", *table_paths(folder, *lookups))
+    folders = (str(landing), f"{folder}/checkpoint")
 
     class StopsBeforeTheBatchIsConfirmed(view):
         def absorb(self, batch):
@@ -51,13 +55,24 @@ def test_a_view_is_current_after_each_batch_and_survives_a_crash(spark, odd_data
     land(source, landing, 0.0, 0.04)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         StopsBeforeTheBatchIsConfirmed(*arguments).run(*folders)
-    for lookup in lookups:
-        (tmp_path / f"{lookup}.parquet").symlink_to(table_path(odd_data, lookup))
-    assert_same_rows(view(*arguments).read(), expected_result(name, tmp_path))
+    early, expected_early = view(*arguments).read().toArrow(), expected_result(name, folder)
 
     land(source, landing, 0.04, 0.3)
     land(source, landing, 0.3, 1.0)
-    assert_same_rows(view(*arguments).run(*folders, files_per_batch=1), expected_result(name, odd_data))
+    return early, expected_early, view(*arguments).run(*folders, files_per_batch=1).toArrow()
+
+
+@pytest.fixture(scope="module")
+def restarted(request, spark, odd_data, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in VIEWS}
+    yield from overlap_cases(request, lambda name: crash_and_restart(spark, odd_data, folders[name], name))
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_is_current_after_each_batch_and_survives_a_crash(restarted, odd_data, name):
+    early, expected_early, final = restarted[name].result()
+    assert_same_rows(early, expected_early)
+    assert_same_rows(final, expected_result(name, odd_data))
 
 
 @pytest.mark.parametrize("view", [ingest.SensorStore, periods.Dropouts, periods.PeriodStatistics, safety.TripLatch])

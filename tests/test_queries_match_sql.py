@@ -5,16 +5,28 @@ import pytest
 from stackwatch.queries.catalog import all_queries, has_sql
 from tests.building import as_if_large, setting
 from tests.comparing import assert_same_rows, expected_result
+from tests.overlapping import overlap_cases
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
+@pytest.fixture(scope="module")
+def plant_results(request, spark, data):
+    yield from overlap_cases(request, lambda name: QUERIES[name](spark, data).toArrow())
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    session = spark.newSession()
+    with as_if_large(session, longest_series=100), setting(session, "spark.sql.session.timeZone", "Asia/Kolkata"):
+        yield from overlap_cases(request, lambda name: QUERIES[name](session, odd_data).toArrow())
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_plant_data(spark, data, name):
-    assert_same_rows(QUERIES[name](spark, data), expected_result(name, data))
+def test_on_plant_data(plant_results, data, name):
+    assert_same_rows(plant_results[name].result(), expected_result(name, data))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_as_if_large_and_in_another_time_zone(spark, odd_data, name):
-    with as_if_large(spark, longest_series=100), setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
-        assert_same_rows(QUERIES[name](spark, odd_data), expected_result(name, odd_data))
+def test_on_odd_rows_as_if_large_and_in_another_time_zone(odd_results, odd_data, name):
+    assert_same_rows(odd_results[name].result(), expected_result(name, odd_data))
