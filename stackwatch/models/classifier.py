@@ -157,7 +157,7 @@ class TrainingSet:
         positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).collect()[0]
         if not (positives and negatives):
             raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
-        scaling = Scaling.fit(rows, features)
+        scaling = Scaling.fit(rows, features).steadied()
         n_rows = positives + negatives
         worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
         # Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample,

@@ -33,7 +33,7 @@ def lookup_join(
     return Series.of(rows, keys, spread_by).join(facts, how).rows
 
 
-def prefilter(rows: DataFrame, row_keys: Sequence[Column], wanted: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, row_keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
     """Drop, without a shuffle, most rows whose keys are not a row of ``wanted``; never one whose keys are.
 
     Keys are hashed into a fixed number of buckets, which bounds the broadcast. The more keys are wanted,

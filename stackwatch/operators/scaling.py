@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from stackwatch.operators.relational import melt, require_columns
 from stackwatch.sources.versions import VersionedFolder
 
+_STEADY_BITS = 24
+
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], **statistics: Column) -> dict[str, Row]:
     """Aggregates of ``value`` for each of many numeric columns, in one narrow pass."""
@@ -43,6 +46,19 @@ class Scaling:
             [found[name]["scale"] if found else None for name in features],
         )
 
+    def steadied(self) -> Scaling:
+        """The scaling without its last digits, which depend on the order in which rows were added up.
+
+        Sensor values often lie exactly on a tree's threshold, where those digits would decide their side.
+        """
+        means, scales = list(self.means), list(self.scales)
+        for index, scale in enumerate(self.scales):
+            if scale and scale != 1.0 and math.isfinite(scale):
+                step = math.ldexp(1.0, math.frexp(scale)[1] - _STEADY_BITS)
+                means[index] -= math.remainder(means[index], step)
+                scales[index] -= math.remainder(scale, step)
+        return Scaling(self.features, means, scales)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardize the features in place. Nulls stay null."""
         require_columns(rows, self.features)

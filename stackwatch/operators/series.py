@@ -15,31 +15,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
+from stackwatch.operators.cuts import Cuts, longest_whole_series
 from stackwatch.operators.relational import unpack
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
-MAX_ROWS_SETTING = "spark.stackwatch.series.maxRows"
-
-# Series up to this length are never worth cutting.
-_SHORT_SERIES_ROWS = 10_000
-# Hashing evens out the load only if a partition holds several pieces. A whole series may fill this
-# fraction of an average partition, and slices aim at the same fraction of that.
-_PIECES = 4
-# Bounds all that is collected or broadcast here: the cuts, and one summary row for each.
-_MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 64
-
+# Working columns: a row's slice, whether its series goes on in the next slice or comes from the one
+# before, and whether the row is only on loan from there.
 _SLICE, _CONTINUES, _RESUMES, _BORROWED = "_slice", "_continues", "_resumes", "_borrowed"
-_EXACT_TIMES = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -89,59 +75,6 @@ def _name_fields(keys: Sequence[str]) -> list[Column | str]:
     return list(keys) or [F.lit(0).alias("_table")]
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sorted points, as JSON objects of key and order values. Cut n is the first row of slice n + 1."""
-
-    points: list[str]
-    name_type: DataType
-    point_type: DataType
-    has_hot_point: bool = False
-
-    @classmethod
-    def none(cls, rows: DataFrame, name: Column, point: Column) -> _Cuts:
-        return cls([], *(field.dataType for field in rows.select(name, point).schema))
-
-    @classmethod
-    def choose(cls, rows: DataFrame, name: Column, point: Column, slice_rows: int, min_rows: int) -> _Cuts:
-        """Cut at every n-th distinct sampled point, so that a slice before a cut has ``min_rows`` or more."""
-        spacing = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows, 2)
-        sample = rows.select(name.alias("name"), point.alias("point")).sample(min(1.0, spacing / slice_rows), seed=0)
-        place = F.row_number().over(Window.partitionBy("name").orderBy("point")) - 1
-        cut = F.when((F.col("place") > 0) & (F.col("place") % spacing == 0), F.col("point"))
-        as_json = F.transform(F.sort_array(F.collect_list(cut)), lambda each: F.to_json(each, _EXACT_TIMES))
-        placed = sample.groupBy("name", "point").count().withColumn("place", place)
-        points, most_repeats = placed.agg(as_json, F.max("count")).collect()[0]
-        return replace(cls.none(rows, name, point), points=points, has_hot_point=(most_repeats or 0) >= spacing)
-
-    def with_count(self, rows: DataFrame, count: str, of: DataType, is_passed: Callable[[Column], Column]) -> DataFrame:
-        """Add the number of cuts that each row has passed, by a binary search that stays in generated code.
-
-        Each step yields one binary digit of the count, and needs only the cuts that it could compare with.
-        """
-        rows, so_far = rows.withColumn(count, F.lit(0)), F.col(count)
-        for power in reversed(range(len(self.points).bit_length())):
-            candidates = self._array(of, self.points[2**power - 1 :: 2 ** (power + 1)])
-            rows = rows.withColumn(count, 2 * so_far + F.when(is_passed(F.get(candidates, so_far)), 1).otherwise(0))
-        return rows
-
-    def name_at(self, index: Column) -> Column:
-        return F.get(self._array(self.name_type, self.points), index)
-
-    @staticmethod
-    def _array(of: DataType, points: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(of), _EXACT_TIMES)
-
-
-def _longest_whole_series(spark: SparkSession, n_rows: int) -> int:
-    """The length up to which a series stays in one piece."""
-    configured = spark.conf.get(MAX_ROWS_SETTING, None)
-    if configured:
-        return int(configured)
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(_SHORT_SERIES_ROWS, n_rows // (partitions * _PIECES))
-
-
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``. Every method returns a new ``Series``."""
@@ -152,7 +85,7 @@ class Series:
     longest: int
     _reach: int
     _has_copies: bool
-    _cuts: _Cuts | None = None
+    _cuts: Cuts | None = None
 
     @classmethod
     def of(
@@ -176,12 +109,10 @@ class Series:
         measured = rows if sized_like is None else sized_like
         sizes = measured.groupBy(*keys).agg(F.count("*").alias("_size"))
         n_rows, longest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).collect()[0])
-        limit = _longest_whole_series(rows.sparkSession, n_rows)
         series = cls(rows, tuple(keys), tuple(order), longest, reach, drop_copies)
-        if longest <= limit:
-            return series if keys else series._cut_at(_Cuts.none(rows, series._name, series._point))
-        slice_rows = max(limit // _PIECES, n_rows // _MAX_SLICES, 1)
-        return series._cut_at(_Cuts.choose(measured, series._name, series._point, slice_rows, reach))
+        if longest <= longest_whole_series(rows.sparkSession, n_rows):
+            return series if keys else series._cut_at(Cuts.none(rows, series._name, series._point))
+        return series._cut_at(Cuts.choose(measured, n_rows, series._name, series._point, reach))
 
     @property
     def rows(self) -> DataFrame:
@@ -274,7 +205,7 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def _cut_at(self, cuts: _Cuts) -> Series:
+    def _cut_at(self, cuts: Cuts) -> Series:
         # Copies of one row cannot be cut apart. If they alone would fill a slice, they are merged map-side.
         merge_first = self._has_copies and cuts.has_hot_point
         rows = (self._rows.distinct() if merge_first else self._rows).withColumn("_point", self._point)

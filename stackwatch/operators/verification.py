@@ -59,7 +59,7 @@ def _traffic_near(tests: DataFrame, messages: DataFrame, seconds: float) -> Data
     watched = tests.select(*UNIT, F.explode(F.array(period, seconds_after(period, seconds))))
     of_plant = prefilter(messages, [topic_level(topic, 2), period], watched.drop("el"))
     senders = watched.withColumn("el", F.explode(F.array("el", F.lit(WHOLE_PLANT))))
-    near = prefilter(valid_messages(of_plant), [*map(F.col, UNIT), period], senders)
+    near = prefilter(valid_messages(of_plant), [*UNIT, period], senders)
     sensor = F.when(~is_status_topic(topic), F.col("sensor"))
     return near.select(*UNIT, *ARRIVAL, sensor.alias("sensor"), "value")
 

@@ -62,7 +62,7 @@ def merge_delivery(spark: SparkSession, delivery: str, table: str) -> DataFrame:
 def merge_daily_deliveries(spark: SparkSession, messages: str, table: str) -> DataFrame:
     """Catch up on a message log: merge it as ``merge_delivery`` does, one UTC day of arrival at a time.
 
-    The log is decoded once for all days.
+    The log is decoded once for all days, and only the list of its dates is collected.
     """
     readings = codec.readings(read_messages(spark, messages)).withColumn("day", utc_date("received_at"))
     daily = materialize(newest_readings(readings, within=["day"]), partition_by=["day"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.times import utc_date
 from stackwatch.functions.topics import is_status_topic
+from stackwatch.operators.joins import prefilter
 from stackwatch.operators.messages import POINT_KEY, STATUS_KEY, decode, quarantined, status_messages, valid_messages
 from stackwatch.schemas import ARRIVAL
 from stackwatch.sources.scratch import cached
@@ -82,7 +83,8 @@ class DistinctMessages(LiveView):
             self.table.append(batch.distinct())
             return
         with cached(batch.distinct()) as sent:
-            known = same_times(self.table.read(), sent, "event_time")
+            stored = same_times(self.table.read(), sent, "event_time")
+            known = prefilter(stored, ["topic", "event_time"], sent.select("topic", "event_time"))
             self.table.append(sent.join(known, ["topic", "payload"], "left_anti"))
 
     def read(self) -> DataFrame:

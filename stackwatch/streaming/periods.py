@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.times import utc_date
 from stackwatch.operators import silences
+from stackwatch.operators.joins import prefilter
 from stackwatch.operators.messages import readings, valid_messages
 from stackwatch.operators.monitoring import (
     PERIOD_KEY,
@@ -39,8 +40,8 @@ class _PeriodView(LiveView):
         with cached(first_deliveries(batch)) as fresh:
             delivered, keys = fresh, list(self.layout.keys)
             if self._log.exists():
-                logged = same_times(self._log.read(), fresh, "window_start")
-                earlier = logged.join(fresh.select(*keys).distinct(), keys, "left_semi")
+                logged, touched = same_times(self._log.read(), fresh, "window_start"), fresh.select(*keys).distinct()
+                earlier = prefilter(logged, keys, touched).join(touched, keys, "left_semi")
                 delivered = first_deliveries(fresh.unionByName(earlier))
             self.table.upsert(self.summarize(delivered))
             self._log.append(fresh)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stackwatch.operators.cuts import MAX_ROWS_SETTING
 from stackwatch.operators.joins import MAX_BROADCAST_SETTING
-from stackwatch.operators.series import MAX_ROWS_SETTING
 from stackwatch.schemas import CELLS, DERIVED_MEASUREMENTS
 
 # The measurements of a healthy stack.

@@ -84,6 +84,7 @@ def test_the_model_finds_the_planted_signal(dataset, model):
 def test_neither_test_rows_nor_storage_order_influence_the_model(dataset, model):
     spoiled = F.when(F.col("split") == "test", 99.0).otherwise(F.col("water_flow"))
     other = replace(dataset, rows=dataset.rows.withColumn("water_flow", spoiled).repartition(3)).fit(QUICK)
+    assert other.scaling == model.scaling
     assert_same_rows(other.outcomes(dataset.rows, "row_index"), model.outcomes(dataset.rows, "row_index"))
 
 
@@ -230,6 +231,8 @@ def test_the_early_predictor_learns_from_the_feature_table(spark, plant, tmp_pat
     assert len(FailureModel.load(spark, tmp_path / "model").features) == 289
     top = records(read_saved(spark, tmp_path / "top_features"), "feature_rank")
     assert len(top) == 10 and top[0]["feature"].startswith("water_flow")
+    (warning,) = records(read_saved(spark, tmp_path / "lead_time_summary"))
+    assert warning["claim_validated"] and 50 < warning["mean_edt"] < 90
 
 
 def test_the_experiments_cover_horizons_rules_inputs_and_fault_types(spark, plant, tmp_path):
