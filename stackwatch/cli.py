@@ -88,7 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--interval", help="keep running, as in '10 seconds'; otherwise stop when drained")
         command.set_defaults(run=partial(_follow, view))
-    _add_command(commands, "query", run_query).set_defaults(run=partial(_call, run_query))
+    query = _add_command(commands, "query", run_query)
+    query.epilog = "\n".join(f"{name}: {inspect.getdoc(function)}" for name, function in all_queries().items())
+    query.set_defaults(run=partial(_call, run_query))
     return parser
 
 
@@ -98,7 +100,7 @@ def run_query(
     """Run a ready-made query on a folder of the standard tables, and save its result if given an output."""
     queries = all_queries()
     if name not in queries:
-        raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
+        raise ValueError(f"unknown query {name!r}; `query --help` lists them all")
     result = queries[name](spark, data_dir)
     return save_table(result, output, file_format) if output else result
 
@@ -109,7 +111,9 @@ def _parameters(target: Callable) -> list[inspect.Parameter]:
 
 def _add_command(commands: Any, name: str, target: Callable) -> argparse.ArgumentParser:
     purpose = inspect.getdoc(target)
-    command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+    command = commands.add_parser(
+        name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     for parameter in _parameters(target):
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is ModelSpec:

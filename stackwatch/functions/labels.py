@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.rules import holds
 
+# The default and the compared prediction horizons in seconds, and the score above which a model alarms.
 HORIZON = 60
 HORIZONS = (30, 60, 120, 300)
 ALARM_THRESHOLD = 0.5
@@ -27,14 +28,17 @@ def raises_alarm(threshold: float = ALARM_THRESHOLD) -> Column:
 
 
 def is_balanced(positive_rate: Column) -> Column:
+    """Whether each class has more than a tenth of the rows."""
     return holds((positive_rate > 0.1) & (positive_rate < 0.9))
 
 
 def is_imbalanced(positive_rate: Column) -> Column:
+    """Whether a class has less than a tenth of the rows."""
     return holds((positive_rate < 0.1) | (positive_rate > 0.9))
 
 
 def is_severely_imbalanced(positive_rate: Column) -> Column:
+    """Whether a class has less than a twentieth of the rows."""
     return holds((positive_rate < 0.05) | (positive_rate > 0.95))
 
 

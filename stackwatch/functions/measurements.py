@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.schemas import CELLS
 
+# The density and the higher heating value of hydrogen.
 HYDROGEN_GRAMS_PER_LITRE = 0.08988
 HYDROGEN_WATT_HOURS_PER_GRAM = 39.4
 

@@ -82,10 +82,12 @@ def unit_health() -> dict[str, Column]:
 
 
 def tank_fill_percent(capacity: float = TANK_CAPACITY_BAR) -> Column:
+    """Tank pressure as a share of the capacity, kept between 0 and 100."""
     return F.least(F.greatest(100 * F.col("tank_pressure") / capacity, F.lit(0.0)), F.lit(100.0))
 
 
 def cell_band(voltage: Column) -> Column:
+    """How far a cell is from its healthy range: ``ok``, ``warning`` or ``error``."""
     return (
         F.when((voltage > 2.4) | (voltage < 1.0), "error")
         .when((voltage > 2.2) | (voltage < 1.4), "warning")

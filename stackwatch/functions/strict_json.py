@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 
 class JsonType(NamedTuple):
+    """A JSON type: its SQL type, a pattern of the variant types that count, and one of its plainest spelling."""
+
     sql_type: str
     variant_types: str
     plain_form: str

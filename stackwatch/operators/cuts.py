@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.types import ArrayType, DataType
 
 MAX_ROWS_SETTING = "spark.stackwatch.series.maxRows"
 
-# Series up to this length are never worth cutting.
-_SHORT_SERIES_ROWS = 10_000
+# One task gets through a series this short in less time than it takes to choose cuts.
+_SHORT_SERIES_ROWS = 30_000
+_MIN_SLICE_ROWS = 1_000
 # Hashing evens out the load only if a partition holds several pieces. A whole series may fill this
 # fraction of an average partition, and slices aim at the same fraction of that.
 _PIECES = 4
@@ -27,13 +29,20 @@ _EXACT_TIMES = {
 }
 
 
-def longest_whole_series(spark: SparkSession, n_rows: int) -> int:
-    """The length up to which a series stays in one piece, in a table of ``n_rows``."""
-    configured = spark.conf.get(MAX_ROWS_SETTING, None)
-    if configured:
-        return int(configured)
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(_SHORT_SERIES_ROWS, n_rows // (partitions * _PIECES))
+class Sizing(NamedTuple):
+    """The length up to which a series stays in one piece, and the length of the slices of longer ones."""
+
+    whole_rows: int
+    slice_rows: int
+
+    @classmethod
+    def for_table(cls, spark: SparkSession, n_rows: int) -> Sizing:
+        fewest = max(n_rows // _MAX_SLICES, 1)
+        if configured := int(spark.conf.get(MAX_ROWS_SETTING, "0")):
+            return cls(configured, max(configured // _PIECES, fewest))
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        fair = n_rows // (partitions * _PIECES)
+        return cls(max(fair, _SHORT_SERIES_ROWS), max(fair // _PIECES, _MIN_SLICE_ROWS, fewest))
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,8 @@ class Cuts:
         return cls([], *(field.dataType for field in rows.select(name, point).schema))
 
     @classmethod
-    def choose(cls, rows: DataFrame, n_rows: int, name: Column, point: Column, min_rows: int) -> Cuts:
+    def choose(cls, rows: DataFrame, name: Column, point: Column, slice_rows: int, min_rows: int) -> Cuts:
         """Cut at every n-th distinct point of a sample, so that a slice before a cut has ``min_rows`` or more."""
-        slice_rows = max(longest_whole_series(rows.sparkSession, n_rows) // _PIECES, n_rows // _MAX_SLICES, 1)
         spacing = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows, 2)
         sample = rows.select(name.alias("name"), point.alias("point")).sample(min(1.0, spacing / slice_rows), seed=0)
         place = F.row_number().over(Window.partitionBy("name").orderBy("point")) - 1

@@ -52,14 +52,17 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows, each with its file and line number."""
     return parsed.where(F.col("outcome") == ACCEPTED).drop("line_text", "outcome")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines as they were written, each with its file and line number."""
     return parsed.where(F.col("outcome") == REJECTED).select(*LINE_KEY, "line_text")
 
 
 def line_counts(parsed: DataFrame) -> DataFrame:
+    """One row: the distinct lines, and how many of them had each outcome."""
     outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (ACCEPTED, SKIPPED, REJECTED)]
     return parsed.agg(F.count("*").alias("lines"), *outcomes)
 

@@ -14,10 +14,11 @@ from stackwatch.operators.rolling import STATISTICS, add_rolling, rolling_column
 from stackwatch.operators.series import Series, lowest
 from stackwatch.schemas import CELL_COUNT, CELLS, LABELS, MEASUREMENTS, RUN_COLUMNS, SENSORS
 
+# Frames and lags in rows, and the length of the sped-up day on a test rig.
 FRAME_SIZES = (10, 30, 60)
 LAGS = (1, 5, 10)
-DAY_CYCLE_SECONDS = 600.0
 EFFICIENCY_FRAME = 30
+DAY_CYCLE_SECONDS = 600.0
 
 
 @dataclass(frozen=True)

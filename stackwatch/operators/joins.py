@@ -105,9 +105,7 @@ def interval_join(
     return joined.withColumn("n_covering", F.coalesce("n_covering", F.lit(0)))
 
 
-def _edges(
-    intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, identity: str
-) -> DataFrame:
+def _edges(intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, identity: str) -> DataFrame:
     """One row for each start and each end. ``_interval`` is a struct that sorts by priority."""
     details = [name for name in intervals.columns if name not in (*keys, start, identity)]
     ends = F.array(
@@ -127,6 +125,7 @@ def _edges(
 
 
 def _cover_by_search(edges: DataFrame, keys: Sequence[str], time: str, end: str) -> DataFrame:
+    """The winning interval after each edge, for keys that were all counted to have few edges."""
     so_far = Window.partitionBy(*keys).orderBy(time, "_identity")
     started = edges.withColumn("_started", F.collect_list("_interval").over(so_far))
     still_open = F.filter("_started", lambda interval: interval[end].isNull() | (interval[end] > F.col(time)))
@@ -161,11 +160,12 @@ def _cover_by_blocks(edges: DataFrame, keys: Sequence[str], most_edges: int) ->
         .groupBy(*block)
         .agg(F.max("_interval").alias("cover"))
     )
+    # Spark would estimate both sides without their explode, and might broadcast one.
     best_of_edge = (
         edges.select(*keys, "_edge", sizes)
         .where("_size <= _edge")
         .withColumn("_block", F.expr("_edge div _size"))
-        .join(best_of_block, block)
+        .join(best_of_block.hint("merge"), block)
         .groupBy(*keys, "_edge")
         .agg(F.max("cover").alias("cover"))
     )

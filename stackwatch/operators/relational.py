@@ -54,6 +54,7 @@ def melt(rows: DataFrame, columns: Sequence[str], *kept: Column) -> DataFrame:
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Fail with the names of all missing columns, before any job starts."""
     missing = sorted(set(names) - set(rows.columns))
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")

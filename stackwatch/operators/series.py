@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stackwatch.operators.cuts import Cuts, longest_whole_series
+from stackwatch.operators.cuts import Cuts, Sizing
 from stackwatch.operators.relational import unpack
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -110,9 +110,10 @@ class Series:
         sizes = measured.groupBy(*keys).agg(F.count("*").alias("_size"))
         n_rows, longest = (size or 0 for size in sizes.agg(F.sum("_size"), F.max("_size")).collect()[0])
         series = cls(rows, tuple(keys), tuple(order), longest, reach, drop_copies)
-        if longest <= longest_whole_series(rows.sparkSession, n_rows):
+        sizing = Sizing.for_table(rows.sparkSession, n_rows)
+        if longest <= sizing.whole_rows:
             return series if keys else series._cut_at(Cuts.none(rows, series._name, series._point))
-        return series._cut_at(Cuts.choose(measured, n_rows, series._name, series._point, reach))
+        return series._cut_at(Cuts.choose(measured, series._name, series._point, sizing.slice_rows, reach))
 
     @property
     def rows(self) -> DataFrame:

@@ -49,6 +49,7 @@ def verify_faults(routed: DataFrame, messages: DataFrame, seconds: float = OBSER
 
 
 def passes_by_fault(verified: DataFrame) -> DataFrame:
+    """Per fault, how many of the checks of ``verify_faults`` passed and failed."""
     passed = F.col("passed")
     return verified.groupBy("fault").agg(F.count_if(passed).alias("passes"), F.count_if(~passed).alias("failures"))
 

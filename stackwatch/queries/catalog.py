@@ -15,6 +15,7 @@ _SQL = resources.files("stackwatch.queries") / "sql"
 
 
 def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules, by its name."""
     return {
         name: query
         for module in (recordings, alarms, modelling, traffic, live)

@@ -3,6 +3,7 @@
 CELL_COUNT = 5
 CELLS = tuple(f"cell_{cell}_voltage" for cell in range(1, CELL_COUNT + 1))
 
+# What a logger records for a stack each second, in column order.
 MEASUREMENTS = (
     *CELLS,
     "stack_current",

@@ -21,4 +21,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as records for Spark's Kafka sink. Keyed by topic, each sensor's messages stay in order."""
     return messages.select(F.col("topic").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))

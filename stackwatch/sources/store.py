@@ -109,9 +109,7 @@ class StoredTable:
             if sum(Location(self.spark, version.path).size() for version in newest) > bytes_per_wave(self.spark):
                 return
             rows = self._read(newest)
-            self._versions.commit(
-                newest[0].first, newest[-1].last, self._describe(rows), partial(self._write, rows)
-            )
+            self._versions.commit(newest[0].first, newest[-1].last, self._describe(rows), partial(self._write, rows))
 
 
 def _combine(parts: list[DataFrame], layout: Layout) -> DataFrame:

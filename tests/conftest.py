@@ -15,7 +15,8 @@ def spark() -> SparkSession:
     # The quick compiler suits a JVM that runs thousands of tiny jobs.
     quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": quick_compiler}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

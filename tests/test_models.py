@@ -229,6 +229,9 @@ def test_the_early_predictor_learns_from_the_feature_table(spark, plant, tmp_pat
     assert sum(row["n_rows"] for row in splits) == table.count()
     assert min(row["auc"] for row in splits) > 0.95
     assert len(FailureModel.load(spark, tmp_path / "model").features) == 289
+    folders = (f"{tmp_path}/{name}" for name in ("dataset", "model", "scores"))
+    alarms = training.score_dataset(spark, *folders, labelled=True).where("predicted = 1")
+    assert alarms.count() == sum(row["tp"] + row["fp"] for row in splits)
     top = records(read_saved(spark, tmp_path / "top_features"), "feature_rank")
     assert len(top) == 10 and top[0]["feature"].startswith("water_flow")
     (warning,) = records(read_saved(spark, tmp_path / "lead_time_summary"))
