@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Only this type has statistics, by which a time filter skips the parts of a file that it cannot match.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site per expression makes plans with hundreds of columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
