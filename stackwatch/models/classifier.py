@@ -151,13 +151,16 @@ class TrainingSet:
     negatives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], horizon: int = HORIZON) -> TrainingSet:
+    def of(cls, rows: DataFrame, features: Sequence[str], horizon: int = HORIZON, steady: bool = True) -> TrainingSet:
+        """``steady`` makes repeated fits of trees identical. A linear model alone can do without it."""
         require_columns(rows, [*features, "time_to_failure"])
         spark, keys, positive = rows.sparkSession, row_key(rows), fails_within(horizon)
         positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).collect()[0]
         if not (positives and negatives):
             raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
-        scaling = Scaling.fit(rows, features).steadied()
+        scaling = Scaling.fit(rows, features)
+        if steady:
+            scaling = scaling.steadied()
         n_rows = positives + negatives
         worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
         # Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample,

@@ -131,7 +131,8 @@ def test_the_linear_model_reaches_the_minimum_that_newtons_method_finds(dataset)
         best -= np.linalg.solve(np.diag(penalized) + (inputs.T * weights * wrong * (1 - wrong)) @ inputs, gradient)
 
     assert [row["term"] for row in fitted] == [*dataset.features, "intercept"]
-    assert fitted[0]["objective"] == pytest.approx(objective(np.array([row["coefficient"] for row in fitted])))
+    reached = objective(np.array([row["coefficient"] for row in fitted]))
+    assert fitted[0]["objective"] == pytest.approx(reached, rel=1e-10)
     assert fitted[0]["objective"] == pytest.approx(objective(best), rel=1e-4)
 
 
