@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,5 +19,5 @@ def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list
     Running several such chains at once fills those gaps.
     """
     with ThreadPoolExecutor(int(spark.conf.get(MAX_TASKS_SETTING, str(_DEFAULT_MAX_TASKS)))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

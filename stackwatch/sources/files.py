@@ -26,6 +26,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, which means the same to any process."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -52,11 +57,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._path.suffix(".draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):

@@ -1,43 +1,76 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.sources.files import OwnFolder, file_writer
 
+# The folders made inside the innermost ``releasing_scratch`` block, if there is one.
+_held: ContextVar[list[OwnFolder] | None] = ContextVar("scratch folders", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, with Spark's own checkpoints enabled in it.
 
-    Only a single-machine session may leave the setting out, and then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets a new folder under
+    ``hadoop.tmp.dir`` on its default file system, which goes when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="stackwatch-")
+        root, _ = _new_folder(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def _new_folder(spark: SparkSession, parent: str) -> tuple[str, OwnFolder]:
+    path = f"{parent}/stackwatch-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, path)
+    folder.remove_on_exit()
+    return path, folder
+
+
+def lasting_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    path = f"{checkpoint_root(spark)}/stackwatch-{uuid.uuid4().hex}"
-    OwnFolder(spark, path).remove_on_exit()
+    return _new_folder(spark, checkpoint_root(spark))[0]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder. It lasts until the enclosing ``releasing_scratch`` block or the application ends."""
+    path, folder = _new_folder(spark, checkpoint_root(spark))
+    if (held := _held.get()) is not None:
+        held.append(folder)
     return path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, for work that several later steps read."""
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends. Save its results elsewhere first."""
+    held: list[OwnFolder] = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for folder in held:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, for work that several later steps read.
+
+    A ``folder`` taken from ``scratch_folder`` before a ``releasing_scratch`` block lets the table outlive it.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     file_writer(rows).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
