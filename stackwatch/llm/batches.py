@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from stackwatch.llm.plumbing import plain_text, ship_library
+from stackwatch.llm.plumbing import plain_text, prepare_workers
 
 # Two bytes that UTF-8 never uses stand for the end of a text and for any gap between words.
 TEXT_END, _GAP = 0xFF, 0xFE
@@ -26,7 +26,7 @@ def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | lis
 
     It is called on a few megabytes of whole texts at a time, with nulls made empty.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result_type)
 
@@ -41,7 +41,7 @@ def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | lis
 
 def each_row(rows: DataFrame, compute: Callable[[dict], dict | None], ddl: str) -> DataFrame:
     """All the rows that ``compute`` gives, as a dictionary of columns, for each input row."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(ddl))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

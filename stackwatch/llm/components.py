@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwatch.llm.lookups import join_spread
-from stackwatch.llm.plumbing import ship_library
+from stackwatch.llm.plumbing import prepare_workers
 from stackwatch.sources.scratch import materialize
 
 _EDGES = "node long, parent long"
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges what is connected within a partition, brings the parents of a node together, and lets
     nodes skip to their grandparents. A node with many children is never gathered in one task.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     edges = links.toDF("node", "parent")
     while True:
         forest = materialize(edges.mapInArrow(_as_stars, _EDGES).repartition("node").mapInArrow(_as_stars, _EDGES))

@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import lasting_folder, releasing_scratch, scratch_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there.
+
+    Unless the session says otherwise, they also get smaller batches than Spark's default, which suits narrow rows.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _shipping:
         if context in _equipped or not package.is_dir():
@@ -44,7 +49,7 @@ def workspace(spark: SparkSession) -> Iterator[str]:
     Every step ends in a table in the shared folder, so its shuffle files are dropped at once. The tables
     themselves go when the block ends.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_folder, cleanup = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwatch.llm.batches import grouped, slices
-from stackwatch.llm.plumbing import plain_text, ship_library, shuffle_partitions
+from stackwatch.llm.plumbing import plain_text, prepare_workers, shuffle_partitions
 from stackwatch.llm.tokenizing import encoder_for
 from stackwatch.sources.files import Location
 from stackwatch.sources.tables import small_table
@@ -56,7 +56,7 @@ def write_token_files(
     target, manifest = Location(spark, folder).uri.rstrip("/"), Location(spark, f"{folder}/{_MANIFEST}")
     if manifest.exists():
         raise FileExistsError(f"{folder} already holds token files")
-    ship_library(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = documents.select(F.col("doc_id").cast("long"), plain_text(F.col("text")).alias("text"))
@@ -176,7 +176,7 @@ class TokenFiles:
 
         ``ids`` are little-endian unsigned 32-bit integers, the end id included.
         """
-        ship_library(spark)
+        prepare_workers(spark)
         starts = accumulate((file["n_tokens"] for file in self.files), initial=0)
         listed = [
             {"number": number, "uri": f"{self.folder}/{file['name']}", "start": start}

@@ -25,7 +25,7 @@ _WORD_SPLITTERS = [
 ]
 _AS_WRITTEN = alphabet(WHITE_SPACE, lower_case=False)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_BYTES = 1_000_000, 32
+_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_BYTES = 340_000, 32
 
 
 class Encoder:

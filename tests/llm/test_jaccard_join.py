@@ -6,7 +6,7 @@ import pytest
 
 from stackwatch.llm.jaccard_join import Resemblance, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from stackwatch.llm.pivot_regions import TASK_WEIGHT_SETTING, RegionJoin
-from stackwatch.llm.plumbing import ship_library
+from stackwatch.llm.plumbing import prepare_workers
 from stackwatch.llm.queries import jaccard_components, read_documents
 from tests.building import records, setting
 from tests.llm.corpora import (
@@ -63,7 +63,7 @@ def test_the_pivot_recursion_alone_finds_every_link(spark, task_weight):
     sets = [set(range(start := draw.randrange(150), start + draw.randint(20, 40))) for _ in range(300)]
     rows = [(0, node, 0, sorted(members)) for node, members in enumerate(sets)]
     members = spark.createDataFrame(rows, "region long, node long, oddness long, shingles array<long>")
-    ship_library(spark)
+    prepare_workers(spark)
     with setting(spark, TASK_WEIGHT_SETTING, task_weight):
         found = RegionJoin(80, spanning=False).links(members).collect()
     assert {tuple(sorted(link[:2])): link.similarity for link in found} == links_of(sets, 80)
