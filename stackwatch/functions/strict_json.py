@@ -1,12 +1,13 @@
 """Reading JSON by the letter: a quoted number is no number, a number is no string, and nothing trails.
 
 Spark's JSON functions are forgiving on all three counts, which would let broken senders go unnoticed.
+Call ``let_last_key_win`` on the session before using these expressions.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +24,15 @@ STRING = JsonType("string", "^STRING", r'"[^"\\\x00-\x1f]*+"')
 INTEGER = JsonType("bigint", "^BIGINT", _PLAIN_INTEGER)
 NUMBER = JsonType("double", "^(BIGINT|DECIMAL|DOUBLE)", _PLAIN_INTEGER + r"(?:\.[0-9]{1,30}+)?+")
 
+# The parser refuses very long numbers. Beyond this many digits in a row, a double is infinite or unchanged.
+_MAX_DIGITS = 330
+_STRING_OR_LONG_DIGITS = rf'("(?:[^"\\]++|\\.)*+")|([0-9]{{{_MAX_DIGITS}}})[0-9]++'
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Make a repeated key take its last value. Spark's strict parser would otherwise reject the whole text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_object(text: Column) -> Column:
     """A variant of the text if it is exactly one JSON object, else null.
@@ -30,8 +40,9 @@ def parse_object(text: Column) -> Column:
     The parser stops after the first value. So the text is put in a list in front of its own hash, which
     comes out as the second element only if nothing else followed the object.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal, shortened = F.xxhash64(text), F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    body = F.when(F.octet_length(text) > _MAX_DIGITS, shortened).otherwise(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def content(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal

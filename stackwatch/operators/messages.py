@@ -3,6 +3,7 @@
 The decoders work on batches and streams alike, and no payload makes them fail.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,17 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.measurements import run_name
 from stackwatch.functions.rules import TRIPPED, SafetyLimits, holds, names_where, trip_status
-from stackwatch.functions.strict_json import INTEGER, NUMBER, STRING, is_object, parse_object, typed_field, typed_object
+from stackwatch.functions.strict_json import (
+    INTEGER,
+    NUMBER,
+    STRING,
+    JsonType,
+    is_object,
+    let_last_key_win,
+    parse_object,
+    typed_field,
+    typed_object,
+)
 from stackwatch.functions.times import from_unix_seconds
 from stackwatch.functions.topics import (
     STATUS_LEVEL,
@@ -43,7 +54,7 @@ _PAYLOAD_FIELDS = {
     "reason": STRING,
     "sequence_id": INTEGER,
 }
-_ENVELOPE_FIELDS = {
+ENVELOPE_FIELDS = {
     "ts": STRING,
     "site_id": STRING,
     "stack_id": STRING,
@@ -59,6 +70,7 @@ _UTC_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5
 
 def decode(messages: DataFrame) -> DataFrame:
     """The messages on plant topics, with their plant, payload fields, ``event_time`` and any ``problem``."""
+    let_last_key_win(messages.sparkSession)
     topic, payload, seconds = F.col("topic"), F.col("payload"), F.col("_fields.timestamp")
     fields = typed_object(payload, _PAYLOAD_FIELDS)
     parsed = unpack(messages.where(is_plant_topic(topic)), F.struct(fields.alias("_fields")))
@@ -124,6 +136,7 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 def last_payloads(messages: DataFrame) -> DataFrame:
     """Per plant topic, batch or stream: the last JSON object to arrive, and how many there were."""
+    let_last_key_win(messages.sparkSession)
     objects = messages.where(is_plant_topic(F.col("topic")) & is_object(F.col("payload"), _PAYLOAD_FIELDS))
     topics = objects.groupBy("topic").agg(
         F.max(F.struct(*ARRIVAL, "payload")).alias("last"), F.count("*").alias("n_messages")
@@ -131,12 +144,17 @@ def last_payloads(messages: DataFrame) -> DataFrame:
     return topics.select("topic", "last.message_id", "last.received_at", "last.payload", "n_messages")
 
 
-def validate_envelopes(messages: DataFrame) -> DataFrame:
-    """Each nested envelope with its payload and ``problems``; flattened if all its fields are right."""
+def validate_envelopes(messages: DataFrame, fields: Mapping[str, JsonType] = ENVELOPE_FIELDS) -> DataFrame:
+    """Each nested envelope with its payload and ``problems``; flattened if all its ``fields`` are right.
+
+    Fields are given by dotted paths, whose last parts name the columns. A field ``ts`` must be a UTC instant.
+    """
+    let_last_key_win(messages.sparkSession)
     envelopes = messages.where(is_envelope_topic(F.col("topic"))).select("message_id", "payload")
     parsed = unpack(envelopes, F.struct(parse_object(F.col("payload")).alias("_json")))
-    values = {path: typed_field(F.col("_json"), path, kind) for path, kind in _ENVELOPE_FIELDS.items()}
-    values["ts"] = F.when(values["ts"].rlike(_UTC_INSTANT), values["ts"].try_cast("timestamp"))
+    values = {path: typed_field(F.col("_json"), path, kind) for path, kind in fields.items()}
+    if "ts" in values:
+        values["ts"] = F.when(values["ts"].rlike(_UTC_INSTANT), values["ts"].try_cast("timestamp"))
     names = {path: path.rpartition(".")[2] for path in values}
     flat = unpack(parsed, F.struct(*[value.alias(names[path]) for path, value in values.items()]))
     failing = F.array_join(names_where({path: F.col(names[path]).isNull() for path in sorted(names)}), ",")

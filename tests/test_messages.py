@@ -24,6 +24,14 @@ PAYLOADS = [
     (f"\n {GOOD}\t", None),
     (GOOD.replace("1.5", '15e-1, "fw": {"value": "x"}'), None),
     (GOOD.replace('"A"', '"\\u0041"'), None),
+    *[
+        (GOOD.replace('"value"', f'"value": 9.5,{between}"value"'), None)
+        for between in (" ", "  ", ' "x": 1, ', ' "fw": {"a":1,"a":2}, ', f' "big": {"7" * 1200}, ')
+    ],
+    (GOOD.replace("1.5", f"1.5{'0' * 1200}"), None),
+    (json.dumps(dict(reversed(json.loads(GOOD).items())), indent=2), None),
+    (GOOD.replace("1.5", '1.5, "value": "last"'), "bad_body"),
+    (GOOD.replace("1.5", "7" * 1200), "bad_body"),
     (None, "empty"),
     ("", "empty"),
     (" ", "not_json_object"),
