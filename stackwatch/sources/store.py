@@ -1,15 +1,16 @@
 """Saved tables: plain Parquet, CSV or JSON files that can be replaced, appended to or upserted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackwatch.operators.relational import keep_last
-from stackwatch.sources.files import Location, bytes_per_wave, file_writer
+from stackwatch.sources.files import Location, file_writer
 from stackwatch.sources.versions import Version, VersionedFolder
 
 # With these options, padded and empty text, quotes, nulls and microseconds all read back as written.
@@ -26,8 +27,10 @@ _READ_OPTIONS = {
     "json": _MICROSECONDS,
 }
 
-# This many versions of equally many writes are rewritten as one, unless that would hold up a stream.
+# This many versions of equally many writes are rewritten as one, so n writes leave O(log n) versions.
 _VERSIONS_PER_MERGE = 8
+# A partition that lies in several versions is rewritten once this many writes have passed it by.
+_QUIET_WRITES = 3
 
 
 @dataclass(frozen=True)
@@ -35,21 +38,28 @@ class Layout:
     """How a table is stored.
 
     With ``keys`` it holds one row per key: the one that is greatest in the ``precedence`` columns,
-    or without those the one written last. Keys must not be null.
+    or without those the one written last. Keys must not be null. If the table is partitioned by one of
+    its keys, such as a date, each partition that writes no longer touch is settled into plain, final rows.
+    ``sort_by`` orders each file, so that a filter on those columns skips most of it.
     """
 
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def __post_init__(self):
         if self.file_format not in _WRITE_OPTIONS:
             raise ValueError(f"unknown format {self.file_format!r}; use one of {sorted(_WRITE_OPTIONS)}")
 
+    @property
+    def settles_by(self) -> str | None:
+        return self.partition_by[0] if len(self.partition_by) == 1 and self.partition_by[0] in self.keys else None
+
 
 class StoredTable:
-    """A table in a folder. A write costs what its rows cost, however large the table has become.
+    """A table in a folder. A write only adds files, and over n writes a row is merged O(log n) times.
 
     The layout is saved with the data, so a reader needs only the folder.
     """
@@ -58,6 +68,7 @@ class StoredTable:
         self.spark = spark
         self.layout = layout
         self._versions = VersionedFolder(spark, folder)
+        self._listed: dict[Version, dict[str, bool]] = {}
 
     def exists(self) -> bool:
         return bool(self._versions.current())
@@ -76,7 +87,9 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows. In a keyed table they must hold each key at most once."""
         self._versions.add(self._describe(rows), partial(self._write, rows))
-        self._merge_small_versions()
+        self._merge_equal_versions()
+        if column := self.layout.settles_by:
+            self._settle_quiet_partitions(column)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones. Repeating an upsert changes nothing."""
@@ -85,31 +98,74 @@ class StoredTable:
             raise ValueError("only a table with keys can be upserted")
         self.append(keep_last(rows, layout.keys, layout.precedence) if layout.precedence else rows)
 
-    def _describe(self, rows: DataFrame) -> dict:
-        return {"layout": asdict(self.layout), "schema": rows.schema.jsonValue()}
+    def _describe(self, rows: DataFrame, settled: Iterable[str] = ()) -> dict:
+        """``settled`` are the partitions for which a version makes all earlier ones needless."""
+        return {"layout": asdict(self.layout), "schema": rows.schema.jsonValue(), "settled": sorted(settled)}
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        file_format = self.layout.file_format
-        writer = file_writer(rows).format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.partitionBy(*self.layout.partition_by).mode("append").save(path)
+        layout = self.layout
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        writer = file_writer(rows).format(layout.file_format).options(**_WRITE_OPTIONS[layout.file_format])
+        writer.partitionBy(*layout.partition_by).mode("append").save(path)
 
     def _read(self, versions: list[Version]) -> DataFrame:
         description = self._versions.description(versions[-1])
         layout, schema = Layout(**description["layout"]), StructType.fromJson(description["schema"])
         reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS[layout.file_format])
-        parts = [reader.schema(schema).load(version.path) for version in versions]
-        rows = _combine(parts, layout)
+        parts = {version: reader.schema(schema).load(version.path) for version in versions}
+        if len(parts) > 1 and (column := layout.settles_by):
+            holders = self._holders(versions, column)
+
+            def share(version: Version, alone: bool) -> DataFrame:
+                values = [value for value, held in holders.items() if version in held and (len(held) == 1) == alone]
+                return parts[version].where(_is_among(column, schema, values))
+
+            contested = _combine([share(version, alone=False) for version in versions], layout)
+            rows = reduce(DataFrame.unionByName, [share(version, alone=True) for version in versions], contested)
+        else:
+            rows = _combine(list(parts.values()), layout)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _merge_small_versions(self) -> None:
+    def _contents(self, version: Version, column: str) -> dict[str, bool]:
+        """The partitions of a version, and whether it settles them. A sealed version never changes."""
+        if version not in self._listed:
+            settled = self._versions.description(version).get("settled", [])
+            values = [name.partition("=")[2] for name in Location(self.spark, version.path).subfolders(f"{column}=*")]
+            self._listed[version] = {value: value in settled for value in values}
+        return self._listed[version]
+
+    def _holders(self, versions: list[Version], column: str) -> dict[str, list[Version]]:
+        """For each partition, the versions whose rows in it still count."""
+        holders: dict[str, list[Version]] = {}
+        for version in versions:
+            for value, settles in self._contents(version, column).items():
+                holders[value] = [version] if settles else [*holders.get(value, []), version]
+        return holders
+
+    def _settle_quiet_partitions(self, column: str) -> None:
+        versions = self._versions.current()
+        self._listed = {version: self._contents(version, column) for version in versions}
+        spread = {value: held for value, held in self._holders(versions, column).items() if len(held) > 1}
+        if quiet := [value for value, held in spread.items() if versions[-1].last - held[-1].last >= _QUIET_WRITES]:
+            rows = self._read(versions)
+            rows = rows.where(_is_among(column, rows.schema, quiet))
+            self._versions.add(self._describe(rows, quiet), partial(self._write, rows))
+            self._merge_equal_versions()
+
+    def _merge_equal_versions(self) -> None:
         while True:
             newest = self._versions.current()[-_VERSIONS_PER_MERGE:]
             if len(newest) < _VERSIONS_PER_MERGE or len({v.last - v.first for v in newest}) > 1:
                 return
-            if sum(Location(self.spark, version.path).size() for version in newest) > bytes_per_wave(self.spark):
-                return
             rows = self._read(newest)
-            self._versions.commit(newest[0].first, newest[-1].last, self._describe(rows), partial(self._write, rows))
+            settled = {value for version in newest for value in self._versions.description(version).get("settled", [])}
+            description = self._describe(rows, settled)
+            self._versions.commit(newest[0].first, newest[-1].last, description, partial(self._write, rows))
+
+
+def _is_among(column: str, schema: StructType, values: Sequence[str]) -> Column:
+    return F.col(column).isin([F.lit(unquote(value)).cast(schema[column].dataType) for value in values])
 
 
 def _combine(parts: list[DataFrame], layout: Layout) -> DataFrame:
@@ -118,7 +174,7 @@ def _combine(parts: list[DataFrame], layout: Layout) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
     if layout.precedence:
         return keep_last(reduce(DataFrame.unionByName, parts), layout.keys, layout.precedence)
-    # The oldest version holds the bulk of the rows, so it is filtered rather than aggregated.
+    # The oldest version stands for the most writes, so it is filtered rather than aggregated.
     oldest, *newer = parts
     numbered = [part.withColumn("_version", F.lit(number)) for number, part in enumerate(newer)]
     changes = keep_last(reduce(DataFrame.unionByName, numbered), layout.keys, ["_version"]).drop("_version")
@@ -140,6 +196,13 @@ def read_saved(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, folder).read()
 
 
+def export_table(spark: SparkSession, folder: str, output: str, file_format: str = "parquet") -> DataFrame:
+    """Copy the current rows of a saved table into a new folder of plain Parquet, CSV or JSON files for any tool."""
+    rows, options = read_saved(spark, folder), _WRITE_OPTIONS[Layout(file_format).file_format]
+    file_writer(rows).format(file_format).options(**options).save(str(output))
+    return rows
+
+
 def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a stored table as one folder of final rows, which any reader of its format can use.
 

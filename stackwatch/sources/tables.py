@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet files, or a table that an earlier job saved, with the declared columns."""
-    saved = StoredTable(spark, path)
+    """Parquet files, or a table that an earlier job saved, with the declared columns. A missing one is an error."""
+    saved, declared = StoredTable(spark, path), StructType.fromDDL(schema)
     if saved.exists():
-        return _conform(saved.read(), StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(path)
+        return _conform(saved.read(), declared)
+    rows = spark.read.schema(declared).parquet(path)
+    if files := rows._jdf.inputFiles():
+        require_columns(spark.read.parquet(unquote(files[0])), declared.names)
+    return rows
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -58,11 +62,11 @@ def spread_messages(messages: DataFrame) -> DataFrame:
     return messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "message_id")
 
 
-def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, schema: str | None = None, keep_others: bool = False) -> DataFrame:
     """A training set: a saved table, CSV with a header (a path ending in ``.csv``), or Parquet.
 
-    Unlike ``read_parquet`` this checks that every declared column is really there. Without a schema,
-    as for feature tables, the stored columns are taken as they are.
+    Every declared column must be there. Without a schema, as for feature tables, the stored columns are taken
+    as they are. With ``keep_others`` the undeclared ones stay too, as text if they come from CSV.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no dataset at {path}")
@@ -76,6 +80,8 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> D
         rows = spark.read.parquet(path)
     if "run_time" not in rows.columns:
         rows = rows.withColumnsRenamed(_EXPORTED_NAMES)
+    if declared and keep_others:
+        declared = StructType([*declared, *(field for field in rows.schema if field.name not in declared.names)])
     return _conform(rows, declared) if declared else rows
 
 
@@ -98,7 +104,7 @@ def _conform(rows: DataFrame, declared: StructType) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, a single file, or a saved table, as a stream.
+    """The Parquet files that land in a folder, a single file, or a saved table as it is now, as a stream.
 
     Without ``files_per_batch``, a backlog is worked off in batches of one file split per core.
     """

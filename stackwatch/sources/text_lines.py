@@ -1,5 +1,7 @@
 """Text files as numbered lines, so that a bad line can be reported by its place."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of the files at a path or glob.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and a running count over
-    the blocks turns those numbers into the file's.
+    the blocks turns those numbers into the file's. If the glob spans folders, a name includes them.
     """
+    name, from_first_wildcard = F.col("_metadata.file_name"), re.sub(r"^[^*?\[{]*", "", path)
+    if depth := from_first_wildcard.count("/"):
+        escaped = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+        name = F.substring_index(F.url_decode(escaped), "/", -depth - 1)
     lines = spark.read.text(path).select(
-        "_metadata.file_name",
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),

@@ -5,6 +5,7 @@ place of the earlier output without touching its files.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 from typing import Any, NamedTuple
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from stackwatch.sources.files import Location, OwnFolder
 
+RETENTION_SETTING = "spark.stackwatch.store.retentionSeconds"
+
+_DEFAULT_RETENTION_SECONDS = 3600
 _SEAL = "_sealed.json"
 
 
@@ -31,6 +35,7 @@ class VersionedFolder:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._written: dict[Version, OwnFolder] = {}
+        self._superseded_at: dict[Version, float] = {}
 
     def current(self) -> list[Version]:
         """The sealed versions that no other one supersedes, oldest first."""
@@ -79,8 +84,11 @@ class VersionedFolder:
         return Location(self.spark, f"{version.path}/{_SEAL}")
 
     def _next_number(self) -> int:
-        """Also drops this object's own superseded versions, which readers have had one write to leave."""
-        live = self.current()
+        """Also drops this object's own superseded versions, once readers have had the retention time to leave."""
+        live, now = self.current(), time.monotonic()
+        retention = float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_SECONDS)))
         for version in set(self._written) - set(live):
-            self._written.pop(version).remove()
+            if now - self._superseded_at.setdefault(version, now) >= retention:
+                self._written.pop(version).remove()
+                del self._superseded_at[version]
         return live[-1].last + 1 if live else 0

@@ -1,6 +1,9 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from stackwatch.functions.times import utc_date
 from stackwatch.sources.store import Layout, StoredTable
 from stackwatch.sources.tables import leaves_cores_idle, read_parquet, read_stream, spread_messages
 
+_STRETCHES = 32
+
 
 class LiveView(ABC):
     """A streaming job together with the stored table that it keeps current under ``store``.
@@ -52,6 +57,8 @@ class LiveView(ABC):
         self, source: str, checkpoint: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> DataFrame:
         """Follow the Parquet files that land in ``source``, and return the view when the stream ends."""
+        if interval and StoredTable(self.spark, source).exists():
+            raise ValueError(f"a stream would miss later writes to the saved table {source}; follow a landing folder")
         stream = read_stream(self.spark, source, self.schema, files_per_batch)
         landed = read_parquet(self.spark, source, self.schema)
         if self.schema == schemas.BROKER_MESSAGES and leaves_cores_idle(landed):
@@ -65,12 +72,35 @@ class LiveView(ABC):
         return StoredTable(self.spark, f"{self.store}/{name}", layout)
 
 
+class DatedView(LiveView):
+    """A view that grows with time. Its table is laid out by the ``event_date`` of its column ``time``."""
+
+    time: ClassVar[str]
+
+    def absorb(self, batch: DataFrame) -> None:
+        self.table.upsert(batch.withColumn("event_date", utc_date(self.time)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("event_date")
+
+
+def by_date(*keys: str, precedence: Sequence[str] = ()) -> Layout:
+    """The layout of a keyed table whose keys fix its ``event_date``."""
+    return Layout(partition_by=("event_date",), keys=(*keys, "event_date"), precedence=precedence)
+
+
 def same_times(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The part of a table laid out by ``event_date`` that a batch can concern; the rest is never read.
+    """The part of a table, laid out by ``event_date`` and sorted by ``time``, that a batch can concern.
 
-    Valid event times span fewer than 50,000 dates, which bounds what is collected.
+    The batch's span is divided into a fixed number of stretches, and of each only the times that it uses are
+    read. So a message that is hours late does not bring in the hours in between. Valid event times span
+    fewer than 50,000 dates, which bounds what is collected.
     """
     micros = F.unix_micros(time)
     dates, first, last = batch.agg(F.collect_set(utc_date(time)), F.min(micros), F.max(micros)).collect()[0]
-    in_range = F.col(time).between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0)))
-    return stored.where(F.col("event_date").isin(dates) & in_range)
+    if not dates:
+        return stored.limit(0)
+    stretch = F.floor((micros - first) / ((last - first) // _STRETCHES + 1))
+    used = batch.groupBy(stretch).agg(F.min(micros), F.max(micros)).collect()
+    ranges = [F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in ends]) for _, *ends in used]
+    return stored.where(F.col("event_date").isin(dates) & reduce(or_, ranges))

@@ -10,14 +10,15 @@ from stackwatch.operators.messages import POINT_KEY, STATUS_KEY, decode, quarant
 from stackwatch.schemas import ARRIVAL
 from stackwatch.sources.scratch import cached
 from stackwatch.sources.store import Layout
-from stackwatch.streaming.base import LiveView, same_times
+from stackwatch.streaming.base import DatedView, LiveView, by_date, same_times
 
 
-class Quarantine(LiveView):
+class Quarantine(DatedView):
     """Every plant message that cannot be decoded, with its raw payload and the reason."""
 
     table_name = "quarantine"
-    layout = Layout(keys=("message_id",))
+    time = "received_at"
+    layout = by_date("message_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return quarantined(decode(stream))
@@ -30,7 +31,7 @@ class SensorStore(LiveView):
     """
 
     table_name = "points"
-    layout = Layout(partition_by=("event_date",), keys=(*POINT_KEY, "event_date"), precedence=ARRIVAL)
+    layout = by_date(*POINT_KEY, precedence=ARRIVAL)
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
@@ -52,17 +53,18 @@ class SensorStore(LiveView):
         return self.table.read().drop("message_id")
 
 
-class StatusLog(LiveView):
+class StatusLog(DatedView):
     """One status per unit and instant, with the reason of any trip. The last arrival wins."""
 
     table_name = "statuses"
-    layout = Layout(keys=STATUS_KEY, precedence=ARRIVAL)
+    time = "event_time"
+    layout = by_date(*STATUS_KEY, precedence=ARRIVAL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return status_messages(stream)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("message_id")
+        return super().read().drop("message_id")
 
 
 class DistinctMessages(LiveView):
@@ -72,7 +74,7 @@ class DistinctMessages(LiveView):
     """
 
     table_name = "messages"
-    layout = Layout(partition_by=("event_date",))
+    layout = Layout(partition_by=("event_date",), sort_by=("event_time",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         date = utc_date("event_time").alias("event_date")

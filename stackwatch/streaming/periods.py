@@ -19,15 +19,18 @@ from stackwatch.operators.monitoring import (
 from stackwatch.schemas import UNIT
 from stackwatch.sources.scratch import cached
 from stackwatch.sources.store import Layout
-from stackwatch.streaming.base import LiveView, same_times
+from stackwatch.streaming.base import DatedView, LiveView, by_date, same_times
 
 
-class _PeriodView(LiveView):
+class _PeriodView(DatedView):
     """Summarizes anew just the periods that a batch touches, from a slim log of their readings."""
 
+    time = "window_start"
+
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self._log = self.stored_table(f"{self.table_name}_readings", Layout(partition_by=("event_date",)))
+        in_time_order = Layout(partition_by=("event_date",), sort_by=(self.time,))
+        self._log = self.stored_table(f"{self.table_name}_readings", in_time_order)
 
     @abstractmethod
     def summarize(self, delivered: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ class _PeriodView(LiveView):
                 logged, touched = same_times(self._log.read(), fresh, "window_start"), fresh.select(*keys).distinct()
                 earlier = prefilter(logged, keys, touched).join(touched, keys, "left_semi")
                 delivered = first_deliveries(fresh.unionByName(earlier))
-            self.table.upsert(self.summarize(delivered))
+            super().absorb(self.summarize(delivered))
             self._log.append(fresh)
 
 
@@ -51,7 +54,7 @@ class PeriodStatistics(_PeriodView):
     """Count, last value and peak of every sensor in every four-second observation period."""
 
     table_name = "period_statistics"
-    layout = Layout(keys=PERIOD_KEY)
+    layout = by_date(*PERIOD_KEY)
 
     def summarize(self, delivered: DataFrame) -> DataFrame:
         return period_statistics(delivered)
@@ -61,13 +64,13 @@ class PeriodSignatures(_PeriodView):
     """The fault signatures that hold per unit and observation period. A late reading can undo a match."""
 
     table_name = "period_signatures"
-    layout = Layout(keys=(*UNIT, "window_start"))
+    layout = by_date(*UNIT, "window_start")
 
     def summarize(self, delivered: DataFrame) -> DataFrame:
         return period_signatures(period_statistics(delivered))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.layout.keys, F.explode("faults").alias("fault"))
+        return self.table.read().select(*UNIT, self.time, F.explode("faults").alias("fault"))
 
 
 class Dropouts(LiveView):

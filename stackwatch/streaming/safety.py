@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stackwatch import schemas
 from stackwatch.functions.measurements import measurements_from_state
+from stackwatch.functions.rules import SafetyLimits
 from stackwatch.models.classifier import FailureModel
 from stackwatch.operators.commands import ignored_commands, route_commands
 from stackwatch.operators.lead_time import run_warnings
@@ -21,8 +22,12 @@ class TripLatch(LiveView):
     table_name = "run_status"
     layout = Layout(keys=("run_id",))
 
+    def __init__(self, spark: SparkSession, store: str, limits: SafetyLimits = SafetyLimits()):
+        super().__init__(spark, store)
+        self._limits = limits
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return run_status(stream)
+        return run_status(stream, self._limits)
 
 
 class ActiveFaults(LiveView):
@@ -67,12 +72,13 @@ class ModelWarnings(LiveView):
     table_name = "run_warnings"
     layout = Layout(keys=("run_id",))
 
-    def __init__(self, spark: SparkSession, store: str, model: str):
+    def __init__(self, spark: SparkSession, store: str, model: str, limits: SafetyLimits = SafetyLimits()):
         super().__init__(spark, store)
-        self._model = model
+        self._model, self._limits = model, limits
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return run_warnings(self._pinned_model().score(stream.withColumns(measurements_from_state())))
+        scored = self._pinned_model().score(stream.withColumns(measurements_from_state()))
+        return run_warnings(scored, limits=self._limits)
 
     def _pinned_model(self) -> FailureModel:
         pinned = f"{self.store}/model"

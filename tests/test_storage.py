@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,12 +6,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stackwatch.schemas import FAILURE_RUNS, MEASUREMENTS
-from stackwatch.sources.scratch import checkpoint_root, materialize
-from stackwatch.sources.store import Layout, StoredTable, compact_table, read_saved, save_table
-from stackwatch.sources.tables import read_dataset, small_table
+from stackwatch.concurrency import in_parallel
+from stackwatch.schemas import FAILURE_RUNS, MEASUREMENTS, STACK_STATES
+from stackwatch.sources.files import Location
+from stackwatch.sources.scratch import checkpoint_root, materialize, releasing_scratch
+from stackwatch.sources.store import Layout, StoredTable, compact_table, export_table, read_saved, save_table
+from stackwatch.sources.tables import read_dataset, read_parquet, small_table
 from stackwatch.sources.text_lines import read_numbered_lines
-from tests.building import at, failure_row, records, setting, write_parquet
+from stackwatch.sources.versions import RETENTION_SETTING
+from stackwatch.streaming.base import by_date, same_times
+from stackwatch.streaming.safety import TripLatch
+from tests.building import at, failure_row, records, setting, state, write_parquet
+from tests.comparing import assert_same_rows
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
@@ -48,7 +55,8 @@ def test_many_upserts_equal_a_dictionary_and_stay_in_few_folders(spark, tmp_path
     expected = {}
     for turn in range(11):
         rows = [{"key": key, "part": key % 2, "rank": (turn * 7 + key) % 11} for key in range(turn % 4, 9, turn + 1)]
-        table.upsert(small_table(spark, rows, "key int, part int, rank int").coalesce(1))
+        with setting(spark, RETENTION_SETTING, "0"):
+            table.upsert(small_table(spark, rows, "key int, part int, rank int").coalesce(1))
         for row in rows:
             if not precedence or row["rank"] > expected.get(row["key"], {"rank": -1})["rank"]:
                 expected[row["key"]] = row
@@ -61,6 +69,62 @@ def test_many_upserts_equal_a_dictionary_and_stay_in_few_folders(spark, tmp_path
     assert records(spark.read.parquet(folder), "key") == final
 
 
+def test_settled_dates_read_as_plain_scans_and_readers_outlast_merges(spark, tmp_path):
+    table, expected = StoredTable(spark, tmp_path, by_date("key")), {}
+    for turn in range(30):
+        days = {1 + turn // 6, 1} if turn == 15 else {1 + turn // 6}
+        rows = [{"key": key, "event_date": date(2025, 6, day), "turn": turn} for day in days for key in (9, turn % 4)]
+        table.upsert(small_table(spark, rows, "key int, event_date date, turn int").coalesce(1))
+        expected |= {(row["event_date"], row["key"]): row for row in rows}
+        if turn == 6:
+            early_reader, early_count = table.read(), len(expected)
+    assert records(read_saved(spark, tmp_path), "event_date", "key") == [expected[key] for key in sorted(expected)]
+    assert early_reader.count() == early_count and len(table.paths()) <= 14
+    for day in (1, 2, 3, 4):
+        settled = table.read().where(F.col("event_date") == date(2025, 6, day))
+        assert "Exchange" not in settled._jdf.queryExecution().executedPlan().toString()
+
+    export_table(spark, tmp_path, tmp_path / "exported")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/exported"), table.read())
+
+
+def test_a_late_message_does_not_bring_in_the_hours_in_between(spark):
+    stored = spark.range(86_400).selectExpr("timestamp_seconds(id) AS at", "DATE '1970-01-01' AS event_date")
+    batch = small_table(spark, [{"at": at(second)} for second in (100, 80_000, 80_009)], "at timestamp")
+    assert same_times(stored, batch, "at").count() == 11
+
+
+def test_a_missing_input_column_is_an_error_and_not_null(spark, tmp_path):
+    renamed = STACK_STATES.replace("water_flow", "water")
+    path = write_parquet(tmp_path / "my states" / "part.parquet", [state(1, 0.0)], renamed)
+    with pytest.raises(ValueError, match="missing columns: water_flow"):
+        read_parquet(spark, path, STACK_STATES)
+    with pytest.raises(ValueError, match="missing columns: water_flow"):
+        TripLatch(spark, f"{tmp_path}/store").run(f"{tmp_path}/my states", f"{tmp_path}/checkpoint")
+
+
+def test_a_lasting_stream_refuses_a_saved_table(spark, tmp_path):
+    save_table(small_table(spark, [state(1, 0.0)], STACK_STATES), tmp_path / "states")
+    with pytest.raises(ValueError, match="would miss later writes"):
+        TripLatch(spark, f"{tmp_path}/store").run(f"{tmp_path}/states", f"{tmp_path}/checkpoint", interval="1 second")
+
+
+def test_files_of_the_same_name_keep_their_own_line_numbers(spark, tmp_path):
+    for folder in ("a+1", "b 2"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "export.csv").write_text("one\ntwo\n")
+    found = records(read_numbered_lines(spark, f"{tmp_path}/*/*.csv"), "file_name", "line_no")
+    expected = [(f"{folder}/export.csv", number) for folder in ("a+1", "b 2") for number in (1, 2)]
+    assert [(row["file_name"], row["line_no"]) for row in found] == expected
+
+
+def test_a_job_releases_the_scratch_of_all_its_threads_and_no_other(spark):
+    before = materialize(spark.range(3))
+    with releasing_scratch():
+        (inside,) = in_parallel(spark, [lambda: materialize(before).inputFiles()])
+    assert before.count() == 3 and not any(Location(spark, file).exists() for file in inside)
+
+
 def test_missing_and_incomplete_datasets_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_dataset(spark, f"{tmp_path}/nowhere", FAILURE_RUNS)
