@@ -55,12 +55,16 @@ def passes_by_fault(verified: DataFrame) -> DataFrame:
 
 
 def _traffic_near(tests: DataFrame, messages: DataFrame, seconds: float) -> DataFrame:
-    """The valid messages, less most of those outside the two periods that an observation can touch."""
+    """The valid messages of the watched units and their plants, in the two periods that an observation can touch.
+
+    A hashed filter saves decoding most others. However full it gets, the exact join after it keeps them out.
+    """
     period, topic = period_start("received_at", seconds), F.col("topic")
     watched = tests.select(*UNIT, F.explode(F.array(period, seconds_after(period, seconds))))
     of_plant = prefilter(messages, [topic_level(topic, 2), period], watched.drop("el"))
     senders = watched.withColumn("el", F.explode(F.array("el", F.lit(WHOLE_PLANT))))
-    near = prefilter(valid_messages(of_plant), [*UNIT, period], senders)
+    senders = materialize(senders.toDF(*UNIT, "period").distinct())
+    near = valid_messages(of_plant).withColumn("period", period).join(senders, senders.columns, "left_semi")
     sensor = F.when(~is_status_topic(topic), F.col("sensor"))
     return near.select(*UNIT, *ARRIVAL, sensor.alias("sensor"), "value")
 
