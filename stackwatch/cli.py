@@ -10,11 +10,12 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stackwatch.functions.rules import SafetyLimits
 from stackwatch.models.classifier import ModelSpec
 from stackwatch.plans import broker, datasets, exports, study, training, validation
 from stackwatch.queries.catalog import all_queries
 from stackwatch.session import build_session
-from stackwatch.sources.store import compact_table, save_table
+from stackwatch.sources.store import compact_table, export_table, save_table
 from stackwatch.streaming import displays, ingest, periods, safety
 from stackwatch.streaming.base import LiveView
 
@@ -29,6 +30,7 @@ JOBS = {
     "train-early-predictor": training.train_early_predictor,
     "train-and-evaluate": training.train_and_evaluate,
     "score-dataset": training.score_dataset,
+    "score-states": training.score_states,
     "run-experiment-suite": training.run_experiment_suite,
     "early-detection-report": validation.early_detection_report,
     "run-validation-suite": validation.run_validation_suite,
@@ -39,6 +41,7 @@ JOBS = {
     "merge-delivery": broker.merge_delivery,
     "merge-daily-deliveries": broker.merge_daily_deliveries,
     "compact-table": compact_table,
+    "export-table": export_table,
 }
 VIEWS = {
     "stream-sensor-store": ingest.SensorStore,
@@ -56,7 +59,11 @@ VIEWS = {
     "stream-active-faults": safety.ActiveFaults,
     "stream-model-warnings": safety.ModelWarnings,
 }
-_MODEL_OPTIONS = ("trees", "depth", "rate", "seed")
+# A parameter of one of these types becomes an option for each of these fields.
+_OPTION_GROUPS = {
+    ModelSpec: ("trees", "depth", "rate", "seed"),
+    SafetyLimits: ("max_tank_pressure", "min_water_flow", "max_cell_voltage", "cells"),
+}
 _SHOW_DEFAULT = "default: %(default)r"
 
 
@@ -109,17 +116,21 @@ def _parameters(target: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(target).parameters.values() if parameter.name != "spark"]
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _add_command(commands: Any, name: str, target: Callable) -> argparse.ArgumentParser:
     purpose = inspect.getdoc(target)
     command = commands.add_parser(
         name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     for parameter in _parameters(target):
-        flag = "--" + parameter.name.replace("_", "-")
-        if parameter.annotation is ModelSpec:
-            for setting in _MODEL_OPTIONS:
+        flag = _flag(parameter.name)
+        if parameter.annotation in _OPTION_GROUPS:
+            for setting in _OPTION_GROUPS[parameter.annotation]:
                 default = getattr(parameter.default, setting)
-                command.add_argument(f"--{setting}", type=type(default), default=default, help=_SHOW_DEFAULT)
+                command.add_argument(_flag(setting), type=type(default), default=default, help=_SHOW_DEFAULT)
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
@@ -131,8 +142,8 @@ def _add_command(commands: Any, name: str, target: Callable) -> argparse.Argumen
 
 def _call(target: Callable, spark: SparkSession, options: argparse.Namespace) -> Any:
     def value(parameter: inspect.Parameter) -> Any:
-        if parameter.annotation is ModelSpec:
-            return ModelSpec(**{setting: getattr(options, setting) for setting in _MODEL_OPTIONS})
+        if group := _OPTION_GROUPS.get(parameter.annotation):
+            return parameter.annotation(**{setting: getattr(options, setting) for setting in group})
         return getattr(options, parameter.name)
 
     return target(spark, **{parameter.name: value(parameter) for parameter in _parameters(target)})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackwatch.functions.measurements import cells_from_list
 from stackwatch.functions.physics import REVERSIBLE_CELL_VOLTAGE, StackDesign
 from stackwatch.functions.randomness import SEED, row_seed, standard_normal, uniform
+from stackwatch.functions.rules import SafetyLimits
 from stackwatch.operators.labelling import cover_states, label_states, with_default_severity
 from stackwatch.operators.relational import row_key
 from stackwatch.schemas import CELLS, NO_FAULT, SENSORS
@@ -119,14 +120,19 @@ def overlay_faults(
 
 
 def augmented_training_set(
-    states: DataFrame, schedule: DataFrame, catalog: DataFrame, relative_std: float = 0.02, seed: int = SEED
+    states: DataFrame,
+    schedule: DataFrame,
+    catalog: DataFrame,
+    relative_std: float = 0.02,
+    seed: int = SEED,
+    limits: SafetyLimits = SafetyLimits(),
 ) -> DataFrame:
     """The labelled set as if the synthetic faults had really happened, seen through noisy sensors."""
     stamped = overlay_faults(states, schedule, catalog, seed=seed).withColumns(
         {"cell_voltages": F.array(*CELLS), "tank_pressure": F.col("tank_pressure_shown")}
     )
     all_real = schedule.withColumn("synthetic", F.lit(False))
-    labelled = label_states(materialize(stamped.select(*states.columns)), all_real)
+    labelled = label_states(materialize(stamped.select(*states.columns)), all_real, limits=limits)
     return _with_noise(labelled, relative_std, seed, NOISY_SENSORS)
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stackwatch import schemas
 from stackwatch.concurrency import in_parallel
 from stackwatch.operators import exports
-from stackwatch.sources.scratch import materialize
+from stackwatch.sources.scratch import materialize, releasing_scratch
 from stackwatch.sources.store import Layout, StoredTable, save_report, save_table
 from stackwatch.sources.tables import read_parquet
 from stackwatch.sources.text_lines import read_numbered_lines
 
 
+@releasing_scratch()
 def load_failure_csv(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Load CSV exports into a typed table under ``rows``, and set bad lines aside under ``quarantine``.
 
@@ -26,6 +27,7 @@ def load_failure_csv(spark: SparkSession, lines: str, output: str) -> DataFrame:
     return in_parallel(spark, outputs)[0]
 
 
+@releasing_scratch()
 def merge_failure_exports(spark: SparkSession, dataset: str, lines: str, store: str) -> DataFrame:
     """Upsert CSV exports into a stored copy of the run-to-failure set: new runs, and corrected rows.
 

@@ -90,6 +90,13 @@ def train_early_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_early_predictor(spark, f"{folder}/dataset", folder)
 
 
+def score_raw_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw, unlabelled states, scored by a saved model of the 289 engineered inputs."""
+    folder = scratch_folder(spark)
+    experiments.Trial.without_validation(_feature_table(spark, data_dir)).model.save(spark, f"{folder}/model")
+    return training.score_states(spark, table_path(data_dir, "stack_states"), f"{folder}/model", f"{folder}/scores")
+
+
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model at four horizons."""
     return experiments.horizon_sweep(_feature_table(spark, data_dir))
