@@ -31,12 +31,16 @@ _FITTED_CLASSES = {BOOSTED_TREES: GBTClassificationModel, LOGISTIC_REGRESSION: L
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "weightCol": "_weight"}
 
-# Every training task sends histograms of all inputs for every tree node. It needs enough rows to be
-# worth that, and few enough values to keep them in memory.
-_MIN_ROWS_PER_TASK = 15_000
+# Merging one task's histograms costs about as much as adding this many rows to them.
+_ROWS_PER_MERGE = 2_500
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
+def _training_tasks(n_rows: int, n_features: int) -> int:
+    """As many as balance counting against merging, or more if their values would not fit in memory."""
+    return max(math.isqrt(n_rows // _ROWS_PER_MERGE), math.ceil(n_rows * n_features / _MAX_VALUES_PER_TASK), 1)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """What to fit. ``balanced`` gives both classes the same total weight."""
@@ -151,28 +155,27 @@ class TrainingSet:
     negatives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], horizon: int = HORIZON, steady: bool = True) -> TrainingSet:
-        """``steady`` makes repeated fits of trees identical. A linear model alone can do without it."""
+    def of(cls, rows: DataFrame, features: Sequence[str], horizon: int = HORIZON) -> TrainingSet:
+        """Lay the rows out by their keys and their number alone, and learn their scaling.
+
+        Trees sample their candidate splits per partition, so this makes a model independent of the cluster's
+        size and of how the rows happened to be stored.
+        """
         require_columns(rows, [*features, "time_to_failure"])
-        spark, keys, positive = rows.sparkSession, row_key(rows), fails_within(horizon)
+        keys, positive = row_key(rows), fails_within(horizon)
         positives, negatives = rows.agg(F.count_if(positive), F.count_if(~positive)).collect()[0]
         if not (positives and negatives):
             raise ValueError(f"cannot train on one class: {positives} positive and {negatives} negative rows")
-        scaling = Scaling.fit(rows, features)
-        if steady:
-            scaling = scaling.steadied()
-        n_rows = positives + negatives
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        # Trees take their candidate splits from a sample. Dealing and sorting by key makes that sample,
-        # and so the model, independent of how the rows happened to be stored.
-        examples = (
-            rows.select(*keys, scaling.filled_array().alias("_inputs"), positive.cast("double").alias("_label"))
-            .repartition(max(worthwhile, math.ceil(n_rows * len(features) / _MAX_VALUES_PER_TASK)), *keys)
+        checkpoint_root(rows.sparkSession)
+        laid_out = (
+            rows.select(*dict.fromkeys([*keys, *features]), positive.cast("double").alias("_label"))
+            .repartition(_training_tasks(positives + negatives, len(features)), *keys)
             .sortWithinPartitions(*keys)
-            .select(array_to_vector(F.col("_inputs")).alias("_inputs"), "_label")
+            .checkpoint()
         )
-        checkpoint_root(spark)
-        return cls(examples.checkpoint(), scaling, horizon, positives, negatives)
+        scaling = Scaling.fit(laid_out, features)
+        examples = laid_out.select(array_to_vector(scaling.filled_array()).alias("_inputs"), "_label")
+        return cls(examples, scaling, horizon, positives, negatives)
 
     @property
     def n_rows(self) -> int:

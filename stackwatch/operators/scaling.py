@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from stackwatch.operators.relational import melt, require_columns
 from stackwatch.sources.versions import VersionedFolder
 
-_STEADY_BITS = 24
-
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], **statistics: Column) -> dict[str, Row]:
     """Aggregates of ``value`` for each of many numeric columns, in one narrow pass."""
@@ -31,33 +28,32 @@ class Scaling:
 
     @classmethod
     def fit(cls, training_rows: DataFrame, features: Sequence[str]) -> Scaling:
-        """Use the population standard deviation of the known values; a constant feature gets scale 1."""
+        """Use the population standard deviation of the known values; a constant feature gets scale 1.
+
+        The partitions' moments are combined in a fixed order, so the same partitions give the same last digits.
+        """
         require_columns(training_rows, features)
-        is_constant = F.min("value") == F.max("value")
-        found = column_statistics(
-            training_rows,
-            features,
-            mean=F.when(is_constant, F.min("value")).otherwise(F.avg("value")),
-            scale=F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")),
+        values = melt(training_rows, features, F.spark_partition_id().alias("part")).where("value IS NOT NULL")
+        moments = F.struct(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        parts = values.groupBy("position", "part").agg(
+            moments.alias("moments"), F.min("value").alias("least"), F.max("value").alias("most")
         )
-        return cls(
-            list(features),
-            [found[name]["mean"] if found else None for name in features],
-            [found[name]["scale"] if found else None for name in features],
+        combined = parts.groupBy("position").agg(
+            F.sort_array(F.collect_list("moments")).alias("parts"),
+            F.sum("moments.n").alias("n"),
+            F.when(F.min("least") == F.max("most"), F.min("least")).alias("constant"),
         )
 
-    def steadied(self) -> Scaling:
-        """The scaling without its last digits, which depend on the order in which rows were added up.
+        def average(of_part: Callable[[Column], Column]) -> Column:
+            return F.aggregate("parts", F.lit(0.0), lambda total, part: total + part["n"] * of_part(part)) / F.col("n")
 
-        Sensor values often lie exactly on a tree's threshold, where those digits would decide their side.
-        """
-        means, scales = list(self.means), list(self.scales)
-        for index, scale in enumerate(self.scales):
-            if scale and scale != 1.0 and math.isfinite(scale):
-                step = math.ldexp(1.0, math.frexp(scale)[1] - _STEADY_BITS)
-                means[index] -= math.remainder(means[index], step)
-                scales[index] -= math.remainder(scale, step)
-        return Scaling(self.features, means, scales)
+        centred = combined.withColumn("mean", F.coalesce("constant", average(lambda part: part["mean"])))
+        spread = F.sqrt(average(lambda part: part["variance"] + (part["mean"] - F.col("mean")) ** 2))
+        scale = F.when(F.isnull("constant"), spread).otherwise(1.0)
+        means, scales = [None] * len(features), [None] * len(features)
+        for position, *found in centred.select("position", "mean", scale).collect():
+            means[position], scales[position] = found
+        return cls(list(features), means, scales)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardize the features in place. Nulls stay null."""

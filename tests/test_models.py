@@ -15,6 +15,7 @@ from stackwatch.functions.measurements import measurements_from_state
 from stackwatch.models import evaluation, stress
 from stackwatch.models.classifier import FailureModel, ModelSpec
 from stackwatch.models.evaluation import SplitDataset
+from stackwatch.operators.features import FeatureSet, engineer_features
 from stackwatch.operators.labelling import run_to_failure
 from stackwatch.operators.lead_time import run_warnings
 from stackwatch.plans import datasets, study, training, validation
@@ -88,6 +89,38 @@ def test_neither_test_rows_nor_storage_order_influence_the_model(dataset, model)
     assert_same_rows(other.outcomes(dataset.rows, "row_index"), model.outcomes(dataset.rows, "row_index"))
 
 
+def test_a_large_model_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
+    inputs = {name: F.pmod(F.xxhash64("id", F.lit(name)), 100_003) / 7 for name in ("a", "b", "c", "noise")}
+    rows = spark.range(70_000).selectExpr("id", "id div 300 AS run_id", "double(id % 300) AS run_time")
+    rows = rows.withColumns(inputs).withColumn("time_to_failure", F.expr("(2 * a + b + noise) / 300"))
+    models = []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(FailureModel.fit(rows.repartition(min(cores, 7)), ["a", "b", "c"], QUICK))
+    small, large = models
+    assert small.scaling == large.scaling and small.ranked_features() == large.ranked_features()
+    assert_same_rows(small.outcomes(rows, "id"), large.outcomes(rows, "id"))
+    exact = rows.select("a", "b", "c").toPandas()
+    assert small.scaling.means + small.scaling.scales == pytest.approx([*exact.mean(), *exact.std(ddof=0)], rel=1e-12)
+
+
+def test_the_default_model_and_its_class_weights(spark):
+    trees = ModelSpec().estimator(1000)
+    assert (trees.getMaxIter(), trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (100, 6, 0.1, 42)
+    assert ModelSpec().horizon == 60 and ModelSpec().class_weights(20, 80) == (4, 1)
+    assert ModelSpec("logistic_regression").class_weights(20, 80) == (2.5, 0.625)
+    assert ModelSpec(balanced=False).class_weights(20, 80) == (1, 1)
+
+
+def test_raw_states_get_the_scores_of_their_labelled_rows(spark, plant, tmp_path):
+    table = engineer_features(read_table(spark, plant, "failure_runs"), FeatureSet(sensors=["water_flow"]))
+    engineered = FailureModel.fit(table, ["power", "water_flow_mean_30s", "water_flow_lag_5"], QUICK)
+    engineered.save(spark, f"{tmp_path}/model")
+    log = training.score_states(spark, table_path(plant, "stack_states"), f"{tmp_path}/model", f"{tmp_path}/scores")
+    expected = engineered.score(table).select("run_id", "run_time", "pred_proba")
+    assert_same_rows(log.drop("predicted").join(table, ["run_id", "run_time"], "left_semi"), expected)
+
+
 def test_a_reloaded_bundle_gives_the_same_scores(spark, plant, dataset, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     log = training.score_dataset(spark, table_path(plant, "failure_runs"), f"{tmp_path}/model", f"{tmp_path}/scores")
