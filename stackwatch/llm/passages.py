@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwatch.llm.batches import (
@@ -44,6 +44,7 @@ _PASSAGES = """node long, start int, end int, first_word int, end_word int,
     source_doc_id long, source_first_word int, source_end_word int, edits int"""
 # An alignment may reach beyond its chain by this many times the shortest passage.
 _MARGINS = 2
+_SAMPLED_SHARE, _MAX_COMMON_SEEDS = 0.02, 100_000
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -147,14 +148,26 @@ def _long_seeds(row: dict, rules: PassageRules) -> dict:
     return {"node": np.full(len(starts), row["node"]), "seed": hashes, "at": starts}
 
 
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds that several texts have, each with its ``first`` occurrence and its number of ``uses``.
+
+    Seeds are shuffled once. Those that a sample shows to be the commonest stay where they are and are summed up
+    instead, so that no task gathers them. The sample decides only which of the two ways a seed takes.
+    """
+    facts = {"first": F.min(F.struct("node", "at")), "last": F.max("node"), "uses": F.count("*")}
+    sampled = seeds.sample(_SAMPLED_SHARE, seed=1).groupBy("seed").count().where("count > 1")
+    common = F.broadcast(materialize(sampled.orderBy(F.desc("count")).limit(_MAX_COMMON_SEEDS).select("seed")))
+    in_place = seeds.join(common, "seed", "left_semi")
+    summed = in_place.groupBy("seed").agg(*[fact.alias(name) for name, fact in facts.items()])
+    of_seed = {name: fact.over(Window.partitionBy("seed")) for name, fact in facts.items()}
+    gathered = seeds.join(common, "seed", "left_anti").withColumns(of_seed)
+    return in_place.join(F.broadcast(materialize(summed)), "seed").unionByName(gathered).where("first.node < last")
+
+
 def _leads(seeds: DataFrame, length: int, rules: PassageRules) -> DataFrame:
     """Per text, its chains with earlier texts, and the ranges in which a passage of only common seeds could start."""
-    firsts = seeds.groupBy("seed").agg(
-        F.min(F.struct("node", "at")).alias("first"), F.max("node").alias("last"), F.count("*").alias("uses")
-    )
-    firsts = materialize(firsts.where("first.node < last").select("seed", "first", "uses"))
     match = F.array("at", "first_window", "windows", "first.node", "first.at", F.least("uses", F.lit(3)))
-    matches = join_spread(seeds, firsts, ["seed"], ["node", "at"]).groupBy("node")
+    matches = _shared_seeds(seeds).groupBy("node")
     matches = matches.agg(F.flatten(F.sort_array(F.collect_set(match))).alias("matches"))
     return materialize(each_row(matches, lambda row: _chain_text(row, length, rules), _LEADS))
 
