@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.llm.batches import BETWEEN_SPACES, Words, grouped, joined, offsets_of, over_texts, range_hashes, records
 from stackwatch.llm.components import connected_components
-from stackwatch.llm.lookups import attach, by_size, join_spread
+from stackwatch.llm.lookups import attach, by_size, join_salted, join_spread
 from stackwatch.llm.pivot_regions import RegionJoin
 from stackwatch.llm.plumbing import document_key, numbered, unused_name, workspace
 from stackwatch.sources.scratch import materialize
@@ -172,7 +172,7 @@ class _Corpus:
         of_set = Window.partitionBy("node").orderBy("uses", "shingle")
         whole_set = of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         own = F.col("size") - F.count("*").over(whole_set)
-        ranked = join_spread(held, common, ["shingle"], ["node"])
+        ranked = join_salted(held, common, ["shingle"], ["node"])
         ranked = ranked.withColumns({"oddness": own, "rank": own + F.row_number().over(of_set)})
 
         def within_prefix(numerator: int, denominator: int) -> Column:

@@ -46,11 +46,17 @@ def join_spread(
 ) -> DataFrame:
     """Join many rows per key to a materialized ``lookup`` whose column ``uses`` says how many.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are salted by ``spread_by``, and its
-    lookup row is repeated for every salt.
+    A small lookup is broadcast, and a large one takes ``join_salted``.
     """
     if _is_small(lookup, extra_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle both sides. The rows of a key with many ``uses`` are salted, and its lookup row is repeated per salt."""
     average = (lookup.agg(F.sum("uses")).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
     salts = F.greatest(F.ceil(F.col("uses") / max(_MIN_HOT_ROWS, _HOT_SHARE * average)), F.lit(1))
     # By their definition there are at most two hot keys per partition.
