@@ -15,13 +15,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, code_points, grouped, joined, over_texts, records
+from stackwatch.llm.batches import (
+    LETTERS_AND_DIGITS,
+    Words,
+    code_points,
+    grouped,
+    joined,
+    over_texts,
+    records,
+    text_starts,
+)
 from stackwatch.llm.plumbing import evaluated_once, plain_text, unused_name, without_spans
 from stackwatch.llm.suffix_automaton import ItemAutomaton
 from stackwatch.sources.scratch import materialize
 
 _SPAN = "struct<first_word: int, end_word: int, start: int, end: int>"
-_FINDINGS = f"struct<n_words: long, spans: array<{_SPAN}>, item_ids: array<string>>"
+_FINDINGS = f"struct<n_words: long, spans: array<{_SPAN}>, item_ids: array<string>, reforms: boolean>"
 
 
 @dataclass(frozen=True)
@@ -64,10 +73,14 @@ def decontaminate(
     cut = (
         _with_findings(documents, F.col("text"), found, automata)
         .where(_words_in(spans) <= max_hit_share * F.col(found)["n_words"])
+        .where(~F.col(found)["reforms"])
         .withColumn("text", without_spans(F.col("text"), spans))
     )
-    checked = _with_findings(cut, F.when(F.size(spans) > 0, F.col("text")), left, automata)
-    return checked.where(F.size(F.col(left)["spans"]) == 0).drop(found, left)
+    if len(automata) > 1:
+        # No single automaton saw all the cuts, so the cut texts pass through them again.
+        checked = _with_findings(materialize(cut), F.when(F.size(spans) > 0, F.col("text")), left, automata)
+        cut = checked.where(F.size(F.col(left)["spans"]) == 0).drop(left)
+    return cut.drop(found)
 
 
 def _automata(benchmark: DataFrame, limits: OverlapLimits) -> list[Broadcast]:
@@ -110,11 +123,21 @@ def _scan(automaton: ItemAutomaton, texts: pa.Array) -> pa.Array:
         windows[text_numbers[first]].add((size, state))
     first, end = np.array(ranges, np.int64).reshape(-1, 2).T
     owners = text_numbers[first]
-    starts, ends = code_points(data, np.stack([words.starts[first], words.ends[end - 1]]))
+    extents = np.stack([words.starts[first], words.ends[end - 1]])
+    starts, ends = code_points(data, extents)
     before = words.bounds[owners]
     spans = records(first_word=first - before, end_word=end - before, start=starts, end=ends)
     item_ids = pa.array([automaton.items_with(windows[text]) for text in range(len(texts))], pa.list_(pa.string()))
-    return records(n_words=words.counts, spans=grouped(spans, owners, len(texts)), item_ids=item_ids)
+    reforms = np.isin(np.arange(len(texts)), _leaking_when_cut(automaton, data, np.unique(owners), extents))
+    return records(n_words=words.counts, spans=grouped(spans, owners, len(texts)), item_ids=item_ids, reforms=reforms)
+
+
+def _leaking_when_cut(automaton: ItemAutomaton, data: bytes, hit: np.ndarray, extents: np.ndarray) -> np.ndarray:
+    """Those of the ``hit`` texts in which the words around the removed ``extents`` join into a new leak."""
+    bounds = text_starts(data)
+    kept = np.sort(np.r_[bounds[hit], bounds[hit + 1], extents.ravel()]).reshape(-1, 2)
+    closed = Words.of(b"".join([data[:1], *(data[start:end] for start, end in kept)]), LETTERS_AND_DIGITS)
+    return hit[closed.text_numbers()[[end - 1 for end, _, _ in automaton.occurrences(closed)]]]
 
 
 def _combined(earlier: Column, later: Column) -> Column:
@@ -128,7 +151,7 @@ def _combined(earlier: Column, later: Column) -> Column:
     in_order = F.array_sort(F.concat(earlier["spans"], later["spans"]))
     spans = F.aggregate(in_order, F.array().cast(f"array<{_SPAN}>"), add_span)
     item_ids = F.array_sort(F.array_union(earlier["item_ids"], later["item_ids"]))
-    return earlier.withField("spans", spans).withField("item_ids", item_ids)
+    return earlier.withField("spans", spans).withField("item_ids", item_ids).withField("reforms", F.lit(False))
 
 
 def _words_in(spans: Column) -> Column:

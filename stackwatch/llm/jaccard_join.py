@@ -125,7 +125,7 @@ class _Corpus:
     def groups(self) -> DataFrame:
         """Each row's ``key`` and ``n_shingles``, with the ``first`` key and the number of rows of its group."""
         links = RegionJoin(self.resemblance.percent, spanning=True).links(self._first_regions())
-        roots = connected_components(links.select("node", "other"))
+        roots = connected_components(materialize(links.select("node", "other")))
         shared = self.sets.join(roots, "node", "left").where("root IS NOT NULL OR copies > 1")
         shared = materialize(shared.withColumn("root", F.coalesce("root", "node")))
         totals = [F.min("key").alias("first"), F.sum("copies").alias("component_size"), F.count("*").alias("uses")]
