@@ -7,7 +7,8 @@ picks cut points from a sample, and windows run on the slices between them:
 * running and overall aggregates are completed with one summary row per slice;
 * lags, leads and trailing frames borrow the few rows they need from the next slice over.
 
-Either way the rows are shuffled once. The cuts only divide the work, and never change a result.
+Uncut, the rows are shuffled once. Cut, each set of summaries or borrowed rows costs a further scan and
+shuffle. The cuts only divide the work, and never change a result.
 """
 
 from __future__ import annotations
