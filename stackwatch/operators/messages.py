@@ -6,10 +6,12 @@ The decoders work on batches and streams alike, and no payload makes them fail.
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackwatch.functions.json_schema import broken_rules
 from stackwatch.functions.measurements import run_name
 from stackwatch.functions.rules import TRIPPED, SafetyLimits, holds, names_where, trip_status
 from stackwatch.functions.strict_json import (
@@ -116,16 +118,16 @@ def readings(messages: DataFrame) -> DataFrame:
     return valid_messages(messages.where(~is_status_topic(F.col("topic"))))
 
 
-def status_messages(messages: DataFrame) -> DataFrame:
-    """The status messages, with every delivery."""
-    statuses = valid_messages(messages.where(is_status_topic(F.col("topic"))))
+def statuses(decoded: DataFrame) -> DataFrame:
+    """Of decoded messages, the status messages, with every delivery."""
+    valid = decoded.where(is_status_topic(F.col("topic")) & F.col("problem").isNull())
     is_tripped = (F.col("status") == TRIPPED).alias("is_tripped")
-    return statuses.select(*STATUS_KEY, "status", "reason", is_tripped, "sequence_id", *ARRIVAL)
+    return valid.select(*STATUS_KEY, "status", "reason", is_tripped, "sequence_id", *ARRIVAL)
 
 
 def status_log(messages: DataFrame) -> DataFrame:
     """One status per unit and instant: the last to arrive."""
-    return keep_last(status_messages(messages), STATUS_KEY, ARRIVAL)
+    return keep_last(statuses(decode(messages)), STATUS_KEY, ARRIVAL)
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
@@ -169,6 +171,13 @@ def validate_envelopes(messages: DataFrame, fields: Mapping[str, JsonType] = ENV
     )
 
 
+def check_envelopes(messages: DataFrame, schema: Mapping[str, Any]) -> DataFrame:
+    """Each nested envelope, unchanged, with the array of the ``broken_rules`` of a JSON Schema; empty if it is valid."""
+    let_last_key_win(messages.sparkSession)
+    envelopes = messages.where(is_envelope_topic(F.col("topic")))
+    return unpack(envelopes, F.struct(broken_rules(F.col("payload"), schema).alias("broken_rules")))
+
+
 def encode_states(
     states: DataFrame, catalog: DataFrame, plant: str = "plant-A", limits: SafetyLimits = SafetyLimits()
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A unit starts out as one endless silence, and every sign of life cuts the silence that it falls in.
 Silences can therefore be updated from new messages alone, in any order, without the old ones.
+A silence is known by its end, so that those which ended before some new signs need not even be read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from stackwatch.functions.rules import OBSERVATION_SECONDS, holds
 from stackwatch.functions.times import MICROS, period_start
+from stackwatch.operators.messages import MAX_UNIX_SECONDS
 from stackwatch.operators.relational import union_all
 from stackwatch.operators.series import Series, latest
 from stackwatch.schemas import UNIT, WHOLE_PLANT
 
-SILENCE_KEY = (*UNIT, "since")
+SILENCE_KEY = (*UNIT, "until")
 
-# Times here are Unix microseconds. The silence before a unit's first message starts at this one.
-_BEFORE_ALL = -(2**62)
+# Times here are Unix microseconds. A unit's first silence starts, and its ongoing one ends, beyond all valid times.
+ENDLESS = int(2 * MAX_UNIX_SECONDS) * MICROS
+_BEFORE_ALL = -ENDLESS
 
 
 def signs_of_life(valid_messages: DataFrame, seconds: float = OBSERVATION_SECONDS) -> DataFrame:
@@ -33,38 +36,39 @@ def signs_of_life(valid_messages: DataFrame, seconds: float = OBSERVATION_SECOND
 def cut_silences(signs: DataFrame, known: DataFrame | None = None, seconds: float = OBSERVATION_SECONDS) -> DataFrame:
     """The rows to upsert into the ``known`` silences, by ``SILENCE_KEY``, given new signs of life.
 
-    A row runs from ``since`` to ``until`` (null: still going). ``is_silent`` is false for a known
-    silence that the signs have closed up.
+    A row runs from ``since`` to ``until`` (``ENDLESS``: still going). ``is_silent`` is false for a known
+    silence that the signs have closed up. Silences that ended before all the signs may be left out of ``known``.
     """
-    marks = union_all([signs, _bounds_of_affected(signs, known)])
-    instants = Series.of(marks.groupBy(*UNIT, "at").agg(F.max("opens").alias("opens")), UNIT, ["at"], sized_like=marks)
-    rows = instants.running(was_silent=latest(F.col("opens"))).following(until="at").rows
-    lasts = F.col("until").isNull() | (F.col("until") - F.col("at") > int(seconds * MICROS))
-    is_silent = holds(F.col("was_silent") & lasts)
-    changed = rows.where(is_silent | F.col("opens"))
-    return changed.select(*UNIT, F.col("at").alias("since"), "until", is_silent.alias("is_silent"))
 
+    def bound(at: str, opens: bool) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(opens).alias("opens"))
 
-def _bounds_of_affected(signs: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The starts (``opens``) and ends of the silences that end after a unit's earliest new sign."""
-    units = signs.groupBy(*UNIT).agg(F.min("at").alias("earliest"))
-    if known is None:
-        return units.select(*UNIT, F.lit(_BEFORE_ALL).alias("at"), F.lit(True).alias("opens"))
+    bounds = _affected(signs, known).select(*UNIT, F.inline(F.array(bound("since", True), bound("until", False))))
+    marks = union_all([signs, bounds])
+    instants = marks.groupBy(*UNIT, "at").agg(F.max("opens").alias("opens"), F.max(~F.col("opens")).alias("closes"))
+    series = Series.of(instants, UNIT, ["at"], sized_like=marks)
+    rows = series.running(was_silent=latest(F.col("opens"))).following(until="at", is_known="closes").rows
+    is_silent = holds(F.col("was_silent") & (F.col("until") - F.col("at") > int(seconds * MICROS)))
+    changed = rows.where(is_silent | F.col("is_known"))
+    return changed.select(*UNIT, F.col("at").alias("since"), "until", is_silent.alias("is_silent"))
 
-    def bound(at: Column, opens: bool) -> Column:
-        return F.struct(at.alias("at"), F.lit(opens).alias("opens"))
 
-    silences = units.join(known.where("is_silent"), list(UNIT), "left")
-    affected = silences.where(F.col("until").isNull() | (F.col("until") > F.col("earliest")))
-    bounds = F.array(bound(F.coalesce("since", F.lit(_BEFORE_ALL)), True), bound(F.col("until"), False))
-    return affected.select(*UNIT, F.inline(bounds)).where(F.col("at").isNotNull())
+def _affected(signs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The silences that overlap the span of a unit's new signs: an endless one if the unit is new."""
+    units = signs.groupBy(*UNIT).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    unheard = units.select(*UNIT, F.lit(_BEFORE_ALL).alias("since"), F.lit(ENDLESS).alias("until"))
+    if known is None:
+        return unheard
+    overlapping = known.where("is_silent").join(units, list(UNIT)).where("until > first AND since < last")
+    new = unheard.join(known.where(F.col("until") == ENDLESS), list(UNIT), "left_anti")
+    return new.unionByName(overlapping.select(*new.columns))
 
 
 def dropouts(silences: DataFrame, seconds: float = OBSERVATION_SECONDS) -> DataFrame:
-    """The silences worth reporting. An open one counts once any unit was heard that much later."""
-    since, until = F.col("since"), F.col("until")
+    """The silences worth reporting. An ongoing one counts once any unit was heard that much later."""
+    since, until = F.col("since"), F.nullif(F.col("until"), F.lit(ENDLESS))
+    now = silences.where(F.col("until") == ENDLESS).agg(F.max(since)).scalar()
     real = silences.where(F.col("is_silent") & (since != _BEFORE_ALL))
-    now = real.agg(F.max(since)).scalar()
     return real.where(F.coalesce(until, now) - since > int(seconds * MICROS)).select(
         *UNIT,
         F.timestamp_micros(since).alias("silent_from"),

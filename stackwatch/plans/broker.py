@@ -1,5 +1,7 @@
 """Batch jobs on the broker's message log."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from stackwatch.operators import messages as codec
 from stackwatch.operators.commands import route_commands
 from stackwatch.operators.monitoring import RECENCY, SENSOR_KEY, newest_readings
 from stackwatch.operators.verification import passes_by_fault, verify_faults
-from stackwatch.sources.scratch import materialize
+from stackwatch.sources.files import Location
+from stackwatch.sources.scratch import materialize, releasing_scratch
 from stackwatch.sources.store import Layout, StoredTable, save_report, save_table
 from stackwatch.sources.tables import read_messages, read_parquet
 
@@ -35,6 +38,29 @@ def validate_envelopes(spark: SparkSession, messages: str, output: str) -> DataF
     return checked.drop("payload")
 
 
+@releasing_scratch()
+def validate_with_schema(spark: SparkSession, messages: str, schema: str, output: str) -> DataFrame:
+    """Check nested envelopes against the JSON Schema in a file, and list every rule that each one breaks.
+
+    Valid messages are saved under ``valid``, and the others with their ``broken_rules`` under ``quarantine``.
+    The schema may use type, enum, minimum, maximum, required, properties and additionalProperties, at any depth.
+    """
+    checked = materialize(codec.check_envelopes(read_messages(spark, messages), _read_schema(spark, schema)))
+    is_valid = F.size("broken_rules") == 0
+    save_table(checked.where(is_valid).drop("broken_rules"), f"{output}/valid")
+    return save_table(checked.where(~is_valid), f"{output}/quarantine").select("message_id", F.inline("broken_rules"))
+
+
+def _read_schema(spark: SparkSession, path: str) -> dict:
+    document = Location(spark, path)
+    if not document.is_file():
+        raise FileNotFoundError(f"no schema file at {path}")
+    try:
+        return json.loads(document.read_text())
+    except json.JSONDecodeError as error:
+        raise ValueError(f"the schema file {path} is not JSON: {error}") from error
+
+
 def verify_injected_faults(
     spark: SparkSession, commands: str, messages: str, units: str, catalog: str, output: str
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 from typing import ClassVar
@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stackwatch import schemas
 from stackwatch.functions.times import utc_date
+from stackwatch.operators.messages import decode
 from stackwatch.sources.store import Layout, StoredTable
-from stackwatch.sources.tables import leaves_cores_idle, read_parquet, read_stream, spread_messages
+from stackwatch.sources.tables import leaves_cores_idle, read_parquet, read_stream, small_table, spread_messages
 
 _STRETCHES = 32
 
@@ -49,23 +50,16 @@ class LiveView(ABC):
 
     def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Follow any stream with the view's input columns: at an ``interval``, or until it is drained."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self.absorb(batch)).start()
+        return start_batches(self.transform(stream), lambda batch, _: self.absorb(batch), checkpoint, interval)
 
     def run(
         self, source: str, checkpoint: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> DataFrame:
         """Follow the Parquet files that land in ``source``, and return the view when the stream ends."""
-        if interval and StoredTable(self.spark, source).exists():
-            raise ValueError(f"a stream would miss later writes to the saved table {source}; follow a landing folder")
-        stream = read_stream(self.spark, source, self.schema, files_per_batch)
-        landed = read_parquet(self.spark, source, self.schema)
-        if self.schema == schemas.BROKER_MESSAGES and leaves_cores_idle(landed):
-            stream = spread_messages(stream)
+        stream = follow(self.spark, source, self.schema, files_per_batch, interval)
         self.start(stream, checkpoint, interval).awaitTermination()
         if not self.table.exists():
-            self.absorb(self.transform(landed.limit(0)))
+            self.absorb(self.transform(small_table(self.spark, [], self.schema)))
         return self.read()
 
     def stored_table(self, name: str, layout: Layout = Layout()) -> StoredTable:
@@ -84,6 +78,34 @@ class DatedView(LiveView):
         return self.table.read().drop("event_date")
 
 
+class DecodedView(LiveView):
+    """A view that takes decoded messages one by one, so that several such views can share the decoding."""
+
+    @abstractmethod
+    def select(self, decoded: DataFrame) -> DataFrame:
+        """The rows and columns of decoded messages, batch or stream, that ``absorb`` needs."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.select(decode(stream))
+
+
+def follow(spark: SparkSession, source: str, schema: str, files_per_batch: int | None, interval: str | None) -> DataFrame:
+    """The Parquet files that land in ``source`` as a stream. Those already there must have all columns."""
+    if interval and StoredTable(spark, source).exists():
+        raise ValueError(f"a stream would miss later writes to the saved table {source}; follow a landing folder")
+    stream, landed = read_stream(spark, source, schema, files_per_batch), read_parquet(spark, source, schema)
+    return spread_messages(stream) if schema == schemas.BROKER_MESSAGES and leaves_cores_idle(landed) else stream
+
+
+def start_batches(
+    stream: DataFrame, absorb: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``absorb``: at an ``interval``, or until the stream is drained."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).foreachBatch(absorb).start()
+
+
 def by_date(*keys: str, precedence: Sequence[str] = ()) -> Layout:
     """The layout of a keyed table whose keys fix its ``event_date``."""
     return Layout(partition_by=("event_date",), keys=(*keys, "event_date"), precedence=precedence)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from stackwatch.functions.times import utc_date
 from stackwatch.functions.topics import is_status_topic
 from stackwatch.operators.joins import prefilter
-from stackwatch.operators.messages import POINT_KEY, STATUS_KEY, decode, quarantined, status_messages, valid_messages
+from stackwatch.operators.messages import POINT_KEY, STATUS_KEY, decode, quarantined, statuses, valid_messages
 from stackwatch.schemas import ARRIVAL
 from stackwatch.sources.scratch import cached
 from stackwatch.sources.store import Layout
-from stackwatch.streaming.base import DatedView, LiveView, by_date, same_times
+from stackwatch.streaming.base import DatedView, DecodedView, LiveView, by_date, same_times
 
 
 class Quarantine(DatedView):
@@ -24,7 +24,7 @@ class Quarantine(DatedView):
         return quarantined(decode(stream))
 
 
-class SensorStore(LiveView):
+class SensorStore(DecodedView):
     """The time-series store: one point per sensor and instant, by event date. The last arrival wins.
 
     Messages that cannot be decoded go to a ``Quarantine`` in the same store.
@@ -37,11 +37,11 @@ class SensorStore(LiveView):
         super().__init__(spark, store)
         self.quarantine = Quarantine(spark, store)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def select(self, decoded: DataFrame) -> DataFrame:
         is_bad = F.col("problem").isNotNull()
         raw_if_bad = [F.when(is_bad, F.col(name)).alias(name) for name in ("topic", "payload")]
         point = (*POINT_KEY, utc_date("event_time").alias("event_date"), "cell", "unit", "value", "sequence_id")
-        wanted = decode(stream).where(is_bad | ~is_status_topic(F.col("topic")))
+        wanted = decoded.where(is_bad | ~is_status_topic(F.col("topic")))
         return wanted.select(*point, *ARRIVAL, "problem", *raw_if_bad)
 
     def absorb(self, batch: DataFrame) -> None:
@@ -53,15 +53,15 @@ class SensorStore(LiveView):
         return self.table.read().drop("message_id")
 
 
-class StatusLog(DatedView):
+class StatusLog(DecodedView, DatedView):
     """One status per unit and instant, with the reason of any trip. The last arrival wins."""
 
     table_name = "statuses"
     time = "event_time"
     layout = by_date(*STATUS_KEY, precedence=ARRIVAL)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return status_messages(stream)
+    def select(self, decoded: DataFrame) -> DataFrame:
+        return statuses(decoded)
 
     def read(self) -> DataFrame:
         return super().read().drop("message_id")

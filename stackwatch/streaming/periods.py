@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackwatch.functions.times import utc_date
 from stackwatch.operators import silences
 from stackwatch.operators.joins import prefilter
-from stackwatch.operators.messages import readings, valid_messages
+from stackwatch.operators.messages import readings
 from stackwatch.operators.monitoring import (
     PERIOD_KEY,
     first_deliveries,
@@ -19,7 +19,7 @@ from stackwatch.operators.monitoring import (
 from stackwatch.schemas import UNIT
 from stackwatch.sources.scratch import cached
 from stackwatch.sources.store import Layout
-from stackwatch.streaming.base import DatedView, LiveView, by_date, same_times
+from stackwatch.streaming.base import DatedView, DecodedView, by_date, same_times
 
 
 class _PeriodView(DatedView):
@@ -73,19 +73,38 @@ class PeriodSignatures(_PeriodView):
         return self.table.read().select(*UNIT, self.time, F.explode("faults").alias("fault"))
 
 
-class Dropouts(LiveView):
-    """Every spell in which a unit sent nothing for longer than the observation period."""
+class Dropouts(DecodedView):
+    """Every spell in which a unit sent nothing for longer than the observation period.
+
+    Silences are laid out by the date of their end, and the ongoing ones under a date of their own. A batch reads
+    only those that end after its earliest message.
+    """
 
     table_name = "silences"
-    layout = Layout(keys=silences.SILENCE_KEY)
+    layout = by_date(*silences.SILENCE_KEY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).select(*UNIT, "event_time")
+    def select(self, decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.col("problem").isNull()).select(*UNIT, "event_time")
 
     def absorb(self, batch: DataFrame) -> None:
         with cached(silences.signs_of_life(batch)) as signs:
-            known = self.table.read() if self.table.exists() else None
-            self.table.upsert(silences.cut_silences(signs, known))
+            known = None
+            if self.table.exists():
+                earliest = signs.agg(F.min("at")).first()[0]
+                if earliest is None:
+                    return
+                known = self.ending_from(earliest)
+            changes = silences.cut_silences(signs, known)
+            self.table.upsert(changes.withColumn("event_date", utc_date(F.timestamp_micros("until"))))
 
     def read(self) -> DataFrame:
         return silences.dropouts(self.table.read())
+
+    def ongoing(self) -> DataFrame:
+        """The dropouts that have not ended, without reading those that have."""
+        return silences.dropouts(self.ending_from(silences.ENDLESS))
+
+    def ending_from(self, micros: int) -> DataFrame:
+        """The stored silences that end at or after a Unix time in microseconds."""
+        first_date = utc_date(F.timestamp_micros(F.lit(micros)))
+        return self.table.read().where((F.col("event_date") >= first_date) & (F.col("until") >= micros))
