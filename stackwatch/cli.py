@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.functions.rules import SafetyLimits
 from stackwatch.models.classifier import ModelSpec
-from stackwatch.plans import broker, datasets, exports, study, training, validation
+from stackwatch.plans import broker, datasets, exports, limits, study, training, validation
 from stackwatch.queries.catalog import all_queries
 from stackwatch.session import build_session
 from stackwatch.sources.store import compact_table, export_table, save_table
-from stackwatch.streaming import displays, ingest, periods, safety
+from stackwatch.streaming import displays, ingest, periods, plant, risk, safety
 from stackwatch.streaming.base import LiveView
 
 JOBS = {
     "build-labelled-dataset": datasets.build_labelled_dataset,
     "build-run-to-failure-dataset": datasets.build_run_to_failure_dataset,
     "build-augmented-dataset": datasets.build_augmented_dataset,
+    "rebuild-with-safety-limits": limits.rebuild_with_safety_limits,
     "build-feature-table": datasets.build_feature_table,
     "standardize-measurements": datasets.standardize_measurements,
     "load-failure-csv": exports.load_failure_csv,
@@ -33,13 +34,17 @@ JOBS = {
     "score-states": training.score_states,
     "run-experiment-suite": training.run_experiment_suite,
     "early-detection-report": validation.early_detection_report,
+    "predictor-lead-time-report": validation.predictor_lead_time_report,
     "run-validation-suite": validation.run_validation_suite,
     "run-study": study.run_study,
     "publish-state-messages": broker.publish_state_messages,
     "validate-envelopes": broker.validate_envelopes,
+    "validate-with-schema": broker.validate_with_schema,
     "verify-injected-faults": broker.verify_injected_faults,
     "merge-delivery": broker.merge_delivery,
     "merge-daily-deliveries": broker.merge_daily_deliveries,
+    "run-plant-monitoring": plant.run_plant_monitoring,
+    "plant-overview": plant.plant_overview,
     "compact-table": compact_table,
     "export-table": export_table,
 }
@@ -58,6 +63,7 @@ VIEWS = {
     "stream-trip-latch": safety.TripLatch,
     "stream-active-faults": safety.ActiveFaults,
     "stream-model-warnings": safety.ModelWarnings,
+    "stream-failure-risk": risk.FailureRisk,
 }
 # A parameter of one of these types becomes an option for each of these fields.
 _OPTION_GROUPS = {
@@ -73,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = {name: value for name, _, value in (each.partition("=") for each in options.conf)}
     try:
         options.run(build_session(options.master, settings), options).show(options.show)
-    except (AnalysisException, FileNotFoundError, ValueError, study.StageFailed) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, study.StageFailed, plant.PartFailed) as error:
         print(f"{options.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -66,6 +66,11 @@ def _quotient_or_zero(dividend: Column, divisor: Column) -> Column:
     return F.when(divisor <= 0, 0.0).otherwise(F.try_divide(dividend, divisor))
 
 
+def derived_measurements() -> dict[str, Column]:
+    """The three measurements that no sensor reports."""
+    return {"h2_o2_ratio": gas_ratio(), "efficiency": efficiency(), "power": power()}
+
+
 def measurements_from_state() -> dict[str, Column]:
     """The columns that a raw stack state lacks among the 17 measurements."""
-    return {**cells_from_list(), "h2_o2_ratio": gas_ratio(), "efficiency": efficiency(), "power": power()}
+    return {**cells_from_list(), **derived_measurements()}

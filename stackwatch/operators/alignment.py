@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.functions.measurements import sum_of_known
+from stackwatch.functions.measurements import derived_measurements, sum_of_known
 from stackwatch.functions.rules import SafetyLimits, fault_signatures, names_where
 from stackwatch.functions.times import seconds_between
 from stackwatch.operators.joins import asof_join, interval_join, lookup_join
@@ -29,7 +29,7 @@ def align_readings(readings: DataFrame) -> DataFrame:
     Values take their place by event time, however late they arrived. Of two for the same instant the
     later arrival wins.
     """
-    aligned = Series.of(_unit_instants(readings), UNIT, ["event_time"]).running(**_carried_forward(UNIT_SENSORS))
+    aligned = Series.of(unit_instants(readings), UNIT, ["event_time"]).running(**carried_forward(UNIT_SENSORS))
     return aligned.rows.withColumn("stack_voltage", sum_of_known(CELLS))
 
 
@@ -37,7 +37,7 @@ def match_signatures(readings: DataFrame, signatures: Mapping[str, Column] | Non
     """A row for each instant with a reading and each signature that the last known values then match."""
     instants = Series.of(_instants(readings, LIVE_SENSORS), UNIT, ["event_time"])
     matches = F.explode(names_where(signatures or fault_signatures()))
-    return instants.running(**_carried_forward(LIVE_SENSORS)).rows.select(*UNIT, "event_time", matches.alias("fault"))
+    return instants.running(**carried_forward(LIVE_SENSORS)).rows.select(*UNIT, "event_time", matches.alias("fault"))
 
 
 def _instants(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -45,11 +45,13 @@ def _instants(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return materialize(readings.groupBy(*UNIT, "event_time").agg(*last_per_sensor(sensors)))
 
 
-def _unit_instants(readings: DataFrame) -> DataFrame:
+def unit_instants(readings: DataFrame) -> DataFrame:
+    """One row per instant at which a unit sensor reported, with the values reported just then."""
     return _instants(readings.where(F.col("sensor").isin(*UNIT_SENSORS)), UNIT_SENSORS)
 
 
-def _carried_forward(columns: Sequence[str]) -> dict[str, Fold]:
+def carried_forward(columns: Sequence[str]) -> dict[str, Fold]:
+    """Running aggregates that fill each column with its last known value."""
     return {name: latest(F.col(name)) for name in columns}
 
 
@@ -72,15 +74,31 @@ def attach_irradiance(readings: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def last_known_inputs(readings: DataFrame, units: DataFrame) -> DataFrame:
+    """The aligned rows of registered units, with the ``irradiance`` last known from the sensor that serves each."""
+    aligned = Series.of(unit_instants(readings), UNIT, ["event_time"]).running(**carried_forward(UNIT_SENSORS))
+    sunlight = readings.where((F.col("el") == WHOLE_PLANT) & F.col("value").isNotNull()).select(
+        "plant", F.col("sensor").alias("irradiance_sensor"), "event_time", *ARRIVAL, F.col("value").alias("irradiance")
+    )
+    served = materialize(aligned.join(units).rows)
+    return asof_join(served, sunlight, ["plant", "irradiance_sensor"], "event_time", tiebreak=ARRIVAL)
+
+
+def live_measurements(readings: DataFrame, units: DataFrame) -> DataFrame:
+    """The 17 measurements of every registered unit at each instant. A sensor is null until it has reported."""
+    rows = last_known_inputs(readings, units).withColumn("stack_voltage", sum_of_known(CELLS))
+    return rows.withColumns(derived_measurements())
+
+
 def label_readings(readings: DataFrame, intervals: DataFrame, units: DataFrame) -> DataFrame:
     """The aligned rows of registered units, with the latest of the faults then commanded and their number.
 
     One sort does it all. A unit's register entry has no time, so it comes first and is carried forward
     like a sensor value.
     """
-    rows = union_all([_unit_instants(readings), units.select(*UNIT, F.lit(True).alias("is_registered"))])
+    rows = union_all([unit_instants(readings), units.select(*UNIT, F.lit(True).alias("is_registered"))])
     span = {"start": "start_at", "end": "end_at", "identity": "command_id"}
-    known = _carried_forward([*UNIT_SENSORS, "is_registered"])
+    known = carried_forward([*UNIT_SENSORS, "is_registered"])
     covered = interval_join(rows, materialize(intervals), UNIT, "event_time", **span, running=known)
     return covered.where(F.col("is_registered") & F.col("event_time").isNotNull()).select(
         "el",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.sources.scratch import scratch_folder
 from stackwatch.sources.tables import table_path, table_paths
-from stackwatch.streaming import displays, ingest, periods, safety
+from stackwatch.streaming import displays, ingest, periods, plant, safety
 from stackwatch.streaming.base import LiveView
 
 
@@ -73,6 +73,12 @@ def stream_trip_latch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, safety.TripLatch, "stack_states")
 
 
+def run_plant_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview per plant after all messages and commands went through the stores and displays."""
+    inputs = table_paths(data_dir, "broker_messages", "fault_commands", "plant_units", "fault_catalog")
+    return plant.run_plant_monitoring(spark, *inputs, scratch_folder(spark))
+
+
 def _replay(spark: SparkSession, data_dir: str, view: type[LiveView], source: str, *lookups: str) -> DataFrame:
     folder = scratch_folder(spark)
     live = view(spark, f"{folder}/store", *table_paths(data_dir, *lookups))

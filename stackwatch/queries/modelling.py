@@ -11,6 +11,7 @@ from stackwatch.plans import datasets, study, training, validation
 from stackwatch.schemas import MEASUREMENTS
 from stackwatch.sources.scratch import materialize, scratch_folder
 from stackwatch.sources.tables import read_table, table_path, table_paths
+from stackwatch.streaming.risk import FailureRisk
 from stackwatch.streaming.safety import ModelWarnings
 
 
@@ -46,6 +47,14 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.run(table_path(data_dir, "stack_states"), f"{folder}/checkpoint")
 
 
+def stream_live_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved boosted model's failure probability per unit and instant, with the messages read as a stream."""
+    folder = scratch_folder(spark)
+    _failure_set(spark, data_dir).fit().save(spark, f"{folder}/model")
+    view = FailureRisk(spark, folder, table_path(data_dir, "plant_units"), f"{folder}/model")
+    return view.run(table_path(data_dir, "broker_messages"), f"{folder}/checkpoint")
+
+
 def model_versus_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the boosted model gains over the model-free detectors on the same held-out rows."""
     data = _failure_set(spark, data_dir)
@@ -93,10 +102,18 @@ def train_early_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_raw_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, unlabelled states, scored by a saved model of the 289 engineered inputs."""
     folder = scratch_folder(spark)
-    experiments.Trial.without_validation(_feature_table(spark, data_dir)).model.save(spark, f"{folder}/model")
+    experiments.Trial.with_validation(_feature_table(spark, data_dir)).model.save(spark, f"{folder}/model")
     return training.score_states(spark, table_path(data_dir, "stack_states"), f"{folder}/model", f"{folder}/scores")
 
 
+def predictor_lead_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the saved model of the 289 inputs warns in each labelled run, before the onset and the failure."""
+    folder = scratch_folder(spark)
+    table = datasets.build_feature_table(spark, table_path(data_dir, "labelled_runs"), folder)
+    experiments.Trial.with_validation(table).model.save(spark, f"{folder}/model")
+    return validation.predictor_lead_time_report(spark, f"{folder}/dataset", f"{folder}/model", f"{folder}/results")
+
+
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model at four horizons."""
     return experiments.horizon_sweep(_feature_table(spark, data_dir))

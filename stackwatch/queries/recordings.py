@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.functions.labels import failure_label
+from stackwatch.functions.rules import SafetyLimits
 from stackwatch.operators import augment, features, labelling, production, quality, splits, trips
-from stackwatch.plans import datasets, exports
+from stackwatch.plans import datasets, exports, limits
 from stackwatch.sources.scratch import scratch_folder
 from stackwatch.sources.tables import read_table, read_tables, table_path, table_paths
 
@@ -47,6 +48,13 @@ def build_augmented_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.build_augmented_dataset(spark, *inputs, scratch_folder(spark))
 
 
+def rebuild_with_safety_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's trip and training rows change with tighter pressure and voltage limits and a looser water limit."""
+    inputs = table_paths(data_dir, "stack_states", "fault_schedule")
+    tried = SafetyLimits(max_tank_pressure=28.0, min_water_flow=0.4, max_cell_voltage=2.15)
+    return limits.rebuild_with_safety_limits(spark, *inputs, scratch_folder(spark), tried)
+
+
 def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per injected fault, the runs that tripped and are kept for training, and those discarded."""
     return labelling.run_yield(*read_tables(spark, data_dir, "stack_states", "fault_schedule"))

@@ -1,14 +1,38 @@
 """Queries on logged broker traffic and fault commands."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.operators import alignment, broker_audit, commands
 from stackwatch.operators.messages import mentioning, readings, status_log
+from stackwatch.operators.signature_quality import evaluate_signatures
 from stackwatch.plans import broker
 from stackwatch.schemas import WHOLE_PLANT
+from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import scratch_folder
 from stackwatch.sources.tables import read_messages, read_table, read_tables, table_path, table_paths
 
+# What a site that accepts only good readings within its instruments' range asks of an envelope.
+STRICT_ENVELOPE = {
+    "type": "object",
+    "required": ["ts", "stack_id", "sensor_id", "metrics"],
+    "additionalProperties": False,
+    "properties": {
+        **dict.fromkeys(("ts", "site_id", "stack_id", "sensor_id"), {"type": "string"}),
+        "metrics": {
+            "type": "object",
+            "required": ["value", "unit"],
+            "properties": {"value": {"type": "number", "minimum": -45, "maximum": 314}, "unit": {"type": "string"}},
+        },
+        "quality": {
+            "type": "object",
+            "required": ["status", "seq"],
+            "properties": {"status": {"enum": ["OK"]}, "seq": {"type": "integer"}},
+        },
+    },
+}
+
 
 def align_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor messages as wide rows of each sensor's last known value."""
@@ -53,6 +77,12 @@ def label_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.label_readings(readings(_messages(spark, data_dir)), intervals, units)
 
 
+def evaluate_fault_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signature's hits, misses, false alarms and detection delay against the commanded faults."""
+    intervals, units = fault_active_intervals(spark, data_dir), read_table(spark, data_dir, "plant_units")
+    return evaluate_signatures(readings(_messages(spark, data_dir)), intervals, units)
+
+
 def verify_injected_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each injected fault showed its signature within four seconds."""
     inputs = table_paths(data_dir, "fault_commands", "broker_messages", "plant_units", "fault_catalog")
@@ -70,6 +100,13 @@ def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.validate_envelopes(spark, table_path(data_dir, "broker_messages"), scratch_folder(spark))
 
 
+def validate_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of a strict JSON Schema that each envelope breaks."""
+    folder = scratch_folder(spark)
+    Location(spark, f"{folder}/schema.json").create_text(json.dumps(STRICT_ENVELOPE))
+    return broker.validate_with_schema(spark, table_path(data_dir, "broker_messages"), f"{folder}/schema.json", folder)
+
+
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current sensor values after merging each day's messages into it."""
     return broker.merge_daily_deliveries(spark, table_path(data_dir, "broker_messages"), scratch_folder(spark))

@@ -77,13 +77,17 @@ class ModelWarnings(LiveView):
         self._model, self._limits = model, limits
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scored = self._pinned_model().score(stream.withColumns(measurements_from_state()))
+        scored = pinned_model(self.spark, self._model, self.store).score(stream.withColumns(measurements_from_state()))
         return run_warnings(scored, limits=self._limits)
 
-    def _pinned_model(self) -> FailureModel:
-        pinned = f"{self.store}/model"
-        if FailureModel.is_saved(self.spark, pinned):
-            return FailureModel.load(self.spark, pinned)
-        model = FailureModel.load(self.spark, self._model)
-        model.save(self.spark, pinned)
-        return model
+
+def pinned_model(spark: SparkSession, path: str, store: str) -> FailureModel:
+    """A view's own copy of the model at ``path``, made on first use. Its inputs must be among the measurements."""
+    pinned = f"{store}/model"
+    if FailureModel.is_saved(spark, pinned):
+        return FailureModel.load(spark, pinned)
+    model = FailureModel.load(spark, path)
+    if lacking := [name for name in model.features if name not in schemas.MEASUREMENTS]:
+        raise ValueError(f"a live view has only the measurements, but the model needs inputs such as {lacking[0]}")
+    model.save(spark, pinned)
+    return model
