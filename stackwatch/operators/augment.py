@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stackwatch.functions.measurements import cells_from_list
 from stackwatch.functions.physics import REVERSIBLE_CELL_VOLTAGE, StackDesign
 from stackwatch.functions.randomness import SEED, row_seed, standard_normal, uniform
-from stackwatch.functions.rules import SafetyLimits
+from stackwatch.functions.rules import SafetyLimits, holds
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.labelling import cover_states, label_states, with_default_severity
 from stackwatch.operators.relational import row_key
 from stackwatch.schemas import CELLS, NO_FAULT, SENSORS
@@ -59,7 +60,7 @@ def fault_parameters(schedule: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     curve = Window.partitionBy("fault", "param_name").orderBy("severity")
     pieces = catalog.select(
-        F.col("fault").alias("_fault"),
+        "fault",
         "param_name",
         "affected_cells",
         F.col("severity").alias("_knot"),
@@ -69,16 +70,12 @@ def fault_parameters(schedule: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lead("param_value").over(curve).alias("_next_value"),
     )
     severity, knot, value = F.col("severity"), F.col("_knot"), F.col("_value")
-    on_piece = (
-        (F.col("fault") == F.col("_fault"))
-        & (F.col("_is_lowest") | (severity >= knot))
-        & (F.col("_next_knot").isNull() | (severity < F.col("_next_knot")))
-    )
+    off_piece = holds(~F.col("_is_lowest") & (severity < knot)) | holds(severity >= F.col("_next_knot"))
     progress = F.try_divide(F.greatest(severity, knot) - knot, F.col("_next_knot") - knot)
     interpolated = F.coalesce(value + (F.col("_next_value") - value) * progress, value)
     return (
-        with_default_severity(schedule)
-        .join(pieces, on_piece, "left")
+        lookup_join(with_default_severity(schedule), pieces, ["fault"], spread_by=["schedule_id"], how="left")
+        .where(~off_piece)
         .select(*schedule.columns, "affected_cells", "param_name", interpolated.alias("param_value"))
     )
 

@@ -67,7 +67,7 @@ def ungranted_messages(messages: DataFrame, grants: DataFrame) -> DataFrame:
         writable.select("publisher", "pattern").distinct(), ["publisher", "pattern"], "left_semi"
     )
     users = grants.select("publisher", F.lit("topic_not_granted").alias("reason")).distinct()
-    refused = seen.join(allowed, sender, "left_anti").join(users, "publisher", "left")
+    refused = lookup_join(seen.join(allowed, sender, "left_anti"), users, ["publisher"], ["topic"], "left")
     offending = lookup_join(named, materialize(refused.fillna({"reason": "unknown_publisher"})), sender, ["message_id"])
     anonymous = log.where(F.col("publisher").isNull()).withColumn("reason", F.lit("anonymous"))
     return anonymous.unionByName(offending)
@@ -92,7 +92,8 @@ def subscription_traffic(messages: DataFrame, grants: DataFrame) -> DataFrame:
             F.max("last_received_at").alias("last_received_at"),
         )
     )
-    return subscriptions.join(per_pattern, "pattern", "left").drop("pattern").fillna(0)
+    served = lookup_join(subscriptions, materialize(per_pattern), ["pattern"], ["username"], "left")
+    return served.drop("pattern").fillna(0)
 
 
 def topic_layout(messages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def topic_layout(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     seen = readings(messages).groupBy("topic", "el", "sensor").agg(F.count("*").alias("n_messages"))
     topic, sensor = F.col("topic"), F.col("sensor")
     expected = sensor_topic(topic_level(topic, 2), F.col("el"), sensor, F.col("topic_path"))
-    return seen.join(catalog, "sensor", "left").select(
+    return lookup_join(seen, catalog, ["sensor"], ["topic"], "left").select(
         topic,
         "el",
         sensor,

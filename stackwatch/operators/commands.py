@@ -10,6 +10,7 @@ from stackwatch.sources.scratch import materialize
 
 ALL_FAULTS = "*"
 _ADDRESS = ("plant", "unit_name")
+_ACTION = ("fault_name", "active")
 
 
 def route_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -20,11 +21,9 @@ def route_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame) ->
     """
     active = F.col("active")
     severity = F.when(active, F.coalesce("severity", F.lit(DEFAULT_SEVERITY))).otherwise(0.0)
-    return (
-        lookup_join(_addressed(commands), _unit_names(units), _ADDRESS, spread_by=["command_id"])
-        .join(_fault_names(catalog), ["fault_name", "active"])
-        .select("command_id", "el", "fault", "plant", "received_at", active, severity.alias("severity"))
-    )
+    placed = lookup_join(_addressed(commands), _unit_names(units), _ADDRESS, spread_by=["command_id"])
+    routed = lookup_join(placed, _fault_names(catalog), _ACTION, spread_by=["command_id"])
+    return routed.select("command_id", "el", "fault", "plant", "received_at", active, severity.alias("severity"))
 
 
 def ignored_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def ignored_commands(commands: DataFrame, units: DataFrame, catalog: DataFrame)
 
     whole = _addressed(commands.withColumn("command", F.struct("*")))
     placed = lookup_join(whole, known(_unit_names(units), "el", "has_unit"), _ADDRESS, ["command_id"], "left")
-    checked = placed.join(known(_fault_names(catalog), "fault", "has_fault"), ["fault_name", "active"], "left")
+    checked = lookup_join(placed, known(_fault_names(catalog), "fault", "has_fault"), _ACTION, ["command_id"], "left")
     reason = F.when(F.col("has_unit").isNull(), "unknown_unit").when(F.col("has_fault").isNull(), "unknown_fault")
     return checked.select("command.*", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -21,6 +21,7 @@ from stackwatch.functions.rules import (
 from stackwatch.functions.times import period_start
 from stackwatch.operators.alignment import last_per_sensor
 from stackwatch.operators.features import FRAME_SIZES
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.messages import POINT_KEY
 from stackwatch.operators.relational import keep_first, keep_last
 from stackwatch.schemas import ARRIVAL, CELLS, LIVE_SENSORS, PLANT_SENSORS, UNIT, WHOLE_PLANT
@@ -49,12 +50,9 @@ def last_received(readings: DataFrame, sensors: Sequence[str] = LIVE_SENSORS) ->
 def unit_dashboard(last_values: DataFrame, units: DataFrame) -> DataFrame:
     """The display row of every registered unit, silent or not. A gauge reads 0 until its sensor is heard."""
     sunlight = last_values.where(F.col("el") == WHOLE_PLANT).select("plant", *PLANT_SENSORS)
-    rows = (
-        units.join(last_values.drop(*PLANT_SENSORS), list(UNIT), "left")
-        .join(sunlight, "plant", "left")
-        .withColumn("stack_voltage", sum_of_known(CELLS))
-        .fillna(0.0, list(_GAUGES))
-    )
+    heard = units.join(last_values.drop(*PLANT_SENSORS), list(UNIT), "left")
+    rows = lookup_join(heard, sunlight, ["plant"], spread_by=["el"], how="left")
+    rows = rows.withColumn("stack_voltage", sum_of_known(CELLS)).fillna(0.0, list(_GAUGES))
     flags = [flag.alias(name) for name, flag in unit_health().items()]
     return rows.select("el", "plant", *_GAUGES, tank_fill_percent().alias("tank_fill_percent"), *flags)
 
