@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +182,13 @@ class TrainingSet:
     def n_rows(self) -> int:
         return self.positives + self.negatives
 
+    def restricted_to(self, features: Sequence[str]) -> TrainingSet:
+        """The same rows with only these inputs, in this order. Nothing is scaled, shuffled or stored again."""
+        places = [self.scaling.features.index(name) for name in features]
+        sliced = VectorSlicer(inputCol="_inputs", outputCol="_kept", indices=places).transform(self.examples)
+        scaling = Scaling(**{name: [values[at] for at in places] for name, values in asdict(self.scaling).items()})
+        return replace(self, examples=sliced.select(F.col("_kept").alias("_inputs"), "_label"), scaling=scaling)
+
     def fit(self, spec: ModelSpec) -> FailureModel:
         if spec.horizon != self.horizon:
             raise ValueError(f"the rows are labelled for {self.horizon} seconds, not for {spec.horizon}")

@@ -88,7 +88,7 @@ def unseen_fault_generalization(spark: SparkSession, data_dir: str) -> DataFrame
 def run_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on a freshly trained, saved and reloaded boosted model."""
     dataset, results = table_path(data_dir, "failure_runs"), scratch_folder(spark)
-    training.train_and_evaluate(spark, dataset, results, folds=0)
+    training.train_and_evaluate(spark, dataset, results, folds=0, boosted_only=True)
     return validation.run_validation_suite(spark, dataset, f"{results}/models/{BOOSTED_TREES}", results)
 
 
