@@ -131,7 +131,7 @@ class PlantMonitor:
             work()
         except Exception as error:
             self._failure = self._failure or PartFailed(part, error)
-            raise
+            raise self._failure from error
 
     def _await(self, streams: dict[str, StreamingQuery]) -> None:
         running = dict(streams)

@@ -1,5 +1,6 @@
 """Small inputs for tests."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -47,6 +48,35 @@ def failure_row(run_id: int, run_time: float, time_to_failure: float, **values)
     return {"run_id": run_id, "run_time": run_time, **NOMINAL, **labels, "time_to_failure": time_to_failure, **values}
 
 
+def reading(seconds: float, sensor: str, value: float, el: str = "EL1", plant: str = "north") -> dict:
+    """A sensor message, for ``delivered``."""
+    payload = {"el": el, "sensor": sensor, "timestamp": seconds, "value": value, "sequence_id": int(seconds)}
+    return {"received_at": at(seconds), "topic": f"electrolyser/{plant}/{el}/{sensor}", "payload": json.dumps(payload)}
+
+
+def status(seconds: float, word: str, el: str = "EL1", plant: str = "north", **details) -> dict:
+    """A status message, for ``delivered``."""
+    payload = {"el": el, "timestamp": seconds, "status": word, "sequence_id": int(seconds), **details}
+    return {"received_at": at(seconds), "topic": f"electrolyser/{plant}/{el}/status", "payload": json.dumps(payload)}
+
+
+def delivered(messages: Sequence[dict], first_id: int = 0) -> list[dict]:
+    return [{**message, "message_id": number} for number, message in enumerate(messages, first_id)]
+
+
+def command(number: int, seconds: float, fault: str, active: bool = True, el: str = "EL1", **details) -> dict:
+    target = {"plant": "north", "el": el, "fault": fault, "active": active}
+    return {"command_id": number, "received_at": at(seconds), **target, **details}
+
+
+def land(source: str, folder: Path, start: float, end: float) -> None:
+    """Let a share of a table, whose rows are in no particular order, arrive as one file."""
+    rows = pq.read_table(source)
+    first, last = int(start * len(rows)), int(end * len(rows))
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows.slice(first, last - first), folder / f"from-{first}.parquet")
+
+
 def write_parquet(path: Path, rows: Sequence[dict], schema: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))), path)

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stackwatch.sources.tables import table_path, table_paths
+from stackwatch.sources.tables import small_table, table_path, table_paths
 from stackwatch.streaming import displays, ingest, periods, safety
+from tests.building import at, land, records
 from tests.comparing import assert_same_rows, expected_result
 from tests.overlapping import overlap_cases
 
@@ -30,14 +31,6 @@ VIEWS = {
 }
 
 
-def land(source: str, folder: Path, start: float, end: float) -> None:
-    """Let a share of a table, whose rows are in no particular order, arrive as one file."""
-    rows = pq.read_table(source)
-    first, last = int(start * len(rows)), int(end * len(rows))
-    folder.mkdir(exist_ok=True)
-    pq.write_table(rows.slice(first, last - first), folder / f"from-{first}.parquet")
-
-
 def crash_and_restart(spark, data_dir: str, folder: Path, name: str) -> tuple[pa.Table, pa.Table, pa.Table]:
     """The view after a crash in its first batch, what it should then be, and the view after two more."""
     view, table, *lookups = VIEWS[name]
@@ -90,3 +83,21 @@ def test_the_sensor_store_is_laid_out_by_date_and_keeps_bad_messages(spark, odd_
     replayed = store.run(table_path(odd_data, MESSAGES), f"{tmp_path}/another-checkpoint")
     assert_same_rows(replayed, expected_result("ingest_sensor_store", odd_data))
     assert_same_rows(store.quarantine.read(), expected_result("quarantine_bad_messages", odd_data))
+
+
+def test_a_late_sign_of_life_splits_its_silence_without_reading_older_ones(spark, tmp_path):
+    view, hour = periods.Dropouts(spark, str(tmp_path)), 3600
+
+    def hear(*seconds: float) -> None:
+        signs = [{"plant": "north", "el": "EL1", "event_time": at(each)} for each in seconds]
+        view.absorb(small_table(spark, signs, "plant string, el string, event_time timestamp"))
+
+    hear(*range(0, 240 * hour, hour))
+    needed = view.ending_from((237 * hour + 2) * 10**6)
+    assert needed.count() == 3
+    assert "PartitionFilters: [isnotnull(event_date" in needed._jdf.queryExecution().executedPlan().toString()
+
+    hear(237 * hour + 2, 238 * hour - 3, 239 * hour + 10)
+    found = [(row["silent_from"], row["silent_seconds"]) for row in records(view.read(), "silent_from")]
+    assert len(found) == 240
+    assert found[-3:] == [(at(237 * hour + 2), 3595.0), (at(238 * hour), 3600.0), (at(239 * hour), 10.0)]

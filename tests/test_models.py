@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stackwatch import schemas
 from stackwatch.functions.measurements import measurements_from_state
 from stackwatch.models import evaluation, stress
-from stackwatch.models.classifier import FailureModel, ModelSpec
+from stackwatch.models.classifier import FailureModel, ModelSpec, TrainingSet
 from stackwatch.models.evaluation import SplitDataset
 from stackwatch.operators.features import FeatureSet, engineer_features
 from stackwatch.operators.labelling import run_to_failure
@@ -104,6 +104,14 @@ def test_a_large_model_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
     assert small.scaling.means + small.scaling.scales == pytest.approx([*exact.mean(), *exact.std(ddof=0)], rel=1e-12)
 
 
+def test_fewer_inputs_cut_from_a_training_set_give_the_model_of_those_inputs(dataset):
+    inputs = ["water_flow", "stack_current"]
+    cut = TrainingSet.of(dataset.train, dataset.features).restricted_to(inputs).fit(QUICK)
+    own = FailureModel.fit(dataset.train, inputs, QUICK)
+    assert cut.scaling == own.scaling
+    assert_same_rows(cut.outcomes(dataset.test, "row_index"), own.outcomes(dataset.test, "row_index"))
+
+
 def test_the_default_model_and_its_class_weights(spark):
     trees = ModelSpec().estimator(1000)
     assert (trees.getMaxIter(), trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (100, 6, 0.1, 42)
@@ -118,7 +126,27 @@ def test_raw_states_get_the_scores_of_their_labelled_rows(spark, plant, tmp_path
     engineered.save(spark, f"{tmp_path}/model")
     log = training.score_states(spark, table_path(plant, "stack_states"), f"{tmp_path}/model", f"{tmp_path}/scores")
     expected = engineered.score(table).select("run_id", "run_time", "pred_proba")
-    assert_same_rows(log.drop("predicted").join(table, ["run_id", "run_time"], "left_semi"), expected)
+    assert_same_rows(log.select(expected.columns).join(table, ["run_id", "run_time"], "left_semi"), expected)
+    rows = records(log)
+    assert min(row["run_time"] for row in rows) == 60
+    assert all(row["null_inputs"] == (row["run_time"] % 50 == 7) for row in rows)
+
+
+def test_the_lead_time_report_follows_from_the_saved_score_log(spark, plant, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    features = table_path(plant, "labelled_runs")
+    runs = records(validation.predictor_lead_time_report(spark, features, f"{tmp_path}/model", tmp_path), "electrolyser_id")
+    log = read_saved(spark, tmp_path / "scores").toPandas()
+    alarms = log[log.pred_proba > 0.5].groupby("electrolyser_id").run_time.min()
+    assert [(run["n_rows"], run["failure_time"]) for run in runs] == [(380 + 10 * n, 380.0 + 10 * n) for n in range(8)]
+    assert [run["prediction_time"] for run in runs] == alarms.tolist()
+    assert {(run["fault_onset_time"], run["onset_status"], run["failure_status"]) for run in runs} == {(1, "late", "early")}
+    for anchor, holds_up in (("onset", False), ("failure", True)):
+        (summary,) = records(read_saved(spark, tmp_path / anchor / "lead_time_summary"))
+        assert summary["mean_edt"] == pytest.approx(np.mean([run[f"{anchor}_edt"] for run in runs]))
+        assert summary["claim_validated"] == holds_up
+        charts = ("lead_time_timeline", "lead_time_histogram", "lead_time_box_stats")
+        assert [read_saved(spark, tmp_path / anchor / chart).count() for chart in charts] == [8, 20, 1]
 
 
 def test_a_reloaded_bundle_gives_the_same_scores(spark, plant, dataset, model, tmp_path):
