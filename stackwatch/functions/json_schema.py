@@ -50,7 +50,8 @@ def _of_value(value: Column, schema: Mapping[str, Any], path: tuple[str, ...]) -
         "minimum": lambda bound: number < float(bound),
         "maximum": lambda bound: number > float(bound),
     }
-    own = [F.when(test(schema[rule]), _finding(F.lit(place), rule)) for rule, test in is_broken.items() if rule in schema]
+    stated = [rule for rule in is_broken if rule in schema]
+    own = [F.when(is_broken[rule](schema[rule]), _finding(F.lit(place), rule)) for rule in stated]
     findings = F.array_compact(F.array(*own)) if own else _nothing()
     if not schema.keys() & {"required", "properties", "additionalProperties"}:
         return findings

@@ -172,7 +172,7 @@ def validate_envelopes(messages: DataFrame, fields: Mapping[str, JsonType] = ENV
 
 
 def check_envelopes(messages: DataFrame, schema: Mapping[str, Any]) -> DataFrame:
-    """Each nested envelope, unchanged, with the array of the ``broken_rules`` of a JSON Schema; empty if it is valid."""
+    """Each nested envelope, unchanged, with the array of the ``broken_rules`` of a JSON Schema; empty if valid."""
     let_last_key_win(messages.sparkSession)
     envelopes = messages.where(is_envelope_topic(F.col("topic")))
     return unpack(envelopes, F.struct(broken_rules(F.col("payload"), schema).alias("broken_rules")))

@@ -49,7 +49,7 @@ def build_augmented_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_with_safety_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's trip and training rows change with tighter pressure and voltage limits and a looser water limit."""
+    """How each run's trip changes with tighter pressure and voltage limits and a looser water limit."""
     inputs = table_paths(data_dir, "stack_states", "fault_schedule")
     tried = SafetyLimits(max_tank_pressure=28.0, min_water_flow=0.4, max_cell_voltage=2.15)
     return limits.rebuild_with_safety_limits(spark, *inputs, scratch_folder(spark), tried)

@@ -89,7 +89,9 @@ class DecodedView(LiveView):
         return self.select(decode(stream))
 
 
-def follow(spark: SparkSession, source: str, schema: str, files_per_batch: int | None, interval: str | None) -> DataFrame:
+def follow(
+    spark: SparkSession, source: str, schema: str, files_per_batch: int | None, interval: str | None
+) -> DataFrame:
     """The Parquet files that land in ``source`` as a stream. Those already there must have all columns."""
     if interval and StoredTable(spark, source).exists():
         raise ValueError(f"a stream would miss later writes to the saved table {source}; follow a landing folder")

@@ -53,7 +53,9 @@ class PlantMonitor:
         self._traffic = StoredTable(spark, f"{output}/traffic")
         self._failure: PartFailed | None = None
 
-    def run(self, messages: str, commands: str, files_per_batch: int | None = None, interval: str | None = None) -> None:
+    def run(
+        self, messages: str, commands: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> None:
         """Follow the files that land in both folders: at an ``interval``, or until they are drained."""
         self._failure, checkpoints = None, f"{self.output}/checkpoints"
         traffic = decode(follow(self.spark, messages, schemas.BROKER_MESSAGES, files_per_batch, interval))
@@ -120,10 +122,12 @@ class PlantMonitor:
 
     def _create_missing_tables(self) -> None:
         """Give readers empty tables where no file has landed yet."""
-        if not self._traffic.exists():
+        views = (self.sensors, self.sensors.quarantine, self.statuses, self.dropouts)
+        if not all(table.exists() for table in (self._traffic, self.cells, *(view.table for view in views))):
             self.absorb(decode(small_table(self.spark, [], schemas.BROKER_MESSAGES)), batch_id=-1)
         if not self.faults.table.exists():
-            self.faults.absorb(small_table(self.spark, [], schemas.FAULT_COMMANDS))
+            no_commands = small_table(self.spark, [], schemas.FAULT_COMMANDS)
+            self._attempt("active faults", partial(self.faults.absorb, no_commands))
 
     def _attempt(self, part: str, work: Callable[[], None]) -> None:
         """A stream passes on only the text of an error, so the failure is also noted here."""

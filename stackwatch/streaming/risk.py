@@ -7,6 +7,7 @@ a batch can change and with which values these begin. Only those periods are rea
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ class FailureRisk(DatedView):
         self._model: FailureModel | None = None
         self._log = self.stored_table("risk_readings", Layout(partition_by=("event_date",), sort_by=("period",)))
         self._period_ends = self.stored_table("risk_period_ends", by_date(*SENSOR_KEY, "period", precedence=RECENCY))
-        self._day_ends = self.stored_table("risk_day_ends", Layout(keys=(*SENSOR_KEY, "event_date"), precedence=RECENCY))
+        per_day = Layout(keys=(*SENSOR_KEY, "event_date"), precedence=RECENCY)
+        self._day_ends = self.stored_table("risk_day_ends", per_day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         self._model = pinned_model(self.spark, self._model_path, self.store)
@@ -58,7 +60,7 @@ class FailureRisk(DatedView):
     def absorb(self, batch: DataFrame) -> None:
         fresh, units = materialize(batch), read_parquet(self.spark, self._units, schemas.PLANT_UNITS)
         writes = (self._log.append, self._period_ends.upsert, self._day_ends.upsert)
-        in_parallel(self.spark, [lambda write=write: write(fresh) for write in writes])
+        in_parallel(self.spark, [partial(write, fresh) for write in writes])
         first_date = fresh.agg(F.min("event_date")).first()[0]
         is_revision = first_date is not None and self.table.exists()
         rows = self._revised_rows(fresh, first_date, units) if is_revision else live_measurements(fresh, units)
@@ -91,6 +93,7 @@ def _changed_periods(fresh: DataFrame, closing: DataFrame, units: DataFrame) ->
     touched = fresh.select(*sensor_period, F.lit(True).alias("touched")).distinct()
     at_start = F.struct(F.col("period").alias("event_time"), F.col("touched").alias("value"))
     later = F.struct(seconds_after("period", 1).alias("event_time"), F.col("touched").isNotNull().alias("value"))
-    marks = closing.join(touched, sensor_period, "left").select(*SENSOR_KEY, *ARRIVAL, F.inline(F.array(at_start, later)))
+    marks = closing.join(touched, sensor_period, "left")
+    marks = marks.select(*SENSOR_KEY, *ARRIVAL, F.inline(F.array(at_start, later)))
     marked = last_known_inputs(marks, units).where(F.greatest(*UNIT_SENSORS, "irradiance"))
     return marked.select(*UNIT, "event_time", _period()).where("event_time = period").select(*_UNIT_PERIOD)

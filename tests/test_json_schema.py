@@ -56,8 +56,8 @@ def envelopes(payloads) -> list[dict]:
 
 def test_every_broken_rule_is_named_with_its_path(spark):
     checked = check_envelopes(small_table(spark, envelopes(CASES), schemas.BROKER_MESSAGES), SCHEMA)
-    found = {row["payload"]: sorted(" ".join(each.values()) for each in row["broken_rules"]) for row in records(checked)}
-    assert found == CASES
+    found = {row["payload"]: row["broken_rules"] for row in records(checked)}
+    assert {payload: sorted(" ".join(each.values()) for each in rules) for payload, rules in found.items()} == CASES
 
 
 @pytest.mark.parametrize("rule", [{"pattern": "a+"}, {"type": "text"}, {"additionalProperties": {}}, {"minimum": "1"}])

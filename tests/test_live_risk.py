@@ -1,5 +1,6 @@
 """The live failure risk equals scoring all traffic at once, however the readings arrive."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -44,11 +45,12 @@ def arguments(spark, model, tmp_path) -> tuple:
 
 def scattered_readings(random: Random, count: int) -> list[dict]:
     """Sparse readings over three days, so that values are carried across many periods, and some are corrected."""
-    senders = [(el, sensor) for el in ("EL1", "EL2", "EL3") for sensor in ("water_flow", "stack_current", "cell_2_voltage")]
+    senders = list(product(("EL1", "EL2", "EL3"), ("water_flow", "stack_current", "cell_2_voltage")))
     senders += [("PLANT", "irradiance_1"), ("PLANT", "irradiance_2"), ("EL1", "unknown")]
     times = [day * DAY + 60 * minute + second for day in range(3) for minute in range(-8, 8) for second in (0, 1, 59.5)]
+    plants = ("north", "north", "south")
     return [
-        reading(DAY + random.choice(times), sensor, random.uniform(0, 2), el, random.choice(("north", "north", "south")))
+        reading(DAY + random.choice(times), sensor, random.uniform(0, 2), el, random.choice(plants))
         for el, sensor in random.choices(senders, k=count)
     ]
 
@@ -68,14 +70,16 @@ def test_late_and_corrected_readings_revise_the_scores_across_a_crash(spark, mod
     undecodable = {**reading(DAY, "water_flow", 1.0), "payload": '{"el": "EL'}
     arrive(0, [*scattered_readings(random, 400), reading(DAY, "water_flow", 1.9), undecodable])
     FailureRisk(*arguments).run(*folders)
-    arrive(1, [*scattered_readings(random, 8), reading(DAY, "water_flow", 0.1), reading(5, "tank_pressure", 7.0, "EL2")])
+    corrected, very_late = reading(DAY, "water_flow", 0.1), reading(5, "tank_pressure", 7.0, "EL2")
+    arrive(1, [*scattered_readings(random, 8), corrected, very_late])
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         StopsBeforeScoring(*arguments).run(*folders)
     arrive(2, [reading(2.5 * DAY, "irradiance_1", 640.0, "PLANT"), reading(9 * DAY, "stack_current", 1.0, "EL2")])
     stored = FailureRisk(*arguments).run(*folders, files_per_batch=1).toArrow()
 
     aligned = spark.createDataFrame(run_sql(ALIGNED_WITH_IRRADIANCE, tmp_path))
-    assert_same_rows(stored, model.score(aligned.withColumns(derived_measurements())).selectExpr("*", "pred_proba > 0.5 alarm"))
+    scored = model.score(aligned.withColumns(derived_measurements()))
+    assert_same_rows(stored, scored.selectExpr("*", "pred_proba > 0.5 AS alarm"))
     assert set(stored["alarm"].to_pylist()) == {True, False}
 
 

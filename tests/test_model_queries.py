@@ -8,6 +8,7 @@ import pytest
 from stackwatch.models.classifier import ModelSpec
 from stackwatch.queries import modelling
 from stackwatch.queries.catalog import all_queries
+from stackwatch.schemas import MEASUREMENTS
 from tests.overlapping import overlap_cases
 
 COUNTS = "tp fp fn tn precision recall f1 auc"
@@ -47,7 +48,11 @@ RESULTS = {
         f"train_rows test_rows test_positives imbalanced {COUNTS} suspicious_auc cv_mean_f1 cv_std_f1 is_best",
         "bool_and(tp + fp + fn + tn = test_rows) AND count_if(is_best) = 1 AND max(f1) FILTER (is_best) = max(f1)",
     ),
-    "fit_logistic_coefficients": ("term", "coefficient train_rows objective", "count(*) = 18 AND max(objective) < ln(2)"),
+    "fit_logistic_coefficients": (
+        "term",
+        "coefficient train_rows objective",
+        "count(*) = 18 AND max(objective) < ln(2)",
+    ),
     "cross_validate_models": (
         "model_name fold",
         "train_rows train_positives validation_rows validation_positives tp fp f1 mean_f1 std_f1",
@@ -65,7 +70,7 @@ RESULTS = {
     ),
     "stream_live_failure_risk": (
         "el event_time",
-        f"plant {' '.join(modelling.MEASUREMENTS)} pred_proba alarm",
+        f"plant {' '.join(MEASUREMENTS)} pred_proba alarm",
         "count_if(pred_proba BETWEEN 0 AND 1 AND alarm = (pred_proba > 0.5)) = count(*)",
     ),
     "model_versus_rules": (
@@ -103,7 +108,8 @@ RESULTS = {
         "electrolyser_id",
         "n_rows fault_onset_time failure_time peak_proba prediction_time onset_edt failure_edt "
         "onset_status failure_status",
-        "bool_and((prediction_time IS NULL) = (peak_proba <= 0.5) AND (failure_status IS NULL) = (failure_time IS NULL))",
+        "bool_and((prediction_time IS NULL) = (peak_proba <= 0.5) "
+        "AND (failure_status IS NULL) = (failure_time IS NULL))",
     ),
     "top_feature_importance": (
         "feature_rank",

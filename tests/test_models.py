@@ -135,12 +135,14 @@ def test_raw_states_get_the_scores_of_their_labelled_rows(spark, plant, tmp_path
 def test_the_lead_time_report_follows_from_the_saved_score_log(spark, plant, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     features = table_path(plant, "labelled_runs")
-    runs = records(validation.predictor_lead_time_report(spark, features, f"{tmp_path}/model", tmp_path), "electrolyser_id")
+    report = validation.predictor_lead_time_report(spark, features, f"{tmp_path}/model", tmp_path)
+    runs = records(report, "electrolyser_id")
     log = read_saved(spark, tmp_path / "scores").toPandas()
     alarms = log[log.pred_proba > 0.5].groupby("electrolyser_id").run_time.min()
     assert [(run["n_rows"], run["failure_time"]) for run in runs] == [(380 + 10 * n, 380.0 + 10 * n) for n in range(8)]
     assert [run["prediction_time"] for run in runs] == alarms.tolist()
-    assert {(run["fault_onset_time"], run["onset_status"], run["failure_status"]) for run in runs} == {(1, "late", "early")}
+    outcomes = {(run["fault_onset_time"], run["onset_status"], run["failure_status"]) for run in runs}
+    assert outcomes == {(1, "late", "early")}
     for anchor, holds_up in (("onset", False), ("failure", True)):
         (summary,) = records(read_saved(spark, tmp_path / anchor / "lead_time_summary"))
         assert summary["mean_edt"] == pytest.approx(np.mean([run[f"{anchor}_edt"] for run in runs]))

@@ -11,7 +11,8 @@ from tests.comparing import assert_same_rows, expected_result
 
 def test_a_failed_part_is_named_and_the_restart_neither_loses_nor_doubles_rows(spark, odd_data, tmp_path):
     sources, output = ("broker_messages", "fault_commands"), f"{tmp_path}/output"
-    landing, registers = [f"{tmp_path}/{name}" for name in sources], table_paths(odd_data, "plant_units", "fault_catalog")
+    landing = [f"{tmp_path}/{name}" for name in sources]
+    registers = table_paths(odd_data, "plant_units", "fault_catalog")
 
     def arrive(start: float, end: float) -> None:
         for name in sources:

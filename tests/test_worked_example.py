@@ -20,7 +20,9 @@ def labelled(time: float, time_to_failure: float, **values) -> dict:
 
 # EL1 loses its water and trips, EL2 never publishes, and EL9 is not registered.
 PLANT = {
-    "plant_units": table("el plant irradiance_sensor", ("EL1", "north", "irradiance_1"), ("EL2", "north", "irradiance_2")),
+    "plant_units": table(
+        "el plant irradiance_sensor", ("EL1", "north", "irradiance_1"), ("EL2", "north", "irradiance_2")
+    ),
     "broker_messages": delivered(
         [
             reading(100, "water_flow", 1.2),
@@ -169,7 +171,11 @@ EXPECTED = {
         "run_id run_time cell_1_voltage cell_2_voltage stack_current stack_voltage",
         [(2, 2, 2.45, 2.35, 1.8, 9.75), (3, 0, 1.59, 1.59, 0.9, 7.95)],
     ),
-    "severity_parameter_lookup": ("true", "schedule_id param_value", [(1, 0.35), (2, 0), (3, 0.5), (4, 0.5), (5, None)]),
+    "severity_parameter_lookup": (
+        "true",
+        "schedule_id param_value",
+        [(1, 0.35), (2, 0), (3, 0.5), (4, 0.5), (5, None)],
+    ),
     "physics_residuals": (
         "run_id = 1",
         "run_time expected_h2 voltage_residual water_residual",
