@@ -2,7 +2,8 @@
 
 The documents' words are streamed through a suffix automaton of the test items, which tracks the longest
 match at every word. The corpus is never shuffled. A benchmark too large for one automaton is dealt into
-several of bounded size, and the documents pass through each in turn.
+several of bounded size. A filter of all their windows then clears most documents at once, and only the
+suspects pass through each automaton in turn, so the corpus is read twice however many there are.
 """
 
 import math
@@ -27,22 +28,42 @@ from stackwatch.llm.batches import (
 )
 from stackwatch.llm.plumbing import evaluated_once, plain_text, unused_name, without_spans
 from stackwatch.llm.suffix_automaton import ItemAutomaton
+from stackwatch.llm.window_filter import WindowFilter
 from stackwatch.sources.scratch import materialize
 
 _SPAN = "struct<first_word: int, end_word: int, start: int, end: int>"
 _FINDINGS = f"struct<n_words: long, spans: array<{_SPAN}>, item_ids: array<string>, reforms: boolean>"
+_SCREENING = "struct<n_words: long, suspect: boolean>"
 
 
 @dataclass(frozen=True)
 class OverlapLimits:
     """Shared words are a leak once they run to ``max_words``, or to the share ``max_item_coverage`` of an item.
 
-    ``automaton_bytes`` bounds how much benchmark text the driver and each task hold in one automaton.
+    ``automaton_bytes`` bounds the benchmark text in one automaton, and ``filter_bytes`` the filter before several.
+    They limit what a process holds, and change no result.
     """
 
     max_words: int = 10
     max_item_coverage: float = 1.0
     automaton_bytes: int = 2 * 2**20
+    filter_bytes: int = 64 * 2**20
+
+    def __post_init__(self):
+        if self.max_words < 1 or not 0 < self.max_item_coverage <= 1:
+            raise ValueError("a leak needs at least one word, and a coverage above 0 and up to 1")
+
+    def window_sizes(self, n_words: np.ndarray) -> np.ndarray:
+        """How many words in a row make a leak, for items of these lengths."""
+        return np.minimum(self.max_words, np.ceil(self.max_item_coverage * n_words)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _Matchers:
+    """The automata of a benchmark and, if there are several, the filter of all their windows."""
+
+    automata: list[Broadcast]
+    windows: Broadcast | None
 
 
 def find_contamination(
@@ -55,7 +76,7 @@ def find_contamination(
     length are read whole; null and empty ones have no words, on either side. Item ids are reported as strings,
     a null one as the empty string, and items that share an id count once.
     """
-    found = _with_findings(documents.select("doc_id", "text"), F.col("text"), "found", _automata(benchmark, limits))
+    found = _with_findings(documents.select("doc_id", "text"), "found", _matchers(benchmark, limits))
     n_hit = _words_in(F.col("found.spans")).alias("n_hit")
     return found.select("doc_id", "found.n_words", n_hit, "found.spans", "found.item_ids")
 
@@ -69,45 +90,59 @@ def decontaminate(
     would form a new leak. So no leak is left in the result.
     """
     found, left = unused_name(documents, "found"), unused_name(documents, "left")
-    automata, spans = _automata(benchmark, limits), F.col(found)["spans"]
+    matchers, spans = _matchers(benchmark, limits), F.col(found)["spans"]
     cut = (
-        _with_findings(documents, F.col("text"), found, automata)
+        _with_findings(documents, found, matchers)
         .where(_words_in(spans) <= max_hit_share * F.col(found)["n_words"])
         .where(~F.col(found)["reforms"])
         .withColumn("text", without_spans(F.col("text"), spans))
     )
-    if len(automata) > 1:
+    if matchers.windows:
         # No single automaton saw all the cuts, so the cut texts pass through them again.
-        checked = _with_findings(materialize(cut), F.when(F.size(spans) > 0, F.col("text")), left, automata)
-        cut = checked.where(F.size(F.col(left)["spans"]) == 0).drop(left)
+        checked = _with_findings(materialize(cut.where(F.size(spans) > 0)), left, matchers)
+        cut = cut.where(F.size(spans) == 0).union(checked.where(F.size(F.col(left)["spans"]) == 0).drop(left))
     return cut.drop(found)
 
 
-def _automata(benchmark: DataFrame, limits: OverlapLimits) -> list[Broadcast]:
+def _matchers(benchmark: DataFrame, limits: OverlapLimits) -> _Matchers:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), plain_text(F.col("text")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
-    n_parts, automata = math.ceil(size / limits.automaton_bytes), []
+    n_parts, broadcast = math.ceil(size / limits.automaton_bytes), benchmark.sparkSession.sparkContext.broadcast
+    items = materialize(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts)), ["part"])
+    automata, windows = [], WindowFilter(min(size, limits.filter_bytes))
     for number in range(n_parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == number).toArrow()
-        ids, texts = part["item_id"].to_pylist(), part["text"].combine_chunks()
-        automaton = ItemAutomaton(ids, texts, limits.max_words, limits.max_item_coverage)
-        automata.append(benchmark.sparkSession.sparkContext.broadcast(automaton))
-    return automata
+        part = items.where(F.col("part") == number).toArrow()
+        words = Words.of(joined(part["text"].combine_chunks()), LETTERS_AND_DIGITS)
+        sizes = limits.window_sizes(words.counts)
+        automata.append(broadcast(ItemAutomaton(part["item_id"].to_pylist(), words, sizes.tolist())))
+        windows.add(words, sizes)
+    return _Matchers(automata, broadcast(windows) if n_parts > 1 else None)
 
 
-def _with_findings(rows: DataFrame, text: Column, name: str, automata: list[Broadcast]) -> DataFrame:
+def _with_findings(rows: DataFrame, name: str, matchers: _Matchers) -> DataFrame:
+    spark, text, windows = rows.sparkSession, F.col("text"), matchers.windows
+
     def findings(automaton: Broadcast) -> Column:
-        scanned = over_texts(rows.sparkSession, lambda texts: _scan(automaton.value, texts), text, _FINDINGS)
-        return evaluated_once(scanned)
+        return evaluated_once(over_texts(spark, lambda texts: _scan(automaton.value, texts), text, _FINDINGS))
+
+    if not windows:
+        return rows.withColumn(name, findings(*matchers.automata))
+    screen, more = unused_name(rows, "screen"), unused_name(rows, "more")
+    verdict = over_texts(spark, lambda texts: _screen(windows.value, texts), text, _SCREENING)
+    screened = rows.withColumn(screen, evaluated_once(verdict)).withColumn(name, _no_findings(F.col(screen)["n_words"]))
+    is_suspect = F.col(screen)["suspect"]
+    suspects = screened.where(is_suspect).drop(screen)
+    for automaton in matchers.automata:
+        # Writing the suspects between passes keeps one automaton at a time in an executor's memory.
+        suspects = materialize(suspects).withColumn(more, findings(automaton))
+        suspects = suspects.withColumn(name, _combined(F.col(name), F.col(more))).drop(more)
+    return screened.where(~is_suspect).drop(screen).union(materialize(suspects))
+
 
-    rows = rows.withColumn(name, findings(automata[0]))
-    for automaton in automata[1:]:
-        more = unused_name(rows, "more")
-        # Writing the rows between passes keeps one automaton at a time in an executor's memory.
-        rows = materialize(rows).withColumn(more, findings(automaton))
-        rows = rows.withColumn(name, _combined(F.col(name), F.col(more))).drop(more)
-    return rows
+def _screen(windows: WindowFilter, texts: pa.Array) -> pa.Array:
+    words = Words.of(joined(texts), LETTERS_AND_DIGITS)
+    return records(n_words=words.counts, suspect=windows.suspects(words))
 
 
 def _scan(automaton: ItemAutomaton, texts: pa.Array) -> pa.Array:
@@ -140,6 +175,12 @@ def _leaking_when_cut(automaton: ItemAutomaton, data: bytes, hit: np.ndarray, ex
     return hit[closed.text_numbers()[[end - 1 for end, _, _ in automaton.occurrences(closed)]]]
 
 
+def _no_findings(n_words: Column) -> Column:
+    spans, item_ids = F.array().cast(f"array<{_SPAN}>"), F.array().cast("array<string>")
+    fields = {"n_words": n_words, "spans": spans, "item_ids": item_ids, "reforms": F.lit(False)}
+    return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+
 def _combined(earlier: Column, later: Column) -> Column:
     def add_span(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))

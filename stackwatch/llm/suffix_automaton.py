@@ -1,26 +1,22 @@
 """A generalised suffix automaton over the words of benchmark items."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
+from stackwatch.llm.batches import Words
 
 
 class ItemAutomaton:
     """Accepts every run of words of every item, in at most two states per word.
 
-    An item's *windows* are its runs of ``max_words`` words, or of the share ``max_coverage`` of all its words
-    if that is fewer.
+    An item's *windows* are its runs of as many words as ``sizes`` gives for it.
     """
 
-    def __init__(self, item_ids: Sequence[str], texts: pa.Array, max_words: int, max_coverage: float):
-        words = Words.of(joined(texts), LETTERS_AND_DIGITS)
+    def __init__(self, item_ids: Sequence[str], words: Words, sizes: Sequence[int]):
         self._vocabulary = words.vocabulary
         self._moves: list[dict[int, int]] = [{}]
         self._link, self._longest = [-1], [0]
@@ -29,8 +25,7 @@ class ItemAutomaton:
             state = 0
             for word in item:
                 state = self._extend(state, word)
-        sizes = [min(max_words, math.ceil(max_coverage * len(item))) for item in items]
-        self._shortest = min(filter(None, sizes), default=max_words)
+        self._shortest = min(filter(None, sizes), default=1)
         self._windows: dict[int, dict[int, set[str]]] = defaultdict(dict)
         for item_id, item, size in zip(item_ids, items, sizes):
             self._mark_windows(item_id, item, size)

@@ -3,12 +3,17 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
 from stackwatch.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from stackwatch.llm.queries import benchmark_overlap, read_corpus_table, read_documents
+from stackwatch.llm.window_filter import WindowFilter
 from tests.building import records
-from tests.llm.corpora import assert_same_columns, documents_of, words_of
+from tests.llm.corpora import assert_same_columns, documents_of, invented_words, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -36,7 +41,15 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("limits", [OverlapLimits(6), OverlapLimits(7, 0.7), OverlapLimits(6, automaton_bytes=400)])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        OverlapLimits(6),
+        OverlapLimits(7, 0.7),
+        OverlapLimits(6, automaton_bytes=400),
+        OverlapLimits(7, 0.7, automaton_bytes=400, filter_bytes=1),
+    ],
+)
 def test_hits_are_those_of_brute_force_on_repetitive_and_awkward_rows(spark, limits):
     draw = random.Random(5)
 
@@ -53,7 +66,8 @@ def test_hits_are_those_of_brute_force_on_repetitive_and_awkward_rows(spark, lim
     assert actual == Counter((doc_id, *result) for (doc_id, _), result in zip(rows, expected))
 
 
-def test_leaks_are_cut_and_documents_that_cannot_be_cleaned_go(spark):
+@pytest.mark.parametrize("limits", [OverlapLimits(), OverlapLimits(automaton_bytes=15)])
+def test_leaks_are_cut_and_documents_that_cannot_be_cleaned_go(spark, limits):
     benchmark = benchmark_of(spark, [(1, "one two three"), (2, "red green blue")])
     texts = [
         "é 𝄞 says: One, two, three! and so on",
@@ -64,12 +78,42 @@ def test_leaks_are_cut_and_documents_that_cannot_be_cleaned_go(spark):
         None,
     ]
     documents = documents_of(spark, enumerate(texts))
-    cleaned = decontaminate(documents, benchmark)
+    cleaned = decontaminate(documents, benchmark, limits)
     rows = records(cleaned, "doc_id")
     assert {row["doc_id"]: row["text"] for row in rows} == {0: "é 𝄞 says: ! and so on", 3: texts[3], 4: "", 5: None}
     assert_same_columns(cleaned, documents, rows)
 
 
+def test_the_filter_suspects_every_text_with_a_window_and_hardly_any_other():
+    def words_in(texts: list[list[str]]) -> Words:
+        return Words.of(joined(pa.array(map(" ".join, texts))), LETTERS_AND_DIGITS)
+
+    draw = random.Random(6)
+    items = [invented_words(draw, draw.randint(3, 40)) for _ in range(300)]
+    windows = WindowFilter(sum(len(" ".join(item)) for item in items))
+    windows.add(words_in(items), OverlapLimits().window_sizes(np.array([len(item) for item in items])))
+    leaking = [[*invented_words(draw, number % 3), *item[-10:]] for number, item in enumerate(items)]
+    assert windows.suspects(words_in(leaking)).all()
+    halves = [half for item in items for half in (item[:2], item[2:10])]
+    assert windows.suspects(words_in([*halves, [], *(invented_words(draw, 200) for _ in range(300))])).mean() < 0.01
+
+
+def test_the_corpus_is_read_twice_however_many_automata_there_are(spark):
+    draw, rows_read = random.Random(7), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        rows_read.add(len(texts))
+        return texts
+
+    items, texts = ([" ".join(invented_words(draw, 30)) for _ in range(count)] for count in (4, 50))
+    documents = documents_of(spark, enumerate([*texts, items[0]]))
+    documents = documents.select("doc_id", F.explode(F.array(counted("text"))).alias("text"))
+    cleaned = decontaminate(documents, benchmark_of(spark, list(enumerate(items))), OverlapLimits(automaton_bytes=250))
+    assert [row["text"] for row in records(cleaned, "doc_id")] == texts
+    assert rows_read.value == 2 * 51
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents_of(spark, [(1, "some text")]), benchmark_of(spark, [])).count() == 1
     assert decontaminate(documents_of(spark, []), benchmark_of(spark, [(1, "some text")])).count() == 0
