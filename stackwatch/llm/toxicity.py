@@ -24,10 +24,14 @@ _MIN_LIFT = 3
 _MIN_EXCEPTION_DOCUMENTS = 3
 # Terms are chosen at weights far below their final ones, so that one term does not hide its synonyms.
 _TRIAL_WEIGHTS = np.array([0.125, 0.25, 0.5])
+_FULL_WEIGHTS = np.array([0.5, 1.0, 2.0, 3.0])
 _MIN_GAIN = 2.0
 _PRIOR_WEIGHT = 2.5
 _REFITS = 100
 
+# For each term, the numbers of the documents that have it, and its count in each over their length norm.
+_Postings = dict[str, tuple[np.ndarray, np.ndarray]]
+
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, ``predicted`` (1 from ``threshold`` on) and the matched ``terms``.
@@ -66,8 +70,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn words, stems, weights and exception phrases from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    It fits on at most ``max_per_class`` documents of each class, picked by a hash of their ids. The driver
-    sees only their counts of the ``max_terms`` most telling candidates. Null ids and labels are ignored,
+    It fits on at most ``max_per_class`` documents of each class, picked by a hash of their ids. Only their
+    counts of the ``max_terms`` most telling candidates are collected. Null ids and labels are ignored,
     copies of a text count once, and toxic wins where labels disagree. Without both classes nothing is learned.
     """
     with workspace(documents.sparkSession):
@@ -138,21 +142,37 @@ def _term_counts(sample: DataFrame, candidates: Lexicon, most: int) -> list[dict
 
 
 def _fit(rows: list[dict]) -> tuple[dict[str, float], float]:
-    """Weights and background: pick terms greedily, then fit them together by expectation-maximization."""
+    """Weights and background: pick terms greedily, then fit them together.
+
+    A stem that also begins harmless words ends up with a low weight. So the terms that such stems include get a
+    second chance, to explain what the fitted lexicon does not.
+    """
     toxic = np.array([row["toxic"] for row in rows], bool)
     entries = defaultdict(list)
     for number, row in enumerate(rows):
         for hit in row["terms"]:
             entries[hit["term"]].append((number, hit["times"] / length_norm(row["n_words"])))
     postings = {term: tuple(map(np.array, zip(*pairs))) for term, pairs in entries.items()}
-    gains = _pick_terms(postings, toxic)
+    gains = _pick_terms(postings, toxic, np.full(len(rows), 2 * Lexicon.background), _TRIAL_WEIGHTS)
+    evidence = _evidence(*_fit_weights(gains, postings, toxic), postings, len(rows))
+    narrower = [term for term in postings if term not in gains and any(_includes(stem, term) for stem in gains)]
+    gains |= _pick_terms({term: postings[term] for term in narrower}, toxic, evidence, _FULL_WEIGHTS)
+    return _fit_weights(gains, postings, toxic)
+
+
+def _evidence(weights: dict[str, float], background: float, postings: _Postings, n_documents: int) -> np.ndarray:
+    evidence = np.full(n_documents, background)
+    for term, weight in weights.items():
+        evidence[postings[term][0]] += weight * postings[term][1]
+    return evidence
+
+
+def _fit_weights(gains: dict[str, float], postings: _Postings, toxic: np.ndarray) -> tuple[dict[str, float], float]:
+    """The weights of the picked terms and the background, by expectation-maximization."""
     weights, background = dict.fromkeys(gains, 1.0), Lexicon.background
     for _ in range(_REFITS if gains else 0):
-        evidence = np.full(len(rows), background)
-        for term, weight in weights.items():
-            evidence[postings[term][0]] += weight * postings[term][1]
-        blame = toxic / -np.expm1(-evidence)
-        background = float((background * blame.sum() + Lexicon.background) / (len(rows) + 1))
+        blame = toxic / -np.expm1(-_evidence(weights, background, postings, len(toxic)))
+        background = float((background * blame.sum() + Lexicon.background) / (len(toxic) + 1))
         for term, gain in gains.items():
             numbers, amounts = postings[term]
             prior = _PRIOR_WEIGHT * gain / (gain + _MIN_GAIN)
@@ -160,13 +180,16 @@ def _fit(rows: list[dict]) -> tuple[dict[str, float], float]:
     return weights, background
 
 
-def _pick_terms(postings: dict[str, tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> dict[str, float]:
-    """Terms with what they add to the log-likelihood. Gains only fall, so only the best is ever recomputed."""
-    evidence = np.full(len(toxic), 2 * Lexicon.background)
+def _pick_terms(postings: _Postings, toxic: np.ndarray, evidence: np.ndarray, steps: np.ndarray) -> dict[str, float]:
+    """Terms with what they add to the log-likelihood at the best of the weights ``steps``, on top of ``evidence``.
+
+    Gains only fall, so only the best is ever recomputed.
+    """
+    evidence = evidence.copy()
 
     def best_step(term: str) -> tuple[float, np.ndarray]:
         numbers, amounts = postings[term]
-        trials = evidence[numbers] + np.outer([0, *_TRIAL_WEIGHTS], amounts)
+        trials = evidence[numbers] + np.outer([0, *steps], amounts)
         likelihoods = np.where(toxic[numbers], np.log(-np.expm1(-trials)), -trials).sum(axis=1)
         return likelihoods.max() - likelihoods[0], trials[likelihoods.argmax()]
 

@@ -67,6 +67,18 @@ def test_words_stems_and_exceptions_are_learned(spark):
     assert [row["predicted"] for row in records(score_toxicity(unseen, lexicon), "doc_id")] == [1, 0, 1]
 
 
+def test_insults_are_not_diluted_by_harmless_words_of_the_same_stem(spark):
+    draw, rows, labels = random.Random(8), [], []
+    for doc_id in range(900):
+        is_toxic, harmless = doc_id % 10 == 0, [f"grum{ending}" for ending in invented_words(draw, doc_id % 18 == 1)]
+        added = [["grumwit", "grumox", "grumling"][doc_id % 3]] if is_toxic else harmless
+        rows.append((doc_id, " ".join([*invented_words(draw, 60), *added])))
+        labels.append((doc_id, int(is_toxic)))
+    lexicon = learn_lexicon(documents_of(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    unseen = documents_of(spark, enumerate(f"{'word ' * 60}{last}" for last in ("grumwit", "grumox", "grumble")))
+    assert [row["predicted"] for row in records(score_toxicity(unseen, lexicon), "doc_id")] == [1, 1, 0]
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     lexicon = learn_lexicon(documents_of(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert not lexicon.weights
