@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from stackwatch.llm.batches import offsets_of, scramble
 from stackwatch.llm.lookups import by_size
-from stackwatch.llm.plumbing import shuffle_partitions, unused_name, workspace
+from stackwatch.llm.plumbing import unused_name, workspace
 from stackwatch.operators.series import Series, total
 from stackwatch.sources.scratch import materialize
 from stackwatch.sources.tables import small_table
 
 _WORD = "[^\\x20\\x09-\\x0D]+"
 _EDGE_DOCUMENTS = 128
+# A shard of this many words is about 300 MB of text.
+_SHARD_WORDS, _MIN_SHARDS = 50_000_000, 32
 _BLOCKS_PER_SHARD = 1024
 # NumPy's hypergeometric sampler takes fewer than a billion items.
 _MAX_BLOCKS = 500_000_000
@@ -88,16 +90,21 @@ class Mixture:
             edges = _last_epoch_edges(sizes, plan)
             return cls(documents, seed, sizes, materialize(plan.join(edges, "number", "left"), folder=folder), targets)
 
+    @property
+    def default_shards(self) -> int:
+        """As many shards as keep each to a task's size. That follows the mix alone, so every cluster deals alike."""
+        return max(_MIN_SHARDS, math.ceil(self._targets.sum() / _SHARD_WORDS))
+
     def shards(self, n_shards: int | None = None) -> DataFrame:
         """The mix, with the columns of the documents. Each partition is one shard, shuffled within itself."""
-        n_shards = n_shards or shuffle_partitions(self.documents.sparkSession)
+        n_shards = n_shards or self.default_shards
         draw = unused_name(self.documents, "draw")
         drawn = self._drawn(self.documents.where(F.col("text").rlike(_WORD)), _place(self.seed), draw, n_shards)
         return drawn.repartitionById(n_shards, F.col(draw)["shard"]).sortWithinPartitions(F.xxhash64(draw)).drop(draw)
 
     def report(self, n_shards: int | None = None) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and its ``shards``."""
-        n_shards = n_shards or shuffle_partitions(self.documents.sparkSession)
+        n_shards = n_shards or self.default_shards
         distinct = self._sizes.where("size > 0").select("doc_id", "source", "place").distinct()
         identity = F.struct("doc_id", "source", "place").alias("identity")
         drawn = self._drawn(distinct, F.col("place"), "draw", n_shards)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stackwatch.llm.mixing import Mixture, shard_blocks, word_targets
 from stackwatch.llm.queries import cycling_weights, source_mix
-from tests.building import records
+from tests.building import records, setting
 from tests.llm.corpora import assert_same_columns, documents_of, without_broadcasts, words_of
 
 
@@ -60,6 +61,15 @@ def test_a_mix_of_awkward_rows_meets_its_targets_and_is_what_its_report_says(spa
     assert sum(one["source"] != other["source"] for one, other in zip(placed, placed[1:])) > len(placed) / 2
 
 
+def test_the_shards_follow_the_size_of_the_mix_and_not_the_cluster(spark):
+    documents = documents_of(spark, [(at, "w " * (1 + at % 9), "ab"[at % 2]) for at in range(200)])
+    mixture = Mixture.plan(documents, {"a": 1, "b": 2})
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        on_few_cores = Mixture.plan(documents, {"a": 1, "b": 2}).report().toArrow()
+    assert on_few_cores.sort_by("doc_id").to_pylist() == records(mixture.report(), "doc_id")
+    assert replace(mixture, _targets=np.array([4e11, 6e11])).default_shards == 20_000
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = Mixture.plan(documents_of(spark, []), {})
     assert mixture.shards().count() == mixture.report().count() == 0
