@@ -8,17 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stackwatch.queries.catalog import equivalent_sql
-from stackwatch.schemas import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over those of the standard tables that lie in a folder."""
+    """Run DuckDB SQL over the tables that lie in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
