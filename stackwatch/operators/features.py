@@ -11,7 +11,7 @@ from stackwatch.functions.measurements import cell_spread, power
 from stackwatch.functions.physics import REVERSIBLE_CELL_VOLTAGE
 from stackwatch.operators.relational import row_key, run_column
 from stackwatch.operators.rolling import STATISTICS, add_rolling, rolling_columns
-from stackwatch.operators.series import Series, lowest
+from stackwatch.operators.series import Series
 from stackwatch.schemas import CELL_COUNT, CELLS, LABELS, MEASUREMENTS, RUN_COLUMNS, SENSORS
 
 # Frames and lags in rows, and the length of the sped-up day on a test rig.
@@ -74,8 +74,8 @@ def cell_balance_features(runs: DataFrame, cells: Sequence[str] = CELLS) -> Data
 
 def temporal_and_domain_features(runs: DataFrame) -> DataFrame:
     """Time encodings, gradients, and efficiency and gas-balance indicators for every distinct row."""
-    series = _history(runs, MEASUREMENTS[CELL_COUNT:], reach=EFFICIENCY_FRAME).running(_start=lowest(F.col("run_time")))
-    rows = series.look_back(lambda rows, window: rows.withColumns(_trends(window))).rows
+    series = _history(runs, MEASUREMENTS[CELL_COUNT:], reach=EFFICIENCY_FRAME)
+    rows = series.look_back(lambda rows, window: rows.withColumns(_trends(window)), start="_start").rows
     return rows.select(*row_key(runs), *[value.alias(name) for name, value in _indicators().items()])
 
 
@@ -94,7 +94,7 @@ def engineer_features(runs: DataFrame, spec: FeatureSet = FeatureSet()) -> DataF
     keys = row_key(runs)
     carried = [name for name in runs.columns if name not in keys]
     series = _history(runs, carried, reach=max(warm_up, *spec.lags, EFFICIENCY_FRAME))
-    rows = series.running(_start=lowest(F.col("run_time"))).look_back(add_features).rows
+    rows = series.look_back(add_features, start="_start").rows
     return rows.where("_is_warm").selectExpr(*[f"`{name}`" for name in (*keys, *carried, *spec.engineered())])
 
 

@@ -7,8 +7,8 @@ picks cut points from a sample, and windows run on the slices between them:
 * running and overall aggregates are completed with one summary row per slice;
 * lags, leads and trailing frames borrow the few rows they need from the next slice over.
 
-Uncut, the rows are shuffled once. Cut, each set of summaries or borrowed rows costs a further scan and
-shuffle. The cuts only divide the work, and never change a result.
+Uncut, the rows are shuffled once. Cut, each set of summaries or borrowed rows costs a further scan, and a
+shuffle of the cut series alone. The cuts only divide the work, and never change a result.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 # Working columns: a row's slice, whether its series goes on in the next slice or comes from the one
 # before, and whether the row is only on loan from there.
 _SLICE, _CONTINUES, _RESUMES, _BORROWED = "_slice", "_continues", "_resumes", "_borrowed"
+# Whether a row's series is cut at all. It partitions the windows too, so that Spark moves a filter on it below them.
+_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class Series:
 
     @property
     def rows(self) -> DataFrame:
-        return self._without_copies()._rows.drop(_SLICE, _CONTINUES, _RESUMES)
+        return self._without_copies()._rows.drop(_SLICE, _CONTINUES, _RESUMES, _IS_CUT)
 
     def running(self, **folds: Fold) -> Series:
         """Add aggregates of the series up to and including each row."""
@@ -158,8 +160,13 @@ class Series:
         completed |= {name: F.coalesce(F.col("_others")[name], name) for name in overall}
         return replace(series, _rows=rows.withColumns(completed).drop("_name", "_part", "_others"))
 
-    def look_back(self, compute: Compute) -> Series:
-        """Let ``compute`` add columns over a window that shows it up to ``reach`` earlier rows."""
+    def look_back(self, compute: Compute, start: str | None = None) -> Series:
+        """Let ``compute`` add columns over a window that shows it up to ``reach`` earlier rows.
+
+        ``start`` names a column to add before it does: the value of the first order column where the series begins.
+        """
+        if start:
+            return self.look_back(lambda rows, window: compute(self._with_start(rows, start), window))
         return self._with_neighbours(compute, _CONTINUES, [F.desc(name) for name in self.order], step=1)
 
     def look_ahead(self, compute: Compute) -> Series:
@@ -184,7 +191,8 @@ class Series:
             columns, name = facts.columns, self._name
             facts = cuts.with_count(facts, "_first", cuts.name_type, lambda cut: cut < name)
             facts = cuts.with_count(facts, "_last", cuts.name_type, lambda cut: cut <= name)
-            facts = facts.select(*columns, F.explode(F.sequence("_first", "_last")).alias(_SLICE))
+            is_cut = (F.col("_first") < F.col("_last")).alias(_IS_CUT)
+            facts = facts.select(*columns, is_cut, F.explode(F.sequence("_first", "_last")).alias(_SLICE))
         return replace(self, _rows=self._rows.join(facts, self._partition, how))
 
     @property
@@ -201,7 +209,7 @@ class Series:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, _SLICE] if self._cuts else list(self.keys)
+        return [*self.keys, _SLICE, _IS_CUT] if self._cuts else list(self.keys)
 
     @property
     def _window(self) -> WindowSpec:
@@ -213,10 +221,12 @@ class Series:
         rows = (self._rows.distinct() if merge_first else self._rows).withColumn("_point", self._point)
         rows = cuts.with_count(rows, "_passed", cuts.point_type, lambda cut: cut <= F.col("_point"))
         number = F.col("_passed")
+        continues, resumes = (cuts.name_at(cut).eqNullSafe(self._name) for cut in (number, number - 1))
         place = F.struct(
             number.alias(_SLICE),
-            cuts.name_at(number).eqNullSafe(self._name).alias(_CONTINUES),
-            cuts.name_at(number - 1).eqNullSafe(self._name).alias(_RESUMES),
+            continues.alias(_CONTINUES),
+            resumes.alias(_RESUMES),
+            (continues | resumes).alias(_IS_CUT),
         )
         rows = unpack(rows, place).drop("_point", "_passed")
         return replace(self, _rows=rows, _cuts=cuts, _has_copies=self._has_copies and not merge_first)
@@ -232,20 +242,31 @@ class Series:
     def _per_slice(self, folds: Mapping[str, Fold]) -> DataFrame:
         """One row for each slice, as ``_part``, of each series that was cut."""
         return (
-            self._rows.where(F.col(_CONTINUES) | F.col(_RESUMES))
+            self._rows.where(_IS_CUT)
             .groupBy(*self._partition, _RESUMES)
             .agg(*[fold.of_group(F.struct(*self.order)).alias(name) for name, fold in folds.items()])
             .withColumn("_name", self._cuts.name_at(F.col(_SLICE) - F.col(_RESUMES).cast("int")))
             .withColumnRenamed(_SLICE, "_part")
         )
 
+    def _with_start(self, rows: DataFrame, name: str) -> DataFrame:
+        """Neither copies nor borrowed rows change a minimum, so the rows need no shuffle of their own for it."""
+        earliest = F.min(self.order[0])
+        in_slice = earliest.over(self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        if not self._is_cut:
+            return rows.withColumn(name, in_slice)
+        starts = self._rows.where(_IS_CUT).groupBy(self._name.alias("_name")).agg(earliest.alias("_earliest"))
+        # There is at most one start per cut.
+        rows = rows.join(F.broadcast(starts), F.col("_name") == self._name, "left")
+        return rows.withColumn(name, F.coalesce("_earliest", in_slice)).drop("_name", "_earliest")
+
     def _with_neighbours(self, compute: Compute, lends: str, nearest_first: list[Column], step: int) -> Series:
         if not self._is_cut:
             series = self._without_copies()
             return replace(series, _rows=compute(series._rows, self._window))
         distance = F.dense_rank().over(Window.partitionBy(*self._partition).orderBy(*nearest_first))
         lent = (
-            self._rows.where(lends)
+            self._rows.where(F.col(_IS_CUT) & F.col(lends))
             .withColumn("_distance", distance)
             .where(F.col("_distance") <= self._reach)
             .drop("_distance")

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackwatch.operators import joins, verification
 from stackwatch.operators.features import engineer_features
 from stackwatch.operators.joins import lookup_join, prefilter
 from stackwatch.operators.messages import readings
+from stackwatch.operators.series import Series, total
 from stackwatch.queries import alarms, recordings
 from stackwatch.sources.tables import read_table, table_path
 from stackwatch.streaming.base import same_times
@@ -49,6 +51,41 @@ def test_all_features_come_from_one_shuffle_and_one_sort(spark, small_data):
     assert [plan.count(node) for node in ("FileScan", "Exchange", "Sort ", "MapInArrow")] == [1, 1, 1, 1]
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a plan made without adaptive execution, and list how many rows each of its shuffles wrote."""
+    rows.collect()
+    pending, written = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return written
+
+
+def test_cutting_one_series_does_not_shuffle_the_others_again(spark):
+    run = F.when(F.col("id") < 1000, 0).otherwise(1 + F.col("id") % 100)
+    rows = spark.range(10_000).select(run.alias("run"), F.col("id").alias("time"))
+    with as_if_large(spark, longest_series=400), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        series = Series.of(rows, ["run"], ["time"]).previous(before="time")
+        written = shuffled_rows(series.running(elapsed=total(F.col("time") - F.col("before"))).rows)
+    assert 10_000 <= sum(written) < 12_000
+
+
+@pytest.mark.parametrize(
+    ("build", "scans", "shuffles"),
+    [
+        (recordings.cumulative_hydrogen_production, 4, 5),
+        (lambda spark, folder: engineer_features(read_table(spark, folder, "labelled_runs")), 3, 3),
+    ],
+)
+def test_plans_over_cut_series_stay_small(spark, small_data, build, scans, shuffles):
+    with as_if_large(spark, longest_series=100):
+        plan = plan_of(build(spark, small_data))
+    assert 1 < plan.count("FileScan") <= scans
+    assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
 def test_only_the_needed_columns_are_read(spark, small_data):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(recordings.horizon_labels(spark, small_data)))
     assert schema == "electrolyser_id:string,run_time:double,time_to_failure:double"
@@ -84,3 +121,13 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
     kept = prefilter(spark.range(100_000), [F.col("id")], spark.range(0, 100_000, 100))
     assert kept.where("id % 100 = 0").count() == 1000
     assert kept.count() < 1100
+
+
+def test_fault_checks_stage_only_watched_periods_even_if_the_prefilter_is_full(spark, small_data, monkeypatch):
+    messages = read_table(spark, small_data, "broker_messages")
+    watched = readings(messages).orderBy("message_id").select("plant", "el", "received_at").limit(1)
+    staged = verification._traffic_near(watched, messages, seconds=4).toArrow()
+    monkeypatch.setattr(joins, "_PREFILTER_BUCKETS", 1)
+    assert_same_rows(verification._traffic_near(watched, messages, seconds=4), staged)
+    times = staged["received_at"].to_pylist()
+    assert (max(times) - min(times)).total_seconds() < 8
