@@ -63,9 +63,9 @@ def ungranted_messages(messages: DataFrame, grants: DataFrame) -> DataFrame:
     grants = grants.withColumnRenamed("username", "publisher")
     writable = filter_patterns(grants.where(F.col("permission") == "write"))
     seen = materialize(named.select(*sender).distinct())
-    allowed = topic_patterns(seen, writable, on=["publisher"]).join(
-        writable.select("publisher", "pattern").distinct(), ["publisher", "pattern"], "left_semi"
-    )
+    granted = writable.select("publisher", "pattern").distinct()
+    possible = topic_patterns(seen, writable, on=["publisher"])
+    allowed = lookup_join(possible, granted, granted.columns, ["topic"], "left_semi")
     users = grants.select("publisher", F.lit("topic_not_granted").alias("reason")).distinct()
     refused = lookup_join(seen.join(allowed, sender, "left_anti"), users, ["publisher"], ["topic"], "left")
     offending = lookup_join(named, materialize(refused.fillna({"reason": "unknown_publisher"})), sender, ["message_id"])
