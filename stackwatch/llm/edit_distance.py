@@ -4,7 +4,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
-_PIECE_BYTES = 12
+_PIECE_BYTES, _CHUNK_BYTES = 12, 4
 
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
@@ -32,7 +32,17 @@ def within_edits(first: bytes, second: bytes, allowed: int) -> bool:
     """Whether ``edit_distance`` is at most ``allowed``. Cheap bounds settle most cases."""
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second, allowed) <= allowed or edit_distance(first, second) <= allowed
+    if _upper_bound(first, second, allowed) <= allowed:
+        return True
+    return _missing_chunks(first, second, allowed) <= allowed and edit_distance(first, second) <= allowed
+
+
+def _missing_chunks(first: bytes, second: bytes, allowed: int) -> int:
+    """The chunks of one that the other lacks wherever ``allowed`` edits could move them. Each needs an edit."""
+    growth = len(second) - len(first)
+    back, ahead = (allowed - growth) // 2, (allowed + growth) // 2 + _CHUNK_BYTES
+    starts = range(0, len(first), _CHUNK_BYTES)
+    return [second.find(first[at : at + _CHUNK_BYTES], max(0, at - back), at + ahead) for at in starts].count(-1)
 
 
 def _upper_bound(first: bytes, second: bytes, enough: int) -> int:

@@ -5,12 +5,16 @@ forms whose fingerprints differ in at most r bits agree in m of any r + m blocks
 in a bucket of some choice of blocks. Buckets are searched on fingerprints alone. Only the forms that have a
 neighbour there get their text, and these are linked by edit similarity, with no more checks than it takes to
 connect them. The number of blocks follows the number of forms and changes no result.
+
+Many similar lines are further apart than r bits. So forms also meet in a bucket of any of 32 independent bands
+of their ``line_signatures``, and those that resemble each other there are checked whatever their fingerprints.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +32,14 @@ from stackwatch.llm.batches import (
     range_hashes,
     records,
     run_starts,
+    scramble,
+    slices,
 )
 from stackwatch.llm.components import connected_components
 from stackwatch.llm.edit_distance import within_edits
+from stackwatch.llm.line_signatures import SIGNATURE_BYTES, resemble, resembling_groups, signatures, unpacked
 from stackwatch.llm.lookups import attach, by_size, join_spread
-from stackwatch.llm.plumbing import document_key, numbered, plain_text, unused_name, workspace
+from stackwatch.llm.plumbing import document_key, numbered, plain_text, shuffle_partitions, unused_name, workspace
 from stackwatch.sources.scratch import materialize
 
 BUCKET_FORMS_SETTING = "spark.stackwatch.corpus.bucketForms"
@@ -40,18 +47,21 @@ BUCKET_FORMS_SETTING = "spark.stackwatch.corpus.bucketForms"
 # The most forms that one task compares. A long line counts once for each so many bytes.
 _DEFAULT_BUCKET_FORMS, _BYTES_PER_FORM = 50_000, 1024
 _MAX_KEY_BLOCKS = 4
-_CHUNK_FORMS = 128
+_CHUNK_FORMS, _FORMS_PER_CALL = 128, 1000
+# Bands are shuffled a few at a time, which bounds the disk in use.
+_BAND_BYTES, _BANDS_PER_SHUFFLE = 2, 4
 _LANE_LIMIT = 255
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_LINES = "array<struct<line: int, digest: long, fingerprint: long, length: int>>"
+_LINES = "array<struct<line: int, digest: long, fingerprint: long, length: int, signatures: array<binary>>>"
+_MEMBERS = "cell long, node long, signature binary"
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines link if their fingerprints differ in at most ``max_bits`` and their edit similarity is ``percent``.
+    """Lines link if their edit similarity is ``percent``: one less the edits per byte of the longer normalised line.
 
-    Similarity is one less the edits per byte of the longer normalised line. One changed word moves the
-    fingerprint of a short line further than that of a long one; more bits find more of those, at more cost.
+    Pairs whose fingerprints differ in at most ``max_bits`` are certain to be checked. The others are found by
+    their signatures, nearly always unless single bytes are changed all over a long line.
     """
 
     max_bits: int = 6
@@ -99,7 +109,7 @@ def _on_lines(text: Column, compute: Callable[[Column], Column]) -> Column:
 def _with_repeats(documents: DataFrame, name: str, rules: LineRules) -> DataFrame:
     spark, identity = documents.sparkSession, ["digest", "fingerprint"]
     with workspace(spark) as folder:
-        sketched = over_texts(spark, _sketch_lines, F.col("text"), _LINES)
+        sketched = over_texts(spark, lambda texts: _sketch_lines(texts, rules), F.col("text"), _LINES)
         lines = materialize(documents.select(document_key().alias("key"), sketched.alias("lines")))
         lines = lines.select("key", F.inline("lines"))
         forms = materialize(numbered(_forms(lines), "node", *identity))
@@ -117,8 +127,7 @@ def _with_repeats(documents: DataFrame, name: str, rules: LineRules) -> DataFram
 def _forms(lines: DataFrame) -> DataFrame:
     """Each distinct line with its number of ``uses``, and the ``key`` and ``line`` of any one of them."""
     key_parts = lines.select("key.*").columns
-    # Spark aggregates plain columns in a hash table, but would sort to aggregate a struct.
-    any_place = [F.first(part).alias(part) for part in (*key_parts, "line", "length")]
+    any_place = [F.first(part).alias(part) for part in (*key_parts, "line", "length", "signatures")]
     forms = lines.select("*", "key.*").groupBy("digest", "fingerprint").agg(*any_place, F.count("*").alias("uses"))
     return forms.withColumn("key", F.struct(*key_parts)).drop(*key_parts)
 
@@ -127,7 +136,12 @@ def _words_of(lines: pa.Array) -> Words:
     return Words.of(joined(pc.utf8_lower(lines)), LETTERS_AND_DIGITS)
 
 
-def _sketch_lines(texts: pa.Array) -> pa.Array:
+def _spelled(words: Words) -> pa.Array:
+    spelled = pa.LargeListArray.from_arrays(words.bounds, words.vocabulary.take(words.codes))
+    return pc.binary_join(spelled, pa.scalar(b" ", pa.large_binary()))
+
+
+def _sketch_lines(texts: pa.Array, rules: LineRules) -> pa.Array:
     by_text = pc.split_pattern(texts, "\n")
     words = _words_of(by_text.flatten())
     filled, hashes = np.flatnonzero(words.counts), words.hashes()
@@ -139,6 +153,7 @@ def _sketch_lines(texts: pa.Array) -> pa.Array:
         digest=range_hashes(hashes, first, end),
         fingerprint=simhashes(words, hashes)[filled],
         length=passed[end] - passed[first] - 1,
+        signatures=signatures(_spelled(words).take(filled), rules.percent),
     )
     return grouped(sketches, owners, len(texts))
 
@@ -174,32 +189,76 @@ def _links(documents: DataFrame, forms: DataFrame, rules: LineRules) -> DataFram
     masks = block_masks(rules.max_bits, next(enough, _MAX_KEY_BLOCKS))
     cells = _cells(forms, masks, capacity).groupBy("cell")
     near = cells.applyInArrow(lambda cell: _with_neighbours(cell, masks, rules), "cell long, node long")
-    near = materialize(near.groupBy("node").agg(F.collect_list("cell").alias("cells")))
+    near = _resembling(forms, capacity, rules).unionByName(near, True)
+    near = materialize(near.groupBy("node").agg(F.collect_list(F.struct("cell", "signature")).alias("cells")))
     requests = F.collect_list(F.struct("line", "node", "fingerprint", "cells")).alias("forms")
-    wanted = materialize(forms.join(by_size(near, 8 * F.size("cells")), "node").groupBy("key").agg(requests))
-    fetched = attach(documents, wanted, "wanted", "inner", 64 * F.size(F.flatten("forms.cells")))
+    wanted = materialize(forms.join(by_size(near, 96 * F.size("cells")), "node").groupBy("key").agg(requests))
+    fetched = attach(documents, wanted, "wanted", "inner", 160 * F.size(F.flatten("forms.cells")))
 
     def with_lines(lines: Column) -> Column:
         return F.transform("wanted.forms", lambda form: form.withField("text", lines[form["line"]]))
 
     requested = fetched.select(F.inline(_on_lines(plain_text(F.col("text")), with_lines)))
-    candidates = requested.select(F.explode("cells").alias("cell"), "node", "fingerprint", "text")
-    return candidates.groupBy("cell").applyInArrow(lambda cell: _verified(cell, rules), "node long, other long")
+    candidates = requested.select(F.inline("cells"), "node", "fingerprint", "text")
+    # Most cells hold two forms, so many are checked in one call.
+    n_candidates = near.agg(F.sum(F.size("cells"))).first()[0] or 0
+    n_calls = max(8 * shuffle_partitions(forms.sparkSession), n_candidates // _FORMS_PER_CALL)
+    calls = candidates.withColumn("call", F.pmod("cell", F.lit(n_calls))).groupBy("call")
+    return calls.applyInArrow(lambda cells: _verified(cells, rules), "node long, other long")
 
 
 def _cells(forms: DataFrame, masks: list[int], capacity: int) -> DataFrame:
-    """The forms of each bucket. One that is too large is dealt into slices, and each pair of slices is a cell."""
     tables = F.posexplode(F.array(*[F.lit(mask).cast("long") for mask in masks])).alias("table", "mask")
     entries = forms.select("node", "fingerprint", "length", tables)
     entries = entries.withColumn("bucket", F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    return _sliced(entries, _crowded(entries, capacity)).select("cell", "table", "node", "fingerprint", "length")
+
+
+def _crowded(entries: DataFrame, capacity: int) -> DataFrame:
     load = F.sum(F.ceil(F.col("length") / _BYTES_PER_FORM))
     crowded = entries.groupBy("bucket").agg(F.ceil(2 * load / capacity).alias("slices")).where("slices > 2")
-    entries = entries.join(by_size(materialize(crowded)), "bucket", "left").fillna({"slices": 1})
+    return by_size(materialize(crowded))
+
+
+def _sliced(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The forms of each bucket. One that is too large is dealt into slices, and each pair of slices is a cell."""
+    entries = entries.join(crowded, "bucket", "left").fillna({"slices": 1})
     own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other")
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     needed = entries.where((own != other) | (F.col("slices") == 1))
-    return needed.select(cell.alias("cell"), "table", "node", "fingerprint", "length")
+    return needed.withColumn("cell", cell)
+
+
+def _resembling(forms: DataFrame, capacity: int, rules: LineRules) -> DataFrame:
+    """Cells of forms whose signatures share a band and resemble each other. One that many bands give counts once."""
+    signed = forms.select("node", "length", F.explode("signatures").alias("signature"))
+    # Most values of a band are rare, so many of them share a bucket.
+    n_buckets = max(shuffle_partitions(forms.sparkSession), math.ceil(4 * forms.count() / capacity))
+
+    def entries(bands: range) -> DataFrame:
+        value = F.hash(F.substring("signature", _BAND_BYTES * F.col("band") + 1, _BAND_BYTES))
+        banded = signed.withColumn("band", F.explode(F.lit(list(bands)))).withColumn("value", value)
+        return banded.withColumn("bucket", F.xxhash64("band", F.pmod("value", F.lit(n_buckets))))
+
+    bands, found = range(SIGNATURE_BYTES // _BAND_BYTES), []
+    crowded = _crowded(entries(bands), capacity)
+    for first in bands[::_BANDS_PER_SHUFFLE]:
+        cells = _sliced(entries(bands[first : first + _BANDS_PER_SHUFFLE]), crowded)
+        cells = cells.select("cell", "value", "node", "length", "signature").groupBy("cell")
+        found.append(materialize(cells.applyInArrow(lambda cell: _in_groups(cell, rules), _MEMBERS)))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _in_groups(cell: pa.Table, rules: LineRules) -> pa.Table:
+    """The forms that resemble another of equal band value and close length, in new cells named after their members."""
+    cell = cell.sort_by([("value", "ascending"), ("length", "ascending")])
+    values, lengths = (cell[name].to_numpy().astype(np.int64) for name in ("value", "length"))
+    reach = np.searchsorted((values << 32) + lengths, (values << 32) + 100 * lengths // max(1, rules.percent), "right")
+    roots, names = resembling_groups(unpacked(cell["signature"]), reach), np.zeros(len(cell), np.int64)
+    np.add.at(names, roots, scramble(cell["node"].to_numpy() + 1).view(np.int64))
+    members = cell.select(["node", "signature"]).add_column(0, "cell", pa.array(names[roots]))
+    return members.filter(np.bincount(roots)[roots] > 1)
 
 
 def _with_neighbours(cell: pa.Table, masks: list[int], rules: LineRules) -> pa.Table:
@@ -224,22 +283,27 @@ def _with_neighbours(cell: pa.Table, masks: list[int], rules: LineRules) -> pa.T
     return cell.select(["cell", "node"]).filter(marked)
 
 
-def _verified(cell: pa.Table, rules: LineRules) -> pa.Table:
-    """A spanning forest of the links in a cell. A form that has been reached is never checked again."""
-    nodes, prints = cell["node"].to_numpy(), cell["fingerprint"].to_numpy().view(np.uint64)
-    words = _words_of(cell["text"].combine_chunks())
-    spelled = pa.LargeListArray.from_arrays(words.bounds, words.vocabulary.take(words.codes))
-    lines = pc.binary_join(spelled, pa.scalar(b" ", pa.large_binary())).to_pylist()
-    unreached, frontier, links = np.arange(len(nodes)), [], []
-    while len(unreached):
-        if not frontier:
-            frontier, unreached = [unreached[0]], unreached[1:]
-        form = frontier.pop()
-        close = np.flatnonzero(np.bitwise_count(prints[unreached] ^ prints[form]) <= rules.max_bits)
-        if similar := [at for at in close if _is_similar(lines[form], lines[unreached[at]], rules.percent)]:
-            frontier += unreached[similar].tolist()
-            links += [(form, other) for other in unreached[similar]]
-            unreached = np.delete(unreached, similar)
+def _verified(cells: pa.Table, rules: LineRules) -> pa.Table:
+    """A spanning forest of the links in each of some cells."""
+    cells = cells.sort_by("cell")
+    nodes, prints = cells["node"].to_numpy(), cells["fingerprint"].to_numpy().view(np.uint64)
+    lines = [line for part in slices(cells["text"].combine_chunks()) for line in _spelled(_words_of(part)).to_pylist()]
+    is_signed = cells["signature"].is_valid().to_numpy()
+    signed = unpacked(cells["signature"].fill_null(bytes(SIGNATURE_BYTES)))
+    links = []
+    for start, end in pairwise([*run_starts(cells["cell"].to_numpy()), len(cells)]):
+        unreached, frontier = np.arange(start, end), []
+        while len(unreached):
+            if not frontier:
+                frontier, unreached = [unreached[0]], unreached[1:]
+            if is_signed[form := frontier.pop()]:
+                close = np.flatnonzero(resemble(signed[unreached], signed[form]))
+            else:
+                close = np.flatnonzero(np.bitwise_count(prints[unreached] ^ prints[form]) <= rules.max_bits)
+            if similar := [at for at in close if _is_similar(lines[form], lines[unreached[at]], rules.percent)]:
+                frontier += unreached[similar].tolist()
+                links += [(form, other) for other in unreached[similar]]
+                unreached = np.delete(unreached, similar)
     return pa.table(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), ["node", "other"])
 
 

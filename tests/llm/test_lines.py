@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 import xxhash
 
 from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
-from stackwatch.llm.edit_distance import edit_distance
+from stackwatch.llm.edit_distance import edit_distance, within_edits
 from stackwatch.llm.lines import (
     BUCKET_FORMS_SETTING,
     block_masks,
@@ -41,13 +42,17 @@ def by_brute_force(texts: list[str | None]) -> list[tuple]:
     """The number of lines, the removed ones and the rest of each text, which come in the order of their ids."""
     lines = [[] if text is None else text.split("\n") for text in texts]
     forms = list(dict.fromkeys(filter(None, (normalised(line) for own in lines for line in own))))
-    prints = [plain_simhash(form) for form in forms]
-    links = [
-        (left, right)
-        for left, right in combinations(range(len(forms)), 2)
-        if (prints[left] ^ prints[right]).bit_count() <= 6
-        and 100 * edit_distance(forms[left], forms[right]) <= 15 * max(len(forms[left]), len(forms[right]))
-    ]
+    counts = [Counter(form[at : at + 3] for at in range(len(form) - 2)) for form in forms]
+    triples = [{(triple, use) for triple, uses in own.items() for use in range(uses)} for own in counts]
+
+    def similar(left: int, right: int) -> bool:
+        shorter, longer = sorted([len(forms[left]), len(forms[right])])
+        allowed = 15 * longer // 100
+        # An edit changes the length by at most one, and spoils at most three triples.
+        possible = longer - shorter <= allowed and len(triples[left] & triples[right]) >= longer - 2 - 3 * allowed
+        return possible and edit_distance(forms[left], forms[right]) <= allowed
+
+    links = [pair for pair in combinations(range(len(forms)), 2) if similar(*pair)]
     group_of, seen, results = dict(zip(forms, smallest_reachable(len(forms), links))), set(), []
     for text, own in zip(texts, lines):
         removed = []
@@ -82,6 +87,15 @@ def test_close_fingerprints_agree_under_some_mask(key_blocks):
         assert any(difference & mask == 0 for mask in masks)
 
 
+def test_the_bounds_on_edits_change_no_verdict():
+    draw = random.Random(16)
+    for _ in range(2000):
+        first = bytes(draw.choices(b"abcdef", k=draw.randrange(80)))
+        second = b"".join(draw.choice([bytes([byte])] * 15 + [b"", b"x", bytes([byte, byte])]) for byte in first)
+        edits = edit_distance(first, second)
+        assert within_edits(first, second, edits) and not within_edits(first, second, edits - 1)
+
+
 def test_removed_lines_are_those_of_brute_force_when_buckets_overflow(spark):
     draw = random.Random(14)
     stock = [invented_words(draw, length) for length in (8, 20, 40, 150, 150, 150)]
@@ -103,6 +117,21 @@ def test_removed_lines_are_those_of_brute_force_when_buckets_overflow(spark):
     assert expected[-2] == (1, [0], "")
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    # Made up for the test: lines with a tenth of their words replaced, or with a typo in every third word.
+    draw, pairs = random.Random(15), []
+    for length in (10, 20, 52, 120) * 8:
+        words, other = invented_words(draw, length), invented_words(draw, length)
+        mistyped = [word if at % 3 else word + "x" for at, word in enumerate(other)]
+        pairs += [(words, with_changes(draw, words, length // 10)), (other, mistyped)]
+    texts = [" ".join(words) for pair in pairs for words in pair]
+    prints = [plain_simhash(normalised(text)) for text in texts]
+    assert max((one ^ other).bit_count() for one, other in zip(prints[::2], prints[1::2])) > 14
+    expected = by_brute_force(texts)
+    assert sum(len(removed) for _, removed, _ in expected) > 60
+    assert outcomes(find_repeated_lines(documents_of(spark, enumerate(texts)))) == expected
+
+
 def test_removal_keeps_all_rows_and_columns(spark):
     documents = documents_of(spark, [(2, "own\nShare this!\n\nend"), (1, "share this\n\nshare this"), (3, None)])
     cleaned = remove_repeated_lines(documents)
