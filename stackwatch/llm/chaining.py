@@ -5,11 +5,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
+
 from stackwatch.llm.edit_distance import edit_distance
 
 # A matched word scores 1, and a word skipped in either text costs this much.
 _GAP_COST = 0.1
 _MAX_GAP_WORDS = 100
+ROUNDING = 1e-9
 # Past its last seed, a passage goes on if this many words agree again after a few are skipped.
 _RESUMING_WORDS = 3
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
@@ -113,6 +116,42 @@ def align(text: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], m
     return passages
 
 
+def could_repeat(text: Sequence[int], source: Sequence[int], min_words: int, min_identity: float) -> bool:
+    """Whether some ``min_words`` or more words in a row are in the source often enough, in whatever order."""
+    known = np.frombuffer(b"\0" + bytes(map(set(source).__contains__, text)), np.uint8)
+    surplus = (known - min_identity).cumsum()
+    return bool((surplus[min_words:] + ROUNDING >= np.minimum.accumulate(surplus[:-min_words])).any())
+
+
+def longest_through(text: Sequence[int], source: Sequence[int], anchor: Anchor, min_identity: float) -> Passage:
+    """The longest passage that holds ``anchor``, however its edits cluster. It begins and ends with equal words."""
+    block = _maximal(text, source, anchor.at, anchor.source_at)
+    known = sum(map(set(source).__contains__, text))
+    allowed = int(known * (1 - min_identity) / min_identity + ROUNDING)
+    before = _extensions(text[: block.at][::-1], source[: block.source_at][::-1], allowed)
+    after = _extensions(text[block.at + block.length :], source[block.source_at + block.length :], allowed)
+    words, source_words, edits = (before[:, None] + after + (block.length, block.length, 0)).reshape(-1, 3).T
+    fitting = np.flatnonzero(edits <= (1 - min_identity) * np.maximum(words, source_words) + ROUNDING)
+    best = fitting[np.lexsort((edits[fitting], -words[fitting]))[0]]
+    first, source_first = (block.at, block.source_at) - before[best // len(after), :2]
+    end, source_end = first + words[best], source_first + source_words[best]
+    return Passage(*map(int, (first, end, source_first, source_end, edits[best])))
+
+
+def _extensions(text: Sequence[int], source: Sequence[int], allowed: int) -> np.ndarray:
+    """The lengths and edits of all pairs of prefixes that are empty, or end in one word within ``allowed`` edits."""
+    places, equal = np.arange(len(source) + 1), np.equal.outer(text, source)
+    table = np.empty((len(text) + 1, len(places)), np.int64)
+    # Entries are edits less their place, which makes a run of insertions a running minimum.
+    table[0], table[:, 0] = 0, np.arange(len(table))
+    for above, row, matches in zip(table, table[1:], equal):
+        np.minimum(above[:-1] - matches, above[1:] + 1, out=row[1:])
+        np.minimum.accumulate(row, out=row)
+    at, source_at = np.nonzero(equal)
+    ends = np.column_stack([at + 1, source_at + 1, table[at, source_at] + source_at])
+    return np.vstack([[0, 0, 0], ends[ends[:, 2] <= allowed]])
+
+
 def _maximal(text: Sequence[int], source: Sequence[int], at: int, source_at: int) -> Anchor:
     shift, end = source_at - at, at
     limit = min(len(text), len(source) - shift)

@@ -6,14 +6,14 @@ a text and each of its sources are chained, and the chains are aligned word by w
 
 A seed's first occurrence may lack the rest of the passage. That needs at least three occurrences, so wherever
 all seeds are that common, every run of ``min_words`` words is a seed as well. Therefore every word of an exact
-repeat of that length is found. A fuzzy one is found if it keeps a seed, which any ``seed_words + window - 1``
-unchanged words do, and a second one if that seed is common.
+repeat of that length is found. A fuzzy one keeps a seed in any ``seed_words + window - 1`` unchanged words, which
+by default every passage has. It is aligned with the first text to hold that seed, however many others do.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import compress, groupby
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from stackwatch.llm.batches import (
     run_starts,
     scramble,
 )
-from stackwatch.llm.chaining import Anchor, align, chains
+from stackwatch.llm.chaining import ROUNDING, Anchor, align, chains, could_repeat, longest_through
 from stackwatch.llm.lookups import attach, join_spread
 from stackwatch.llm.plumbing import document_key, numbered, plain_text, unused_name, without_spans, workspace
 from stackwatch.sources.scratch import materialize
@@ -52,13 +52,14 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 class PassageRules:
     """A passage has at least ``min_words`` words, of which the share ``min_identity`` need no edit.
 
-    One seed of ``seed_words`` words is taken from every ``window`` consecutive ones.
+    One seed of ``seed_words`` words is taken from every ``window`` consecutive ones. Fifty words with ten edits
+    may have no more than four unchanged words in a row, so by default every run of four is a seed.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
 
     def __post_init__(self):
         if self.seed_words < 2 or not 1 <= self.window <= self.min_words - self.seed_words + 1:
@@ -173,7 +174,7 @@ def _leads(seeds: DataFrame, length: int, rules: PassageRules) -> DataFrame:
 
 
 def _chain_text(row: dict, length: int, rules: PassageRules) -> dict | None:
-    borrowed, rare, runs = [], set(), []
+    borrowed, runs = [], []
     for at, first_window, windows, source, source_at, uses in zip(*[iter(row["matches"])] * 6):
         if source != row["node"]:
             # Seeds as long as a passage need only cover the text, so one between two that touch can go.
@@ -181,24 +182,41 @@ def _chain_text(row: dict, length: int, rules: PassageRules) -> dict | None:
                 borrowed.pop()
             borrowed.append((source, Anchor(at, source_at, length)))
         if uses == 2:
-            rare.add(at)
-        elif runs and runs[-1][1] == first_window:
+            continue
+        if runs and runs[-1][1] == first_window:
             runs[-1][1] += windows
         else:
             runs.append([first_window, first_window + windows])
     windows_per_passage = rules.min_words - rules.seed_words - rules.window + 2
     crowded = [[first, end - windows_per_passage] for first, end in runs if end - first >= windows_per_passage]
-    # A stock phrase gives a short chain of common seeds, which is not worth fetching two texts for.
-    min_span = rules.min_words - 2 * (rules.window - 1)
+    if length < rules.min_words and rules.window == 1:
+        borrowed = _in_dense_stretches(borrowed, rules)
     promising = [
         (source, chain)
         for source, seeds in groupby(sorted(borrowed), itemgetter(0))
         for chain in chains(anchor for _, anchor in seeds)
-        if len(span := range(chain[0].at, chain[-1].at + chain[-1].length)) >= min_span or not rare.isdisjoint(span)
     ]
     return {"node": [row["node"]], "crowded": [crowded], "chains": [promising]} if crowded or promising else None
 
 
+def _in_dense_stretches(borrowed: list[tuple[int, Anchor]], rules: PassageRules) -> list[tuple[int, Anchor]]:
+    """The matches that could lie in a passage, given all runs of ``seed_words`` words that earlier texts have.
+
+    An edit spoils at most ``seed_words`` runs, and a dropped word one fewer. That bounds the spoiled runs per word
+    of a passage, so a match is in none if every long enough stretch around it has more.
+    """
+    size, changed = rules.seed_words, 1 - rules.min_identity
+    spoiled = changed * max(size, (size - 1) / rules.min_identity)
+    if not borrowed or spoiled >= 1:
+        return borrowed
+    places, runs = np.array([anchor.at for _, anchor in borrowed]), rules.min_words - size + 1
+    surplus = (np.bincount(places + 1, minlength=places[-1] + runs + 1) - (1 - spoiled)).cumsum()
+    # A stretch is some ``runs`` runs that hold the match, extended to either side as far as that pays.
+    best = np.maximum.accumulate(surplus[::-1])[::-1][runs:] - np.minimum.accumulate(surplus)[:-runs]
+    dense = np.r_[0, np.cumsum(best + spoiled * (size - 1) + ROUNDING >= 0)]
+    return list(compress(borrowed, dense[places + 1] > dense[np.maximum(0, places - runs + 1)]))
+
+
 def _aligned(all_chains: DataFrame, fetched: DataFrame, rules: PassageRules) -> DataFrame:
     """Send each chain the stretch of its source around it, and align the chains of each text."""
     uses = all_chains.groupBy("source").agg(F.count("*").alias("uses"))
@@ -227,8 +245,10 @@ def _align_text(row: dict, rules: PassageRules) -> dict | None:
             continue
         base, offset = max(0, low - _MARGINS * rules.min_words), chain["offset"]
         nearby, source = text[base : high + _MARGINS * rules.min_words], np.frombuffer(chain["words"], "<u4").tolist()
+        if not could_repeat(nearby, source, rules.min_words, rules.min_identity):
+            continue
         anchors = [Anchor(at - base, source_at - offset, length) for at, source_at, length in anchors]
-        for first, end, source_first, source_end, edits in align(nearby, source, anchors, rules.min_identity):
+        for first, end, source_first, source_end, edits in _along(nearby, source, anchors, rules):
             if end - first >= rules.min_words:
                 covered[first + base : end + base] = True
                 in_source = chain["doc_id"], source_first + offset, source_end + offset
@@ -242,6 +262,19 @@ def _align_text(row: dict, rules: PassageRules) -> dict | None:
     return {"node": [row["node"]] * len(start), "start": start, "end": end, **columns}
 
 
+def _along(text: list[int], source: list[int], anchors: list[Anchor], rules: PassageRules) -> list[tuple]:
+    """The passages of a chain. Anchors that the quick alignment leaves in none get an exhaustive one."""
+    found, margin = align(text, source, anchors, rules.min_identity), _MARGINS * rules.min_words
+    for at, source_at, length in anchors:
+        if not any(first <= at < end and end - first >= rules.min_words for first, end, *_ in found):
+            base, offset = max(0, at - margin), max(0, source_at - margin)
+            both = text[base : at + length + margin], source[offset : source_at + length + margin]
+            if could_repeat(*both, rules.min_words, rules.min_identity):
+                passage = longest_through(*both, Anchor(at - base, source_at - offset, length), rules.min_identity)
+                found.append(tuple(map(add, passage, (base, base, offset, offset, 0))))
+    return found
+
+
 def _not_covered(passages: Iterable[tuple], n_words: int) -> Iterator[tuple]:
     """Longest first, the passages that add a word to those before them."""
     covered = np.zeros(n_words, bool)

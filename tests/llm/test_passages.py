@@ -72,12 +72,29 @@ def test_exact_fuzzy_and_pieced_together_passages_among_awkward_rows(spark):
     with without_broadcasts(spark):
         found = records(find_repeated_passages(documents))
     covered = checked_cover(found, texts)
-    assert set(covered) == {11, 12, 21, 31, 50, *range(102, 400, 3), 500, None}
+    assert set(covered) == {10, 11, 12, 21, 31, 50, *range(102, 400, 3), 500, None}
+    # The 49 shared words, one more, and the closing word that all texts have are 51 words with one edit.
+    (closing,) = (row for row in found if row["doc_id"] == 10)
+    assert (closing["first_word"], closing["end_word"], closing["source_doc_id"], closing["edits"]) == (110, 161, 7, 1)
     (edited,) = (row for row in found if row["doc_id"] == 21)
     assert (edited["first_word"], edited["end_word"], edited["edits"]) == (30, 331, 17)
     assert sum(row["doc_id"] == 11 for row in found) == 1 and sum(row["doc_id"] == 31 for row in found) < 25
 
 
+def test_edited_passages_are_found_however_many_documents_share_them(spark):
+    # Made up for the test: copies with up to a fifth of their words replaced, evenly spaced or at random.
+    draw, texts, copies = random.Random(8), {}, []
+    for length, edits in [(50, 9), (50, 10), (60, 3), (60, 6), (60, 9), (60, 12), (100, 20)] * 3:
+        passage = invented_words(draw, length)
+        even = range(4, length - 1, 5)[:edits]
+        for places in [(), even, even, *(draw.sample(range(1, length - 1), edits) for _ in range(10))]:
+            words = [invented_words(draw, 1)[0] if at in places else word for at, word in enumerate(passage)]
+            copies += [len(texts)] * bool(places)
+            texts[len(texts)] = " ".join([*invented_words(draw, 30), *words, *invented_words(draw, 30)])
+    covered = checked_cover(records(find_repeated_passages(documents_of(spark, texts.items()))), texts)
+    assert len(covered) == len(copies) and set(covered) == set(copies)
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(invented_words(random.Random(7), 55))
     documents = documents_of(spark, enumerate([f"{passage} one", f"é 𝄞 {passage}\ntwo", f"{passage} one", None]))
