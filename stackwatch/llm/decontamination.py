@@ -7,11 +7,16 @@ suspects pass through each automaton in turn, so the corpus is read twice howeve
 """
 
 import math
+import pickle
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +29,14 @@ from stackwatch.llm.batches import (
     joined,
     over_texts,
     records,
+    slices,
     text_starts,
 )
-from stackwatch.llm.plumbing import evaluated_once, plain_text, unused_name, without_spans
+from stackwatch.llm.plumbing import evaluated_once, plain_text, prepare_workers, unused_name, without_spans
 from stackwatch.llm.suffix_automaton import ItemAutomaton
 from stackwatch.llm.window_filter import WindowFilter
-from stackwatch.sources.scratch import materialize
+from stackwatch.sources.files import Location, file_writer
+from stackwatch.sources.scratch import materialize, scratch_folder
 
 _SPAN = "struct<first_word: int, end_word: int, start: int, end: int>"
 _FINDINGS = f"struct<n_words: long, spans: array<{_SPAN}>, item_ids: array<string>, reforms: boolean>"
@@ -60,9 +67,9 @@ class OverlapLimits:
 
 @dataclass(frozen=True)
 class _Matchers:
-    """The automata of a benchmark and, if there are several, the filter of all their windows."""
+    """What loads each automaton of a benchmark and, if there are several, the filter of all their windows."""
 
-    automata: list[Broadcast]
+    automata: list[Callable[[], ItemAutomaton]]
     windows: Broadcast | None
 
 
@@ -109,22 +116,58 @@ def _matchers(benchmark: DataFrame, limits: OverlapLimits) -> _Matchers:
     items = benchmark.select(item_id.alias("item_id"), plain_text(F.col("text")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
     n_parts, broadcast = math.ceil(size / limits.automaton_bytes), benchmark.sparkSession.sparkContext.broadcast
-    items = materialize(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts)), ["part"])
-    automata, windows = [], WindowFilter(min(size, limits.filter_bytes))
-    for number in range(n_parts):
-        part = items.where(F.col("part") == number).toArrow()
-        words = Words.of(joined(part["text"].combine_chunks()), LETTERS_AND_DIGITS)
-        sizes = limits.window_sizes(words.counts)
-        automata.append(broadcast(ItemAutomaton(part["item_id"].to_pylist(), words, sizes.tolist())))
-        windows.add(words, sizes)
-    return _Matchers(automata, broadcast(windows) if n_parts > 1 else None)
+    if n_parts == 1:
+        only = broadcast(_automaton(items.toArrow(), limits))
+        return _Matchers([lambda: only.value], None)
+    prepare_workers(benchmark.sparkSession)
+    items = materialize(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), n_parts)))
+    windows = _window_filter(items, min(size, limits.filter_bytes), limits)
+    return _Matchers(_stored_automata(items, n_parts, limits), broadcast(windows))
+
+
+def _automaton(items: pa.Table, limits: OverlapLimits) -> ItemAutomaton:
+    words = Words.of(joined(items["text"].combine_chunks()), LETTERS_AND_DIGITS)
+    return ItemAutomaton(items["item_id"].to_pylist(), words, limits.window_sizes(words.counts).tolist())
+
+
+def _stored_automata(items: DataFrame, n_parts: int, limits: OverlapLimits) -> list[Callable[[], ItemAutomaton]]:
+    """Tasks build the automaton of each part, and leave it in the shared folder for those that scan."""
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table({"part": part["part"][:1], "automaton": [pickle.dumps(_automaton(part, limits))]})
+
+    folder = f"{scratch_folder(items.sparkSession)}/automata"
+    built = items.repartition(n_parts, "part").groupBy("part").applyInArrow(build, "part long, automaton binary")
+    file_writer(built).partitionBy("part").parquet(folder)
+    stored = Location(items.sparkSession, folder)
+    return [partial(_loaded, f"{stored.uri}/{name}") for name in sorted(stored.subfolders("part=*"))]
+
+
+@lru_cache(maxsize=1)
+def _loaded(folder: str) -> ItemAutomaton:
+    files, path = FileSystem.from_uri(folder)
+    return pickle.loads(pq.read_table(path, filesystem=files)["automaton"][0].as_py())
+
+
+def _window_filter(items: DataFrame, n_bytes: int, limits: OverlapLimits) -> WindowFilter:
+    """Each task fills a filter with the windows of its items, and these are merged in a tree."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = WindowFilter(n_bytes)
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            words = Words.of(joined(texts), LETTERS_AND_DIGITS)
+            windows.add(words, limits.window_sizes(words.counts))
+        yield pa.record_batch({"windows": [pickle.dumps(windows)]})
+
+    filled = items.select("text").mapInArrow(fill, "windows binary")
+    return filled.rdd.map(lambda row: pickle.loads(row["windows"])).treeReduce(WindowFilter.merge)
 
 
 def _with_findings(rows: DataFrame, name: str, matchers: _Matchers) -> DataFrame:
     spark, text, windows = rows.sparkSession, F.col("text"), matchers.windows
 
-    def findings(automaton: Broadcast) -> Column:
-        return evaluated_once(over_texts(spark, lambda texts: _scan(automaton.value, texts), text, _FINDINGS))
+    def findings(automaton: Callable[[], ItemAutomaton]) -> Column:
+        return evaluated_once(over_texts(spark, lambda texts: _scan(automaton(), texts), text, _FINDINGS))
 
     if not windows:
         return rows.withColumn(name, findings(*matchers.automata))

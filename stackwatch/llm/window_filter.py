@@ -22,6 +22,12 @@ class WindowFilter:
             hashes = scramble(hashes)
             np.bitwise_or.at(self._bits, *self._places(hashes))
 
+    def merge(self, other: "WindowFilter") -> "WindowFilter":
+        """Add the windows of a filter of the same size, and return this one."""
+        self._bits = self._bits | other._bits
+        self._sizes |= other._sizes
+        return self
+
     def suspects(self, words: Words) -> np.ndarray:
         """For each text, whether it may contain a window."""
         suspected, of_words = np.zeros(len(words.counts), bool), words.hashes()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
 from stackwatch.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from stackwatch.llm.queries import benchmark_overlap, read_corpus_table, read_documents
+from stackwatch.llm.suffix_automaton import ItemAutomaton
 from stackwatch.llm.window_filter import WindowFilter
 from tests.building import records
 from tests.llm.corpora import assert_same_columns, documents_of, invented_words, words_of
@@ -114,6 +115,16 @@ def test_the_corpus_is_read_twice_however_many_automata_there_are(spark):
     assert rows_read.value == 2 * 51
 
 
+def test_tasks_build_the_automata_and_the_filter_of_a_large_benchmark(spark, monkeypatch):
+    # Workers import their own copies of these classes, so only this process loses the methods.
+    monkeypatch.delattr(ItemAutomaton, "_extend")
+    monkeypatch.delattr(WindowFilter, "add")
+    draw, limits = random.Random(8), OverlapLimits(automaton_bytes=500)
+    items = [(number, " ".join(invented_words(draw, 30))) for number in range(6)]
+    found = find_contamination(documents_of(spark, [*items, (9, "clean")]), benchmark_of(spark, items), limits)
+    assert [row["item_ids"] for row in records(found, "doc_id")] == [*([str(number)] for number in range(6)), []]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents_of(spark, [(1, "some text")]), benchmark_of(spark, [])).count() == 1
     assert decontaminate(documents_of(spark, []), benchmark_of(spark, [(1, "some text")])).count() == 0
