@@ -50,9 +50,12 @@ class Location:
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self) -> str:
+        return self.read().decode()
+
+    def read(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
