@@ -1,6 +1,6 @@
 """Vectorized work on Arrow batches of texts: words, hashes of word ranges, and ragged results."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -54,11 +54,31 @@ def each_row(rows: DataFrame, compute: Callable[[dict], dict | None], ddl: str)
     return rows.mapInArrow(on_partition, ddl)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def map_batches(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], ddl: str) -> DataFrame:
+    """All the rows that ``compute`` yields, as dictionaries of columns, from the batches of each partition."""
+    prepare_workers(rows.sparkSession)
+    schema = to_arrow_schema(DataType.fromDDL(ddl))
+
+    def typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
+
+    return rows.mapInArrow(on_partition, ddl)
+
+
+def row_slices(rows: pa.RecordBatch, column: str, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``rows`` that have about ``size`` bytes in one of their columns."""
+    passed = np.cumsum(pc.binary_length(rows[column]).to_numpy()) // size
+    for start, end in pairwise([*run_starts(passed), len(rows)]):
+        yield rows[start:end]
+
+
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts``, small enough that arrays with an entry per byte stay modest."""
-    passed = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-    for start, end in pairwise([*run_starts(passed), len(texts)]):
-        yield texts[start:end]
+    return (rows["text"] for rows in row_slices(pa.record_batch({"text": texts}), "text", size))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -150,6 +170,17 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for each of some consecutive runs of the given lengths."""
+    return ranges(np.zeros(len(lengths), np.int64), lengths)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges with these starts and lengths, one range after another."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 

@@ -20,10 +20,11 @@ def by_size(lookup: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
 
     ``extra_bytes`` gives the size of a row's arrays and strings.
     """
-    return F.broadcast(lookup) if _is_small(lookup, extra_bytes) else lookup.hint("merge")
+    return F.broadcast(lookup) if is_small(lookup, extra_bytes) else lookup.hint("merge")
 
 
-def _is_small(lookup: DataFrame, extra_bytes: Column | None) -> bool:
+def is_small(lookup: DataFrame, extra_bytes: Column | None = None) -> bool:
+    """Whether a materialized table is within the size up to which tables are broadcast."""
     row_bytes = F.lit(_ROW_BYTES) if extra_bytes is None else _ROW_BYTES + F.coalesce(extra_bytes, F.lit(0))
     limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
@@ -48,7 +49,7 @@ def join_spread(
 
     A small lookup is broadcast, and a large one takes ``join_salted``.
     """
-    if _is_small(lookup, extra_bytes):
+    if is_small(lookup, extra_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, spread_by, how)
 

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
@@ -76,6 +76,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound_once(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute`` of a value that is evaluated once, however often it is used."""
+    return F.transform(F.array(value), compute)[0]
+
+
 def plain_text(text: Column) -> Column:
     """The text as valid UTF-8, and empty for null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

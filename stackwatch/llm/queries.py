@@ -6,19 +6,23 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``, ...), ``labels
 
 import os
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwatch.llm.decontamination import find_contamination
 from stackwatch.llm.jaccard_join import Resemblance, near_duplicate_groups
+from stackwatch.llm.lexical_search import SignatureIndex
 from stackwatch.llm.lexicon import Lexicon
 from stackwatch.llm.licences import scan_licences
 from stackwatch.llm.lines import find_repeated_lines
 from stackwatch.llm.mixing import Mixture
 from stackwatch.llm.neighbours import nearest_neighbours
 from stackwatch.llm.passages import find_repeated_passages
+from stackwatch.llm.repeated_bytes import find_repeated_bytes
 from stackwatch.llm.secret_scan import BASE_RULES, scan_secrets
+from stackwatch.llm.token_alignment import AlignmentStatistics
 from stackwatch.llm.token_files import write_token_files
 from stackwatch.llm.toxicity import learn_lexicon, score_toxicity
 from stackwatch.sources.files import Location
@@ -26,6 +30,7 @@ from stackwatch.sources.scratch import scratch_folder
 from stackwatch.sources.tables import table_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _MAX_SOURCES = 1_000_000
 # Spark gives no core less of a file than this.
@@ -141,3 +146,28 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return find_repeated_lines(read_documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in strings of fifty bytes that earlier ones have, and a digest of the rest."""
+    no_bytes = F.lit(0).cast("long")
+    return find_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", no_bytes, lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a SentencePiece tokenizer line up, and how usual their links are."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]).absolute()
+    files = [f"file://{folder / name}" for name in ALIGNED_TOKENIZER_FILES]
+    return AlignmentStatistics.of(read_documents(spark, data_dir), *files).documents
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test item, the fifty documents that match its words best."""
+    index = SignatureIndex.build(read_documents(spark, data_dir))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"), k=50)

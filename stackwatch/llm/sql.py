@@ -51,3 +51,53 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, component_size FROM sets JOIN components USING (place)
 """
+
+REPEATED_BYTES = """
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, doc_id, coalesce(doc_id, 9223372036854775807) AS seniority,
+        coalesce(strlen(text), 0) AS n_bytes, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes
+    FROM documents
+), bytes AS (
+    SELECT place, seniority, unnest(range(n_bytes)) AS position, unnest(bytes) AS byte FROM texts
+), windows AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY place ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    ) AS ahead
+    FROM bytes
+), starts AS (
+    SELECT *, len(ahead) = 100 AND seniority > min(seniority) OVER (PARTITION BY ahead) AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY place ORDER BY position ROWS 49 PRECEDING) AS removed FROM starts
+), edges AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY place ORDER BY position) AS opens FROM covered
+)
+SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY position) FILTER (NOT removed), ''))) AS kept_sha256
+FROM (SELECT place, doc_id, n_bytes FROM texts) LEFT JOIN edges USING (place)
+GROUP BY place, doc_id, n_bytes
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, doc_id, {_LETTERS_AND_DIGITS} AS terms FROM documents
+), corpus AS (
+    SELECT count(*) AS n_documents, sum(len(terms)) AS n_terms FROM texts WHERE len(terms) > 0
+), postings AS MATERIALIZED (
+    SELECT place, doc_id, length, term, count(*) AS frequency
+    FROM (SELECT place, doc_id, len(terms) AS length, unnest(terms) AS term FROM texts) GROUP BY ALL
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n_documents
+), asked AS (
+    SELECT DISTINCT item_id, unnest({_LETTERS_AND_DIGITS}) AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        weight * (1000000000 * frequency // (1000 * frequency + 20 * (50 + 50 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM asked JOIN postings USING (term) JOIN weights USING (term), corpus
+    GROUP BY item_id, place, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from stackwatch.llm import sql
-from stackwatch.llm.queries import benchmark_overlap, jaccard_components
+from stackwatch.llm.queries import benchmark_overlap, benchmark_search, jaccard_components, repeated_bytes
 from tests.building import write_parquet
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import invented_words, with_changes
@@ -29,8 +29,13 @@ def odd_corpus(tmp_path) -> str:
 @pytest.mark.parametrize("tables", ["data", "odd_corpus"])
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(benchmark_overlap, sql.BENCHMARK_OVERLAP), (jaccard_components, sql.JACCARD_COMPONENTS)],
-    ids=["benchmark_overlap", "jaccard_components"],
+    [
+        (benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (jaccard_components, sql.JACCARD_COMPONENTS),
+        (repeated_bytes, sql.REPEATED_BYTES),
+        (benchmark_search, sql.BENCHMARK_SEARCH),
+    ],
+    ids=["benchmark_overlap", "jaccard_components", "repeated_bytes", "benchmark_search"],
 )
 def test_a_query_returns_what_its_sql_states(request, spark, query, statement, tables):
     folder = request.getfixturevalue(tables)
