@@ -24,9 +24,10 @@ STRING = JsonType("string", "^STRING", r'"[^"\\\x00-\x1f]*+"')
 INTEGER = JsonType("bigint", "^BIGINT", _PLAIN_INTEGER)
 NUMBER = JsonType("double", "^(BIGINT|DECIMAL|DOUBLE)", _PLAIN_INTEGER + r"(?:\.[0-9]{1,30}+)?+")
 
-# The parser refuses very long numbers. Beyond this many digits in a row, a double is infinite or unchanged.
+# The parser refuses numbers of over 1,000 characters, which have more digits in a row than this.
 _MAX_DIGITS = 330
-_STRING_OR_LONG_DIGITS = rf'("(?:[^"\\]++|\\.)*+")|([0-9]{{{_MAX_DIGITS}}})[0-9]++'
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?|[-0-9][-+.0-9eE]*+|[^-0-9"]++'
+_WHOLE_NUMBER = r"\A-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+\z"
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -34,21 +35,33 @@ def let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column) -> Column:
-    """A variant of the text if it is exactly one JSON object, else null.
+def parse_object(text: Column, or_array: bool = False) -> Column:
+    """A variant of the text if it is exactly one JSON object (or, if allowed, one array), else null.
 
     The parser stops after the first value. So the text is put in a list in front of its own hash, which
     comes out as the second element only if nothing else followed the object.
     """
-    seal, shortened = F.xxhash64(text), F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
-    body = F.when(F.octet_length(text) > _MAX_DIGITS, shortened).otherwise(text)
+    seal, body = F.xxhash64(text), _with_short_numbers(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def content(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.transform(F.array(sealed), content)[0])
+    opening = r"\A[ \t\r\n]*+" + (r"[\[{]" if or_array else r"\{")
+    return F.when(text.rlike(opening), F.transform(F.array(sealed), content)[0])
+
+
+def _with_short_numbers(text: Column) -> Column:
+    """The text with each overlong number written as the double nearest to it, to which every digit counts."""
+
+    def shortened(token: Column) -> Column:
+        nearest = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        return F.when((F.octet_length(token) > _MAX_DIGITS) & token.rlike(_WHOLE_NUMBER), nearest).otherwise(token)
+
+    has_long_run = (F.octet_length(text) > _MAX_DIGITS) & text.rlike(f"(?<![0-9])[0-9]{{{_MAX_DIGITS + 1}}}")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(has_long_run, F.array_join(F.transform(tokens, shortened), "")).otherwise(text)
 
 
 def typed_field(parsed: Column, path: str, kind: JsonType) -> Column:

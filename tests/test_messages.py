@@ -29,6 +29,9 @@ PAYLOADS = [
         for between in (" ", "  ", ' "x": 1, ', ' "fw": {"a":1,"a":2}, ', f' "big": {"7" * 1200}, ')
     ],
     (GOOD.replace("1.5", f"1.5{'0' * 1200}"), None),
+    (GOOD.replace("1.5", f"15{'0' * 400}e-401"), None),
+    (GOOD.replace("1.5", f'0.{"0" * 1500}15E+1501, "note": "{"9" * 400}"'), None),
+    (GOOD.replace("1.5", f"{'0' * 400}1.5"), "not_json_object"),
     (json.dumps(dict(reversed(json.loads(GOOD).items())), indent=2), None),
     (GOOD.replace("1.5", '1.5, "value": "last"'), "bad_body"),
     (GOOD.replace("1.5", "7" * 1200), "bad_body"),
