@@ -1,16 +1,31 @@
 """The rules of a JSON Schema document as one column expression, so that payloads are checked inside the scan."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import reduce
-from operator import or_
+from operator import ge, gt, le, lt, or_
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stackwatch.functions.json_references import without_references
 from stackwatch.functions.strict_json import NUMBER, STRING, parse_object
 
-_RULES = {"type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties"}
+# Where a value is: names of fields, and columns for the indices within arrays.
+Path = tuple[str | Column, ...]
+
+# Each bound with the type that it concerns, and how a number, length or size compares with it to break it.
+_BOUNDS = {
+    "minimum": ("number", lt),
+    "maximum": ("number", gt),
+    "exclusiveMinimum": ("number", le),
+    "exclusiveMaximum": ("number", ge),
+    "minLength": ("string", lt),
+    "maxLength": ("string", gt),
+    "minItems": ("array", lt),
+    "maxItems": ("array", gt),
+}
 # Keywords that describe a value without restricting it.
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
 # The JSON types, each with a pattern of the variant types that stand for it.
@@ -26,43 +41,66 @@ _TYPES = {
 _WHOLE = "payload"
 
 
-def broken_rules(text: Column, schema: Mapping[str, Any]) -> Column:
+def broken_rules(text: Column, schema: Mapping[str, Any], or_array: bool = False) -> Column:
     """An array of the dotted ``path`` and the ``rule`` of everything in a JSON text that the schema forbids.
 
-    A text that is not one JSON object breaks only ``not_json_object``. Fields of an absent or mistyped object
-    are not checked. A keyword that cannot be enforced is an error, so that no schema is half applied.
+    A text that is not one JSON object breaks only ``not_json_object``; with ``or_array``, one that is neither that
+    nor an array breaks only ``unreadable``. A rule for one type says nothing about values of another. A keyword
+    that cannot be enforced is an error, so that no schema is half applied.
     """
+    rules = without_references(schema)
 
     def check(parsed: Column) -> Column:
-        unreadable = F.array(_finding(F.lit(_WHOLE), "not_json_object"))
-        return F.when(parsed.isNull(), unreadable).otherwise(F.array_distinct(_of_value(parsed, schema, ())))
-
-    return _with_value(parse_object(text), check)
-
-
-def _of_value(value: Column, schema: Mapping[str, Any], path: tuple[str, ...]) -> Column:
-    place = ".".join(path) if path else _WHOLE
-    _require_supported(schema, place)
-    number = F.when(_has_type(value, "number"), value.try_cast("double"))
-    is_broken: dict[str, Callable[[Any], Column]] = {
-        "type": lambda names: ~_any([_has_type(value, name) for name in _listed(names)]),
-        "enum": lambda options: ~_any([_equals(value, option) for option in options]),
-        "minimum": lambda bound: number < float(bound),
-        "maximum": lambda bound: number > float(bound),
-    }
-    stated = [rule for rule in is_broken if rule in schema]
-    own = [F.when(is_broken[rule](schema[rule]), _finding(F.lit(place), rule)) for rule in stated]
-    findings = F.array_compact(F.array(*own)) if own else _nothing()
-    if not schema.keys() & {"required", "properties", "additionalProperties"}:
-        return findings
-    inside = _with_value(value.try_cast("map<string, variant>"), lambda fields: _of_fields(fields, schema, path))
-    return F.concat(findings, inside)
-
-
-def _of_fields(fields: Column, schema: Mapping[str, Any], path: tuple[str, ...]) -> Column:
-    properties, prefix = schema.get("properties", {}), "".join(f"{name}." for name in path)
+        unreadable = F.array(_finding((), "unreadable" if or_array else "not_json_object"))
+        return F.when(parsed.isNull(), unreadable).otherwise(F.array_distinct(_of_value(parsed, rules, ())))
+
+    return _with_value(parse_object(text, or_array), check)
+
+
+def _of_value(value: Column, schema: Mapping[str, Any], path: Path) -> Column:
+    _require_supported(schema, path)
     parts = [
-        _only_if(~F.map_contains_key(fields, name), F.array(_finding(F.lit(prefix + name), "required")))
+        _only_if(is_broken, F.array(_finding(path, rule)))
+        for rule, setting in schema.items()
+        if (is_broken := _breaks(value, rule, setting)) is not None
+    ]
+    parts += [_of_value(value, rules, path) for rules in schema.get("allOf", [])]
+    if schema.keys() & {"required", "properties", "additionalProperties"}:
+        as_fields = value.try_cast("map<string, variant>")
+        parts.append(_with_value(as_fields, lambda fields: _of_fields(fields, schema, path)))
+    if "items" in schema:
+        per_item = F.transform(_items(value), lambda item, index: _of_value(item, schema["items"], (*path, index)))
+        parts.append(F.coalesce(F.flatten(per_item), _nothing()))
+    return F.concat(_nothing(), *parts)
+
+
+def _breaks(value: Column, rule: str, setting: Any) -> Column | None:
+    """Whether a value breaks a rule about itself. Other keywords give None."""
+    match rule:
+        case "type":
+            return ~_any([_has_type(value, name) for name in _listed(setting)])
+        case "enum":
+            return ~_any([_equals(value, option) for option in setting])
+        case "const":
+            return ~_equals(value, setting)
+        case "pattern":
+            return _has_type(value, "string") & ~value.try_cast("string").rlike(_java_pattern(setting))
+        case _ if rule in _BOUNDS:
+            kind, is_beyond = _BOUNDS[rule]
+            measures = {"string": F.length(value.try_cast("string")), "array": F.size(_items(value))}
+            return _has_type(value, kind) & is_beyond(measures.get(kind, value.try_cast("double")), float(setting))
+    return None
+
+
+def _java_pattern(pattern: str) -> str:
+    """In a schema ``$`` is the very end of the text, whereas Java lets a line break follow it."""
+    return re.sub(r"\\.|\[(?:\\.|[^\]\\])*\]|(\$)", lambda part: r"\z" if part[1] else part[0], pattern)
+
+
+def _of_fields(fields: Column, schema: Mapping[str, Any], path: Path) -> Column:
+    properties = schema.get("properties", {})
+    parts = [
+        _only_if(~F.map_contains_key(fields, name), F.array(_finding((*path, name), "required")))
         for name in schema.get("required", [])
     ]
     parts += [
@@ -71,15 +109,16 @@ def _of_fields(fields: Column, schema: Mapping[str, Any], path: tuple[str, ...])
     ]
     if not schema.get("additionalProperties", True):
         extra = F.filter(F.map_keys(fields), lambda name: ~name.isin(*properties))
-        parts.append(F.transform(extra, lambda name: _finding(F.concat(F.lit(prefix), name), "additionalProperties")))
+        parts.append(F.transform(extra, lambda name: _finding((*path, name), "additionalProperties")))
     return _only_if(fields.isNotNull(), F.concat(_nothing(), *parts))
 
 
-def _require_supported(schema: Any, place: str) -> None:
+def _require_supported(schema: Any, path: Path) -> None:
+    place = ".".join(step if isinstance(step, str) else "*" for step in path) or _WHOLE
     if not isinstance(schema, Mapping):
         raise ValueError(f"the schema of {place} is not an object")
     for keyword, setting in schema.items():
-        if keyword not in _ANNOTATIONS and not (keyword in _RULES and _is_usable(keyword, setting)):
+        if keyword not in _ANNOTATIONS and not _is_usable(keyword, setting):
             raise ValueError(f"unsupported rule {keyword!r}: {setting!r} in the schema of {place}")
 
 
@@ -88,15 +127,25 @@ def _is_usable(rule: str, setting: Any) -> bool:
         case "type":
             return all(isinstance(name, str) and name in _TYPES for name in _listed(setting))
         case "enum":
-            return isinstance(setting, list) and not any(isinstance(option, list | Mapping) for option in setting)
+            return isinstance(setting, list) and all(_is_usable("const", option) for option in setting)
+        case "const":
+            return not isinstance(setting, list | Mapping)
         case "required":
             return isinstance(setting, list) and all(isinstance(name, str) for name in setting)
-        case "properties":
+        case "properties" | "items":
             return isinstance(setting, Mapping)
+        case "allOf":
+            return isinstance(setting, list)
+        case "pattern":
+            return isinstance(setting, str)
         case "additionalProperties":
             return isinstance(setting, bool)
         case _:
-            return type(setting) in (int, float)
+            return rule in _BOUNDS and type(setting) in (int, float)
+
+
+def _items(value: Column) -> Column:
+    return value.try_cast("array<variant>")
 
 
 def _has_type(value: Column, name: str) -> Column:
@@ -118,8 +167,9 @@ def _with_value(value: Column, compute: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), compute)[0]
 
 
-def _finding(path: Column, rule: str) -> Column:
-    return F.struct(path.alias("path"), F.lit(rule).alias("rule"))
+def _finding(path: Path, rule: str) -> Column:
+    steps = [F.lit(step).cast("string") for step in path or [_WHOLE]]
+    return F.struct(F.concat_ws(".", *steps).alias("path"), F.lit(rule).alias("rule"))
 
 
 def _nothing() -> Column:

@@ -1,17 +1,16 @@
 """Batch jobs on the broker's message log."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwatch import schemas
 from stackwatch.functions.times import utc_date
+from stackwatch.operators import conformance
 from stackwatch.operators import messages as codec
 from stackwatch.operators.commands import route_commands
 from stackwatch.operators.monitoring import RECENCY, SENSOR_KEY, newest_readings
 from stackwatch.operators.verification import passes_by_fault, verify_faults
-from stackwatch.sources.files import Location
+from stackwatch.sources.schema_files import read_schema, read_topic_schemas
 from stackwatch.sources.scratch import materialize, releasing_scratch
 from stackwatch.sources.store import Layout, StoredTable, save_report, save_table
 from stackwatch.sources.tables import read_messages, read_parquet
@@ -43,22 +42,23 @@ def validate_with_schema(spark: SparkSession, messages: str, schema: str, output
     """Check nested envelopes against the JSON Schema in a file, and list every rule that each one breaks.
 
     Valid messages are saved under ``valid``, and the others with their ``broken_rules`` under ``quarantine``.
-    The schema may use type, enum, minimum, maximum, required, properties and additionalProperties, at any depth.
+    The schema may use types, enums, bounds, patterns, required and additional fields, items, allOf and $ref.
     """
-    checked = materialize(codec.check_envelopes(read_messages(spark, messages), _read_schema(spark, schema)))
+    checked = materialize(codec.check_envelopes(read_messages(spark, messages), read_schema(spark, schema)))
     is_valid = F.size("broken_rules") == 0
     save_table(checked.where(is_valid).drop("broken_rules"), f"{output}/valid")
     return save_table(checked.where(~is_valid), f"{output}/quarantine").select("message_id", F.inline("broken_rules"))
 
 
-def _read_schema(spark: SparkSession, path: str) -> dict:
-    document = Location(spark, path)
-    if not document.is_file():
-        raise FileNotFoundError(f"no schema file at {path}")
-    try:
-        return json.loads(document.read_text())
-    except json.JSONDecodeError as error:
-        raise ValueError(f"the schema file {path} is not JSON: {error}") from error
+def audit_sender_conformance(spark: SparkSession, messages: str, index: str, output: str) -> DataFrame:
+    """Report which plants send messages that break their topic's JSON Schema, which rules, how often and how lately.
+
+    ``index`` is a JSON file that lists objects with a ``name``, a ``schema`` file relative to it, a wildcard
+    ``topic_filter`` and perhaps a ``last_level``. The first that fits a topic governs it. Saves the ``report``, and
+    the ``offending`` messages with their publisher, raw payload and ``broken_rules``.
+    """
+    broken = conformance.offending_messages(read_messages(spark, messages), read_topic_schemas(spark, index))
+    return save_report(conformance.offences_by_plant(save_table(broken, f"{output}/offending")), f"{output}/report")
 
 
 def verify_injected_faults(
