@@ -1,5 +1,9 @@
 """Files and folders on whatever file system a path names: HDFS, an object store or a local disk."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SPLIT_BYTES = 128 * 2**20
@@ -43,11 +47,35 @@ class Location:
 
     def subfolders(self, pattern: str) -> list[str]:
         """Names of the folders directly inside this one that match a glob pattern."""
+        return self._names(pattern, of_folders=True)
+
+    def files(self, pattern: str) -> list[str]:
+        """Names of the files directly inside this folder that match a glob pattern."""
+        return self._names(pattern, of_folders=False)
+
+    def _names(self, pattern: str, of_folders: bool) -> list[str]:
         if not self._files.isDirectory(self._path):
             return []
         matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         entries = self._files.listStatus(self._path, matching)
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory() == of_folders]
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder another name, which nothing may have yet, on the same file system."""
+        target = Location(self._spark, path)
+        if target.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
+
+    def set_modified(self, unix_seconds: int) -> None:
+        self._files.setTimes(self._path, 1000 * unix_seconds, -1)
+        if self._files.getFileStatus(self._path).getModificationTime() != 1000 * unix_seconds:
+            raise OSError(f"the file system of {self._path.toString()} cannot set modification times")
 
     def read_text(self) -> str:
         return self.read().decode()
@@ -88,3 +116,18 @@ class OwnFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a block a path to write to, which becomes the new ``folder`` if the block succeeds.
+
+    Until then it lies beside that folder under a name that readers of files skip.
+    """
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    draft = OwnFolder(spark, path := f"{parent}{slash}_draft-{uuid.uuid4().hex}")
+    try:
+        yield f"{path}/{name}"
+        Location(spark, f"{path}/{name}").move_to(folder)
+    finally:
+        draft.remove()

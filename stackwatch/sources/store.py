@@ -1,11 +1,11 @@
 """Saved tables: plain Parquet, CSV or JSON files that can be replaced, appended to or upserted."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import partial, reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,21 +16,10 @@ from stackwatch.sources.versions import Version, VersionedFolder
 # With these options, padded and empty text, quotes, nulls and microseconds all read back as written.
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV, **_MICROSECONDS},
-    "json": {"ignoreNullFields": False, **_MICROSECONDS},
-}
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV, **_MICROSECONDS, "multiLine": True, "nullValue": "\0"},
-    "json": _MICROSECONDS,
-}
-
-# This many versions of equally many writes are rewritten as one, so n writes leave O(log n) versions.
-_VERSIONS_PER_MERGE = 8
-# A partition that lies in several versions is rewritten once this many writes have passed it by.
-_QUIET_WRITES = 3
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_MICROSECONDS}, "json": {"ignoreNullFields": False, **_MICROSECONDS}}
+_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "nullValue": "\0"}}
+
+_MAX_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -38,9 +27,8 @@ class Layout:
     """How a table is stored.
 
     With ``keys`` it holds one row per key: the one that is greatest in the ``precedence`` columns,
-    or without those the one written last. Keys must not be null. If the table is partitioned by one of
-    its keys, such as a date, each partition that writes no longer touch is settled into plain, final rows.
-    ``sort_by`` orders each file, so that a filter on those columns skips most of it.
+    or without those the one written last. Keys must not be null. ``sort_by`` orders each file, so that a filter
+    on those columns skips most of it.
     """
 
     file_format: str = "parquet"
@@ -53,22 +41,27 @@ class Layout:
         if self.file_format not in _WRITE_OPTIONS:
             raise ValueError(f"unknown format {self.file_format!r}; use one of {sorted(_WRITE_OPTIONS)}")
 
-    @property
-    def settles_by(self) -> str | None:
-        return self.partition_by[0] if len(self.partition_by) == 1 and self.partition_by[0] in self.keys else None
+    def write(self, rows: DataFrame, path: str, mode: str = "append") -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = file_writer(rows).format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        writer.partitionBy(*self.partition_by).mode(mode).save(path)
 
+    def describe(self, rows: DataFrame) -> dict:
+        """What is saved with the rows, so that a reader needs only their folder."""
+        return {"layout": asdict(self), "schema": rows.schema.jsonValue()}
 
-class StoredTable:
-    """A table in a folder. A write only adds files, and over n writes a row is merged O(log n) times.
+    def winners(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            raise ValueError("only a table with keys can be upserted")
+        return keep_last(rows, self.keys, self.precedence) if self.precedence else rows
 
-    The layout is saved with the data, so a reader needs only the folder.
-    """
+
+class StoredTable:
+    """A result, or a state of bounded size, in a folder. Changes are kept beside it and folded in eight at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
-        self.spark = spark
-        self.layout = layout
-        self._versions = VersionedFolder(spark, folder)
-        self._listed: dict[Version, dict[str, bool]] = {}
+        self.spark, self.layout, self._versions = spark, layout, VersionedFolder(spark, folder)
 
     def exists(self) -> bool:
         return bool(self._versions.current())
@@ -82,90 +75,70 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._read([self._versions.replace(self._describe(rows), partial(self._write, rows))])
+        return self._read([self._versions.replace(self.layout.describe(rows), partial(self.layout.write, rows))])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. In a keyed table they must hold each key at most once."""
-        self._versions.add(self._describe(rows), partial(self._write, rows))
-        self._merge_equal_versions()
-        if column := self.layout.settles_by:
-            self._settle_quiet_partitions(column)
+        self._versions.add(self.layout.describe(rows), partial(self.layout.write, rows))
+        if len(versions := self._versions.current()) >= _MAX_VERSIONS:
+            self.replace(self._read(versions))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones. Repeating an upsert changes nothing."""
-        layout = self.layout
-        if not layout.keys:
-            raise ValueError("only a table with keys can be upserted")
-        self.append(keep_last(rows, layout.keys, layout.precedence) if layout.precedence else rows)
-
-    def _describe(self, rows: DataFrame, settled: Iterable[str] = ()) -> dict:
-        """``settled`` are the partitions for which a version makes all earlier ones needless."""
-        return {"layout": asdict(self.layout), "schema": rows.schema.jsonValue(), "settled": sorted(settled)}
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        layout = self.layout
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        writer = file_writer(rows).format(layout.file_format).options(**_WRITE_OPTIONS[layout.file_format])
-        writer.partitionBy(*layout.partition_by).mode("append").save(path)
+        self.append(self.layout.winners(rows))
 
     def _read(self, versions: list[Version]) -> DataFrame:
-        description = self._versions.description(versions[-1])
-        layout, schema = Layout(**description["layout"]), StructType.fromJson(description["schema"])
+        layout, schema = described(self._versions, versions[-1])
         reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS[layout.file_format])
-        parts = {version: reader.schema(schema).load(version.path) for version in versions}
-        if len(parts) > 1 and (column := layout.settles_by):
-            holders = self._holders(versions, column)
-
-            def share(version: Version, alone: bool) -> DataFrame:
-                values = [value for value, held in holders.items() if version in held and (len(held) == 1) == alone]
-                return parts[version].where(_is_among(column, schema, values))
-
-            contested = _combine([share(version, alone=False) for version in versions], layout)
-            rows = reduce(DataFrame.unionByName, [share(version, alone=True) for version in versions], contested)
-        else:
-            rows = _combine(list(parts.values()), layout)
+        rows = _combine([reader.schema(schema).load(version.path) for version in versions], layout)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-    def _contents(self, version: Version, column: str) -> dict[str, bool]:
-        """The partitions of a version, and whether it settles them. A sealed version never changes."""
-        if version not in self._listed:
-            settled = self._versions.description(version).get("settled", [])
-            values = [name.partition("=")[2] for name in Location(self.spark, version.path).subfolders(f"{column}=*")]
-            self._listed[version] = {value: value in settled for value in values}
-        return self._listed[version]
-
-    def _holders(self, versions: list[Version], column: str) -> dict[str, list[Version]]:
-        """For each partition, the versions whose rows in it still count."""
-        holders: dict[str, list[Version]] = {}
-        for version in versions:
-            for value, settles in self._contents(version, column).items():
-                holders[value] = [version] if settles else [*holders.get(value, []), version]
-        return holders
-
-    def _settle_quiet_partitions(self, column: str) -> None:
-        versions = self._versions.current()
-        self._listed = {version: self._contents(version, column) for version in versions}
-        spread = {value: held for value, held in self._holders(versions, column).items() if len(held) > 1}
-        if quiet := [value for value, held in spread.items() if versions[-1].last - held[-1].last >= _QUIET_WRITES]:
-            rows = self._read(versions)
-            rows = rows.where(_is_among(column, rows.schema, quiet))
-            self._versions.add(self._describe(rows, quiet), partial(self._write, rows))
-            self._merge_equal_versions()
-
-    def _merge_equal_versions(self) -> None:
-        while True:
-            newest = self._versions.current()[-_VERSIONS_PER_MERGE:]
-            if len(newest) < _VERSIONS_PER_MERGE or len({v.last - v.first for v in newest}) > 1:
-                return
-            rows = self._read(newest)
-            settled = {value for version in newest for value in self._versions.description(version).get("settled", [])}
-            description = self._describe(rows, settled)
-            self._versions.commit(newest[0].first, newest[-1].last, description, partial(self._write, rows))
-
-
-def _is_among(column: str, schema: StructType, values: Sequence[str]) -> Column:
-    return F.col(column).isin([F.lit(unquote(value)).cast(schema[column].dataType) for value in values])
+
+class DatedTable:
+    """A table that grows with time: plain Parquet under a folder per ``event_date``, which is only ever added to.
+
+    Rows carry the number of their write, and count once that is sealed. Keys are resolved on reading.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout(partition_by=("event_date",))):
+        self.spark, self.folder, self.layout = spark, str(folder), layout
+        self._seals = VersionedFolder(spark, f"{folder}/_writes")
+
+    def exists(self) -> bool:
+        return bool(self._seals.current())
+
+    def dates(self) -> list[date]:
+        names = Location(self.spark, self.folder).subfolders("event_date=*")
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Unless the layout has a precedence, they must hold each key at most once."""
+        number = self._seals.next_number()
+        if not number and StoredTable(self.spark, self.folder).exists():
+            raise ValueError(f"{self.folder} holds a table of another kind; replay its source into a new store")
+        self.layout.write(rows.withColumn("_write", F.lit(number).cast("long")), self.folder)
+        self._seals.commit(0, number, self.layout.describe(rows), None)
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.append(self.layout.winners(rows))
+
+    def read(self, is_wanted: Callable[[date], bool] | None = None, superseded: bool = False) -> DataFrame:
+        """The rows of the wanted dates, or of all; the files of others are not even listed."""
+        seal = self._seals.require("table")[-1]
+        layout, schema = described(self._seals, seal)
+        stored = StructType(list(schema)).add("_write", "long")
+        paths = [f"{self.folder}/event_date={day}" for day in filter(is_wanted, self.dates())]
+        reader = self.spark.read.schema(stored).option("basePath", self.folder)
+        rows = reader.parquet(*paths) if paths else self.spark.createDataFrame([], stored).limit(0)
+        rows = rows.where(F.col("_write") <= seal.last)
+        if layout.keys and not superseded:
+            rows = keep_last(rows, layout.keys, layout.precedence or ["_write"])
+        return rows.select(*schema.names)
+
+
+def described(versions: VersionedFolder, version: Version) -> tuple[Layout, StructType]:
+    description = versions.description(version)
+    return Layout(**description["layout"]), StructType.fromJson(description["schema"])
 
 
 def _combine(parts: list[DataFrame], layout: Layout) -> DataFrame:
@@ -193,22 +166,5 @@ def save_report(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_saved(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of any table or report that this library saved."""
-    return StoredTable(spark, folder).read()
-
-
-def export_table(spark: SparkSession, folder: str, output: str, file_format: str = "parquet") -> DataFrame:
-    """Copy the current rows of a saved table into a new folder of plain Parquet, CSV or JSON files for any tool."""
-    rows, options = read_saved(spark, folder), _WRITE_OPTIONS[Layout(file_format).file_format]
-    file_writer(rows).format(file_format).options(**options).save(str(output))
-    return rows
-
-
-def compact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite a stored table as one folder of final rows, which any reader of its format can use.
-
-    Stop the job that writes the table first.
-    """
-    versions = VersionedFolder(spark, folder)
-    layout = Layout(**versions.description(versions.require("table")[-1])["layout"])
-    table = StoredTable(spark, folder, layout)
-    return table.replace(table.read())
+    dated = DatedTable(spark, folder)
+    return (dated if dated.exists() else StoredTable(spark, folder)).read()

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from stackwatch import schemas
 from stackwatch.operators.relational import require_columns
 from stackwatch.sources.files import Location, bytes_per_wave
+from stackwatch.sources.footers import require_columns_in_files
 from stackwatch.sources.store import StoredTable
 
 # Loggers export the seconds since the start of a run under this name.
@@ -36,13 +36,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet files, or a table that an earlier job saved, with the declared columns. A missing one is an error."""
+    """Parquet files, or a table that an earlier job saved, with the declared columns, which each file needs."""
     saved, declared = StoredTable(spark, path), StructType.fromDDL(schema)
     if saved.exists():
         return _conform(saved.read(), declared)
     rows = spark.read.schema(declared).parquet(path)
-    if files := rows._jdf.inputFiles():
-        require_columns(spark.read.parquet(unquote(files[0])), declared.names)
+    require_columns_in_files(rows, path)
     return rows
 
 

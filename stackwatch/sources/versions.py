@@ -62,12 +62,12 @@ class VersionedFolder:
 
     def add(self, description: dict[str, Any], write: Callable[[str], None]) -> Version:
         """Write a version that stands beside the current ones."""
-        number = self._next_number()
+        number = self.next_number()
         return self.commit(number, number, description, write)
 
     def replace(self, description: dict[str, Any], write: Callable[[str], None] | None = None) -> Version:
         """Write a version that supersedes all others."""
-        return self.commit(0, self._next_number(), description, write)
+        return self.commit(0, self.next_number(), description, write)
 
     def commit(
         self, first: int, last: int, description: dict[str, Any], write: Callable[[str], None] | None
@@ -83,7 +83,7 @@ class VersionedFolder:
     def _seal(self, version: Version) -> Location:
         return Location(self.spark, f"{version.path}/{_SEAL}")
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
         """Also drops this object's own superseded versions, once readers have had the retention time to leave."""
         live, now = self.current(), time.monotonic()
         retention = float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_SECONDS)))

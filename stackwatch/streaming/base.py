@@ -1,7 +1,9 @@
 """What all live views have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import date
 from functools import reduce
 from operator import or_
 from typing import ClassVar
@@ -13,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stackwatch import schemas
 from stackwatch.functions.times import utc_date
 from stackwatch.operators.messages import decode
-from stackwatch.sources.store import Layout, StoredTable
+from stackwatch.sources.footers import checking_each_file
+from stackwatch.sources.store import DatedTable, Layout, StoredTable
 from stackwatch.sources.tables import leaves_cores_idle, read_parquet, read_stream, small_table, spread_messages
 
 _STRETCHES = 32
@@ -22,7 +25,7 @@ _STRETCHES = 32
 class LiveView(ABC):
     """A streaming job together with the stored table that it keeps current under ``store``.
 
-    No view has a watermark, because no message is too late to count. Spark's state store holds only
+    No such view has a watermark, because no message is too late to count. Spark's state store holds only
     what is bounded by the number of units, topics or runs; what grows with time lives in stored tables.
     Absorbing a batch twice changes nothing, so a view can be stopped anywhere and started again.
     """
@@ -58,12 +61,17 @@ class LiveView(ABC):
         """Follow the Parquet files that land in ``source``, and return the view when the stream ends."""
         stream = follow(self.spark, source, self.schema, files_per_batch, interval)
         self.start(stream, checkpoint, interval).awaitTermination()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """The view after its stream has stopped, which is empty if nothing ever landed."""
         if not self.table.exists():
             self.absorb(self.transform(small_table(self.spark, [], self.schema)))
         return self.read()
 
-    def stored_table(self, name: str, layout: Layout = Layout()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.store}/{name}", layout)
+    def stored_table(self, name: str, layout: Layout = Layout()) -> StoredTable | DatedTable:
+        kind = DatedTable if "event_date" in layout.partition_by else StoredTable
+        return kind(self.spark, f"{self.store}/{name}", layout)
 
 
 class DatedView(LiveView):
@@ -92,10 +100,12 @@ class DecodedView(LiveView):
 def follow(
     spark: SparkSession, source: str, schema: str, files_per_batch: int | None, interval: str | None
 ) -> DataFrame:
-    """The Parquet files that land in ``source`` as a stream. Those already there must have all columns."""
+    """The Parquet files that land in ``source`` as a stream. One that lacks a column is an error that names it."""
     if interval and StoredTable(spark, source).exists():
         raise ValueError(f"a stream would miss later writes to the saved table {source}; follow a landing folder")
     stream, landed = read_stream(spark, source, schema, files_per_batch), read_parquet(spark, source, schema)
+    if interval:
+        stream = checking_each_file(stream, source)
     return spread_messages(stream) if schema == schemas.BROKER_MESSAGES and leaves_cores_idle(landed) else stream
 
 
@@ -103,9 +113,29 @@ def start_batches(
     stream: DataFrame, absorb: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch and its number to ``absorb``: at an ``interval``, or until the stream is drained."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(absorb).start()
+    return writer.trigger(**_trigger(interval)).foreachBatch(absorb).start()
+
+
+@contextmanager
+def stopping(*starts: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Start some streams for a block, and stop them all however it ends."""
+    with ExitStack() as started:
+        streams = []
+        for start in starts:
+            streams.append(start())
+            started.callback(streams[-1].stop)
+        yield streams
+
+
+def start_appending(rows: DataFrame, folder: str, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet folder. Spark lists finished files there, so its readers get each row once."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.trigger(**_trigger(interval)).start(folder)
+
+
+def _trigger(interval: str | None) -> dict:
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def by_date(*keys: str, precedence: Sequence[str] = ()) -> Layout:
@@ -113,8 +143,8 @@ def by_date(*keys: str, precedence: Sequence[str] = ()) -> Layout:
     return Layout(partition_by=("event_date",), keys=(*keys, "event_date"), precedence=precedence)
 
 
-def same_times(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The part of a table, laid out by ``event_date`` and sorted by ``time``, that a batch can concern.
+def same_times(read: Callable[[Callable[[date], bool]], DataFrame], batch: DataFrame, time: str) -> DataFrame:
+    """The part of a dated table, sorted by ``time``, that a batch can concern. ``read`` gives its wanted dates.
 
     The batch's span is divided into a fixed number of stretches, and of each only the times that it uses are
     read. So a message that is hours late does not bring in the hours in between. Valid event times span
@@ -122,6 +152,7 @@ def same_times(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
     """
     micros = F.unix_micros(time)
     dates, first, last = batch.agg(F.collect_set(utc_date(time)), F.min(micros), F.max(micros)).collect()[0]
+    stored = read(set(dates).__contains__)
     if not dates:
         return stored.limit(0)
     stretch = F.floor((micros - first) / ((last - first) // _STRETCHES + 1))

@@ -1,5 +1,8 @@
 """Live views that turn raw broker traffic into clean tables."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,6 @@ from stackwatch.operators.joins import prefilter
 from stackwatch.operators.messages import POINT_KEY, STATUS_KEY, decode, quarantined, statuses, valid_messages
 from stackwatch.schemas import ARRIVAL
 from stackwatch.sources.scratch import cached
-from stackwatch.sources.store import Layout
 from stackwatch.streaming.base import DatedView, DecodedView, LiveView, by_date, same_times
 
 
@@ -46,7 +48,7 @@ class SensorStore(DecodedView):
 
     def absorb(self, batch: DataFrame) -> None:
         with cached(batch):
-            self.table.upsert(batch.where(F.col("problem").isNull()).drop("problem", "topic", "payload"))
+            self.table.append(batch.where(F.col("problem").isNull()).drop("problem", "topic", "payload"))
             self.quarantine.absorb(quarantined(batch))
 
     def read(self) -> DataFrame:
@@ -74,7 +76,7 @@ class DistinctMessages(LiveView):
     """
 
     table_name = "messages"
-    layout = Layout(partition_by=("event_date",), sort_by=("event_time",))
+    layout = replace(by_date("topic", "payload", "event_time"), sort_by=("event_time",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         date = utc_date("event_time").alias("event_date")
@@ -85,7 +87,7 @@ class DistinctMessages(LiveView):
             self.table.append(batch.distinct())
             return
         with cached(batch.distinct()) as sent:
-            stored = same_times(self.table.read(), sent, "event_time")
+            stored = same_times(partial(self.table.read, superseded=True), sent, "event_time")
             known = prefilter(stored, ["topic", "event_time"], sent.select("topic", "event_time"))
             self.table.append(sent.join(known, ["topic", "payload"], "left_anti"))
 

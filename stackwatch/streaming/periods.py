@@ -1,13 +1,14 @@
 """Live views over event time: observation periods and silences, which late messages revise."""
 
 from abc import abstractmethod
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackwatch.functions.times import utc_date
+from stackwatch.functions.times import MICROS, utc_date
 from stackwatch.operators import silences
-from stackwatch.operators.joins import prefilter
+from stackwatch.operators.joins import lookup_join, prefilter
 from stackwatch.operators.messages import readings
 from stackwatch.operators.monitoring import (
     PERIOD_KEY,
@@ -17,7 +18,7 @@ from stackwatch.operators.monitoring import (
     period_statistics,
 )
 from stackwatch.schemas import UNIT
-from stackwatch.sources.scratch import cached
+from stackwatch.sources.scratch import cached, materialize, releasing_scratch
 from stackwatch.sources.store import Layout
 from stackwatch.streaming.base import DatedView, DecodedView, by_date, same_times
 
@@ -43,7 +44,7 @@ class _PeriodView(DatedView):
         with cached(first_deliveries(batch)) as fresh:
             delivered, keys = fresh, list(self.layout.keys)
             if self._log.exists():
-                logged, touched = same_times(self._log.read(), fresh, "window_start"), fresh.select(*keys).distinct()
+                logged, touched = same_times(self._log.read, fresh, "window_start"), fresh.select(*keys).distinct()
                 earlier = prefilter(logged, keys, touched).join(touched, keys, "left_semi")
                 delivered = first_deliveries(fresh.unionByName(earlier))
             super().absorb(self.summarize(delivered))
@@ -76,16 +77,21 @@ class PeriodSignatures(_PeriodView):
 class Dropouts(DecodedView):
     """Every spell in which a unit sent nothing for longer than the observation period.
 
-    Silences are laid out by the date of their end, and the ongoing ones under a date of their own. A batch reads
-    only those that end after its earliest message.
+    Silences that have ended are laid out by the date of their end, and a batch reads only those that end after its
+    earliest message. Each unit's ongoing one is kept apart.
     """
 
-    table_name = "silences"
-    layout = by_date(*silences.SILENCE_KEY)
+    table_name = "ongoing_silences"
+    layout = Layout(keys=UNIT)
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
+        self._ended = self.stored_table("silences", by_date(*silences.SILENCE_KEY))
 
     def select(self, decoded: DataFrame) -> DataFrame:
         return decoded.where(F.col("problem").isNull()).select(*UNIT, "event_time")
 
+    @releasing_scratch()
     def absorb(self, batch: DataFrame) -> None:
         with cached(silences.signs_of_life(batch)) as signs:
             known = None
@@ -94,17 +100,23 @@ class Dropouts(DecodedView):
                 if earliest is None:
                     return
                 known = self.ending_from(earliest)
-            changes = silences.cut_silences(signs, known)
-            self.table.upsert(changes.withColumn("event_date", utc_date(F.timestamp_micros("until"))))
+            changes, is_ongoing = materialize(silences.cut_silences(signs, known)), F.col("until") == silences.ENDLESS
+        self._ended.upsert(changes.where(~is_ongoing).withColumn("event_date", utc_date(F.timestamp_micros("until"))))
+        self.table.upsert(changes.where(is_ongoing))
 
     def read(self) -> DataFrame:
-        return silences.dropouts(self.table.read())
+        return silences.dropouts(self.ending_from(0))
 
     def ongoing(self) -> DataFrame:
         """The dropouts that have not ended, without reading those that have."""
-        return silences.dropouts(self.ending_from(silences.ENDLESS))
+        return silences.dropouts(self.table.read())
 
     def ending_from(self, micros: int) -> DataFrame:
-        """The stored silences that end at or after a Unix time in microseconds."""
-        first_date = utc_date(F.timestamp_micros(F.lit(micros)))
-        return self.table.read().where((F.col("event_date") >= first_date) & (F.col("until") >= micros))
+        """The stored silences that end at or after a Unix time in microseconds.
+
+        A batch stores the ongoing silences last. Any that end after those begin are of an unfinished batch.
+        """
+        ongoing, first_date = self.table.read(), datetime.fromtimestamp(micros // MICROS, UTC).date()
+        ended = self._ended.read(lambda day: day >= first_date).where(F.col("until") >= micros)
+        ended = lookup_join(ended, ongoing.select(*UNIT, F.col("since").alias("heard")), UNIT, spread_by=["until"])
+        return ongoing.unionByName(ended.where("until <= heard").select(*ongoing.columns))

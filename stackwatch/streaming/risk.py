@@ -69,12 +69,12 @@ class FailureRisk(DatedView):
 
     def _revised_rows(self, fresh: DataFrame, first_date: date, units: DataFrame) -> DataFrame:
         """The measurements of all instants in the periods that the ``fresh`` readings can change."""
-        is_recent = F.col("event_date") >= first_date
-        recent, older = self._period_ends.read().where(is_recent), self._day_ends.read().where(~is_recent)
+        recent = self._period_ends.read(lambda day: day >= first_date)
+        older = self._day_ends.read().where(F.col("event_date") < first_date)
         closing = materialize(recent.unionByName(older))
         changed = materialize(_changed_periods(fresh, closing, units))
         senders = changed.withColumn("el", F.explode(F.array("el", F.lit(WHOLE_PLANT)))).distinct()
-        logged = same_times(self._log.read(), changed, "period").join(senders, _UNIT_PERIOD, "left_semi")
+        logged = same_times(self._log.read, changed, "period").join(senders, _UNIT_PERIOD, "left_semi")
         rows = live_measurements(materialize(logged.unionByName(closing)), units)
         return rows.select("*", _period()).join(changed, _UNIT_PERIOD, "left_semi")
 

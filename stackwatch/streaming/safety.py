@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from stackwatch import schemas
 from stackwatch.functions.measurements import measurements_from_state
 from stackwatch.functions.rules import SafetyLimits
+from stackwatch.functions.times import utc_date
 from stackwatch.models.classifier import FailureModel
 from stackwatch.operators.commands import ignored_commands, route_commands
 from stackwatch.operators.lead_time import run_warnings
 from stackwatch.operators.trips import run_status
 from stackwatch.sources.store import Layout
 from stackwatch.sources.tables import read_parquet
-from stackwatch.streaming.base import LiveView
+from stackwatch.streaming.base import LiveView, by_date
 
 
 class TripLatch(LiveView):
@@ -43,7 +44,7 @@ class ActiveFaults(LiveView):
 
     def __init__(self, spark: SparkSession, store: str, units: str, catalog: str):
         super().__init__(spark, store)
-        self.ignored = self.stored_table("ignored_commands", Layout(keys=("command_id",)))
+        self.ignored = self.stored_table("ignored_commands", by_date("command_id"))
         last_wins = Layout(keys=("el", "fault"), precedence=schemas.COMMAND_ARRIVAL)
         self._last = self.stored_table("last_commands", last_wins)
         self._units, self._catalog = units, catalog
@@ -54,7 +55,7 @@ class ActiveFaults(LiveView):
     def absorb(self, batch: DataFrame) -> None:
         units = read_parquet(self.spark, self._units, schemas.PLANT_UNITS)
         catalog = read_parquet(self.spark, self._catalog, schemas.FAULT_CATALOG)
-        self.ignored.upsert(ignored_commands(batch, units, catalog))
+        self.ignored.upsert(ignored_commands(batch, units, catalog).withColumn("event_date", utc_date("received_at")))
         self._last.upsert(route_commands(batch, units, catalog))
         still_set = self._last.read().where("active")
         set_at = F.col("received_at").alias("set_at")

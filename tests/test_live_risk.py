@@ -89,6 +89,6 @@ def test_a_late_reading_rescores_only_the_periods_that_it_can_reach(spark, argum
     for number, messages in enumerate((history, [reading(1205, "water_flow", 0.2)])):
         file = write_parquet(tmp_path / str(number), delivered(messages, 10_000 * number), schemas.BROKER_MESSAGES)
         view.absorb(view.transform(spark.read.parquet(file)))
-    rewritten = records(spark.read.parquet(view.table.paths()[-1]), "event_time")
+    rewritten = records(spark.read.parquet(view.table.folder).where("_write = 1"), "event_time")
     assert [row["event_time"] for row in rewritten] == [at(time) for time in sorted([1205, *range(1200, 1440, 10)])]
     assert [row["event_time"] for row in rewritten if row["alarm"]] == [at(1205)]

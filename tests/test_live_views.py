@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -77,7 +76,7 @@ def test_a_view_is_empty_before_anything_lands(spark, tmp_path, view):
 def test_the_sensor_store_is_laid_out_by_date_and_keeps_bad_messages(spark, odd_data, tmp_path):
     store = ingest.SensorStore(spark, f"{tmp_path}/store")
     store.run(table_path(odd_data, MESSAGES), f"{tmp_path}/checkpoint")
-    (folder,) = store.table.paths()
+    folder = store.table.folder
     assert {"event_date=2025-06-04", "event_date=2025-06-05"} <= {path.name for path in Path(folder).iterdir()}
 
     replayed = store.run(table_path(odd_data, MESSAGES), f"{tmp_path}/another-checkpoint")
@@ -95,9 +94,25 @@ def test_a_late_sign_of_life_splits_its_silence_without_reading_older_ones(spark
     hear(*range(0, 240 * hour, hour))
     needed = view.ending_from((237 * hour + 2) * 10**6)
     assert needed.count() == 3
-    assert "PartitionFilters: [isnotnull(event_date" in needed._jdf.queryExecution().executedPlan().toString()
+    assert {Path(file).parent.name for file in needed.inputFiles() if "event_date" in file} == {"event_date=1970-01-10"}
 
     hear(237 * hour + 2, 238 * hour - 3, 239 * hour + 10)
     found = [(row["silent_from"], row["silent_seconds"]) for row in records(view.read(), "silent_from")]
     assert len(found) == 240
     assert found[-3:] == [(at(237 * hour + 2), 3595.0), (at(238 * hour), 3600.0), (at(239 * hour), 10.0)]
+
+
+def test_a_batch_of_silences_that_stopped_between_its_two_writes_can_be_repeated(spark, tmp_path, monkeypatch):
+    view = periods.Dropouts(spark, str(tmp_path))
+
+    def hear(*seconds: float) -> None:
+        signs = [{"plant": "north", "el": "EL1", "event_time": at(each)} for each in seconds]
+        view.absorb(small_table(spark, signs, "plant string, el string, event_time timestamp"))
+
+    hear(0, 100)
+    with monkeypatch.context() as patch:
+        patch.setattr(view.table, "upsert", lambda rows: None)
+        hear(50, 200, 300)
+    hear(50, 200, 300)
+    found = [(row["silent_from"], row["silent_seconds"]) for row in records(view.read(), "silent_from")]
+    assert found == [(at(0), 50.0), (at(50), 50.0), (at(100), 100.0), (at(200), 100.0)]

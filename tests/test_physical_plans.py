@@ -101,7 +101,7 @@ def test_a_payload_is_parsed_once_and_topics_are_filtered_in_the_scan(spark, sma
 def test_a_batch_reads_only_the_stored_dates_and_times_that_it_touches(spark, small_data, tmp_path):
     view = DistinctMessages(spark, f"{tmp_path}/store")
     batch = view.run(table_path(small_data, "broker_messages"), f"{tmp_path}/checkpoint").limit(1)
-    plan = plan_of(same_times(view.table.read(), batch, "event_time"))
+    plan = plan_of(same_times(view.table.read, batch, "event_time"))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ = 20", plan)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(event_time", plan)
 

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stackwatch.concurrency import in_parallel
+from stackwatch.plans.upkeep import archive_dates, compact_table, export_table
 from stackwatch.schemas import FAILURE_RUNS, MEASUREMENTS, STACK_STATES
 from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import checkpoint_root, materialize, releasing_scratch
-from stackwatch.sources.store import Layout, StoredTable, compact_table, export_table, read_saved, save_table
+from stackwatch.sources.store import DatedTable, Layout, StoredTable, read_saved, save_table
 from stackwatch.sources.tables import read_dataset, read_parquet, small_table
 from stackwatch.sources.text_lines import read_numbered_lines
 from stackwatch.sources.versions import RETENTION_SETTING
@@ -69,29 +70,44 @@ def test_many_upserts_equal_a_dictionary_and_stay_in_few_folders(spark, tmp_path
     assert records(spark.read.parquet(folder), "key") == final
 
 
-def test_settled_dates_read_as_plain_scans_and_readers_outlast_merges(spark, tmp_path):
-    table, expected = StoredTable(spark, tmp_path, by_date("key")), {}
-    for turn in range(30):
-        days = {1 + turn // 6, 1} if turn == 15 else {1 + turn // 6}
+def test_no_write_to_a_dated_table_touches_earlier_files_and_archives_are_plain(spark, tmp_path):
+    live, archive = tmp_path / "live", f"{tmp_path}/archive"
+    table, expected, n_written, files = DatedTable(spark, live, by_date("key")), {}, 0, set()
+    for turn in range(64):
+        days = {1 + turn // 8, 1} if turn == 30 else {1 + turn // 8}
         rows = [{"key": key, "event_date": date(2025, 6, day), "turn": turn} for day in days for key in (9, turn % 4)]
-        table.upsert(small_table(spark, rows, "key int, event_date date, turn int").coalesce(1))
+        with setting(spark, RETENTION_SETTING, "0"):
+            table.upsert(small_table(spark, rows, "key int, event_date date, turn int").coalesce(1))
         expected |= {(row["event_date"], row["key"]): row for row in rows}
+        before, files, n_written = files, set(live.rglob("*.parquet")), n_written + len(rows)
+        assert before < files and sorted(int(file.parent.name[-2:]) for file in files - before) == sorted(days)
         if turn == 6:
             early_reader, early_count = table.read(), len(expected)
-    assert records(read_saved(spark, tmp_path), "event_date", "key") == [expected[key] for key in sorted(expected)]
-    assert early_reader.count() == early_count and len(table.paths()) <= 14
-    for day in (1, 2, 3, 4):
-        settled = table.read().where(F.col("event_date") == date(2025, 6, day))
-        assert "Exchange" not in settled._jdf.queryExecution().executedPlan().toString()
+    final = [expected[key] for key in sorted(expected)]
+    assert records(read_saved(spark, live), "event_date", "key") == final
+    assert early_reader.count() == early_count and spark.read.parquet(str(live)).count() == n_written
 
-    export_table(spark, tmp_path, tmp_path / "exported")
+    assert archive_dates(spark, live, archive, before="2025-06-03").count() == 2
+    assert records(archive_dates(spark, live, archive, before="2025-06-04")) == [{"event_date": date(2025, 6, 3)}]
+    assert records(spark.read.parquet(archive), "event_date", "key") == final[:15]
+    export_table(spark, live, tmp_path / "exported")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/exported"), table.read())
 
 
+def test_rows_of_an_unsealed_write_do_not_show_and_its_repeat_doubles_nothing(spark, tmp_path):
+    table, first, second = DatedTable(spark, tmp_path, by_date("id")), spark.range(2), spark.range(1, 5)
+    first, second = (rows.withColumn("event_date", F.lit(date(2025, 6, 1))) for rows in (first, second))
+    table.upsert(first)
+    table.layout.write(second.withColumn("_write", F.lit(1).cast("long")), table.folder)
+    assert table.read().count() == 2
+    table.upsert(second)
+    assert table.read().count() == 5
+
+
 def test_a_late_message_does_not_bring_in_the_hours_in_between(spark):
     stored = spark.range(86_400).selectExpr("timestamp_seconds(id) AS at", "DATE '1970-01-01' AS event_date")
     batch = small_table(spark, [{"at": at(second)} for second in (100, 80_000, 80_009)], "at timestamp")
-    assert same_times(stored, batch, "at").count() == 11
+    assert same_times(lambda is_wanted: stored, batch, "at").count() == 11
 
 
 def test_a_missing_input_column_is_an_error_and_not_null(spark, tmp_path):
