@@ -62,8 +62,11 @@ class Scaling:
 
     def filled_array(self) -> Column:
         """The standardized features as one array, with the training mean, now 0, in place of nulls."""
-        filled = ", ".join(f"coalesce({formula}, 0D)" for formula in self._formulas())
-        return F.expr(f"array({filled})")
+        return F.expr(f"array({', '.join(self.filled_formulas())})")
+
+    def filled_formulas(self) -> list[str]:
+        """The elements of ``filled_array`` as SQL."""
+        return [f"coalesce({formula}, 0D)" for formula in self._formulas()]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         VersionedFolder(spark, folder).replace(asdict(self))

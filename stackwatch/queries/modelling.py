@@ -1,7 +1,13 @@
 """Queries that train failure models and put them to the test."""
 
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from stackwatch.concurrency import in_parallel
 from stackwatch.functions.labels import failure_label, raises_alarm
 from stackwatch.models import evaluation, experiments, stress
 from stackwatch.models.classifier import BOOSTED_TREES, FailureModel
@@ -34,9 +40,16 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the run-to-failure set, scored by a boosted model that was saved and loaded again."""
     data, folder = _failure_set(spark, data_dir), scratch_folder(spark)
     data.fit().save(spark, folder)
-    scored = FailureModel.load(spark, folder).score(data.rows)
-    predicted = raises_alarm().cast("int").alias("predicted")
-    return scored.select("run_id", "run_time", "split", failure_label().alias("label"), "pred_proba", predicted)
+    return _predictions(FailureModel.load(spark, folder).score(data.rows))
+
+
+def train_supplied_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the run-to-failure set, scored by a random forest that plain MLlib loaded with its scaling."""
+    folder, forest = scratch_folder(spark), RandomForestClassifier(numTrees=100, maxDepth=6, seed=42)
+    train = partial(training.train_supplied_classifier, spark, table_path(data_dir, "failure_runs"), forest, folder)
+    data, _ = in_parallel(spark, [partial(_failure_set, spark, data_dir), train])
+    scored = PipelineModel.load(f"{folder}/pipeline").transform(data.rows)
+    return _predictions(scored.withColumn("pred_proba", vector_to_array(scored["probability"])[1]))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +148,11 @@ def run_end_to_end_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.run_study(spark, *table_paths(data_dir, "stack_states", "fault_schedule"), scratch_folder(spark))
 
 
+def _predictions(scored: DataFrame) -> DataFrame:
+    predicted = raises_alarm().cast("int").alias("predicted")
+    return scored.select("run_id", "run_time", "split", failure_label().alias("label"), "pred_proba", predicted)
+
+
 def _failure_set(spark: SparkSession, data_dir: str) -> SplitDataset:
     return SplitDataset.of(read_table(spark, data_dir, "failure_runs"))
 

@@ -99,6 +99,11 @@ RESULTS = {
         f"n_rows positives {COUNTS}",
         "count_if(tp + fn = positives AND tp + fp + fn + tn = n_rows) = 3",
     ),
+    "train_supplied_classifier": (
+        "run_id run_time",
+        "split label pred_proba predicted",
+        "count_if(predicted = (pred_proba > 0.5)::INT) = count(*) AND corr(pred_proba, label) > 0.4",
+    ),
     "score_raw_states": (
         "run_id run_time",
         "null_inputs pred_proba predicted",
