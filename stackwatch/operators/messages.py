@@ -146,6 +146,22 @@ def last_payloads(messages: DataFrame) -> DataFrame:
     return topics.select("topic", "last.message_id", "last.received_at", "last.payload", "n_messages")
 
 
+def topic_deliveries(messages: DataFrame) -> DataFrame:
+    """Per topic, batch or stream: how many valid messages came, repeats included, and the last in its sequence."""
+    is_status = is_status_topic(F.col("topic"))
+    own_fields = {"sensor": ~is_status, "value": ~is_status, "status": is_status, "reason": is_status}
+    content = [F.when(applies, F.col(name)).alias(name) for name, applies in own_fields.items()]
+    last = F.max(F.struct("sequence_id", "event_time", *ARRIVAL, "el", *content)).alias("last")
+    topics = valid_messages(messages).groupBy("topic").agg(last, F.count("*").alias("n_messages"))
+    latest_values = [F.col("last")[name].alias(f"last_{name}") for name in ("sequence_id", "event_time", "value")]
+    return topics.select("topic", "last.el", "last.sensor", "n_messages", *latest_values, "last.status", "last.reason")
+
+
+def fingerprint() -> Column:
+    """What a message shares with its redeliveries, and with no other message."""
+    return F.unhex(F.sha2(F.concat_ws(" ", F.length("topic").cast("string"), "topic", "payload"), 256))
+
+
 def validate_envelopes(messages: DataFrame, fields: Mapping[str, JsonType] = ENVELOPE_FIELDS) -> DataFrame:
     """Each nested envelope with its payload and ``problems``; flattened if all its ``fields`` are right.
 
@@ -182,7 +198,16 @@ def encode_states(
     states: DataFrame, catalog: DataFrame, plant: str = "plant-A", limits: SafetyLimits = SafetyLimits()
 ) -> DataFrame:
     """Each distinct state as a unit would publish it: a message per known sensor value, and a status."""
-    ticks = run_series(states).running(_tick=row_count(), _reason=latest(limits.violation())).rows
+    return encode_ticks(state_ticks(states, limits), catalog, plant)
+
+
+def state_ticks(states: DataFrame, limits: SafetyLimits = SafetyLimits()) -> DataFrame:
+    """The distinct states of whole runs, with all that their messages need to know of the states before them."""
+    return run_series(states).running(_tick=row_count(), _reason=latest(limits.violation())).rows
+
+
+def encode_ticks(ticks: DataFrame, catalog: DataFrame, plant: str) -> DataFrame:
+    """The messages of ``state_ticks``, batch or stream."""
     values = {name: F.col(name) for name in UNIT_SENSORS}
     values.update({name: F.get("cell_voltages", index) for index, name in enumerate(CELLS)})
     values[STATUS_LEVEL] = F.lit(None).cast("double")

@@ -22,7 +22,7 @@ from stackwatch.functions.times import period_start
 from stackwatch.operators.alignment import last_per_sensor
 from stackwatch.operators.features import FRAME_SIZES
 from stackwatch.operators.joins import lookup_join
-from stackwatch.operators.messages import POINT_KEY
+from stackwatch.operators.messages import POINT_KEY, fingerprint
 from stackwatch.operators.relational import keep_first, keep_last
 from stackwatch.schemas import ARRIVAL, CELLS, LIVE_SENSORS, PLANT_SENSORS, UNIT, WHOLE_PLANT
 
@@ -79,11 +79,10 @@ def newest_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFram
 
 def period_readings(readings: DataFrame, seconds: float = OBSERVATION_SECONDS) -> DataFrame:
     """Readings cut down to what period summaries need. Redeliveries share their ``fingerprint``."""
-    message = F.concat_ws(" ", F.length("topic").cast("string"), "topic", "payload")
     return readings.select(
         *SENSOR_KEY,
         period_start("event_time", seconds).alias("window_start"),
-        F.unhex(F.sha2(message, 256)).alias("fingerprint"),
+        fingerprint().alias("fingerprint"),
         "event_time",
         "value",
         *ARRIVAL,

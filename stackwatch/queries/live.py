@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.sources.scratch import scratch_folder
-from stackwatch.sources.tables import table_path, table_paths
-from stackwatch.streaming import displays, ingest, periods, plant, safety
+from stackwatch.sources.tables import read_table, table_path, table_paths
+from stackwatch.streaming import displays, finals, ingest, periods, plant, replay, safety
 from stackwatch.streaming.base import LiveView
 
 
@@ -79,6 +79,31 @@ def run_plant_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return plant.run_plant_monitoring(spark, *inputs, scratch_folder(spark))
 
 
+def stream_outage_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alarm for each time that a unit, a plant or the whole fleet went unheard for over four seconds."""
+    return _replay_as_received(spark, data_dir, finals.OutageAlarms)
+
+
+def stream_final_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signatures of closed four-second periods, from the readings that came within ten seconds of their time."""
+    return _replay_as_received(spark, data_dir, finals.FaultAlerts)
+
+
+def stream_timely_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message that came within ten seconds of its time, once, from a state that does not grow."""
+    return _replay_as_received(spark, data_dir, finals.TimelyMessages)
+
+
+def stream_replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a running consumer received per topic while the recorded runs were published in two instalments."""
+    folder, inputs = scratch_folder(spark), table_paths(data_dir, "stack_states", "sensor_catalog")
+    return replay.replay_into(displays.TopicDeliveries(spark, f"{folder}/store"), *inputs, folder)
+
+
+def _replay_as_received(spark: SparkSession, data_dir: str, log: type[finals.FinalLog]) -> DataFrame:
+    return log(spark, scratch_folder(spark)).backfill(read_table(spark, data_dir, "broker_messages"))
+
+
 def _replay(spark: SparkSession, data_dir: str, view: type[LiveView], source: str, *lookups: str) -> DataFrame:
     folder = scratch_folder(spark)
     live = view(spark, f"{folder}/store", *table_paths(data_dir, *lookups))
