@@ -122,6 +122,11 @@ class Series:
     def rows(self) -> DataFrame:
         return self._without_copies()._rows.drop(_SLICE, _CONTINUES, _RESUMES, _IS_CUT)
 
+    def sliced(self, name: str) -> DataFrame:
+        """The rows, unshuffled and perhaps with copies, and the number of their slice: 0 in a series that is whole."""
+        number = F.when(F.col(_IS_CUT), F.col(_SLICE)).otherwise(0) if self._cuts else F.lit(0)
+        return self._rows.withColumn(name, number).drop(_SLICE, _CONTINUES, _RESUMES, _IS_CUT)
+
     def running(self, **folds: Fold) -> Series:
         """Add aggregates of the series up to and including each row."""
         return self.aggregate(running=folds, overall={})

@@ -1,12 +1,19 @@
 """Queries on recorded test runs: trips, labels, training sets, features and their quality."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stackwatch.concurrency import in_parallel
 from stackwatch.functions.labels import failure_label
 from stackwatch.functions.rules import SafetyLimits
 from stackwatch.operators import augment, features, labelling, production, quality, splits, trips
-from stackwatch.plans import datasets, exports, limits
-from stackwatch.sources.scratch import scratch_folder
+from stackwatch.operators.relational import union_all
+from stackwatch.plans import datasets, exports, limits, publishing
+from stackwatch.schemas import FAILURE_RUNS
+from stackwatch.sources.scratch import materialize, scratch_folder
 from stackwatch.sources.tables import read_table, read_tables, table_path, table_paths
 
 
@@ -81,6 +88,24 @@ def merge_failure_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.merge_failure_exports(spark, *inputs, scratch_folder(spark))
 
 
+def publish_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run as plain readers find it in a named table, Parquet and CSV, once corrections were published over it."""
+    output, name = scratch_folder(spark), f"failure_runs_{uuid.uuid4().hex}"
+    original = partial(publishing.publish_training_table, spark, table_path(data_dir, "failure_runs"), name, output)
+    try:
+        corrected, _ = in_parallel(spark, [partial(merge_failure_exports, spark, data_dir), original])
+        publishing.publish(materialize(corrected.select(*spark.table(name).columns)), name, output)
+        outlets = {
+            "table": spark.table(name),
+            "parquet": spark.read.parquet(f"{output}/parquet"),
+            "csv": spark.read.csv(f"{output}/csv", FAILURE_RUNS, header=True, escape='"', multiLine=True),
+        }
+        profiles = (quality.run_profiles(rows).select(F.lit(way).alias("outlet"), "*") for way, rows in outlets.items())
+        return materialize(union_all(profiles))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def fault_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fault types are spread over the rows and runs of the two training sets."""
     names = ("labelled_runs", "failure_runs")
