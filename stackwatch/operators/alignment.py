@@ -77,10 +77,14 @@ def attach_irradiance(readings: DataFrame, units: DataFrame) -> DataFrame:
 def last_known_inputs(readings: DataFrame, units: DataFrame) -> DataFrame:
     """The aligned rows of registered units, with the ``irradiance`` last known from the sensor that serves each."""
     aligned = Series.of(unit_instants(readings), UNIT, ["event_time"]).running(**carried_forward(UNIT_SENSORS))
+    return with_irradiance(materialize(aligned.join(units).rows), readings)
+
+
+def with_irradiance(served: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the last ``irradiance`` that each row's ``irradiance_sensor`` of its plant had reported by its time."""
     sunlight = readings.where((F.col("el") == WHOLE_PLANT) & F.col("value").isNotNull()).select(
         "plant", F.col("sensor").alias("irradiance_sensor"), "event_time", *ARRIVAL, F.col("value").alias("irradiance")
     )
-    served = materialize(aligned.join(units).rows)
     return asof_join(served, sunlight, ["plant", "irradiance_sensor"], "event_time", tiebreak=ARRIVAL)
 
 

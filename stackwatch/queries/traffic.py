@@ -1,13 +1,14 @@
 """Queries on logged broker traffic and fault commands."""
 
 import json
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.operators import alignment, broker_audit, commands
 from stackwatch.operators.messages import mentioning, readings, status_log
 from stackwatch.operators.signature_quality import evaluate_signatures
-from stackwatch.plans import broker
+from stackwatch.plans import broker, datasets
 from stackwatch.schemas import WHOLE_PLANT
 from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import scratch_folder
@@ -77,6 +78,12 @@ def label_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.label_readings(readings(_messages(spark, data_dir)), intervals, units)
 
 
+def build_live_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic of registered units as runs that end in a trip, with a row per second."""
+    inputs = table_paths(data_dir, "broker_messages", "fault_commands", "plant_units", "fault_catalog")
+    return datasets.build_live_training_set(spark, *inputs, scratch_folder(spark))
+
+
 def evaluate_fault_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signature's hits, misses, false alarms and detection delay against the commanded faults."""
     intervals, units = fault_active_intervals(spark, data_dir), read_table(spark, data_dir, "plant_units")
@@ -107,6 +114,15 @@ def validate_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.validate_with_schema(spark, table_path(data_dir, "broker_messages"), f"{folder}/schema.json", folder)
 
 
+def audit_sender_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plants break which rules of the schemas for readings and statuses, how often and how lately."""
+    folder = scratch_folder(spark)
+    for file in (resources.files("stackwatch.queries") / "sender_schemas").iterdir():
+        Location(spark, f"{folder}/{file.name}").create(file.read_bytes())
+    messages = table_path(data_dir, "broker_messages")
+    return broker.audit_sender_conformance(spark, messages, f"{folder}/index.json", folder)
+
+
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current sensor values after merging each day's messages into it."""
     return broker.merge_daily_deliveries(spark, table_path(data_dir, "broker_messages"), scratch_folder(spark))

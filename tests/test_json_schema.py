@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stackwatch import schemas
 from stackwatch.functions.json_schema import broken_rules
+from stackwatch.operators.conformance import TopicSchema, offending_messages
 from stackwatch.operators.messages import check_envelopes
-from stackwatch.plans.broker import validate_with_schema
+from stackwatch.plans.broker import audit_sender_conformance, validate_with_schema
+from stackwatch.queries import traffic
 from stackwatch.sources.store import read_saved
 from stackwatch.sources.tables import small_table
 from tests.building import at, delivered, records, write_parquet
@@ -60,7 +62,7 @@ def test_every_broken_rule_is_named_with_its_path(spark):
     assert {payload: sorted(" ".join(each.values()) for each in rules) for payload, rules in found.items()} == CASES
 
 
-@pytest.mark.parametrize("rule", [{"pattern": "a+"}, {"type": "text"}, {"additionalProperties": {}}, {"minimum": "1"}])
+@pytest.mark.parametrize("rule", [{"oneOf": [{}]}, {"type": "text"}, {"additionalProperties": {}}, {"minimum": "1"}])
 def test_a_rule_that_cannot_be_enforced_is_refused(spark, rule):
     with pytest.raises(ValueError, match=f"unsupported rule '{next(iter(rule))}'.* of tank.level"):
         broken_rules(F.col("payload"), {"properties": {"tank": {"properties": {"level": rule}}}})
@@ -75,3 +77,72 @@ def test_the_job_sets_invalid_messages_aside_and_needs_its_schema(spark, tmp_pat
     assert records(found) == [{"message_id": 1, "path": "name", "rule": "required"}]
     assert [row["payload"] for row in records(read_saved(spark, tmp_path / "valid"))] == ['{"name": "x"}']
     assert [row["payload"] for row in records(read_saved(spark, tmp_path / "quarantine"))] == ["{}"]
+
+
+CELLS = {
+    "$defs": {"volt/age": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 3}},
+    "definitions": {"row": {"items": {"$ref": "#/$defs/volt~1age"}, "minItems": 1, "maxItems": 2}},
+    "allOf": [{"properties": {"kind": {"const": "cells"}}}],
+    "properties": {
+        "rows": {"type": "array", "items": {"$ref": "#/definitions/row", "type": "array"}},
+        "tag": {"pattern": "^[a-z$]+$", "minLength": 2, "maxLength": 3},
+        "note": {"pattern": "o"},
+    },
+}
+CELL_CASES = {
+    '{"kind": "cells", "rows": [[1.5], [0.1, 2.9]], "tag": "a$", "note": "not anchored"}': [],
+    '{"kind": null}': ["kind const"],
+    '{"rows": [[], [1, 2, 1]]}': ["rows.0 minItems", "rows.1 maxItems"],
+    '{"rows": [[1], [0, 3]]}': ["rows.1.0 exclusiveMinimum", "rows.1.1 exclusiveMaximum"],
+    '{"rows": [null, ["1"]]}': ["rows.0 type", "rows.1.0 type"],
+    '{"rows": "[[0]]"}': ["rows type"],
+    '{"tag": "ab\\n"}': ["tag pattern"],
+    '{"tag": "𝄞"}': ["tag minLength", "tag pattern"],
+    '{"tag": "\\u0061bcd"}': ["tag maxLength"],
+    '{"tag": 7, "note": ["x"]}': [],
+    "[1]": [],
+    **dict.fromkeys((None, "7", '"text"', "[1] 2", "[1]]", "[1,]"), ["payload unreadable"]),
+}
+
+
+def test_references_lists_patterns_and_lengths(spark):
+    messages = small_table(spark, envelopes(CELL_CASES), schemas.BROKER_MESSAGES)
+    rules = [TopicSchema("other", {"required": ["x"]}, "sites/#", "status"), TopicSchema("cells", CELLS, "sites/+/+")]
+    found = {row["payload"]: row["broken_rules"] for row in records(offending_messages(messages, rules))}
+    named = {payload: sorted(" ".join(each.values()) for each in found.get(payload, [])) for payload in CELL_CASES}
+    assert named == CELL_CASES
+
+
+@pytest.mark.parametrize("reference", ["#/$defs/absent", "absent.json#/a", "#anchor", "https://example.org/a", "#"])
+def test_a_reference_that_cannot_be_followed_is_named(spark, tmp_path, reference):
+    messages = write_parquet(tmp_path / "messages.parquet", [], schemas.BROKER_MESSAGES)
+    (tmp_path / "index.json").write_text(json.dumps([{"name": "all", "schema": "all.json", "topic_filter": "#"}]))
+    with pytest.raises(FileNotFoundError, match="no schema file at .*all.json"):
+        audit_sender_conformance(spark, messages, f"{tmp_path}/index.json", tmp_path)
+    (tmp_path / "all.json").write_text(json.dumps({"items": {"$ref": reference}}))
+    with pytest.raises(ValueError) as refusal:
+        audit_sender_conformance(spark, messages, f"{tmp_path}/index.json", tmp_path)
+    assert f"reference {reference!r}" in str(refusal.value)
+
+
+def test_the_audit_counts_single_messages_and_lists_by_their_topic_s_schema(spark, tmp_path):
+    good = {"el": "EL1", "timestamp": 1.5, "sequence_id": 2.0, "sensor": "s", "value": 1}
+    sent = [
+        ("electrolyser/north/EL1/flow", good),
+        ("electrolyser/north/EL1/flow", [good | {"unit": "LPM"}, 7, good | {"el": "EL1\n", "sensor": ""}]),
+        ("electrolyser/north/status", good),
+        ("electrolyser/north/EL1/deep/status", good),
+        ("electrolyser/north", {}),
+    ]
+    messages = [
+        {"received_at": at(second), "topic": topic, "payload": json.dumps(payload)}
+        for second, (topic, payload) in enumerate(sent)
+    ]
+    write_parquet(tmp_path / "broker_messages.parquet", delivered(messages), schemas.BROKER_MESSAGES)
+    assert [tuple(row.values()) for row in records(traffic.audit_sender_conformance(spark, tmp_path), "path")] == [
+        ("north", "reading", "0.unit", "pattern", 1, at(1)),
+        ("north", "reading", "1", "type", 1, at(1)),
+        ("north", "reading", "2.el", "pattern", 1, at(1)),
+        ("north", "reading", "2.sensor", "minLength", 1, at(1)),
+        ("north", "status", "status", "required", 2, at(3)),
+    ]
