@@ -8,26 +8,34 @@ from functools import partial
 from typing import Any
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwatch.functions.rules import SafetyLimits
 from stackwatch.models.classifier import ModelSpec
-from stackwatch.plans import broker, datasets, exports, limits, study, training, validation
+from stackwatch.models.portable import classifier_from
+from stackwatch.plans import broker, datasets, deliveries, exports, limits, publishing, study, training, validation
 from stackwatch.queries.catalog import all_queries
+from stackwatch.plans.upkeep import archive_dates, compact_table, export_table
 from stackwatch.session import build_session
-from stackwatch.sources.store import compact_table, export_table, save_table
-from stackwatch.streaming import displays, ingest, periods, plant, risk, safety
+from stackwatch.sources.store import save_table
+from stackwatch.streaming import displays, finals, ingest, periods, plant, replay, risk, safety
 from stackwatch.streaming.base import LiveView
 
 JOBS = {
     "build-labelled-dataset": datasets.build_labelled_dataset,
     "build-run-to-failure-dataset": datasets.build_run_to_failure_dataset,
+    "build-live-training-set": datasets.build_live_training_set,
     "build-augmented-dataset": datasets.build_augmented_dataset,
     "rebuild-with-safety-limits": limits.rebuild_with_safety_limits,
     "build-feature-table": datasets.build_feature_table,
     "standardize-measurements": datasets.standardize_measurements,
     "load-failure-csv": exports.load_failure_csv,
     "merge-failure-exports": exports.merge_failure_exports,
+    "load-state-deliveries": deliveries.load_state_deliveries,
+    "stream-state-deliveries": deliveries.stream_state_deliveries,
+    "publish-training-table": publishing.publish_training_table,
+    "train-supplied-classifier": training.train_supplied_classifier,
     "train-early-predictor": training.train_early_predictor,
     "train-and-evaluate": training.train_and_evaluate,
     "score-dataset": training.score_dataset,
@@ -38,6 +46,8 @@ JOBS = {
     "run-validation-suite": validation.run_validation_suite,
     "run-study": study.run_study,
     "publish-state-messages": broker.publish_state_messages,
+    "stream-replay-runs": replay.publish_runs,
+    "audit-sender-conformance": broker.audit_sender_conformance,
     "validate-envelopes": broker.validate_envelopes,
     "validate-with-schema": broker.validate_with_schema,
     "verify-injected-faults": broker.verify_injected_faults,
@@ -47,6 +57,7 @@ JOBS = {
     "plant-overview": plant.plant_overview,
     "compact-table": compact_table,
     "export-table": export_table,
+    "archive-dates": archive_dates,
 }
 VIEWS = {
     "stream-sensor-store": ingest.SensorStore,
@@ -54,6 +65,7 @@ VIEWS = {
     "stream-quarantine": ingest.Quarantine,
     "stream-distinct-messages": ingest.DistinctMessages,
     "stream-last-payloads": displays.LastPayloads,
+    "stream-topic-deliveries": displays.TopicDeliveries,
     "stream-unit-dashboard": displays.UnitDashboard,
     "stream-cell-health": displays.CellHealth,
     "stream-rolling-features": displays.RollingFeatures,
@@ -64,6 +76,9 @@ VIEWS = {
     "stream-active-faults": safety.ActiveFaults,
     "stream-model-warnings": safety.ModelWarnings,
     "stream-failure-risk": risk.FailureRisk,
+    "stream-outage-alarms": finals.OutageAlarms,
+    "stream-final-fault-alerts": finals.FaultAlerts,
+    "stream-timely-messages": finals.TimelyMessages,
 }
 # A parameter of one of these types becomes an option for each of these fields.
 _OPTION_GROUPS = {
@@ -100,6 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--checkpoint", required=True, help="the folder for the state that a restart needs")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--interval", help="keep running, as in '10 seconds'; otherwise stop when drained")
+        if issubclass(view, finals.FinalLog):
+            command.add_argument("--ended", action="store_true", help="no more will land: issue what is still open")
         command.set_defaults(run=partial(_follow, view))
     query = _add_command(commands, "query", run_query)
     query.epilog = "\n".join(f"{name}: {inspect.getdoc(function)}" for name, function in all_queries().items())
@@ -139,6 +156,8 @@ def _add_command(commands: Any, name: str, target: Callable) -> argparse.Argumen
                 command.add_argument(_flag(setting), type=type(default), default=default, help=_SHOW_DEFAULT)
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.annotation is Estimator:
+            command.add_argument(flag, required=True, help="a class and settings: 'RandomForestClassifier numTrees=50'")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, required=True)
         else:
@@ -150,11 +169,13 @@ def _call(target: Callable, spark: SparkSession, options: argparse.Namespace) ->
     def value(parameter: inspect.Parameter) -> Any:
         if group := _OPTION_GROUPS.get(parameter.annotation):
             return parameter.annotation(**{setting: getattr(options, setting) for setting in group})
-        return getattr(options, parameter.name)
+        given = getattr(options, parameter.name)
+        return classifier_from(given) if parameter.annotation is Estimator else given
 
     return target(spark, **{parameter.name: value(parameter) for parameter in _parameters(target)})
 
 
-def _follow(view: type[LiveView], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _follow(view: type[LiveView | finals.FinalLog], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     live = _call(view, spark, options)
-    return live.run(options.source, options.checkpoint, options.files_per_batch, options.interval)
+    ending = {"ended": options.ended} if "ended" in options else {}
+    return live.run(options.source, options.checkpoint, options.files_per_batch, options.interval, **ending)
