@@ -64,6 +64,31 @@ _GNU_HEADER = """This {work} is free software: you can redistribute it and/or mo
 any later version."""
 _UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
+# The published texts of long licences, each also without its closing advice on how to apply it, and the BSD licence in
+# its first wording. Of each canonical text: its first four words, its number of words and its MD5.
+_FULL_TEXTS = (
+    ("Apache-2.0", "permissive", "apache license version 2", 1473, "8102bc32769919653314b12cc57739e8"),
+    ("Apache-2.0", "permissive", "apache license version 2", 1316, "b380250cd85565207b71045217b8950d"),
+    ("BSD-3-Clause", "permissive", "redistribution and use in", 195, "f6d25da95b1cc1b241f45c746ea5e9bc"),
+    ("Artistic-1.0-Perl", "share_alike", "artistic license preamble intent", 873, "39487a6b077d8f1c7726935a9eb1b30e"),
+    ("CC0-1.0", "public_domain", "creative commons legal code", 994, "584ed7f4dc32f91d7ed6174133dcad40"),
+    ("GFDL-1.2", "share_alike", "gnu free documentation license", 2951, "f4f085298a5e0031141e1feb796b1f0c"),
+    ("GFDL-1.3", "share_alike", "gnu free documentation license", 3330, "dcaa5843f6b9a6a5c9df62ab1ee0e08d"),
+    ("GPL-1.0", "share_alike", "gnu general public license", 1874, "dc2a979e7e2eb4b59674499efae2b3a2"),
+    ("GPL-1.0", "share_alike", "gnu general public license", 1483, "8ccae35feddeb269f4f02fba186b5afd"),
+    ("GPL-2.0", "share_alike", "gnu general public license", 2706, "dd844a1b37918faacaca42c163e748f1"),
+    ("GPL-2.0", "share_alike", "gnu general public license", 2274, "ddbfe2508c3f2a989ae01df7d0561093"),
+    ("GPL-3.0", "share_alike", "gnu general public license", 5123, "5214e7243271ec4c0b6fc6cd08dee99f"),
+    ("GPL-3.0", "share_alike", "gnu general public license", 4717, "2033d843571446d2cbf9ff4188a173ee"),
+    ("LGPL-2.0", "share_alike", "gnu library general public", 3746, "c0f0762568d0d5a5c3cca45869818578"),
+    ("LGPL-2.0", "share_alike", "gnu library general public", 3443, "5255f92975baa485c79cc18a0c418501"),
+    ("LGPL-2.1", "share_alike", "gnu lesser general public", 3904, "04ddab9705670664d2112bcb2cd1c1fe"),
+    ("LGPL-2.1", "share_alike", "gnu lesser general public", 3600, "e75413f0943da654633a9c50f3ed5193"),
+    ("LGPL-3.0", "share_alike", "gnu lesser general public", 1057, "155b3c5e924ca9f00c7092b459ab7906"),
+    ("MPL-1.1", "share_alike", "mozilla public license version", 3455, "2a49740dfc35fc9b868424c3eb759439"),
+    ("MPL-2.0", "share_alike", "mozilla public license version", 2225, "a4c06674ca8e64f4775239ec0b509f88"),
+)
+
 # Families of licences: the short name, the full name and the versions.
 _GNU = (
     ("GPL", "GNU General Public License", ("2.0", "3.0")),
@@ -120,3 +145,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
         for parts in (*product(openings, [licence, *names]), *product(["", *names], ["", *texts]))
     ]
     return small_table(spark, rows, "licence string, category string, text string")
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """``licence``, ``category``, ``head``, ``n_words`` and ``digest`` of the texts that are too long to list."""
+    rows = [dict(zip(("licence", "category", "head", "n_words", "digest"), entry)) for entry in _FULL_TEXTS]
+    return small_table(spark, rows, "licence string, category string, head string, n_words int, digest string")

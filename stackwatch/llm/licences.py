@@ -1,13 +1,14 @@
 """Recognising licences by the digest of their canonical wording, with Spark's built-in functions alone.
 
 Each whole text is looked up, and so is each of its paragraphs and lines, because prose carries its licence
-as a notice. Only digests meet the catalogue and only matches are shuffled; the texts never move.
+as a notice. Code carries it as a header of several paragraphs, so in texts that speak of licences or warranties,
+each run of words that begins like a known text and is as long is looked up too. Other texts never move.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.llm.licence_catalog import CATEGORIES, known_licences
+from stackwatch.llm.licence_catalog import CATEGORIES, known_digests, known_licences
 from stackwatch.llm.lookups import by_size
 from stackwatch.llm.plumbing import document_key, evaluated_once
 from stackwatch.sources.scratch import materialize
@@ -33,6 +34,9 @@ _EQUIVALENTS = {
     " a ": " ",
 }
 _RESERVED = "all rights reserved"
+_RESERVED_LICENCE = "LicenseRef-All-Rights-Reserved"
+# A text of so many words is the terms of a licence or a header that applies them, and no mere notice.
+_HEAD_WORDS, _MIN_TERMS_WORDS = 4, 25
 _MARGIN = r"(?m)^[^\p{L}\p{N}©(\n]*+"
 # A line that claims copyright has a sign, a colon or a year; a wrapped line of a licence that begins so has none.
 _CLAIM = r"(?:copyright\h*(?:\(c\)|©|:|\d{4})|©|\(c\)\h*\d{4})"
@@ -56,18 +60,21 @@ def scan_licences(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     """One row per input row: ``doc_id``, its sorted ``licences``, their strictest ``category``, and ``whole_text``.
 
     ``whole_text`` says that the document is nothing but a licence; its single lines then add nothing.
-    ``catalog`` has ``licence``, ``category`` and ``text``, and defaults to ``known_licences``; a category that is
+    ``catalog`` has ``licence``, ``category`` and ``text``, and defaults to the built-in one; a category that is
     not in ``CATEGORIES`` counts as the strictest. A text without a match, as any null or empty one, has no
     licences and a null category. Texts of any length are read whole. A licence that is only mentioned inside a
-    sentence is no match.
+    sentence is no match. "All rights reserved" does not count beside the terms or the header of a licence.
     """
-    known = _known_texts(known_licences(documents.sparkSession) if catalog is None else catalog)
+    spark = documents.sparkSession
+    known = _known_texts(known_licences(spark) if catalog is None else catalog)
+    known = materialize(known.unionByName(known_digests(spark), allowMissingColumns=True) if catalog is None else known)
     keyed = documents.select(document_key().alias("key"), "text")
     parts = F.concat(F.array("text"), F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), F.split("text", "\n"))
     units = keyed.select("key", F.posexplode(F.array_distinct(parts)).alias("position", "unit"))
     units = units.join(by_size(_possible_openings(known)), _opening(F.col("unit")) == F.col("opening"), "left_semi")
-    digests = units.select("key", "position", evaluated_once(F.md5(canonical_text(F.col("unit")))).alias("digest"))
-    is_whole, rank = F.col("position") == 0, F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    digest = evaluated_once(F.md5(canonical_text(F.col("unit")))).alias("digest")
+    digests = units.select("key", (F.col("position") == 0).alias("is_whole"), digest).union(_runs(keyed, known))
+    is_whole, rank = F.col("is_whole"), F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     strictness = F.coalesce(F.nullifzero(rank), F.lit(len(CATEGORIES) + 1))
 
     def verdict(counts: Column) -> Column:
@@ -75,7 +82,11 @@ def scan_licences(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
         strictest = F.max_by("category", F.when(counts, F.struct(strictness, "category"))).alias("category")
         return F.struct(licences, strictest, F.bool_or(is_whole).alias("whole_text"))
 
-    decided = F.when(F.bool_or(is_whole), verdict(is_whole)).otherwise(verdict(F.lit(True)))
+    decided = (
+        F.when(F.bool_or(is_whole), verdict(is_whole))
+        .when(F.max("n_words") >= _MIN_TERMS_WORDS, verdict(F.col("licence") != _RESERVED_LICENCE))
+        .otherwise(verdict(F.lit(True)))
+    )
     found = digests.join(by_size(known), "digest").groupBy("key").agg(decided.alias("verdict"))
     return keyed.join(found, "key", "left").select(
         "key.doc_id",
@@ -89,7 +100,26 @@ def _known_texts(catalog: DataFrame) -> DataFrame:
     canonical = catalog.select("licence", "category", evaluated_once(canonical_text(F.col("text"))).alias("text"))
     usable = canonical.where("licence IS NOT NULL AND text != ''")
     digest, opening = F.md5("text").alias("digest"), _opening(F.col("text")).alias("opening")
-    return materialize(usable.select("licence", "category", digest, opening).distinct())
+    shape = F.substring_index("text", " ", _HEAD_WORDS).alias("head"), F.size(F.split("text", " ")).alias("n_words")
+    return usable.select("licence", "category", digest, opening, *shape).distinct()
+
+
+def _runs(keyed: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``key``, ``is_whole`` and ``digest`` of each run of canonical words that could be the terms of a licence."""
+    speaking = keyed.where(F.col("text").rlike("(?i)licen[cs]|warrant"))
+    worded = speaking.select("key", evaluated_once(F.split(canonical_text(F.col("text")), " ")).alias("words"))
+    worded = materialize(worded.where(F.size("words") >= _MIN_TERMS_WORDS).dropDuplicates(["key"]))
+    heads = F.transform("words", lambda _, at: F.array_join(F.slice("words", at + 1, _HEAD_WORDS), " "))
+    shapes = materialize(known.where(F.col("n_words") >= _MIN_TERMS_WORDS).select("head", "n_words").distinct())
+    starts = worded.select("key", F.posexplode(heads).alias("start", "head")).join(by_size(shapes), "head")
+    runs = worded.join(starts.groupBy("key").agg(F.collect_list(F.struct("start", "n_words")).alias("runs")), "key")
+
+    def looked_up(run: Column) -> Column:
+        is_whole = (run["start"] == 0) & (run["n_words"] == F.size("words"))
+        digest = F.md5(F.array_join(F.slice("words", run["start"] + 1, run["n_words"]), " "))
+        return F.struct(is_whole.alias("is_whole"), digest.alias("digest"))
+
+    return runs.select("key", F.inline(F.transform("runs", looked_up)))
 
 
 def _opening(text: Column) -> Column:

@@ -2,6 +2,10 @@
 
 import re
 import textwrap
+from importlib import metadata
+from pathlib import Path
+
+import pytest
 
 from stackwatch.llm.licence_catalog import known_licences
 from stackwatch.llm.licences import scan_licences
@@ -9,6 +13,11 @@ from stackwatch.llm.queries import document_licences, read_documents
 from tests.building import records
 from tests.llm.corpora import documents_of, without_broadcasts
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+SYSTEM_NAMES |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+SYSTEM_NAMES |= {"BSD": "BSD-3-Clause", "Artistic": "Artistic-1.0-Perl"}
+
 
 def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     catalog = records(known_licences(spark))
@@ -38,6 +47,22 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     assert [(row["licences"], row["category"], row["whole_text"]) for row in found] == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no licence texts")
+def test_published_texts_match_whole_and_as_headers_above_code(spark):
+    published = {licence: (SYSTEM_LICENCES / name).read_text() for name, licence in SYSTEM_NAMES.items()}
+    published["MIT"] = next(file for file in metadata.files("pytest") if file.name == "LICENSE").read_text()
+    headers = {licence: published[licence] for licence in ("MIT", "BSD-3-Clause")}
+    headers["Apache-2.0"] = "Copyright 2020 Acme. All rights reserved." + published["Apache-2.0"].split("owner]")[-1]
+    files = [f"#!/bin/sh\n{textwrap.indent(text, '# ', bool)}\nimport os\n" for text in headers.values()]
+    changed = published["Apache-2.0"].replace("irrevocable", "revocable").split("APPENDIX")[0]
+
+    found = records(scan_licences(documents_of(spark, enumerate([*published.values(), *files, changed]))), "doc_id")
+    whole, above_code = found[: len(published)], found[len(published) : -1]
+    assert [(row["licences"], row["whole_text"]) for row in whole] == [([licence], True) for licence in published]
+    assert [tuple(row.values())[1:] for row in above_code] == [([licence], "permissive", False) for licence in headers]
+    assert found[-1]["licences"] == []
+
+
 def test_an_own_catalogue_that_is_too_large_to_broadcast(spark):
     catalog = spark.createDataFrame([("House", "internal", "For our eyes.")], ["licence", "category", "text"])
     with without_broadcasts(spark):
