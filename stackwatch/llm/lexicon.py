@@ -7,7 +7,7 @@ from bisect import bisect_right
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, islice, product
+from itertools import accumulate
 
 import ahocorasick
 
@@ -16,7 +16,6 @@ _HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁԛԝһӏαβεζηικμ
 # Digits and signs that are written in place of letters.
 _STAND_INS = str.maketrans("0134578$@!", "oieastbsai")
 _STAND_IN_RUN = re.compile("[0-9$@!]+")
-_MAX_SPELLINGS = 16
 _SHORT_TEXT_WORDS, _LENGTH_EXPONENT = 100, 0.75
 
 
@@ -82,9 +81,11 @@ class Lexicon:
         if not self.weights:
             return []
         found, excused = [], []
-        for last, entries in self._automaton.iter(f" {folded} "):
-            for reach, length, term in entries:
-                (found if term else excused).append((last - reach, last - reach + length, term))
+        for last, entries in self._automaton.iter(f" {folded} ".replace("l", "i")):
+            for reach, length, dotted, term in entries:
+                start = last - reach
+                if not dotted or all(folded[start + at] == "i" for at in dotted):
+                    (found if term else excused).append((start, start + length, term))
         excused.sort()
         starts = [start for start, _, _ in excused]
         excused_to = [-1, *accumulate((end for _, end, _ in excused), max)]
@@ -92,12 +93,12 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """A 1 is folded to i, but also stands for l. So l matches as i, and a phrase's own i is checked afterwards."""
         automaton = ahocorasick.Automaton()
         for phrase, term in [*zip(self.weights, self.weights), *((phrase, "") for phrase in self.exceptions)]:
-            # A 1 is folded to i, but it also stands for l.
-            spellings = product(*["li" if letter == "l" else letter for letter in fold(phrase)])
-            for spelling in map("".join, islice(spellings, _MAX_SPELLINGS)):
-                pattern = f" {spelling}" if phrase.endswith("*") else f" {spelling} "
-                automaton.add_word(pattern, [*automaton.get(pattern, []), (len(pattern) - 1, len(spelling), term)])
+            spelling = fold(phrase)
+            pattern = (f" {spelling}" if phrase.endswith("*") else f" {spelling} ").replace("l", "i")
+            dotted = tuple(at for at, letter in enumerate(spelling) if letter == "i")
+            automaton.add_word(pattern, (*automaton.get(pattern, ()), (len(pattern) - 1, len(spelling), dotted, term)))
         automaton.make_automaton()
         return automaton

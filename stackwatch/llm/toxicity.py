@@ -65,19 +65,17 @@ def _each_text(documents: DataFrame, compute: Callable[[str], object], ddl: str)
     return over_texts(documents.sparkSession, on_slice, F.col("text"), ddl)
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 5_000, max_terms: int = 10_000
-) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, max_per_class: int = 5_000) -> Lexicon:
     """Learn words, stems, weights and exception phrases from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     It fits on at most ``max_per_class`` documents of each class, picked by a hash of their ids. Only their
-    counts of the ``max_terms`` most telling candidates are collected. Null ids and labels are ignored,
+    counts of the terms that lean to toxic ones are collected. Null ids and labels are ignored,
     copies of a text count once, and toxic wins where labels disagree. Without both classes nothing is learned.
     """
     with workspace(documents.sparkSession):
         sample = materialize(_labelled_sample(documents, labels, max_per_class))
-        candidates = Lexicon(dict.fromkeys(_telling_terms(sample, max_terms), 1.0))
-        excusing = _innocent_phrases(sample, candidates, max_terms)
+        candidates = Lexicon(dict.fromkeys(_telling_terms(sample), 1.0))
+        excusing = _innocent_phrases(sample, candidates)
         candidates = Lexicon(candidates.weights, sorted({phrase for _, phrase in excusing}))
         weights, background = _fit(_term_counts(sample, candidates, 2 * max_per_class))
     return Lexicon(weights, sorted({phrase for term, phrase in excusing if term in weights}), background)
@@ -93,8 +91,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_per_class: int
     return distinct.select(_each_text(documents, fold, "string").alias("text"), "toxic")
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that are most clearly commoner in toxic documents than in clean ones."""
+def _telling_terms(sample: DataFrame) -> list[str]:
+    """The words and stems that are clearly commoner in toxic documents than in clean ones."""
     by_class = [F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")]
     n_toxic, n_clean = sample.agg(*by_class).first()
     if not (n_toxic and n_clean):
@@ -107,10 +105,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     terms = sample.select("toxic", F.explode(_each_text(sample, terms_of, "array<string>")).alias("term"))
     lift = (F.col("in_toxic") / n_toxic) / ((F.col("in_clean") + 1) / (n_clean + 1))
     telling = terms.groupBy("term").agg(*by_class).where((F.col("in_toxic") > 1) & (lift >= _MIN_LIFT))
-    return [row.term for row in telling.orderBy(-F.col("in_toxic") * F.log(lift), "term").take(max_terms)]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
-def _innocent_phrases(sample: DataFrame, candidates: Lexicon, most: int) -> list[tuple[str, str]]:
+def _innocent_phrases(sample: DataFrame, candidates: Lexicon) -> list[tuple[str, str]]:
     """Terms, each with a whole word or pair of words around it that several clean documents use and no toxic one."""
 
     def surroundings(text: str) -> list[tuple[str, str]]:
@@ -125,7 +123,7 @@ def _innocent_phrases(sample: DataFrame, candidates: Lexicon, most: int) -> list
     counted = sample.select("toxic", F.inline(found)).groupBy("term", "phrase")
     counted = counted.agg(F.count("*").alias("documents"), F.bool_or("toxic").alias("toxic"))
     innocent = counted.where((F.col("documents") >= _MIN_EXCEPTION_DOCUMENTS) & ~F.col("toxic"))
-    return [(row.term, row.phrase) for row in innocent.orderBy(F.desc("documents"), "term", "phrase").take(most)]
+    return [(row.term, row.phrase) for row in innocent.collect()]
 
 
 def _term_counts(sample: DataFrame, candidates: Lexicon, most: int) -> list[dict]:

@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+import re
 import zlib
 
 import pytest
@@ -38,6 +39,23 @@ def test_terms_match_whole_words_or_stems_outside_exceptions(text, terms):
     assert [term for _, _, term in LEXICON.matches(fold(text))] == terms
 
 
+def test_matches_are_those_of_one_pattern_per_phrase_in_every_spelling():
+    lexicon = Lexicon(dict.fromkeys(["silly little fool", "ill*", "lil", "i"], 1.0), ["ill will", "lil illi*"])
+
+    def extents(phrase: str, text: str) -> list[tuple[int, int]]:
+        pattern = phrase.rstrip("*").replace("l", "[li]") + ("" if phrase.endswith("*") else r"\b")
+        return [match.span(1) for match in re.finditer(rf"\b(?=({pattern}))", text)]
+
+    draw, phrases = random.Random(5), ["silly little fool", "ill", "will", "illicit", "lil", "lll", "i", "l"]
+    for _ in range(500):
+        written = " ".join(draw.choices(phrases, k=6))
+        text = fold("".join(draw.choice([letter] * 3 + ["1"]) if letter in "li" else letter for letter in written))
+        excused = [extent for phrase in lexicon.exceptions for extent in extents(phrase, text)]
+        found = [(*extent, term) for term in lexicon.weights for extent in extents(term, text)]
+        expected = [match for match in found if not any(low <= match[0] and match[1] <= high for low, high in excused)]
+        assert sorted(lexicon.matches(text)) == sorted(expected)
+
+
 def test_scores_follow_the_density_of_matches_in_the_whole_text(spark):
     filler = "word " * 200_000
     texts = ["you idiot", filler + "idiot", filler + "idiot " * 3000, "trash can", "", None]
