@@ -16,7 +16,6 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from stackwatch.llm.batches import (
 from stackwatch.llm.plumbing import evaluated_once, plain_text, prepare_workers, unused_name, without_spans
 from stackwatch.llm.suffix_automaton import ItemAutomaton
 from stackwatch.llm.window_filter import WindowFilter
+from stackwatch.sources.arrow_files import arrow_location
 from stackwatch.sources.files import Location, file_writer
 from stackwatch.sources.scratch import materialize, scratch_folder
 
@@ -145,7 +145,7 @@ def _stored_automata(items: DataFrame, n_parts: int, limits: OverlapLimits) -> l
 
 @lru_cache(maxsize=1)
 def _loaded(folder: str) -> ItemAutomaton:
-    files, path = FileSystem.from_uri(folder)
+    files, path = arrow_location(folder)
     return pickle.loads(pq.read_table(path, filesystem=files)["automaton"][0].as_py())
 
 

@@ -21,7 +21,6 @@ from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from stackwatch.llm.batches import grouped, slices
 from stackwatch.llm.plumbing import plain_text, prepare_workers, shuffle_partitions
 from stackwatch.llm.tokenizing import encoder_for
+from stackwatch.sources.arrow_files import arrow_location
 from stackwatch.sources.files import Location
 from stackwatch.sources.tables import small_table
 
@@ -56,6 +56,8 @@ def write_token_files(
     target, manifest = Location(spark, folder).uri.rstrip("/"), Location(spark, f"{folder}/{_MANIFEST}")
     if manifest.exists():
         raise FileExistsError(f"{folder} already holds token files")
+    # A folder that tasks could not open fails here, before anything is encoded.
+    arrow_location(target)
     prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
@@ -116,7 +118,7 @@ def _sequences(ids: np.ndarray, listed: pa.Table, written: int, length: int) ->
 
 def _write_file(folder: str, number: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     name = f"tokens-{number:06d}-{uuid.uuid4().hex[:12]}.arrows"
-    files, path = FileSystem.from_uri(folder)
+    files, path = arrow_location(folder)
     files.create_dir(path)
     counts = {"n_sequences": 0, "n_tokens": 0, "n_documents": 0}
     with files.open_output_stream(f"{path}/{name}") as stream, pa.ipc.new_stream(stream, schema) as writer:
@@ -132,7 +134,7 @@ def _read_file(uri: str) -> pa.RecordBatchReader:
     """The batches of a file: mapped into memory if it is local, and streamed if not."""
     if (address := urlsplit(uri)).scheme in ("", "file"):
         return pa.ipc.open_stream(pa.memory_map(unquote(address.path)))
-    files, path = FileSystem.from_uri(uri)
+    files, path = arrow_location(uri)
     return pa.ipc.open_stream(files.open_input_stream(path))
 
 
@@ -147,7 +149,7 @@ class TokenFiles:
 
     @classmethod
     def open(cls, folder: str) -> "TokenFiles":
-        files, path = FileSystem.from_uri(folder)
+        files, path = arrow_location(folder)
         with files.open_input_stream(f"{path}/{_MANIFEST}") as stream:
             return cls(folder, **json.loads(stream.read()))
 
