@@ -6,9 +6,9 @@ corpus to have that anchor. Both depend on the window's bytes alone. Windows who
 cannot repeat and stay behind. The others go to the shard of their home, in long stretches, since neighbours mostly
 share one. There the suffixes are sorted, and those with a common prefix of a whole window are the repeats.
 
-A home that is too popular for one shard is dealt over several, each of which removes what it can. What they leave
-goes round once more, with whole windows as anchors. Then each window equals one in its home, so every shard of a
-home only needs a copy of that home, and the result is exact unless two 64-bit hashes collide there.
+Anchors and homes that are too popular for one shard are dealt over several, each of which removes what it can. What
+they leave goes round once more, with whole windows as anchors. Then each window equals one in its home, so every
+shard of a home only needs a copy of that home, and the result is exact unless two 64-bit hashes collide there.
 """
 
 import math
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.llm.batches import map_batches, offsets_of, places_in_runs, row_slices, run_starts, scramble
+from stackwatch.llm.batches import map_batches, offsets_of, places_in_runs, ranges, row_slices, run_starts, scramble
 from stackwatch.llm.buckets import PACKETS, Packing, bucket_count, each_bucket, entries_of, in_lots
-from stackwatch.llm.lookups import attach, by_size
+from stackwatch.llm.lookups import attach, by_size, join_spread
 from stackwatch.llm.plumbing import bound_once, document_key, unused_name, workspace
 from stackwatch.llm.suffix_array import common_prefixes, suffix_array
 from stackwatch.sources.scratch import materialize
@@ -32,17 +32,17 @@ MIN_BYTES = 50
 
 _PIECE_WINDOWS, _WORD_BYTES = 2**14, 8
 _HASHED_BYTES, _LOT_ANCHORS = 2**17, 10**6
-# An anchor that so many pieces of one lot have is crowded. All crowded anchors share one home, which no piece is.
-_CROWD, _COMMON_HOME = 8, 0
-_SORTING_BYTES_PER_BYTE, _MIN_SHARD_BYTES = 16, 2**15
+# An anchor that so many pieces of one lot have is crowded. It stands for its own home.
+_CROWD = 8
+_SORTING_BYTES_PER_BYTE, _MIN_SHARD_BYTES = 48, 2**15
 _LAST_RANK = 2**63 - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The windows from ``start`` until ``end`` of a piece, which is known by the rank of its document and a hash.
 _PLACE = [("rank", "i8"), ("piece", "i4"), ("start", "u2"), ("end", "u2")]
 _ANCHOR = np.dtype([("anchor", "u8"), ("is_crowded", "?"), *_PLACE])
-_ROUTE = np.dtype([("home", "i8"), *_PLACE])
-_ROUTES = "rank long, piece int, start int, end int, home long, is_home boolean"
+_ROUTE = np.dtype([("home", "i8"), ("is_crowded", "?"), *_PLACE])
+_ROUTES = "rank long, piece int, start int, end int, home long, is_home boolean, is_crowded boolean"
 _KEY = "struct<unnamed: boolean, doc_id: long, variant: long>"
 _OUTCOMES = f"key {_KEY}, start int, end int, undecided binary"
 
@@ -139,16 +139,15 @@ class _Search:
 
     @property
     def anchor_bytes(self) -> int:
-        return self.window_bytes if self.is_last else max(_WORD_BYTES, self.window_bytes // 2)
+        return self.window_bytes if self.is_last else max(_WORD_BYTES, 3 * self.window_bytes // 5)
 
     def run(self, pieces: DataFrame) -> DataFrame:
         """Ranges of bytes that are repeated, and others with their ``undecided`` bytes that may yet be."""
         rank, piece = F.coalesce("key.doc_id", F.lit(_LAST_RANK)), F.hash("key.variant", "offset", F.length("data"))
         pieces = pieces.withColumns({"rank": rank, "piece": piece})
         data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + self.window_bytes - 1)
-        stretches = pieces.join(by_size(self._routes(pieces)), ["rank", "piece"]).select(
-            "key", "rank", (F.col("offset") + F.col("start")).alias("offset"), data.alias("data"), "home", "is_home"
-        )
+        routed = pieces.join(by_size(self._routes(pieces)), ["rank", "piece"]).drop("piece")
+        stretches = routed.withColumns({"offset": F.col("offset") + F.col("start"), "data": data}).drop("start", "end")
         return materialize(each_bucket(_in_shards(materialize(stretches)), self._sort_shard, _OUTCOMES))
 
     def _routes(self, pieces: DataFrame) -> DataFrame:
@@ -160,8 +159,7 @@ class _Search:
         def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             found = (self._anchors(rows) for batch in batches for rows in row_slices(batch, "data", _HASHED_BYTES))
             for lot in in_lots(found, _LOT_ANCHORS):
-                anchors = _thinned(lot, math.inf if self.is_last else _CROWD)
-                yield by_anchor.pack(anchors, anchors["anchor"])
+                yield by_anchor.pack(*_thinned(lot, math.inf if self.is_last else _CROWD))
 
         def send_homes(anchors: np.ndarray) -> Iterator[dict]:
             routes = _with_homes(anchors)
@@ -194,23 +192,37 @@ class _Search:
         return entries_of(_ANCHOR, anchor=least[starts], start=starts - base, end=ends - base, **names)
 
     def _sort_shard(self, stretches: pa.RecordBatch) -> Iterator[dict]:
-        """Of each run of suffixes that share a whole window, those of all but the first document are repeats."""
-        text, bounds = _concatenated(stretches["data"])
-        lengths, size = np.diff(bounds), self.window_bytes
-        is_window = places_in_runs(lengths) <= np.repeat(lengths - size, lengths)
-        order = suffix_array(text, size)
-        firsts = np.flatnonzero(common_prefixes(text, order, size) < size)
-        ranks = np.where(is_window, np.repeat(stretches["rank"].to_numpy(), lengths), _LAST_RANK)[order]
-        is_repeat = np.empty(len(text), bool)
-        is_repeat[order] = ranks > np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(text)))
-        is_split = np.repeat(stretches["is_split"].to_numpy(zero_copy_only=False), lengths)
-        for marked, is_decided in ((is_repeat, True), (~is_repeat & is_split & (not self.is_last), False)):
+        """The ranges that earlier documents in the shard have too, and the rest if other shards may yet have it."""
+        lengths, ranks = pc.binary_length(stretches["data"]).to_numpy(), stretches["rank"].to_numpy()
+        bounds, is_window = offsets_of(lengths), self._starts_window(lengths)
+        is_repeat = self._earliest_holders(stretches["data"], ranks) < np.repeat(ranks, lengths)
+        is_open = np.repeat(stretches["is_split"].to_numpy(zero_copy_only=False) & (not self.is_last), lengths)
+        for marked, is_decided in ((is_repeat, True), (~is_repeat & is_open, False)):
             starts, ends = np.flatnonzero(np.diff(marked & is_window, prepend=False)).reshape(-1, 2).T
-            ends, owners = ends + size - 1, np.searchsorted(bounds, starts, "right") - 1
-            shifts = stretches["offset"].to_numpy()[owners] - bounds[owners]
-            content = [None if is_decided else text[start:end].tobytes() for start, end in zip(starts, ends)]
-            keys = stretches["key"].take(owners)
-            yield {"key": keys, "start": starts + shifts, "end": ends + shifts, "undecided": content}
+            ends, owners = ends + self.window_bytes - 1, np.searchsorted(bounds, starts, "right") - 1
+            starts, ends, offsets = starts - bounds[owners], ends - bounds[owners], stretches["offset"].to_numpy()
+            extents = zip(owners.tolist(), starts.tolist(), ends.tolist())
+            content = [None if is_decided else stretches["data"][at].as_py()[start:end] for at, start, end in extents]
+            found = {"key": stretches["key"].take(owners), "undecided": content}
+            yield {**found, "start": starts + offsets[owners], "end": ends + offsets[owners]}
+
+    def _earliest_holders(self, data: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """For each byte of some stretches, the least rank among the suffixes that begin with the same window.
+
+        These are neighbours in the suffix array. Identical stretches share their suffixes there.
+        """
+        coded = data.dictionary_encode()
+        (text, bounds), codes = _concatenated(coded.dictionary), coded.indices.to_numpy()
+        lengths, first_ranks = np.diff(bounds), np.full(len(coded.dictionary), _LAST_RANK)
+        np.minimum.at(first_ranks, codes, ranks)
+        order = suffix_array(text, self.window_bytes)
+        firsts = np.flatnonzero(common_prefixes(text, order, self.window_bytes) < self.window_bytes)
+        holders = np.where(self._starts_window(lengths), np.repeat(first_ranks, lengths), _LAST_RANK)
+        holders[order] = np.repeat(np.minimum.reduceat(holders[order], firsts), np.diff(firsts, append=len(text)))
+        return holders.take(ranges(bounds[codes], lengths[codes]))
+
+    def _starts_window(self, lengths: np.ndarray) -> np.ndarray:
+        return places_in_runs(lengths) <= np.repeat(lengths - self.window_bytes, lengths)
 
 
 def _concatenated(data: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -221,50 +233,63 @@ def _piece_names(places: np.ndarray) -> np.ndarray:
     return (scramble(places["rank"]) + places["piece"].astype(np.uint64)).view(np.int64)
 
 
-def _thinned(anchors: np.ndarray, crowd: float) -> np.ndarray:
-    """Keep a frequent anchor from filling one bucket.
+def _thinned(anchors: np.ndarray, crowd: float) -> tuple[np.ndarray, np.ndarray]:
+    """The entries to send, and keys for them that keep a frequent anchor from filling one bucket.
 
-    A piece sends it once, for all windows from the first with it to the last. Of a crowd of pieces, one reports it
-    as crowded; the others know their home already, and take their own name as a way through the shuffle.
+    A piece sends an anchor once, for all windows from the first with it to the last. Of a crowd of pieces, one
+    reports it as crowded. The others know as much already, and may pass through any bucket.
     """
-    order = np.argsort(anchors["anchor"], kind="stable")
-    values, names = anchors["anchor"][order], _piece_names(anchors).view(np.uint64)[order]
-    sent = run_starts(values + names)
-    anchors["start"][order[sent]] = np.minimum.reduceat(anchors["start"][order], sent)
-    anchors["end"][order[sent]] = np.maximum.reduceat(anchors["end"][order], sent)
-    holders = np.diff(run_starts(values[sent]), append=len(sent))
-    is_crowded = np.repeat(holders >= crowd, holders)
-    passing = sent[is_crowded & (places_in_runs(holders) > 0)]
-    anchors["is_crowded"][order[sent]], anchors["anchor"][order[passing]] = is_crowded, names[passing]
-    return anchors.take(np.sort(order[sent]))
+    order = np.argsort(anchors["anchor"])
+    is_tied = np.diff(anchors["anchor"][order]) == 0
+    tied = np.sort(order[np.r_[False, is_tied] | np.r_[is_tied, False]])
+    tied = tied[np.argsort(anchors["anchor"][tied], kind="stable")]
+    repeats, keys, is_sent = anchors.take(tied), anchors["anchor"].copy(), np.ones(len(anchors), bool)
+    names = _piece_names(repeats).view(np.uint64)
+    firsts = run_starts(repeats["anchor"] + names)
+    sent, holders = tied[firsts], np.diff(run_starts(repeats["anchor"][firsts]), append=len(firsts))
+    is_sent[tied], is_sent[sent] = False, True
+    anchors["start"][sent] = np.minimum.reduceat(repeats["start"], firsts)
+    anchors["end"][sent] = np.maximum.reduceat(repeats["end"], firsts)
+    anchors["is_crowded"][sent] = np.repeat(holders >= crowd, holders)
+    passing = firsts[anchors["is_crowded"][sent] & (places_in_runs(holders) > 0)]
+    keys[tied[passing]] = names[passing]
+    return anchors.compress(is_sent), keys[is_sent]
 
 
 def _with_homes(anchors: np.ndarray) -> np.ndarray:
     """The entries of the anchors that are crowded, or that documents of different ranks have."""
-    anchors = anchors.take(np.argsort(anchors["anchor"]))
+    order = np.argsort(anchors["anchor"])
+    is_tied = np.diff(anchors["anchor"][order]) == 0
+    anchors = anchors.take(order[np.r_[False, is_tied] | np.r_[is_tied, False] | anchors["is_crowded"][order]])
     firsts, ranks = run_starts(anchors["anchor"]), anchors["rank"]
     sizes, earliest = np.diff(firsts, append=len(anchors)), np.minimum.reduceat(ranks, firsts)
     is_crowded = np.logical_or.reduceat(anchors["is_crowded"], firsts)
     hosts = np.where(ranks == np.repeat(earliest, sizes), _piece_names(anchors), _LAST_RANK)
-    homes = np.where(is_crowded, _COMMON_HOME, np.minimum.reduceat(hosts, firsts))
+    homes = np.where(is_crowded, anchors["anchor"][firsts].view(np.int64), np.minimum.reduceat(hosts, firsts))
     shared = np.flatnonzero(np.repeat(is_crowded | (earliest < np.maximum.reduceat(ranks, firsts)), sizes))
     shared = shared[np.argsort(ranks[shared])]
+    groups = np.repeat(np.arange(len(sizes)), sizes)[shared]
     places = {name: anchors[name][shared] for name, _ in _PLACE}
-    return entries_of(_ROUTE, home=np.repeat(homes, sizes)[shared], **places)
+    return entries_of(_ROUTE, home=homes[groups], is_crowded=is_crowded[groups], **places)
 
 
 def _stretches(routes: np.ndarray) -> Iterator[dict]:
-    """Join the runs of windows of a piece that touch and have the same home."""
-    names = _piece_names(routes)
-    order = np.lexsort((routes["start"], routes["home"], names))
-    routes, names = routes.take(order), names[order]
-    is_other = np.r_[True, (names[1:] != names[:-1]) | (routes["home"][1:] != routes["home"][:-1])]
+    """Join the runs of windows of a piece that touch and have the same home.
+
+    Crowded runs that touch are joined too, and follow the least of their anchors, as their copies will.
+    """
+    names, homes = _piece_names(routes), np.where(routes["is_crowded"], 0, routes["home"])
+    order = np.lexsort((routes["start"], homes, names))
+    routes, names, homes = routes.take(order), names[order], homes[order]
     # Lifting each piece and home above the one before lets one running maximum serve them all.
-    lift = np.cumsum(is_other) << 16
+    lift = offsets_of((names[1:] != names[:-1]) | (homes[1:] != homes[:-1])) << 16
     reached = np.maximum.accumulate(lift + routes["end"])
     firsts = np.flatnonzero(np.r_[True, (lift + routes["start"])[1:] > reached[:-1]])
-    found = {name: routes[name][firsts] for name in ("rank", "piece", "start", "home")}
-    yield {**found, "end": np.maximum.reduceat(routes["end"], firsts), "is_home": found["home"] == names[firsts]}
+    yield {
+        **{name: np.minimum.reduceat(routes[name], firsts) for name in ("rank", "piece", "start", "home")},
+        **{name: np.maximum.reduceat(routes[name], firsts) for name in ("end", "is_crowded")},
+        "is_home": homes[firsts] == names[firsts],
+    }
 
 
 def _in_shards(stretches: DataFrame) -> DataFrame:
@@ -272,10 +297,11 @@ def _in_shards(stretches: DataFrame) -> DataFrame:
     n_bytes = stretches.agg(F.sum(F.length("data"))).first()[0] or 0
     n_shards = bucket_count(stretches.sparkSession, n_bytes * _SORTING_BYTES_PER_BYTE)
     parts = F.ceil(F.sum(F.length("data")) / max(_MIN_SHARD_BYTES, n_bytes / n_shards / 2))
-    split = stretches.groupBy("home").agg(F.least(parts, F.lit(n_shards)).alias("parts")).where("parts > 1")
+    loads = stretches.groupBy("home").agg(F.least(parts, F.lit(n_shards)).alias("parts"), F.count("*").alias("uses"))
     dealt = F.when(F.col("is_home"), F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = dealt.otherwise(F.array(F.pmod(F.xxhash64("key", "offset"), F.col("parts"))))
-    placed = stretches.join(by_size(materialize(split)), "home", "left").withColumn("part", F.explode_outer(dealt))
+    placed = join_spread(stretches, materialize(loads.where("parts > 1")), ["home"], ["key", "offset"], "left")
+    placed = placed.withColumn("part", F.explode_outer(dealt))
     bucket = (F.pmod(F.xxhash64("home"), F.lit(n_shards)) + F.coalesce("part", F.lit(0))) % n_shards
-    placed = placed.withColumns({"is_split": F.isnotnull("parts"), "bucket": bucket})
-    return placed.drop("home", "is_home", "parts", "part")
+    placed = placed.withColumns({"is_split": F.isnotnull("parts") | F.col("is_crowded"), "bucket": bucket})
+    return placed.drop("home", "is_home", "is_crowded", "uses", "parts", "part")
