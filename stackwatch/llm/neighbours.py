@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, with multiprobe cross-polytope hashing.
 
 Every table's buckets are dealt into cells of bounded size, a crowded bucket over several. A query travels to
-the cells of the buckets that it probes, is scored exactly against those buckets, and keeps its best.
+the cells of the buckets that it probes, is scored exactly against those buckets, and keeps its best. Identical
+queries travel once. One table is searched first, and in the others a query asks only for what beats its results there.
 
 How far to probe is measured, not guessed: a bounded sample of the queries is searched by brute force, and
 the probes are widened until they would have found the wanted share of its true neighbours. On clustered
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from stackwatch.llm.batches import grouped, offsets_of, records, run_starts, scramble
 from stackwatch.llm.cross_polytope import CrossPolytopeHash
-from stackwatch.llm.plumbing import shuffle_partitions, workspace
+from stackwatch.llm.lookups import join_spread
+from stackwatch.llm.plumbing import numbered, shuffle_partitions, workspace
 from stackwatch.sources.scratch import materialize
 
 _FOUND = "query_id long, found array<struct<vec_id: long, score: double>>"
-_BLOCK_ROWS, _BLOCK_SCORES = 1024, 4_000_000
+_BLOCK_ROWS, _BLOCK_SCORES, _MIN_CELL_ROWS = 1024, 4_000_000, 2048
 _ROUNDING = 1e-6
 
 
@@ -59,13 +61,16 @@ def nearest_neighbours(
         # Of identical vectors, only the first k and a query's own can ever matter.
         place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         vectors = materialize(_usable(vectors).withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
-        index = _Index.of(vectors, queries, k, settings)
-        found = materialize(index.search(queries, index.tuned_affinity(queries, settings)))
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        short = materialize(queries.join(served, "vec_id", "left_anti"))
-        if not short.isEmpty():
-            found = _best(found.drop("rank").union(index.search(short, None).drop("rank")), k)
-        return materialize(found, folder=folder)
+        distinct = queries.groupBy("embedding").agg(F.count("*").alias("uses"))
+        distinct = materialize(numbered(distinct, "vec_id", "embedding"))
+        # One more than is wanted, because each query that shares a vector may have to leave itself out.
+        found = _Index.of(vectors, queries, k + 1, settings).search(distinct.select("vec_id", "embedding"), settings)
+        matches = F.collect_list(F.struct("vec_id", "score")).alias("found")
+        answers = found.groupBy(F.col("query_id").alias("vec_id")).agg(matches).join(distinct, "vec_id").drop("vec_id")
+        asking, row_bytes = queries.withColumnRenamed("vec_id", "query_id"), 8 * F.size("embedding") + 32 * (k + 1)
+        shared = join_spread(asking, materialize(answers), ["embedding"], ["query_id"], extra_bytes=row_bytes)
+        others = shared.select("query_id", F.inline("found")).where("vec_id != query_id")
+        return materialize(_best(others, k), folder=folder)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ class _Layout:
         order = np.argsort(trips, kind="stable")
         firsts = run_starts(trips[order])
         lists = pa.ListArray.from_arrays(np.r_[firsts, len(order)].astype(np.int32), buckets[order])
-        travellers = rows.select(["vec_id", "embedding"]).take(numbers[order[firsts]])
+        travellers = rows.select(["vec_id", "embedding", "bar"]).take(numbers[order[firsts]])
         return travellers.append_column("cell", pa.array(cells[order[firsts]])).append_column("buckets", lists)
 
     def search_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,13 +196,15 @@ class _Cell:
                 places = asking[:, None], columns[probes, None] + np.arange(size)
                 scores[places] = points[asking] @ self.vectors[start : start + size].T
                 members[places] = np.arange(start, start + size)
-            yield self._reranked(queries["vec_id"].to_numpy(), points, scores, members)
+            yield self._reranked(queries, points, scores, members)
 
-    def _reranked(self, ids: np.ndarray, points: np.ndarray, scores: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
-        """The best of each row. Their scores are summed again in a fixed order, so that every task agrees on them."""
-        k, allowed = self.layout.k, (members >= 0) & (self.ids[members] != ids[:, None])
-        scores[~allowed] = -np.inf
+    def _reranked(
+        self, queries: pa.RecordBatch, points: np.ndarray, scores: np.ndarray, members: np.ndarray
+    ) -> pa.RecordBatch:
+        """The best that reach each query's bar. Their scores are summed in a fixed order, so that all tasks agree."""
+        k, ids, allowed = self.layout.k, queries["vec_id"].to_numpy(), members >= 0
         bar = np.partition(scores, -min(k, scores.shape[1]), axis=1)[:, -min(k, scores.shape[1])]
+        bar = np.maximum(bar, queries["bar"].to_numpy())
         rounding = 1e-12 * np.abs(points).sum(axis=1) * np.abs(self.vectors).max()
         numbers, columns = np.nonzero(allowed & ~(scores < (bar - rounding)[:, None]))
         chosen, exact = members[numbers, columns], np.zeros(len(numbers))
@@ -221,8 +228,8 @@ class _Index:
         n_rows, tables = vectors.count(), range(settings.tables)
         dimension = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
         hasher = CrossPolytopeHash.random(dimension, settings.tables, n_rows / settings.bucket_rows, settings.seed)
-        for_all_cores = 2 * shuffle_partitions(vectors.sparkSession) / settings.tables
-        n_cells = math.ceil(max(for_all_cores, 8 * dimension * n_rows / settings.cell_bytes))
+        for_all_cores = min(2 * shuffle_partitions(vectors.sparkSession) / settings.tables, n_rows / _MIN_CELL_ROWS)
+        n_cells = math.ceil(max(1, for_all_cores, 8 * dimension * n_rows / settings.cell_bytes))
         unsplit = _Layout(hasher, dimension, k, n_cells, {})
 
         def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +249,7 @@ class _Index:
         """The affinity down to which buckets must be probed for the sample to reach the wanted recall."""
         layout, lot = self.layout, F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")
         sample = materialize(queries.orderBy(lot).limit(settings.sample_queries))
-        asking = sample.withColumn("buckets", F.array(F.lit(-1))).toArrow().combine_chunks()
+        asking = sample.withColumns({"buckets": F.array(F.lit(-1)), "bar": F.lit(-math.inf)}).toArrow().combine_chunks()
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
@@ -260,21 +267,38 @@ class _Index:
         affinities = layout.hasher.affinities(*[layout.matrix(pairs[side].combine_chunks()) for side in sides])
         return float(np.quantile(affinities, 1 - settings.recall, method="lower")) - _ROUNDING
 
-    def search(self, queries: DataFrame, min_affinity: float | None) -> DataFrame:
-        """The best matches in the probed buckets or, without an affinity, in all buckets of one table."""
+    def search(self, queries: DataFrame, settings: IndexSettings) -> DataFrame:
+        """The best matches in the probed buckets or, if those hold too few, in all buckets of one table."""
+        k, min_affinity = self.layout.k, self.tuned_affinity(queries, settings)
+
+        def with_bars(found: DataFrame) -> DataFrame:
+            bars = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+            return queries.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(-math.inf)))
+
+        def improved(found: DataFrame, more: DataFrame) -> DataFrame:
+            return materialize(_best(found.drop("rank").union(more), k))
+
+        unbarred = queries.withColumn("bar", F.lit(-math.inf))
+        found = materialize(_best(self._candidates(unbarred, range(1), min_affinity), k))
+        if settings.tables > 1:
+            found = improved(found, self._candidates(with_bars(found), range(1, settings.tables), min_affinity))
+        short = materialize(with_bars(found).where(F.col("bar") == -math.inf))
+        return found if short.isEmpty() else improved(found, self._candidates(short, range(1), None))
+
+    def _candidates(self, queries: DataFrame, tables: range, min_affinity: float | None) -> DataFrame:
+        """From each cell that a query visits, the best matches that reach its ``bar``."""
         layout, spark = self.layout, queries.sparkSession
-        tables = range(1 if min_affinity is None else len(layout.hasher.signs))
 
         def dealt(rows: DataFrame, address: Callable, is_query: int) -> DataFrame:
             def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return (address(block, table) for block in _blocks(batches) for table in tables)
 
-            ddl = f"{rows.select('vec_id', 'embedding').schema.toDDL()}, cell long, buckets array<long>"
+            ddl = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, bar double, cell long, buckets array<long>"
             return rows.mapInArrow(on_partition, ddl).withColumn("is_query", F.lit(is_query))
 
         visits = dealt(queries, lambda block, table: layout.visits(block, table, min_affinity), 1)
         n_tasks = min(shuffle_partitions(spark), len(tables) * layout.cells_per_table)
-        both = dealt(self.hashed, layout.homes, 0).union(visits)
+        both = dealt(self.hashed.withColumn("bar", F.lit(0.0)), layout.homes, 0).union(visits)
         both = both.repartitionById(n_tasks, F.pmod("cell", n_tasks).cast("int"))
         found = both.sortWithinPartitions("cell", "is_query").mapInArrow(layout.search_cells, _FOUND)
-        return _best(found.select("query_id", F.inline("found")), layout.k)
+        return found.select("query_id", F.inline("found"))

@@ -4,11 +4,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from stackwatch.llm import neighbours
 from stackwatch.llm.cross_polytope import CrossPolytopeHash, hadamard
 from stackwatch.llm.neighbours import IndexSettings, nearest_neighbours
 from stackwatch.llm.queries import embedding_neighbours, read_corpus_table
+from stackwatch.sources.scratch import materialize
 from stackwatch.sources.tables import small_table
-from tests.building import records
+from tests.building import records, setting
 
 
 def vectors_of(spark, rows):
@@ -59,6 +61,22 @@ def test_recall_with_uneven_lengths_and_crowds_of_copies_and_near_copies(spark):
     assert recall_of(result, vectors, range(0, 6000, 11), 10) >= 0.9
 
 
+def test_candidates_stay_few_for_a_crowd_of_equal_queries_and_many_partitions(spark, monkeypatch):
+    vectors, n_candidates, best = np.random.default_rng(3).normal(size=(6000, 16)), [], neighbours._best
+    vectors[::3] = vectors[0]
+    table = vectors_of(spark, enumerate(vectors.tolist()))
+
+    def counted_best(scored, k):
+        n_candidates.append((scored := materialize(scored)).count())
+        return best(scored, k)
+
+    monkeypatch.setattr(neighbours, "_best", counted_best)
+    with setting(spark, "spark.sql.shuffle.partitions", "211"):
+        result = nearest_neighbours(table.where("vec_id % 10 = 0"), table, 10)
+    assert recall_of(result, vectors, range(0, 6000, 10), 10) >= 0.9
+    assert sum(n_candidates) < 20 * result.count()
+
+
 def test_few_candidates_are_all_returned_and_unusable_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [3.0]), (3, [3.0, 5.0]), (3, [3.0, 5.0]), (4, [1.0, 0.0])]
     unusable = [(5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [math.inf, 1.0])]
