@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels`` and
 ``benchmark`` tables. All but the last return the columns of ``docs``. Stages treat nulls, repeated rows and
-extra columns as their operators do, and an empty table passes through all of them.
+extra columns as their operators do, and an empty table passes through all of them. Every stage reads whole texts,
+and none cuts or drops a text for being very long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
