@@ -1,69 +1,36 @@
 """Finding and removing passages that repeat, exactly or nearly, from an earlier document.
 
-Seeds are the minimizers among a text's short runs of words. Each is joined with its first occurrence in the
-corpus, so the work grows with the seeds, not with the pairs of documents that share them. The matches between
-a text and each of its sources are chained, and the chains are aligned word by word.
+Every short run of words is a seed, and is joined with its first occurrence in the corpus. The matches between a text
+and each of its sources are chained, and the chains are aligned word by word.
 
-A seed's first occurrence may lack the rest of the passage. That needs at least three occurrences, so wherever
-all seeds are that common, every run of ``min_words`` words is a seed as well. Therefore every word of an exact
-repeat of that length is found. A fuzzy one keeps a seed in any ``seed_words + window - 1`` unchanged words, which
-by default every passage has. It is aligned with the first text to hold that seed, however many others do.
+A seed's first holder may lack the rest of the passage, and so hide the true source. Where that can be, texts are
+seeded once more, among themselves. Runs of ``min_words`` words are seeds wherever nearly all short ones came before,
+so every word of an exact repeat of that length is found. And stretches that are pieced together from short quotations
+meet without the texts that only quote, so an edited copy finds the first text to have the whole.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import compress, groupby
-from operator import add, itemgetter
+from functools import cache, partial
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.llm.batches import (
-    BETWEEN_SPACES,
-    Words,
-    code_points,
-    each_row,
-    grouped,
-    joined,
-    over_texts,
-    range_hashes,
-    records,
-    run_starts,
-    scramble,
-)
-from stackwatch.llm.chaining import ROUNDING, Anchor, align, chains, could_repeat, longest_through
-from stackwatch.llm.lookups import attach, join_spread
+from stackwatch.llm.batches import BETWEEN_SPACES, Words, code_points, each_row, joined, over_texts, records
+from stackwatch.llm.chaining import Anchor, align, could_repeat, longest_through
+from stackwatch.llm.lookups import attach, by_size, join_spread
 from stackwatch.llm.plumbing import document_key, numbered, plain_text, unused_name, without_spans, workspace
-from stackwatch.sources.scratch import materialize
+from stackwatch.llm.seeds import FIELD, PassageRules, leads
+from stackwatch.sources.scratch import materialize, releasing_scratch, scratch_folder
 
-_ANCHORS = "array<struct<at: int, source_at: int, length: int>>"
-_LEADS = f"node long, crowded array<array<int>>, chains array<struct<source: long, anchors: {_ANCHORS}>>"
+_WORDS = "struct<n_words: int, start: int, end: int, words: binary>"
 _PASSAGES = """node long, start int, end int, first_word int, end_word int,
     source_doc_id long, source_first_word int, source_end_word int, edits int"""
 # An alignment may reach beyond its chain by this many times the shortest passage.
 _MARGINS = 2
-_SAMPLED_SHARE, _MAX_COMMON_SEEDS = 0.02, 100_000
-_POSITION_BITS = np.uint64(2**32 - 1)
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has at least ``min_words`` words, of which the share ``min_identity`` need no edit.
-
-    One seed of ``seed_words`` words is taken from every ``window`` consecutive ones. Fifty words with ten edits
-    may have no more than four unchanged words in a row, so by default every run of four is a seed.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 4
-    window: int = 1
-
-    def __post_init__(self):
-        if self.seed_words < 2 or not 1 <= self.window <= self.min_words - self.seed_words + 1:
-            raise ValueError("seeds need two words, and a window of them must fit into min_words")
+_SEED_PASSES = 3
 
 
 def find_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -97,130 +64,45 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     texts = materialize(numbered(materialize(texts).repartitionByRange("key"), "node", "key"))
 
     originals = attach(documents, texts.select("key", "node"), "original", "inner")
-    seed_type = "struct<seed: long, at: int, first_window: int, windows: int>"
-    ddl = f"struct<n_words: int, start: int, end: int, seeds: array<{seed_type}>>"
-    seeded = over_texts(spark, lambda batch: _minimizers(batch, rules), F.col("text"), ddl)
-    seeded = materialize(originals.select("original.node", F.inline(F.array(seeded))))
-    leads = _leads(seeded.select("node", F.inline("seeds")), rules.seed_words, rules)
+    packed = over_texts(spark, _packed_words, F.col("text"), _WORDS)
+    worded = originals.select("original.node", "doc_id", F.inline(F.array(packed)))
+    worded = materialize(worded.where(F.col("n_words") >= rules.min_words))
+    all_chains = _chains(worded, rules)
 
-    involved = leads.select(F.explode(F.array_append(F.col("chains.source"), F.col("node"))).alias("node")).distinct()
-    fetched = attach(documents, materialize(texts.join(involved, "node").select("key", "node")), "original", "inner")
-    fetched = fetched.select("original.node", "doc_id", plain_text(F.col("text")).alias("text")).distinct()
-    fetched = materialize(fetched.withColumn("words", over_texts(spark, _packed_words, F.col("text"), "binary")))
+    borrowers = materialize(texts.join(all_chains.select("node").distinct(), "node").select("key", "node"))
+    fetched = attach(documents, borrowers, "original", "inner")
+    fetched = fetched.select("original.node", plain_text(F.col("text")).alias("text")).dropDuplicates(["node"])
+    found = _aligned(all_chains, worded, fetched, rules).join(borrowers, "node").drop("node")
+    return found.unionByName(_whole_copies(rows, texts, worded.drop("words", "doc_id").distinct()))
 
-    crowded = fetched.join(leads.where(F.size("crowded") > 0), "node").select("node", "words", "crowded")
-    long_seeds = materialize(each_row(crowded, lambda row: _long_seeds(row, rules), "node long, seed long, at int"))
-    more_leads = _leads(long_seeds.withColumns({"first_window": F.lit(0), "windows": F.lit(0)}), rules.min_words, rules)
-    all_chains = leads.union(more_leads).select("node", F.inline("chains"))
 
-    found = _aligned(all_chains, fetched, rules).join(texts.select("node", "key"), "node").drop("node")
-    return found.unionByName(_whole_copies(rows, texts, seeded.where(F.col("n_words") >= rules.min_words)))
-
-
-def _minimizers(texts: pa.Array, rules: PassageRules) -> pa.Array:
-    """Per text, the extent of its words and its seeds, each with the run of windows that chose it."""
+def _packed_words(texts: pa.Array) -> pa.Array:
+    """Per text, the number and extent of its words, and a 32-bit hash of each: all that seeding and a source need."""
     data = joined(texts)
     words = Words.of(data, BETWEEN_SPACES)
-    owners, places = words.text_numbers(), np.arange(len(words.codes))
-    hashes = range_hashes(words.hashes(), places, np.minimum(places + rules.seed_words, len(places)))
-    least, covered = hashes.view(np.uint64) & ~_POSITION_BITS | places.astype(np.uint64), 1
-    while step := min(covered, rules.window - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    windows = np.flatnonzero(places + rules.window + rules.seed_words - 1 <= words.bounds[owners + 1])
-    chosen = (least[windows] & _POSITION_BITS).astype(np.int64)
-    firsts = run_starts(chosen)
-    at, owners = chosen[firsts], owners[chosen[firsts]]
-    base, n_windows = words.bounds[owners], np.diff(firsts, append=len(windows))
-    seeds = records(seed=hashes[at], at=at - base, first_window=windows[firsts] - base, windows=n_windows)
     extent = np.stack([np.r_[words.starts, 1][words.bounds[:-1]], np.r_[1, words.ends][words.bounds[1:]]])
     start, end = code_points(data, extent)
-    return records(n_words=words.counts, start=start, end=end, seeds=grouped(seeds, owners, len(texts)))
-
-
-def _packed_words(texts: pa.Array) -> list[bytes]:
-    """A 32-bit hash of each word, which is all that aligning needs of a source."""
-    words = Words.of(joined(texts), BETWEEN_SPACES)
-    return [part.tobytes() for part in np.split(words.hashes().astype("<u4"), words.bounds[1:-1])]
-
-
-def _long_seeds(row: dict, rules: PassageRules) -> dict:
-    starts = np.concatenate([np.arange(first, last + 1) for first, last in row["crowded"]])
-    hashes = range_hashes(scramble(np.frombuffer(row["words"], "<u4")), starts, starts + rules.min_words)
-    return {"node": np.full(len(starts), row["node"]), "seed": hashes, "at": starts}
+    packed = [part.tobytes() for part in np.split(words.hashes().astype("<u4"), words.bounds[1:-1])]
+    return records(n_words=words.counts, start=start, end=end, words=packed)
 
 
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The seeds that several texts have, each with its ``first`` occurrence and its number of ``uses``.
+def _chains(worded: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each ``node``, ``source`` and chain of ``anchors`` that either seeding gives."""
+    folder = scratch_folder(worded.sparkSession)
+    with releasing_scratch():
+        whole_text = F.struct(F.lit(0), F.col("n_words") - rules.seed_words, F.lit(rules.seed_words)).cast(FIELD)
+        found = leads(worded.select("node", "words", F.array(whole_text).alias("fields")), rules, _SEED_PASSES)
+        fields = found.where("field IS NOT NULL").groupBy("node").agg(F.collect_list("field").alias("fields"))
+        again = worded.select("node", "words").join(by_size(materialize(fields), 32 * F.size("fields")), "node")
+        found = found.union(leads(materialize(again), rules))
+        return materialize(found.where("anchors IS NOT NULL").drop("field").distinct(), folder=folder)
 
-    Seeds are shuffled once. Those that a sample shows to be the commonest stay where they are and are summed up
-    instead, so that no task gathers them. The sample decides only which of the two ways a seed takes.
-    """
-    facts = {"first": F.min(F.struct("node", "at")), "last": F.max("node"), "uses": F.count("*")}
-    sampled = seeds.sample(_SAMPLED_SHARE, seed=1).groupBy("seed").count().where("count > 1")
-    common = F.broadcast(materialize(sampled.orderBy(F.desc("count")).limit(_MAX_COMMON_SEEDS).select("seed")))
-    in_place = seeds.join(common, "seed", "left_semi")
-    summed = in_place.groupBy("seed").agg(*[fact.alias(name) for name, fact in facts.items()])
-    of_seed = {name: fact.over(Window.partitionBy("seed")) for name, fact in facts.items()}
-    gathered = seeds.join(common, "seed", "left_anti").withColumns(of_seed)
-    return in_place.join(F.broadcast(materialize(summed)), "seed").unionByName(gathered).where("first.node < last")
-
-
-def _leads(seeds: DataFrame, length: int, rules: PassageRules) -> DataFrame:
-    """Per text, its chains with earlier texts, and the ranges in which a passage of only common seeds could start."""
-    match = F.array("at", "first_window", "windows", "first.node", "first.at", F.least("uses", F.lit(3)))
-    matches = _shared_seeds(seeds).groupBy("node")
-    matches = matches.agg(F.flatten(F.sort_array(F.collect_set(match))).alias("matches"))
-    return materialize(each_row(matches, lambda row: _chain_text(row, length, rules), _LEADS))
-
-
-def _chain_text(row: dict, length: int, rules: PassageRules) -> dict | None:
-    borrowed, runs = [], []
-    for at, first_window, windows, source, source_at, uses in zip(*[iter(row["matches"])] * 6):
-        if source != row["node"]:
-            # Seeds as long as a passage need only cover the text, so one between two that touch can go.
-            if length >= rules.min_words and len(borrowed) > 1 and at <= borrowed[-2][1].at + length:
-                borrowed.pop()
-            borrowed.append((source, Anchor(at, source_at, length)))
-        if uses == 2:
-            continue
-        if runs and runs[-1][1] == first_window:
-            runs[-1][1] += windows
-        else:
-            runs.append([first_window, first_window + windows])
-    windows_per_passage = rules.min_words - rules.seed_words - rules.window + 2
-    crowded = [[first, end - windows_per_passage] for first, end in runs if end - first >= windows_per_passage]
-    if length < rules.min_words and rules.window == 1:
-        borrowed = _in_dense_stretches(borrowed, rules)
-    promising = [
-        (source, chain)
-        for source, seeds in groupby(sorted(borrowed), itemgetter(0))
-        for chain in chains(anchor for _, anchor in seeds)
-    ]
-    return {"node": [row["node"]], "crowded": [crowded], "chains": [promising]} if crowded or promising else None
 
-
-def _in_dense_stretches(borrowed: list[tuple[int, Anchor]], rules: PassageRules) -> list[tuple[int, Anchor]]:
-    """The matches that could lie in a passage, given all runs of ``seed_words`` words that earlier texts have.
-
-    An edit spoils at most ``seed_words`` runs, and a dropped word one fewer. That bounds the spoiled runs per word
-    of a passage, so a match is in none if every long enough stretch around it has more.
-    """
-    size, changed = rules.seed_words, 1 - rules.min_identity
-    spoiled = changed * max(size, (size - 1) / rules.min_identity)
-    if not borrowed or spoiled >= 1:
-        return borrowed
-    places, runs = np.array([anchor.at for _, anchor in borrowed]), rules.min_words - size + 1
-    surplus = (np.bincount(places + 1, minlength=places[-1] + runs + 1) - (1 - spoiled)).cumsum()
-    # A stretch is some ``runs`` runs that hold the match, extended to either side as far as that pays.
-    best = np.maximum.accumulate(surplus[::-1])[::-1][runs:] - np.minimum.accumulate(surplus)[:-runs]
-    dense = np.r_[0, np.cumsum(best + spoiled * (size - 1) + ROUNDING >= 0)]
-    return list(compress(borrowed, dense[places + 1] > dense[np.maximum(0, places - runs + 1)]))
-
-
-def _aligned(all_chains: DataFrame, fetched: DataFrame, rules: PassageRules) -> DataFrame:
+def _aligned(all_chains: DataFrame, worded: DataFrame, fetched: DataFrame, rules: PassageRules) -> DataFrame:
     """Send each chain the stretch of its source around it, and align the chains of each text."""
-    uses = all_chains.groupBy("source").agg(F.count("*").alias("uses"))
-    sources = materialize(fetched.select(F.col("node").alias("source"), "doc_id", "words").join(uses, "source"))
+    uses = materialize(all_chains.groupBy("source").agg(F.count("*").alias("uses")))
+    sources = worded.select(F.col("node").alias("source"), "doc_id", "words").join(by_size(uses), "source")
+    sources = materialize(sources.dropDuplicates(["source"]))
     margin, first, last = _MARGINS * rules.min_words, F.col("anchors")[0], F.element_at("anchors", -1)
     offset = F.greatest(first["source_at"] - margin, F.lit(0))
     stretch = F.substring("words", 4 * offset + 1, 4 * (last["source_at"] + last["length"] + margin - offset))
@@ -228,15 +110,17 @@ def _aligned(all_chains: DataFrame, fetched: DataFrame, rules: PassageRules) ->
     chain = F.struct(longest_first, "source", "anchors", "doc_id", offset.alias("offset"), stretch.alias("words"))
     supplied = join_spread(all_chains, sources, ["source"], ["node"], extra_bytes=F.length("words"))
     per_text = supplied.select("node", chain.alias("chain")).groupBy("node")
-    per_text = per_text.agg(F.sort_array(F.collect_list("chain")).alias("chains"))
-    with_text = per_text.join(fetched.select("node", "text").hint("merge"), "node")
+    per_text = materialize(per_text.agg(F.sort_array(F.collect_list("chain")).alias("chains")))
+    with_text = per_text.join(fetched.hint("merge"), "node")
     return each_row(with_text, lambda row: _align_text(row, rules), _PASSAGES)
 
 
 def _align_text(row: dict, rules: PassageRules) -> dict | None:
     data = joined(pa.array([row["text"]]))
     words = Words.of(data, BETWEEN_SPACES)
-    text, covered, found = words.hashes().astype("<u4").tolist(), np.zeros(len(words.codes), bool), []
+    text, covered, found = words.hashes().astype("<u4"), np.zeros(len(words.codes), bool), []
+    # In a text that repeats itself, many chains pose the same question.
+    passages_along = cache(partial(_along, rules=rules))
     for chain in row["chains"]:
         anchors = [Anchor(**anchor) for anchor in chain["anchors"]]
         low, high = anchors[0].at, anchors[-1].at + anchors[-1].length
@@ -244,11 +128,9 @@ def _align_text(row: dict, rules: PassageRules) -> dict | None:
         if covered[max(0, low - slack) : high + slack].all():
             continue
         base, offset = max(0, low - _MARGINS * rules.min_words), chain["offset"]
-        nearby, source = text[base : high + _MARGINS * rules.min_words], np.frombuffer(chain["words"], "<u4").tolist()
-        if not could_repeat(nearby, source, rules.min_words, rules.min_identity):
-            continue
-        anchors = [Anchor(at - base, source_at - offset, length) for at, source_at, length in anchors]
-        for first, end, source_first, source_end, edits in _along(nearby, source, anchors, rules):
+        nearby = text[base : high + _MARGINS * rules.min_words].tobytes()
+        anchors = tuple(Anchor(at - base, source_at - offset, length) for at, source_at, length in anchors)
+        for first, end, source_first, source_end, edits in passages_along(nearby, chain["words"], anchors):
             if end - first >= rules.min_words:
                 covered[first + base : end + base] = True
                 in_source = chain["doc_id"], source_first + offset, source_end + offset
@@ -262,8 +144,11 @@ def _align_text(row: dict, rules: PassageRules) -> dict | None:
     return {"node": [row["node"]] * len(start), "start": start, "end": end, **columns}
 
 
-def _along(text: list[int], source: list[int], anchors: list[Anchor], rules: PassageRules) -> list[tuple]:
+def _along(words: bytes, source_words: bytes, anchors: tuple[Anchor, ...], rules: PassageRules) -> list[tuple]:
     """The passages of a chain. Anchors that the quick alignment leaves in none get an exhaustive one."""
+    text, source = (np.frombuffer(packed, "<u4").tolist() for packed in (words, source_words))
+    if not could_repeat(text, source, rules.min_words, rules.min_identity):
+        return []
     found, margin = align(text, source, anchors, rules.min_identity), _MARGINS * rules.min_words
     for at, source_at, length in anchors:
         if not any(first <= at < end and end - first >= rules.min_words for first, end, *_ in found):
@@ -286,7 +171,7 @@ def _not_covered(passages: Iterable[tuple], n_words: int) -> Iterator[tuple]:
 
 def _whole_copies(rows: DataFrame, texts: DataFrame, extents: DataFrame) -> DataFrame:
     """For each later copy of a text, the one passage that is all of it."""
-    copied = texts.where("uses > 1").join(extents.drop("seeds"), "node").withColumnRenamed("key", "first")
+    copied = texts.where("uses > 1").join(extents, "node").withColumnRenamed("key", "first")
     copies = join_spread(rows, materialize(copied), ["digest"], ["key"]).where("key != first")
 
     def all_words(prefix: str) -> list[Column]:

@@ -95,6 +95,25 @@ def test_edited_passages_are_found_however_many_documents_share_them(spark):
     assert len(covered) == len(copies) and set(covered) == set(copies)
 
 
+def test_partial_quotations_before_and_after_a_source_do_not_hide_it(spark):
+    # Made up for the test: every seed of each passage first occurs, and last occurred, in a text with a part of it.
+    draw, texts, sources = random.Random(9), {}, {}
+
+    def add(words: list[str]) -> int:
+        texts[len(texts)] = " ".join([*invented_words(draw, 30), *words, *invented_words(draw, 30)])
+        return len(texts) - 1
+
+    for edits in (1, 4, 8) * 10:
+        passage = invented_words(draw, 80)
+        quotations = [passage[start : start + 30] for start in (0, 25, 50)]
+        source = [*map(add, quotations), add(passage), *map(add, quotations)][3]
+        places = draw.sample(range(31, 49) if edits == 1 else range(1, 79), edits)
+        sources[add(["other" if at in places else word for at, word in enumerate(passage)])] = source
+    found = records(find_repeated_passages(documents_of(spark, texts.items())))
+    checked_cover(found, texts)
+    assert {row["doc_id"]: row["source_doc_id"] for row in found} == sources
+
+
 def test_removal_keeps_first_occurrences_and_all_rows(spark):
     passage = " ".join(invented_words(random.Random(7), 55))
     documents = documents_of(spark, enumerate([f"{passage} one", f"é 𝄞 {passage}\ntwo", f"{passage} one", None]))
