@@ -1,6 +1,7 @@
 """Collinear chaining of exact matches between two texts, and alignment of the chains into fuzzy passages."""
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -120,16 +121,30 @@ def could_repeat(text: Sequence[int], source: Sequence[int], min_words: int, min
     """Whether some ``min_words`` or more words in a row are in the source often enough, in whatever order."""
     known = np.frombuffer(b"\0" + bytes(map(set(source).__contains__, text)), np.uint8)
     surplus = (known - min_identity).cumsum()
-    return bool((surplus[min_words:] + ROUNDING >= np.minimum.accumulate(surplus[:-min_words])).any())
+    if not (surplus[min_words:] + ROUNDING >= np.minimum.accumulate(surplus[:-min_words])).any():
+        return False
+    # A passage has a part of under twice ``min_words`` with no more than its share of edits. In that, a word of the
+    # source can stand for only one of the text, which matters where a text says one word over and over.
+    needed, spare, matched = min_words * (1 - 2 * (1 - min_identity)) - ROUNDING, Counter(source), 0
+    for at, word in enumerate(text):
+        if at >= min_words:
+            spare[text[at - min_words]] += 1
+            matched -= spare[text[at - min_words]] > 0
+        matched += spare[word] > 0
+        spare[word] -= 1
+        if matched >= needed:
+            return (Counter(text) & Counter(source)).total() >= min_words * min_identity - ROUNDING
+    return False
 
 
 def longest_through(text: Sequence[int], source: Sequence[int], anchor: Anchor, min_identity: float) -> Passage:
     """The longest passage that holds ``anchor``, however its edits cluster. It begins and ends with equal words."""
     block = _maximal(text, source, anchor.at, anchor.source_at)
-    known = sum(map(set(source).__contains__, text))
+    known = (Counter(text) & Counter(source)).total()
     allowed = int(known * (1 - min_identity) / min_identity + ROUNDING)
     before = _extensions(text[: block.at][::-1], source[: block.source_at][::-1], allowed)
     after = _extensions(text[block.at + block.length :], source[block.source_at + block.length :], allowed)
+    before, after = (_worth_trying(ends, min_identity) for ends in (before, after))
     words, source_words, edits = (before[:, None] + after + (block.length, block.length, 0)).reshape(-1, 3).T
     fitting = np.flatnonzero(edits <= (1 - min_identity) * np.maximum(words, source_words) + ROUNDING)
     best = fitting[np.lexsort((edits[fitting], -words[fitting]))[0]]
@@ -138,15 +153,28 @@ def longest_through(text: Sequence[int], source: Sequence[int], anchor: Anchor,
     return Passage(*map(int, (first, end, source_first, source_end, edits[best])))
 
 
+def _worth_trying(extensions: np.ndarray, min_identity: float) -> np.ndarray:
+    """Of the extensions by equally many words of the text, those with the fewest edits or the most to spare."""
+    words, source_words, edits = extensions.T
+    chosen = []
+    for cost in (edits, edits - (1 - min_identity) * source_words):
+        order = np.lexsort((edits, cost, words))
+        chosen.append(order[np.diff(words[order], prepend=-1) > 0])
+    return extensions[np.union1d(*chosen)]
+
+
 def _extensions(text: Sequence[int], source: Sequence[int], allowed: int) -> np.ndarray:
     """The lengths and edits of all pairs of prefixes that are empty, or end in one word within ``allowed`` edits."""
     places, equal = np.arange(len(source) + 1), np.equal.outer(text, source)
     table = np.empty((len(text) + 1, len(places)), np.int64)
     # Entries are edits less their place, which makes a run of insertions a running minimum.
     table[0], table[:, 0] = 0, np.arange(len(table))
-    for above, row, matches in zip(table, table[1:], equal):
+    for done, (above, row, matches) in enumerate(zip(table, table[1:], equal), 1):
         np.minimum(above[:-1] - matches, above[1:] + 1, out=row[1:])
         np.minimum.accumulate(row, out=row)
+        if done > allowed and (row + places).min() > allowed:
+            equal = equal[:done]
+            break
     at, source_at = np.nonzero(equal)
     ends = np.column_stack([at + 1, source_at + 1, table[at, source_at] + source_at])
     return np.vstack([[0, 0, 0], ends[ends[:, 2] <= allowed]])
