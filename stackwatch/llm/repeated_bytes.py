@@ -14,6 +14,7 @@ shard of a home only needs a copy of that home, and the result is exact unless t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from stackwatch.llm.buckets import PACKETS, Packing, bucket_count, each_bucket,
 from stackwatch.llm.lookups import attach, by_size, join_spread
 from stackwatch.llm.plumbing import bound_once, document_key, unused_name, workspace
 from stackwatch.llm.suffix_array import common_prefixes, suffix_array
-from stackwatch.sources.scratch import materialize
+from stackwatch.sources.scratch import materialize, releasing_scratch, scratch_folder
 
 MIN_BYTES = 50
 
 _PIECE_WINDOWS, _WORD_BYTES = 2**14, 8
 _HASHED_BYTES, _LOT_ANCHORS = 2**17, 10**6
+# The anchors of a corpus are larger than its files, so only a share of them is on disk at a time.
+_ANCHOR_SHARES = 2
 # An anchor that so many pieces of one lot have is crowded. It stands for its own home.
 _CROWD = 8
 _SORTING_BYTES_PER_BYTE, _MIN_SHARD_BYTES = 48, 2**15
@@ -146,27 +149,39 @@ class _Search:
         rank, piece = F.coalesce("key.doc_id", F.lit(_LAST_RANK)), F.hash("key.variant", "offset", F.length("data"))
         pieces = pieces.withColumns({"rank": rank, "piece": piece})
         data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + self.window_bytes - 1)
-        routed = pieces.join(by_size(self._routes(pieces)), ["rank", "piece"]).drop("piece")
-        stretches = routed.withColumns({"offset": F.col("offset") + F.col("start"), "data": data}).drop("start", "end")
-        return materialize(each_bucket(_in_shards(materialize(stretches)), self._sort_shard, _OUTCOMES))
+        cut_out = {"offset": F.col("offset") + F.col("start"), "data": data}
+        folder = scratch_folder(pieces.sparkSession)
+        with releasing_scratch():
+            routed = pieces.join(by_size(self._routes(pieces)), ["rank", "piece"])
+            stretches = materialize(routed.withColumns(cut_out).drop("piece", "start", "end"))
+            return materialize(each_bucket(_in_shards(stretches), self._sort_shard, _OUTCOMES), folder=folder)
 
     def _routes(self, pieces: DataFrame) -> DataFrame:
         """The stretches of windows whose anchors several documents have, each with its home."""
+        spark, n_shares = pieces.sparkSession, 1 if self.is_last else _ANCHOR_SHARES
         n_bytes = pieces.agg(F.sum(F.length("data"))).first()[0] or 0
         n_anchors = 2 * n_bytes / (self.window_bytes - self.anchor_bytes + 2)
-        by_anchor, by_piece = (Packing.sized(pieces.sparkSession, dtype, n_anchors) for dtype in (_ANCHOR, _ROUTE))
+        by_anchor = Packing.sized(spark, _ANCHOR, n_anchors / n_shares)
+        by_piece = Packing.sized(spark, _ROUTE, n_anchors)
 
-        def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def send_anchors(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             found = (self._anchors(rows) for batch in batches for rows in row_slices(batch, "data", _HASHED_BYTES))
             for lot in in_lots(found, _LOT_ANCHORS):
-                yield by_anchor.pack(*_thinned(lot, math.inf if self.is_last else _CROWD))
+                if len(own := lot.compress(lot["anchor"] % n_shares == share)):
+                    yield by_anchor.pack(*_thinned(own, math.inf if self.is_last else _CROWD))
 
         def send_homes(anchors: np.ndarray) -> Iterator[dict]:
             routes = _with_homes(anchors)
             yield by_piece.pack(routes, _piece_names(routes))
 
-        anchors = map_batches(pieces.select("rank", "piece", "data"), send_anchors, PACKETS)
-        return materialize(by_piece.each_bucket(by_anchor.each_bucket(anchors, send_homes), _stretches, _ROUTES))
+        def homes_of(share: int) -> DataFrame:
+            anchors = map_batches(pieces.select("rank", "piece", "data"), partial(send_anchors, share), PACKETS)
+            return materialize(by_anchor.each_bucket(anchors, send_homes))
+
+        folder = scratch_folder(spark)
+        with releasing_scratch():
+            homes = reduce(DataFrame.union, map(homes_of, range(n_shares)))
+            return materialize(by_piece.each_bucket(homes, _stretches, _ROUTES), folder=folder)
 
     def _anchors(self, pieces: pa.RecordBatch) -> np.ndarray:
         """One entry for each run of windows with the same anchor."""
