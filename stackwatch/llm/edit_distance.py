@@ -2,9 +2,12 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
+
+import numpy as np
 
 _PIECE_BYTES, _CHUNK_BYTES = 12, 4
+_BANDED_BYTES, _BLOCK_BYTES, _BEAM_EDITS = 1024, 512, 128
 
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
@@ -17,15 +20,20 @@ def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
     places: dict[Hashable, int] = defaultdict(int)
     for place, symbol in enumerate(first):
         places[symbol] |= 1 << place
-    column = (1 << len(first)) - 1
-    rises, falls = column, 0
-    for symbol in second:
+    rises, falls = _advanced((1 << len(first)) - 1, 0, len(first), places, second)
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _advanced(rises: int, falls: int, height: int, places: Mapping, symbols: Sequence) -> tuple[int, int]:
+    """A column of the table after some more ``symbols``. Its top cell grows by one with each."""
+    column = (1 << height) - 1
+    for symbol in symbols:
         matches = places[symbol] | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         grew = (falls | ~(level | rises)) << 1 | 1
         shrank = (rises & level) << 1
         rises, falls = (shrank | ~(level | grew)) & column, grew & level & column
-    return len(second) + rises.bit_count() - falls.bit_count()
+    return rises, falls
 
 
 def within_edits(first: bytes, second: bytes, allowed: int) -> bool:
@@ -34,9 +42,44 @@ def within_edits(first: bytes, second: bytes, allowed: int) -> bool:
         return False
     if _upper_bound(first, second, allowed) <= allowed:
         return True
+    if len(first) > _BANDED_BYTES:
+        return any(_aligns(first, second, allowed, beam) for beam in sorted({min(_BEAM_EDITS, allowed), allowed}))
     return _missing_chunks(first, second, allowed) <= allowed and edit_distance(first, second) <= allowed
 
 
+def _aligns(first: bytes, second: bytes, allowed: int, beam: int) -> bool:
+    """Whether there is an alignment of ``allowed`` edits that never trails the best by more than ``beam``.
+
+    The table is filled a block of columns at a time, in the rows that can still lead to such an alignment. A narrow
+    beam takes linear time. One of ``allowed`` is exact, and stops as soon as the edits are used up.
+    """
+    rows, surplus = np.frombuffer(first, np.uint8), len(first) - len(second)
+    top, costs = 0, np.zeros(1, np.int64)
+    for start in range(0, len(second), _BLOCK_BYTES):
+        block = second[start : start + _BLOCK_BYTES]
+        done = start + len(block)
+        bottom = min(len(first), done + (allowed + surplus) // 2, top + len(costs) + len(block) + beam)
+        steps = np.r_[np.diff(costs), np.ones(bottom - top + 1 - len(costs), np.int64)]
+        places = {symbol: _as_number(rows[top:bottom] == symbol) for symbol in set(block)}
+        rises, falls = _advanced(_as_number(steps > 0), _as_number(steps < 0), len(steps), places, block)
+        costs = np.cumsum(np.r_[costs[0] + len(block), _as_bits(rises, len(steps)) - _as_bits(falls, len(steps))])
+        least_totals = costs + np.abs(done + surplus - np.arange(top, bottom + 1))
+        hopeful = np.flatnonzero(least_totals <= min(allowed, least_totals.min() + beam))
+        if not len(hopeful):
+            return False
+        top, costs = top + int(hopeful[0]), costs[hopeful[0] : hopeful[-1] + 1]
+    return True
+
+
+def _as_number(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _as_bits(number: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").astype(np.int64)
+
+
 def _missing_chunks(first: bytes, second: bytes, allowed: int) -> int:
     """The chunks of one that the other lacks wherever ``allowed`` edits could move them. Each needs an edit."""
     growth = len(second) - len(first)

@@ -1,75 +1,123 @@
-"""Signatures that follow the edit similarity of lines: 64 one-byte MinHashes of their runs of bytes, or *grams*.
+"""Sketches that follow the edit similarity of lines, made from the least hashes of their runs of bytes, or *grams*.
 
-An edit spoils only the grams that touch it. Longer lines share more short grams by chance, so they use longer ones.
+An edit spoils only the grams that touch it. A line's *anchors* are a few long grams, of which a similar line nearly
+always shares one at about the same place. Its *signature* keeps three bits of each of 128 short grams, drawn from each
+section of the line in turn, and tells such a line from one that shares an anchor by chance. Longer lines share more
+grams by chance, so lines are ranked by length, and the higher ranks use longer grams.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stackwatch.llm.batches import TEXT_END, grouped, offsets_of, scramble
-from stackwatch.llm.components import merge_groups
-
-SIGNATURE_BYTES = 64
-
-# Lines with 15% of their words changed agree in about 35 bytes, and unrelated ones in about 2.
-_MIN_AGREEING = 12
-_LINE_BYTES, _GRAM_BYTES = np.array([20, 48, 128, 512, 2048]), np.array([3, 4, 5, 6, 8, 12])
-_MULTIPLIER, _EMPTY = np.uint64(0x9E3779B97F4A7C15), np.uint64(2**64 - 1)
-_DONORS = scramble(np.arange(SIGNATURE_BYTES**2)).reshape(SIGNATURE_BYTES, -1).argsort(axis=0)
-
-
-def signatures(lines: pa.Array, percent: int) -> pa.ListArray:
-    """Per line, one signature for each gram size from its own to that of the longest line it can be similar to."""
-    lengths = pc.binary_length(lines).to_numpy().astype(np.int64)
-    own, last = (np.searchsorted(_LINE_BYTES, size, "right") for size in (lengths, 100 * lengths // max(1, percent)))
-    members = [np.flatnonzero((own <= rank) & (rank <= last)) for rank in range(len(_GRAM_BYTES))]
-    values = np.concatenate([_minhashes(lines.take(rows), size) for rows, size in zip(members, _GRAM_BYTES.tolist())])
-    owners = np.concatenate(members)
-    order = np.argsort(owners, kind="stable")
-    buffers = [None, pa.py_buffer(values[order].tobytes())]
-    packed = pa.Array.from_buffers(pa.binary(SIGNATURE_BYTES), len(order), buffers)
-    return grouped(packed.cast(pa.binary()), owners[order], len(lines))
-
-
-def _minhashes(lines: pa.Array, size: int) -> np.ndarray:
-    """Each gram falls into one bin, which keeps its least. An empty bin borrows from others in an order of its own."""
-    data = np.frombuffer((bytes([TEXT_END]) * (size - 1)).join([b"", *lines.to_pylist(), b""]), np.uint8)
-    grams = np.zeros(len(data) - size + 1, np.uint64)
-    for shift in range(size):
-        grams += data[shift : shift + len(grams)]
-        grams *= _MULTIPLIER
-    grams, least = scramble(grams), np.full(len(lines) * SIGNATURE_BYTES, _EMPTY)
-    rows = np.repeat(np.arange(len(lines)) * SIGNATURE_BYTES, pc.binary_length(lines).to_numpy() + size - 1)
-    np.minimum.at(least, rows + (grams.view(np.int64) & SIGNATURE_BYTES - 1), grams)
-    filled, empty = least.copy(), np.flatnonzero(least == _EMPTY)
+from stackwatch.llm.batches import offsets_of, ranges, scramble
+
+N_ANCHORS, N_PLACES = 32, 256
+SIGNATURE = ("signature", "<u8", (3, 2))
+_ANCHORS = [("anchors", "<u4", N_ANCHORS), ("places", "u1", N_ANCHORS)]
+SKETCH = np.dtype([("line", "<i4"), ("rank", "u1"), SIGNATURE, *_ANCHORS])
+
+_LINE_BYTES = np.array([20, 48, 128, 1024, 8192])
+_SIGNATURE_GRAMS = np.array([3, 3, 4, 4, 5, 6])
+_ANCHOR_GRAMS = np.array([5, 7, 9, 11, 11, 11])
+# With so few sections, edits that push grams into the next one spoil fewer than as many scattered edits would.
+_SECTIONS = np.array([1, 1, 3, 6, 6, 6])
+_BINS, _BITS = 128, 3
+# A pair is checked unless it agrees in this many standard deviations fewer bins than the least similar pairs do.
+_DEVIATIONS = 2
+_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_DONORS = scramble(np.arange(_BINS**2)).reshape(_BINS, -1).argsort(axis=0)
+_CACHED_BYTES = 2**16
+
+
+def ranks_of(lengths: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_LINE_BYTES, lengths, "right")
+
+
+def sketches(lines: pa.Array, percent: int) -> np.ndarray:
+    """For each non-empty line in turn, a ``SKETCH`` per rank from its own to that of the longest similar line."""
+    lengths, texts = pc.binary_length(lines).to_numpy().astype(np.int64), lines.to_numpy(zero_copy_only=False)
+    own, last = ranks_of(lengths), ranks_of(100 * lengths // max(1, percent))
+    made = np.zeros((last - own + 1).sum(), SKETCH)
+    made["line"], made["rank"] = np.repeat(np.arange(len(lines)), last - own + 1), ranges(own, last - own + 1)
+    for rank in np.unique(made["rank"]).tolist():
+        rows = np.flatnonzero(made["rank"] == rank)
+        passed = np.cumsum(lengths[made["line"][rows]]) // _CACHED_BYTES
+        for part in np.split(rows, np.flatnonzero(np.diff(passed)) + 1):
+            members = made["line"][part]
+            sketched = _sketch_rank(texts[members], lengths[members], rank)
+            made["signature"][part], made["anchors"][part], made["places"][part] = sketched
+    return made
+
+
+def _sketch_rank(lines: np.ndarray, lengths: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grams wrap around the end of their line, so that it has one for each byte."""
+    short, long = int(_SIGNATURE_GRAMS[rank]), int(_ANCHOR_GRAMS[rank])
+    data = b"".join([*(line + (line[:long] * long)[:long] for line in lines), bytes(16)])
+    starts = offsets_of(lengths + long)
+    words = np.ndarray(starts[-1] + 8, "<u8", data, strides=(1,)).copy()
+
+    hashes = _gram_hashes(words, short)
+    least = _least(hashes, _bins(hashes, lengths, long, _BINS, int(_SECTIONS[rank])), len(lines), _BINS)
+    bits = (least * (_MULTIPLIERS[1] * np.arange(1, 2 * _BINS, 2, dtype=np.uint64)) >> 56).astype(np.uint8)
+    planes = [np.packbits(bits & (128 >> plane), axis=1).view("<u8") for plane in range(_BITS)]
+
+    hashes = _gram_hashes(words, long)
+    placed = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    at = _least(placed, _bins(hashes, lengths, long, N_ANCHORS, 1), len(lines), N_ANCHORS).astype(np.uint32)
+    anchors = scramble(hashes[at] + np.arange(rank * N_ANCHORS, (rank + 1) * N_ANCHORS, dtype=np.uint64))
+    return np.stack(planes, axis=1), anchors.astype(np.uint32), (at - starts[:-1, None]) * N_PLACES // lengths[:, None]
+
+
+def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of up to 16 bytes, given the eight bytes from each offset as one number."""
+    hashes = (words[:-8] & np.uint64(256 ** min(size, 8) - 1)) * _MULTIPLIERS[0]
+    if size > 8:
+        hashes += (words[8:] & np.uint64(256 ** (size - 8) - 1)) * _MULTIPLIERS[1]
+    hashes ^= hashes >> 32
+    hashes *= _MULTIPLIERS[1]
+    return hashes
+
+
+def _bins(hashes: np.ndarray, lengths: np.ndarray, padding: int, n_bins: int, n_sections: int) -> np.ndarray:
+    """The bin of each gram, among those of its section of its line. The padding goes to the bins of a spare line."""
+    width, sections = n_bins // n_sections, np.arange(n_sections + 1)
+    firsts = np.arange(len(lengths))[:, None] * n_bins + sections * width
+    firsts[:, -1] = len(lengths) * n_bins
+    sizes = np.diff(lengths[:, None] * sections // n_sections, append=lengths[:, None] + padding)
+    bins = (hashes >> 32).view(np.int64)
+    bins *= width
+    bins >>= 32
+    bins += np.repeat(firsts.ravel(), sizes.ravel())
+    return bins
+
+
+def _least(values: np.ndarray, bins: np.ndarray, n_lines: int, n_bins: int) -> np.ndarray:
+    """The least value in each bin of each line. An empty bin borrows from the others in an order of its own."""
+    nothing = np.uint64(2**64 - 1)
+    least = np.full((n_lines + 1) * n_bins, nothing)
+    np.minimum.at(least, bins, values)
+    filled = least[:-n_bins].copy()
+    empty = np.flatnonzero(filled == nothing)
     for donors in _DONORS:
-        bins = empty & SIGNATURE_BYTES - 1
-        filled[empty] = borrowed = least[empty - bins + donors[bins]]
-        empty = empty[borrowed == _EMPTY]
-    return scramble(filled.reshape(-1, SIGNATURE_BYTES) + np.arange(SIGNATURE_BYTES, dtype=np.uint64)).astype(np.uint8)
-
-
-def unpacked(packed: pa.ChunkedArray) -> np.ndarray:
-    """One row of bytes per signature."""
-    fixed = packed.combine_chunks().cast(pa.binary(SIGNATURE_BYTES))
-    values = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * SIGNATURE_BYTES, fixed.offset * SIGNATURE_BYTES)
-    return values.reshape(-1, SIGNATURE_BYTES)
-
-
-def resemble(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Whether ``unpacked`` signatures agree in more bytes than chance explains."""
-    counts = np.bitwise_count((first == second).view(np.uint64)).view(np.uint64).ravel()
-    # The product's top byte is the sum of all eight.
-    return counts * np.uint64(0x0101010101010101) >> np.uint64(56) >= _MIN_AGREEING
-
-
-def resembling_groups(values: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """The first row of each row's group. A row joins the later ones before its ``reach`` that it resembles."""
-    roots, rows, shift = np.arange(len(values)), np.arange(len(values)), 1
-    while len(rows := rows[reach[rows] > rows + shift]):
-        apart = rows[roots[rows] != roots[rows + shift]]
-        if len(close := apart[resemble(values.take(apart, axis=0), values.take(apart + shift, axis=0))]):
-            roots = merge_groups(roots, close, close + shift)
-        shift += 1
-    return roots
+        if not len(empty):
+            break
+        own = empty & n_bins - 1
+        filled[empty] = borrowed = least[empty - own + (donors[own] & n_bins - 1)]
+        empty = empty[borrowed == nothing]
+    return filled.reshape(-1, n_bins)
+
+
+def least_agreeing(percent: int) -> np.ndarray:
+    """Per rank, the bins in which the signatures of lines with scattered edits nearly always agree."""
+    intact = (percent / 100) ** _SIGNATURE_GRAMS
+    shared = intact / (2 - intact)
+    equal = shared + (1 - shared) / 2**_BITS
+    return np.ceil(_BINS * equal - _DEVIATIONS * np.sqrt(_BINS * equal * (1 - equal)))
+
+
+def agreeing(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The number of bins in which signatures are equal."""
+    changes = first ^ second
+    counts = np.bitwise_count(changes[:, 0] | changes[:, 1] | changes[:, 2])
+    return _BINS - counts[:, 0] - counts[:, 1]

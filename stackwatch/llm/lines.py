@@ -2,18 +2,16 @@
 
 Lines are normalised to their lower-cased words, and equal ones become one *form* with a 64-bit SimHash. Two
 forms whose fingerprints differ in at most r bits agree in m of any r + m blocks of those bits, so they meet
-in a bucket of some choice of blocks. Buckets are searched on fingerprints alone. Only the forms that have a
-neighbour there get their text, and these are linked by edit similarity, with no more checks than it takes to
-connect them. The number of blocks follows the number of forms and changes no result.
+in a bucket of some choice of blocks. The number of blocks follows the number of forms and changes no result.
 
-Many similar lines are further apart than r bits. So forms also meet in a bucket of any of 32 independent bands
-of their ``line_signatures``, and those that resemble each other there are checked whatever their fingerprints.
+Many similar lines are further apart than r bits, so forms also meet on the anchors of their ``line_signatures``.
+Neither search moves any text. Together they sort the forms into *families*. Only the members of a family get their
+text, once each, and are linked by edit similarity with no more checks than it takes to connect them.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -32,15 +30,15 @@ from stackwatch.llm.batches import (
     range_hashes,
     records,
     run_starts,
-    scramble,
     slices,
 )
-from stackwatch.llm.components import connected_components
+from stackwatch.llm.components import connected_components, merge_groups
 from stackwatch.llm.edit_distance import within_edits
-from stackwatch.llm.line_signatures import SIGNATURE_BYTES, resemble, resembling_groups, signatures, unpacked
+from stackwatch.llm.line_anchors import STORED_SKETCHES, resembling_lines, stored
+from stackwatch.llm.line_signatures import agreeing, least_agreeing, ranks_of, sketches
 from stackwatch.llm.lookups import attach, by_size, join_spread
 from stackwatch.llm.plumbing import document_key, numbered, plain_text, shuffle_partitions, unused_name, workspace
-from stackwatch.sources.scratch import materialize
+from stackwatch.sources.scratch import materialize, releasing_scratch, scratch_folder
 
 BUCKET_FORMS_SETTING = "spark.stackwatch.corpus.bucketForms"
 
@@ -48,20 +46,19 @@ BUCKET_FORMS_SETTING = "spark.stackwatch.corpus.bucketForms"
 _DEFAULT_BUCKET_FORMS, _BYTES_PER_FORM = 50_000, 1024
 _MAX_KEY_BLOCKS = 4
 _CHUNK_FORMS, _FORMS_PER_CALL = 128, 1000
-# Bands are shuffled a few at a time, which bounds the disk in use.
-_BAND_BYTES, _BANDS_PER_SHUFFLE = 2, 4
 _LANE_LIMIT = 255
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_LINES = "array<struct<line: int, digest: long, fingerprint: long, length: int, signatures: array<binary>>>"
-_MEMBERS = "cell long, node long, signature binary"
+_LINES = "array<struct<line: int, digest: long, fingerprint: long, length: int>>"
+_SKETCHED = f"struct<lines: {_LINES}, sketches: {STORED_SKETCHES}>"
+_LINKS = "node long, other long"
 
 
 @dataclass(frozen=True)
 class LineRules:
     """Lines link if their edit similarity is ``percent``: one less the edits per byte of the longer normalised line.
 
-    Pairs whose fingerprints differ in at most ``max_bits`` are certain to be checked. The others are found by
-    their signatures, nearly always unless single bytes are changed all over a long line.
+    Pairs whose fingerprints differ in at most ``max_bits`` are certain to be checked. The others are found by their
+    anchors: at the default ``percent``, nine in ten or more even if the edits are single bytes scattered at random.
     """
 
     max_bits: int = 6
@@ -109,11 +106,11 @@ def _on_lines(text: Column, compute: Callable[[Column], Column]) -> Column:
 def _with_repeats(documents: DataFrame, name: str, rules: LineRules) -> DataFrame:
     spark, identity = documents.sparkSession, ["digest", "fingerprint"]
     with workspace(spark) as folder:
-        sketched = over_texts(spark, lambda texts: _sketch_lines(texts, rules), F.col("text"), _LINES)
-        lines = materialize(documents.select(document_key().alias("key"), sketched.alias("lines")))
-        lines = lines.select("key", F.inline("lines"))
+        lines, resembling = _scanned(documents, rules)
         forms = materialize(numbered(_forms(lines), "node", *identity))
-        roots = materialize(connected_components(_links(documents.select("doc_id", "text"), forms, rules)))
+        families = _families(forms, resembling, rules)
+        links = materialize(_links(documents.select("doc_id", "text"), families, rules))
+        roots = materialize(connected_components(links))
         repeated = forms.join(by_size(roots), "node", "left").where("root IS NOT NULL OR uses > 1")
         repeated = materialize(repeated.select(*identity, "uses", F.coalesce("root", "node").alias("root")))
         places = join_spread(lines, repeated, identity, ["key", "line"]).select("root", "key", "line")
@@ -124,10 +121,29 @@ def _with_repeats(documents: DataFrame, name: str, rules: LineRules) -> DataFram
     return attach(documents, cuts, name, "left", 4 * F.size("lines"))
 
 
+def _capacity(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BUCKET_FORMS_SETTING, str(_DEFAULT_BUCKET_FORMS)))
+
+
+def _scanned(documents: DataFrame, rules: LineRules) -> tuple[DataFrame, DataFrame]:
+    """All lines, and the ``resembling_lines`` among them. The sketches, which are far larger, are released."""
+    spark = documents.sparkSession
+    lines_folder, links_folder = scratch_folder(spark), scratch_folder(spark)
+    with releasing_scratch():
+        sketched = over_texts(spark, lambda texts: _sketch_lines(texts, rules), F.col("text"), _SKETCHED)
+        scanned = documents.select(document_key().alias("key"), sketched.alias("sketched"))
+        scanned = materialize(scanned.select("key", "sketched.lines", "sketched.sketches.*"))
+        resembling = resembling_lines(scanned, rules.percent, _capacity(documents))
+        return (
+            materialize(scanned.select("key", F.inline("lines")), folder=lines_folder),
+            materialize(resembling.distinct(), folder=links_folder),
+        )
+
+
 def _forms(lines: DataFrame) -> DataFrame:
     """Each distinct line with its number of ``uses``, and the ``key`` and ``line`` of any one of them."""
     key_parts = lines.select("key.*").columns
-    any_place = [F.first(part).alias(part) for part in (*key_parts, "line", "length", "signatures")]
+    any_place = [F.first(part).alias(part) for part in (*key_parts, "line", "length")]
     forms = lines.select("*", "key.*").groupBy("digest", "fingerprint").agg(*any_place, F.count("*").alias("uses"))
     return forms.withColumn("key", F.struct(*key_parts)).drop(*key_parts)
 
@@ -148,14 +164,16 @@ def _sketch_lines(texts: pa.Array, rules: LineRules) -> pa.Array:
     owners = by_text.value_parent_indices().to_numpy()[filled]
     first, end = words.bounds[filled], words.bounds[filled + 1]
     passed = offsets_of(words.ends - words.starts + 1)
-    sketches = records(
-        line=filled - by_text.offsets.to_numpy()[owners],
-        digest=range_hashes(hashes, first, end),
-        fingerprint=simhashes(words, hashes)[filled],
-        length=passed[end] - passed[first] - 1,
-        signatures=signatures(_spelled(words).take(filled), rules.percent),
+    digests, lengths = range_hashes(hashes, first, end), passed[end] - passed[first] - 1
+    numbers, prints = filled - by_text.offsets.to_numpy()[owners], simhashes(words, hashes)[filled]
+    lines = records(line=numbers, digest=digests, fingerprint=prints, length=lengths)
+    distinct = np.sort(np.unique(digests, return_index=True)[1])
+    made = sketches(_spelled(words).take(filled[distinct]), rules.percent)
+    of_sketch = distinct[made["line"]]
+    return records(
+        lines=grouped(lines, owners, len(texts)),
+        sketches=stored(made, digests[of_sketch], lengths[of_sketch], owners[of_sketch], len(texts)),
     )
-    return grouped(sketches, owners, len(texts))
 
 
 def simhashes(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -182,36 +200,40 @@ def block_masks(max_bits: int, key_blocks: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, key_blocks)], np.uint64).view(np.int64).tolist()
 
 
-def _links(documents: DataFrame, forms: DataFrame, rules: LineRules) -> DataFrame:
-    capacity = int(documents.sparkSession.conf.get(BUCKET_FORMS_SETTING, str(_DEFAULT_BUCKET_FORMS)))
+def _families(forms: DataFrame, resembling: DataFrame, rules: LineRules) -> DataFrame:
+    """The forms that close fingerprints or ``resembling`` links connect to others, with that group as ``bucket``."""
+    capacity, folder = _capacity(forms), scratch_folder(forms.sparkSession)
     key_bits = math.log2(max(1, 2 * forms.count() / capacity))
     enough = (blocks for blocks in range(1, _MAX_KEY_BLOCKS) if 64 * blocks / (rules.max_bits + blocks) >= key_bits)
-    masks = block_masks(rules.max_bits, next(enough, _MAX_KEY_BLOCKS))
-    cells = _cells(forms, masks, capacity).groupBy("cell")
-    near = cells.applyInArrow(lambda cell: _with_neighbours(cell, masks, rules), "cell long, node long")
-    near = _resembling(forms, capacity, rules).unionByName(near, True)
-    near = materialize(near.groupBy("node").agg(F.collect_list(F.struct("cell", "signature")).alias("cells")))
-    requests = F.collect_list(F.struct("line", "node", "fingerprint", "cells")).alias("forms")
-    wanted = materialize(forms.join(by_size(near, 96 * F.size("cells")), "node").groupBy("key").agg(requests))
-    fetched = attach(documents, wanted, "wanted", "inner", 160 * F.size(F.flatten("forms.cells")))
+    cells = _cells(forms, block_masks(rules.max_bits, next(enough, _MAX_KEY_BLOCKS)), capacity).groupBy("cell")
+    with releasing_scratch():
+        near = materialize(cells.applyInArrow(lambda cell: _neighbours(cell, rules), "digest long, other long"))
+        groups = materialize(connected_components(near.union(resembling)).toDF("digest", "bucket"))
+        return materialize(forms.join(by_size(groups), "digest"), folder=folder)
+
+
+def _links(documents: DataFrame, families: DataFrame, rules: LineRules) -> DataFrame:
+    requests = F.collect_list(F.struct("line", "node", "fingerprint", "bucket")).alias("forms")
+    wanted = materialize(families.groupBy("key").agg(requests))
+    fetched = attach(documents, wanted, "wanted", "inner", 48 * F.size("forms"))
 
     def with_lines(lines: Column) -> Column:
         return F.transform("wanted.forms", lambda form: form.withField("text", lines[form["line"]]))
 
     requested = fetched.select(F.inline(_on_lines(plain_text(F.col("text")), with_lines)))
-    candidates = requested.select(F.inline("cells"), "node", "fingerprint", "text")
-    # Most cells hold two forms, so many are checked in one call.
-    n_candidates = near.agg(F.sum(F.size("cells"))).first()[0] or 0
-    n_calls = max(8 * shuffle_partitions(forms.sparkSession), n_candidates // _FORMS_PER_CALL)
-    calls = candidates.withColumn("call", F.pmod("cell", F.lit(n_calls))).groupBy("call")
-    return calls.applyInArrow(lambda cells: _verified(cells, rules), "node long, other long")
+    members = _sliced(requested, _crowded(families, _capacity(families))).select("cell", "node", "fingerprint", "text")
+    # Most families have two forms, so many are checked in one call.
+    n_tasks = shuffle_partitions(families.sparkSession)
+    n_calls = max(8 * n_tasks, families.count() // _FORMS_PER_CALL)
+    calls = members.withColumn("call", F.pmod("cell", F.lit(n_calls))).repartition(n_tasks, "call").groupBy("call")
+    return calls.applyInArrow(lambda cells: _verified(cells, rules), _LINKS)
 
 
 def _cells(forms: DataFrame, masks: list[int], capacity: int) -> DataFrame:
     tables = F.posexplode(F.array(*[F.lit(mask).cast("long") for mask in masks])).alias("table", "mask")
-    entries = forms.select("node", "fingerprint", "length", tables)
+    entries = forms.select("node", "digest", "fingerprint", "length", tables)
     entries = entries.withColumn("bucket", F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-    return _sliced(entries, _crowded(entries, capacity)).select("cell", "table", "node", "fingerprint", "length")
+    return _sliced(entries, _crowded(entries, capacity)).select("cell", "digest", "fingerprint", "length")
 
 
 def _crowded(entries: DataFrame, capacity: int) -> DataFrame:
@@ -230,76 +252,34 @@ def _sliced(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     return needed.withColumn("cell", cell)
 
 
-def _resembling(forms: DataFrame, capacity: int, rules: LineRules) -> DataFrame:
-    """Cells of forms whose signatures share a band and resemble each other. One that many bands give counts once."""
-    signed = forms.select("node", "length", F.explode("signatures").alias("signature"))
-    # Most values of a band are rare, so many of them share a bucket.
-    n_buckets = max(shuffle_partitions(forms.sparkSession), math.ceil(4 * forms.count() / capacity))
-
-    def entries(bands: range) -> DataFrame:
-        value = F.hash(F.substring("signature", _BAND_BYTES * F.col("band") + 1, _BAND_BYTES))
-        banded = signed.withColumn("band", F.explode(F.lit(list(bands)))).withColumn("value", value)
-        return banded.withColumn("bucket", F.xxhash64("band", F.pmod("value", F.lit(n_buckets))))
-
-    bands, found = range(SIGNATURE_BYTES // _BAND_BYTES), []
-    crowded = _crowded(entries(bands), capacity)
-    for first in bands[::_BANDS_PER_SHUFFLE]:
-        cells = _sliced(entries(bands[first : first + _BANDS_PER_SHUFFLE]), crowded)
-        cells = cells.select("cell", "value", "node", "length", "signature").groupBy("cell")
-        found.append(materialize(cells.applyInArrow(lambda cell: _in_groups(cell, rules), _MEMBERS)))
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _in_groups(cell: pa.Table, rules: LineRules) -> pa.Table:
-    """The forms that resemble another of equal band value and close length, in new cells named after their members."""
-    cell = cell.sort_by([("value", "ascending"), ("length", "ascending")])
-    values, lengths = (cell[name].to_numpy().astype(np.int64) for name in ("value", "length"))
-    reach = np.searchsorted((values << 32) + lengths, (values << 32) + 100 * lengths // max(1, rules.percent), "right")
-    roots, names = resembling_groups(unpacked(cell["signature"]), reach), np.zeros(len(cell), np.int64)
-    np.add.at(names, roots, scramble(cell["node"].to_numpy() + 1).view(np.int64))
-    members = cell.select(["node", "signature"]).add_column(0, "cell", pa.array(names[roots]))
-    return members.filter(np.bincount(roots)[roots] > 1)
-
-
-def _with_neighbours(cell: pa.Table, masks: list[int], rules: LineRules) -> pa.Table:
-    """The forms of a cell with another of close fingerprint and length, unless they also meet in an earlier table."""
+def _neighbours(cell: pa.Table, rules: LineRules) -> pa.Table:
+    """Links between digests that connect all forms of a cell with close fingerprints and lengths."""
     cell = cell.sort_by("length")
     prints, lengths = cell["fingerprint"].to_numpy().view(np.uint64), cell["length"].to_numpy().astype(np.int64)
-    earlier = np.array(masks[: cell["table"][0].as_py()], np.int64).view(np.uint64)
-    reach = np.searchsorted(rules.percent * lengths, 100 * lengths, "right")
-    marked = np.zeros(len(cell), bool)
+    reach, roots = np.searchsorted(rules.percent * lengths, 100 * lengths, "right"), np.arange(len(cell))
     for start in range(0, len(cell), _CHUNK_FORMS):
-        rows = np.arange(start, min(start + _CHUNK_FORMS, len(cell)))
-        close = np.bitwise_count(prints[rows, None] ^ prints[start : reach[rows[-1]]]) <= rules.max_bits
-        close[rows - start, rows - start] = False
-        if (n_close := np.count_nonzero(close)) > close.shape[1]:
-            # Among a crowd of near copies it is cheaper to mark too many than to look at each pair.
-            marked[rows] |= close.any(axis=1)
-            marked[start : reach[rows[-1]]] |= close.any(axis=0)
-        elif n_close:
-            left, right = start + np.array(np.divmod(np.flatnonzero(close), close.shape[1]))
-            new = ((prints[left] ^ prints[right])[:, None] & earlier).all(axis=1)
-            marked[left[new]] = marked[right[new]] = True
-    return cell.select(["cell", "node"]).filter(marked)
+        end = min(start + _CHUNK_FORMS, len(cell))
+        close = np.bitwise_count(prints[start:end, None] ^ prints[start : reach[end - 1]]) <= rules.max_bits
+        if np.count_nonzero(close) > end - start:
+            close &= roots[start:end, None] != roots[start : reach[end - 1]]
+            roots = merge_groups(roots, *(start + np.array(np.divmod(np.flatnonzero(close), close.shape[1]))))
+    digests = cell["digest"].to_numpy()
+    return pa.table({"digest": digests, "other": digests[roots]}).filter(roots != np.arange(len(cell)))
 
 
 def _verified(cells: pa.Table, rules: LineRules) -> pa.Table:
     """A spanning forest of the links in each of some cells."""
     cells = cells.sort_by("cell")
     nodes, prints = cells["node"].to_numpy(), cells["fingerprint"].to_numpy().view(np.uint64)
-    lines = [line for part in slices(cells["text"].combine_chunks()) for line in _spelled(_words_of(part)).to_pylist()]
-    is_signed = cells["signature"].is_valid().to_numpy()
-    signed = unpacked(cells["signature"].fill_null(bytes(SIGNATURE_BYTES)))
-    links = []
+    spelled = pa.concat_arrays([_spelled(_words_of(part)) for part in slices(cells["text"].combine_chunks())])
+    lines, worth_checking, links = spelled.to_pylist(), _screen(spelled, prints, rules), []
     for start, end in pairwise([*run_starts(cells["cell"].to_numpy()), len(cells)]):
         unreached, frontier = np.arange(start, end), []
         while len(unreached):
             if not frontier:
                 frontier, unreached = [unreached[0]], unreached[1:]
-            if is_signed[form := frontier.pop()]:
-                close = np.flatnonzero(resemble(signed[unreached], signed[form]))
-            else:
-                close = np.flatnonzero(np.bitwise_count(prints[unreached] ^ prints[form]) <= rules.max_bits)
+            form = frontier.pop()
+            close = range(len(unreached)) if end - start == 2 else worth_checking(form, unreached)
             if similar := [at for at in close if _is_similar(lines[form], lines[unreached[at]], rules.percent)]:
                 frontier += unreached[similar].tolist()
                 links += [(form, other) for other in unreached[similar]]
@@ -307,5 +287,22 @@ def _verified(cells: pa.Table, rules: LineRules) -> pa.Table:
     return pa.table(list(nodes[np.array(links, np.int64).reshape(-1, 2).T]), ["node", "other"])
 
 
+def _screen(lines: pa.Array, prints: np.ndarray, rules: LineRules) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that picks, among other lines, those close to one line in length and in fingerprint or signature."""
+    made, lengths = sketches(lines, rules.percent), pc.binary_length(lines).to_numpy().astype(np.int64)
+    signatures, ranks, needed = made["signature"].copy(), ranks_of(lengths), least_agreeing(rules.percent)
+    origins = run_starts(made["line"]) - ranks
+
+    def worth_checking(line: int, others: np.ndarray) -> np.ndarray:
+        shorter, longer = np.minimum(lengths[others], lengths[line]), np.maximum(lengths[others], lengths[line])
+        fitting = np.flatnonzero(rules.percent * longer <= 100 * shorter)
+        others = others[fitting]
+        rank = np.maximum(ranks[others], ranks[line])
+        agree = agreeing(signatures[origins[others] + rank], signatures[origins[line] + rank]) >= needed[rank]
+        return fitting[agree | (np.bitwise_count(prints[others] ^ prints[line]) <= rules.max_bits)]
+
+    return worth_checking
+
+
 def _is_similar(first: bytes, second: bytes, percent: int) -> bool:
     return within_edits(first, second, max(len(first), len(second)) * (100 - percent) // 100)

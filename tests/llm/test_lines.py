@@ -1,6 +1,7 @@
 import random
+import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import xxhash
 
 from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
 from stackwatch.llm.edit_distance import edit_distance, within_edits
+from stackwatch.llm.line_anchors import groups_in_reach
 from stackwatch.llm.lines import (
     BUCKET_FORMS_SETTING,
     block_masks,
@@ -70,6 +72,15 @@ def outcomes(result) -> list[tuple]:
     return [(row["n_lines"], row["removed_lines"], row["text"]) for row in records(result, "doc_id")]
 
 
+def with_typos(draw: random.Random, line: str, percent: int, lengths: tuple[int, ...] = (1,)) -> str:
+    """A line made up for the test, with letters replaced by so many others at ``percent`` of its bytes."""
+    letters, plain = list(line), [at for at, letter in enumerate(line) if letter in string.ascii_lowercase]
+    for at in draw.sample(plain, len(line.encode()) * percent // 100):
+        other = draw.choice(string.ascii_lowercase.replace(line[at], ""))
+        letters[at] = (other + line[at])[: draw.choice(lengths)]
+    return "".join(letters)
+
+
 def test_fingerprints_are_as_far_apart_as_plain_simhashes():
     draw = random.Random(12)
     lines = [" ".join(invented_words(draw, length) * 2) for length in (1, 2, 7, 254, 255, 256, 3000)]
@@ -96,6 +107,41 @@ def test_the_bounds_on_edits_change_no_verdict():
         assert within_edits(first, second, edits) and not within_edits(first, second, edits - 1)
 
 
+def test_the_banded_alignment_of_long_lines_changes_no_verdict():
+    draw = random.Random(17)
+    for _ in range(80):
+        first = second = bytes(draw.choices(b"abcd", k=draw.randint(1100, 3000)))
+        longest = draw.choice([1, 5, 700])
+        for _ in range(draw.randint(1, 4 + 400 // longest)):
+            at, inserted = draw.randint(0, len(second)), bytes(draw.choices(b"abcx", k=draw.randint(0, longest)))
+            second = second[:at] + inserted + second[at + draw.randint(0, longest) :]
+        edits = edit_distance(first, second)
+        assert within_edits(first, second, edits) and not within_edits(first, second, edits - 1)
+
+
+def test_skipping_ahead_gives_the_groups_of_all_pairs_in_reach():
+    draw = np.random.default_rng(18)
+    for density in (0.01, 0.05, 0.2, 0.9):
+        linked, reach = draw.random((200, 200)) < density, np.minimum(np.arange(200) + draw.integers(1, 30, 200), 200)
+        pairs = [(row, other) for row in range(200) for other in range(row + 1, reach[row]) if linked[row, other]]
+        groups = groups_in_reach(reach, lambda rows, others, linked=linked: np.flatnonzero(linked[rows, others]))
+        assert groups.tolist() == smallest_reachable(200, pairs)
+
+
+def test_nine_in_ten_mistyped_lines_go_at_every_length_and_rate_of_edits(spark):
+    draw, texts = random.Random(19), []
+    cases = list(product((12, 40, 120, 400, 1500), (5, 10, 14), [(1,), (0, 1, 2)]))
+    for (n_words, percent, lengths), _ in product(cases, range(40)):
+        line = " ".join(invented_words(draw, n_words))
+        texts.append(f"{line}\n{with_typos(draw, line, percent, lengths)}")
+    megabyte = " ".join(invented_words(draw, 150_000))
+    texts.append(f"{megabyte}\n{with_typos(draw, megabyte, 10, (0, 1, 2))}")
+    found = records(find_repeated_lines(documents_of(spark, enumerate(texts))).drop("text"), "doc_id")
+    assert all(row["removed_lines"] in ([], [1]) for row in found) and found[-1]["removed_lines"] == [1]
+    recalls = np.reshape([row["n_removed"] for row in found[:-1]], (-1, 40)).mean(axis=1)
+    assert {case: recall for case, recall in zip(cases, recalls) if recall < 0.9} == {}
+
+
 def test_removed_lines_are_those_of_brute_force_when_buckets_overflow(spark):
     draw = random.Random(14)
     stock = [invented_words(draw, length) for length in (8, 20, 40, 150, 150, 150)]
