@@ -5,9 +5,11 @@ from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _PIECE_BYTES, _CHUNK_BYTES = 12, 4
 _BANDED_BYTES, _BLOCK_BYTES, _BEAM_EDITS = 1024, 512, 128
+_MIN_LANES, _ALL_LANES_BYTES = 4, 2**24
 
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
@@ -47,6 +49,47 @@ def within_edits(first: bytes, second: bytes, allowed: int) -> bool:
     return _missing_chunks(first, second, allowed) <= allowed and edit_distance(first, second) <= allowed
 
 
+def each_within_edits(first: bytes, others: Sequence[bytes], allowed: Sequence[int]) -> list[bool]:
+    """``within_edits`` of one string and each of some others, many at a time where that is quicker."""
+    n_lanes = _ALL_LANES_BYTES // ((len(first) + 1) * (max(allowed, default=0) // 8 + 32))
+    if min(len(others), n_lanes) < _MIN_LANES:
+        return [within_edits(first, other, edits) for other, edits in zip(others, allowed)]
+    parts = (slice(start, start + n_lanes) for start in range(0, len(others), n_lanes))
+    return np.concatenate([_in_lanes(first, others[part], np.array(allowed[part])) for part in parts]).tolist()
+
+
+def _in_lanes(first: bytes, others: Sequence[bytes], allowed: np.ndarray) -> np.ndarray:
+    """Hyyrö's diagonal form of the bit-parallel algorithm, with each pair's band in a lane of one long integer.
+
+    Bit ``b`` of a lane is the diagonal ``lowest + b``, and its top bit is kept clear to stop carries. The distance is
+    how far the diagonal through the table's last cell starts from the main one, plus the steps at which it grows.
+    """
+    lengths, width = np.array([len(other) for other in others]), (int(allowed.max()) + 2) // 8 + 1
+    last = np.clip(len(first) - lengths, -allowed, allowed)
+    lowest, steps, bits = (last - allowed) // 2, np.arange(lengths.max())[:, None], np.arange(8 * width)
+    symbols = np.frombuffer(b"".join(other.ljust(len(steps)) for other in others), np.uint8)
+
+    places = np.zeros((256, 16 * width + len(first) + len(steps) + 8), bool)
+    places[np.frombuffer(first, np.uint8), 8 * width + np.arange(len(first))] = True
+    shifted = np.stack([np.packbits(places[:, shift : shift - 8], axis=1, bitorder="little") for shift in range(8)])
+    starts = 8 * width + steps + lowest
+    offsets = ((starts & 7) * 256 + symbols.reshape(len(others), len(steps)).T) * shifted.shape[2] + (starts >> 3)
+    all_matches = sliding_window_view(shifted.ravel(), width)[offsets]
+
+    lanes = _as_number(np.tile(bits < 8 * width - 1, len(others)))
+    falls = _as_number(bits < -lowest[:, None])
+    rises, levels = falls ^ lanes, []
+    for row in all_matches:
+        matches = int.from_bytes(row.tobytes(), "little") | falls
+        level = ((((matches & rises) + rises) ^ rises) | matches) & lanes
+        grew, below = falls | (level | rises) ^ lanes, level >> 1 & lanes
+        rises, falls = level & rises | (below | grew) ^ lanes, below & grew
+        levels.append(level.to_bytes(row.size, "little"))
+    at = 8 * width * np.arange(len(others)) + last - lowest
+    is_level = np.frombuffer(b"".join(levels), np.uint8).reshape(-1, width * len(others))[:, at >> 3] >> (at & 7) & 1
+    return np.abs(len(first) - lengths) + ((is_level == 0) & (steps < lengths)).sum(axis=0) <= allowed
+
+
 def _aligns(first: bytes, second: bytes, allowed: int, beam: int) -> bool:
     """Whether there is an alignment of ``allowed`` edits that never trails the best by more than ``beam``.
 

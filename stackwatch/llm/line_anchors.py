@@ -20,7 +20,7 @@ _HEAD = np.dtype([("digest", "<i8"), SIGNATURE, ("length", "<i4"), ("rank", "u1"
 _MARK = np.dtype([("anchor", "<u4"), ("place", "u1")])
 _OPAQUE_HEAD = np.dtype(f"V{_HEAD.itemsize}")
 _ENTRY = np.dtype([("head", _OPAQUE_HEAD), *_MARK.descr])
-_LOT_ENTRIES = 200_000
+_LOT_ENTRIES, _ROWS_PER_PAIR = 200_000, 8
 # Crowds are sized from a sample with this many lines per full cell. That decides only how the work is divided.
 _SAMPLED_PER_CELL, _MAX_CROWDS = 256, 100_000
 
@@ -142,13 +142,16 @@ def groups_in_reach(reach: np.ndarray, choose: Callable[[np.ndarray, np.ndarray]
     """
     roots = rows = np.arange(len(reach))
     others = run_ends = rows + 1
+    pairs, n_pairs = [np.empty((2, 0), np.int64)], 0
     while (going := others < reach[rows]).any():
         rows, others = rows[going], others[going]
         chosen = choose(rows, others)
-        if (roots[rows[chosen]] != roots[others[chosen]]).any():
-            roots = merge_groups(roots, rows[chosen], others[chosen])
+        pairs.append(np.stack([rows[chosen], others[chosen]]))
+        # Merging touches every row, so it waits until there are enough pairs to pay for that.
+        if (n_pairs := n_pairs + len(chosen)) > len(reach) // _ROWS_PER_PAIR:
+            roots, pairs, n_pairs = merge_groups(roots, *np.hstack(pairs)), pairs[:1], 0
             bounds = np.r_[run_starts(roots), len(roots)]
             run_ends = np.repeat(bounds[1:], np.diff(bounds))
         others[chosen] = run_ends[others[chosen]] - 1
         others += 1
-    return roots
+    return merge_groups(roots, *np.hstack(pairs))

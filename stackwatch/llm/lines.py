@@ -33,7 +33,7 @@ from stackwatch.llm.batches import (
     slices,
 )
 from stackwatch.llm.components import connected_components, merge_groups
-from stackwatch.llm.edit_distance import within_edits
+from stackwatch.llm.edit_distance import each_within_edits
 from stackwatch.llm.line_anchors import STORED_SKETCHES, resembling_lines, stored
 from stackwatch.llm.line_signatures import agreeing, least_agreeing, ranks_of, sketches
 from stackwatch.llm.lookups import attach, by_size, join_spread
@@ -279,8 +279,10 @@ def _verified(cells: pa.Table, rules: LineRules) -> pa.Table:
             if not frontier:
                 frontier, unreached = [unreached[0]], unreached[1:]
             form = frontier.pop()
-            close = range(len(unreached)) if end - start == 2 else worth_checking(form, unreached)
-            if similar := [at for at in close if _is_similar(lines[form], lines[unreached[at]], rules.percent)]:
+            close = np.arange(len(unreached)) if end - start == 2 else worth_checking(form, unreached)
+            others = [lines[other] for other in unreached[close]]
+            allowed = [max(len(lines[form]), len(other)) * (100 - rules.percent) // 100 for other in others]
+            if len(similar := close[each_within_edits(lines[form], others, allowed)]):
                 frontier += unreached[similar].tolist()
                 links += [(form, other) for other in unreached[similar]]
                 unreached = np.delete(unreached, similar)
@@ -302,7 +304,3 @@ def _screen(lines: pa.Array, prints: np.ndarray, rules: LineRules) -> Callable[[
         return fitting[agree | (np.bitwise_count(prints[others] ^ prints[line]) <= rules.max_bits)]
 
     return worth_checking
-
-
-def _is_similar(first: bytes, second: bytes, percent: int) -> bool:
-    return within_edits(first, second, max(len(first), len(second)) * (100 - percent) // 100)

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
-from stackwatch.llm.edit_distance import edit_distance, within_edits
+from stackwatch.llm.edit_distance import each_within_edits, edit_distance, within_edits
 from stackwatch.llm.line_anchors import groups_in_reach
 from stackwatch.llm.lines import (
     BUCKET_FORMS_SETTING,
@@ -119,6 +119,18 @@ def test_the_banded_alignment_of_long_lines_changes_no_verdict():
         assert within_edits(first, second, edits) and not within_edits(first, second, edits - 1)
 
 
+def test_checking_many_lines_at_once_changes_no_verdict():
+    draw = random.Random(20)
+    for _ in range(300):
+        first, others = bytes(draw.choices(b"ab c", k=draw.randrange(150))), [b""] * draw.randrange(2)
+        for unchanged in draw.choices([0, 3, 15, 200], k=draw.randint(4, 9)):
+            edited = (draw.choice([bytes([byte])] * unchanged + [b"", b"x", bytes([byte, byte])]) for byte in first)
+            others.append(b" " * draw.choice([0, 0, 20]) + b"".join(edited)[draw.choice([0, 0, 20]) :])
+        edits = [edit_distance(first, other) for other in others]
+        allowed = [max(0, needed - draw.randrange(2)) for needed in edits]
+        assert each_within_edits(first, others, allowed) == [needed <= most for needed, most in zip(edits, allowed)]
+
+
 def test_skipping_ahead_gives_the_groups_of_all_pairs_in_reach():
     draw = np.random.default_rng(18)
     for density in (0.01, 0.05, 0.2, 0.9):
