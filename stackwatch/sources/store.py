@@ -122,15 +122,23 @@ class DatedTable:
     def upsert(self, rows: DataFrame) -> None:
         self.append(self.layout.winners(rows))
 
-    def read(self, is_wanted: Callable[[date], bool] | None = None, superseded: bool = False) -> DataFrame:
-        """The rows of the wanted dates, or of all; the files of others are not even listed."""
+    def read(
+        self,
+        is_wanted: Callable[[date], bool] | None = None,
+        superseded: bool = False,
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of the wanted dates, or of all; the files of others are not even listed.
+
+        ``narrowed`` may drop whole keys, which then take no part in the shuffle that resolves them.
+        """
         seal = self._seals.require("table")[-1]
         layout, schema = described(self._seals, seal)
         stored = StructType(list(schema)).add("_write", "long")
         paths = [f"{self.folder}/event_date={day}" for day in filter(is_wanted, self.dates())]
         reader = self.spark.read.schema(stored).option("basePath", self.folder)
         rows = reader.parquet(*paths) if paths else self.spark.createDataFrame([], stored).limit(0)
-        rows = rows.where(F.col("_write") <= seal.last)
+        rows = narrowed(rows.where(F.col("_write") <= seal.last)).select(*stored.names)
         if layout.keys and not superseded:
             rows = keep_last(rows, layout.keys, layout.precedence or ["_write"])
         return rows.select(*schema.names)

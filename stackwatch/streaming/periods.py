@@ -1,7 +1,7 @@
 """Live views over event time: observation periods and silences, which late messages revise."""
 
 from abc import abstractmethod
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +77,8 @@ class PeriodSignatures(_PeriodView):
 class Dropouts(DecodedView):
     """Every spell in which a unit sent nothing for longer than the observation period.
 
-    Silences that have ended are laid out by the date of their end, and a batch reads only those that end after its
-    earliest message. Each unit's ongoing one is kept apart.
+    Each unit's ongoing silence is kept apart, and is all that its messages need while they come in order. Silences
+    that have ended are laid out by the date of their end. A late message brings back those of its own unit alone.
     """
 
     table_name = "ongoing_silences"
@@ -96,10 +96,9 @@ class Dropouts(DecodedView):
         with cached(silences.signs_of_life(batch)) as signs:
             known = None
             if self.table.exists():
-                earliest = signs.agg(F.min("at")).first()[0]
-                if earliest is None:
+                if signs.isEmpty():
                     return
-                known = self.ending_from(earliest)
+                known = self.within_reach(signs)
             changes, is_ongoing = materialize(silences.cut_silences(signs, known)), F.col("until") == silences.ENDLESS
         self._ended.upsert(changes.where(~is_ongoing).withColumn("event_date", utc_date(F.timestamp_micros("until"))))
         self.table.upsert(changes.where(is_ongoing))
@@ -111,12 +110,32 @@ class Dropouts(DecodedView):
         """The dropouts that have not ended, without reading those that have."""
         return silences.dropouts(self.table.read())
 
+    def within_reach(self, signs: DataFrame) -> DataFrame:
+        """The ongoing silences, and those that have ended since the earliest of their own unit's ``signs`` of life."""
+        ongoing, firsts = self.table.read(), signs.groupBy(*UNIT).agg(F.min("at").alias("first"))
+        heard = ongoing.select(*UNIT, F.col("since").alias("heard"))
+        late = materialize(firsts.join(heard, list(UNIT)).where("first < heard"))
+        first, last = late.agg(F.min("first"), F.max("heard")).first()
+        if first is None:
+            return ongoing
+
+        def of_late_units(rows: DataFrame) -> DataFrame:
+            spanned = rows.where(F.col("until").between(first, last))
+            return lookup_join(spanned, late, UNIT, spread_by=["until"]).where("until > first AND until <= heard")
+
+        ended = self._ended.read(lambda day: _date_of(first) <= day <= _date_of(last), narrowed=of_late_units)
+        return ongoing.unionByName(ended.select(*ongoing.columns))
+
     def ending_from(self, micros: int) -> DataFrame:
         """The stored silences that end at or after a Unix time in microseconds.
 
         A batch stores the ongoing silences last. Any that end after those begin are of an unfinished batch.
         """
-        ongoing, first_date = self.table.read(), datetime.fromtimestamp(micros // MICROS, UTC).date()
+        ongoing, first_date = self.table.read(), _date_of(micros)
         ended = self._ended.read(lambda day: day >= first_date).where(F.col("until") >= micros)
         ended = lookup_join(ended, ongoing.select(*UNIT, F.col("since").alias("heard")), UNIT, spread_by=["until"])
         return ongoing.unionByName(ended.where("until <= heard").select(*ongoing.columns))
+
+
+def _date_of(micros: int) -> date:
+    return datetime.fromtimestamp(micros // MICROS, UTC).date()

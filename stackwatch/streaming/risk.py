@@ -18,6 +18,7 @@ from stackwatch.functions.labels import raises_alarm
 from stackwatch.functions.times import period_start, seconds_after, utc_date
 from stackwatch.models.classifier import FailureModel
 from stackwatch.operators.alignment import last_known_inputs, live_measurements
+from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.messages import POINT_KEY, readings
 from stackwatch.operators.monitoring import RECENCY, SENSOR_KEY
 from stackwatch.schemas import ARRIVAL, MEASUREMENTS, UNIT, UNIT_SENSORS, WHOLE_PLANT
@@ -69,15 +70,27 @@ class FailureRisk(DatedView):
 
     def _revised_rows(self, fresh: DataFrame, first_date: date, units: DataFrame) -> DataFrame:
         """The measurements of all instants in the periods that the ``fresh`` readings can change."""
-        recent = self._period_ends.read(lambda day: day >= first_date)
-        older = self._day_ends.read().where(F.col("event_date") < first_date)
-        closing = materialize(recent.unionByName(older))
+        closing = materialize(self._closing_readings(fresh, first_date))
         changed = materialize(_changed_periods(fresh, closing, units))
         senders = changed.withColumn("el", F.explode(F.array("el", F.lit(WHOLE_PLANT)))).distinct()
         logged = same_times(self._log.read, changed, "period").join(senders, _UNIT_PERIOD, "left_semi")
         rows = live_measurements(materialize(logged.unionByName(closing)), units)
         return rows.select("*", _period()).join(changed, _UNIT_PERIOD, "left_semi")
 
+    def _closing_readings(self, fresh: DataFrame, first_date: date) -> DataFrame:
+        """Those of each period from a plant's own first date among the ``fresh`` readings, and of each day before.
+
+        Units share their plant's irradiance and nothing else, so a late reading concerns no other plant.
+        """
+        firsts = materialize(fresh.groupBy("plant").agg(F.min("event_date").alias("first_date")))
+
+        def per_plant(condition: str, rows: DataFrame) -> DataFrame:
+            dated = lookup_join(rows, firsts, ["plant"], spread_by=["el", "period"])
+            return dated.where(condition).select(*rows.columns)
+
+        recent = self._period_ends.read(first_date.__le__, narrowed=partial(per_plant, "event_date >= first_date"))
+        return recent.unionByName(per_plant("event_date < first_date", self._day_ends.read()))
+
 
 def _period() -> Column:
     return period_start("event_time", _PERIOD_SECONDS).alias("period")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stackwatch.operators.silences import ENDLESS
 from stackwatch.sources.tables import small_table, table_path, table_paths
 from stackwatch.streaming import displays, ingest, periods, safety
 from tests.building import at, land, records
@@ -102,6 +103,22 @@ def test_a_late_sign_of_life_splits_its_silence_without_reading_older_ones(spark
     assert found[-3:] == [(at(237 * hour + 2), 3595.0), (at(238 * hour), 3600.0), (at(239 * hour), 10.0)]
 
 
+def test_a_late_message_brings_back_only_its_own_units_silences(spark, tmp_path, either_way):
+    view, day = periods.Dropouts(spark, str(tmp_path)), 86_400
+    n_days = {"late": 10, "punctual": 10, "lagging": 3}
+    heard = [{"plant": "north", "el": el, "event_time": at(n * day)} for el in n_days for n in range(n_days[el])]
+    view.absorb(small_table(spark, heard, "plant string, el string, event_time timestamp"))
+
+    def within_reach(**seconds: int):
+        signs = [{"plant": "north", "el": el, "at": each * 10**6} for el, each in seconds.items()]
+        return view.within_reach(small_table(spark, signs, "plant string, el string, at long"))
+
+    in_order = {"punctual": 10 * day, "lagging": 3 * day}
+    assert not any("event_date" in file for file in within_reach(**in_order).inputFiles())
+    ended = records(within_reach(late=7 * day + 5, **in_order).where(f"until < {ENDLESS}"), "until")
+    assert [(row["el"], row["until"] // 10**6) for row in ended] == [("late", 8 * day), ("late", 9 * day)]
+
+
 def test_a_batch_of_silences_that_stopped_between_its_two_writes_can_be_repeated(spark, tmp_path, monkeypatch):
     view = periods.Dropouts(spark, str(tmp_path))
 
