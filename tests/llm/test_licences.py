@@ -81,3 +81,22 @@ def test_the_query_finds_the_notices_without_running_python(spark, data):
         stating = [row for row, document in pairs if notice in document["text"].split("\n")]
         assert stating and all(licence in row["licences"] for row in stating)
     assert all(re.search("(?i)licen|reserved", document["text"]) for row, document in pairs if row["licences"])
+
+
+def plain_wording(text: str) -> str:
+    unclaimed = re.sub(r"(?m)^\W*(copyright *(\(c\)|©|:|\d{4})|©).*?(?=all rights reserved|$)", "", text.lower())
+    words = re.findall(r"[^\W_]+", unclaimed.replace("licenc", "licens"))
+    wording = " ".join(word for word in words if word not in ("the", "a"))
+    return " ".join(wording.replace("all rights reserved", "").split()) or wording
+
+
+def test_the_query_matches_looking_up_every_text_paragraph_and_line_unfiltered(spark, data):
+    known = [(plain_wording(row["text"]), row["licence"]) for row in records(known_licences(spark))]
+
+    def licences_of(text: str) -> list[str]:
+        wordings = set(map(plain_wording, [text, *text.split("\n\n"), *text.split("\n")]))
+        return sorted({licence for wording, licence in known if wording and wording in wordings})
+
+    expected = [licences_of(row["text"] or "") for row in records(read_documents(spark, data), "doc_id")]
+    assert any(expected)
+    assert [row["licences"] for row in records(document_licences(spark, data), "doc_id")] == expected

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackwatch.llm.mixing import Mixture, shard_blocks, word_targets
-from stackwatch.llm.queries import cycling_weights, source_mix
+from stackwatch.llm.queries import cycling_weights, read_documents, source_mix
 from tests.building import records, setting
 from tests.llm.corpora import assert_same_columns, documents_of, without_broadcasts, words_of
 
@@ -78,3 +78,27 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_the_query_brings_every_source_near_its_target(spark, data):
     totals = source_mix(spark, data).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
     assert all(row.taken == pytest.approx(row.target, rel=0.02) for row in totals)
+
+
+def test_the_query_matches_sizes_and_targets_worked_out_by_brute_force(spark, data):
+    documents, found = records(read_documents(spark, data), "doc_id"), records(source_mix(spark, data), "doc_id")
+    sizes, totals = [len(words_of(row["text"])) for row in documents], Counter()
+    for document, size in zip(documents, sizes):
+        totals[document["source"]] += size
+    weights = {name: 1 + at % 3 for at, name in enumerate(sorted(totals, key=lambda name: (name is None, name)))}
+    # The words per unit of weight are bisected until the capped shares add up to the corpus.
+    low, high = 0, sum(sizes)
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], 3 * totals[name]) for name in totals}
+        low, high = (level, high) if sum(targets.values()) < sum(sizes) else (low, level)
+
+    taken = Counter()
+    for document, size, row in zip(documents, sizes, found, strict=True):
+        source = document["source"]
+        assert (row["size"], row["source_size"]) == (size, totals[source])
+        assert row["target"] == pytest.approx(targets[source])
+        epochs = targets[source] // totals[source]
+        assert row["taken"] in (epochs * size, min(3, epochs + 1) * size)
+        taken[source] += row["taken"]
+    assert dict(taken) == pytest.approx(targets, rel=0.02)
