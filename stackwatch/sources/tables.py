@@ -65,7 +65,8 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None, keep
     """A training set: a saved table, CSV with a header (a path ending in ``.csv``), or Parquet.
 
     Every declared column must be there. Without a schema, as for feature tables, the stored columns are taken
-    as they are. With ``keep_others`` the undeclared ones stay too, as text if they come from CSV.
+    as they are. With ``keep_others`` the undeclared ones stay too, as text if they come from CSV. A file that
+    lacks any column of the result is an error that names both.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no dataset at {path}")
@@ -76,7 +77,7 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None, keep
     elif path.rstrip("/").endswith(".csv"):
         rows = _read_csv(spark, path, declared)
     else:
-        rows = spark.read.parquet(path)
+        rows = _read_exported_parquet(spark, path, declared or StructType(), keep_others or not declared)
     if "run_time" not in rows.columns:
         rows = rows.withColumnsRenamed(_EXPORTED_NAMES)
     if declared and keep_others:
@@ -84,6 +85,18 @@ def read_dataset(spark: SparkSession, path: str, schema: str | None = None, keep
     return _conform(rows, declared) if declared else rows
 
 
+def _read_exported_parquet(spark: SparkSession, path: str, declared: StructType, keep_others: bool) -> DataFrame:
+    """Files with their stored names and types. Each needs the declared columns, and the kept ones that any has."""
+    stored = spark.read.parquet(path, mergeSchema=keep_others).schema
+    renamed = {} if "run_time" in stored.names else _EXPORTED_NAMES
+    fields = {renamed.get(field.name, field.name): field for field in stored}
+    kept = [field for name, field in fields.items() if keep_others or name in declared.names]
+    absent = [field for field in declared if field.name not in fields]
+    rows = spark.read.schema(StructType(kept + absent)).parquet(path)
+    require_columns_in_files(rows, path)
+    return rows
+
+
 def _read_csv(spark: SparkSession, path: str, declared: StructType | None) -> DataFrame:
     """The header gives the order of the columns and the declared schema their types."""
     if declared is None:

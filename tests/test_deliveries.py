@@ -11,7 +11,7 @@ from stackwatch.schemas import STACK_STATES
 from stackwatch.sources import footers
 from stackwatch.sources.arrow_files import arrow_location, arrow_uri
 from stackwatch.sources.store import StoredTable, read_saved
-from stackwatch.sources.tables import read_parquet, small_table
+from stackwatch.sources.tables import read_dataset, read_parquet, small_table
 from stackwatch.streaming.base import follow, stopping
 from stackwatch.streaming.safety import TripLatch
 from tests.building import records, state, write_parquet
@@ -77,18 +77,40 @@ def test_files_that_land_later_get_the_same_check_and_a_restart_doubles_nothing(
     assert_only_sound_files_are_loaded(spark, tmp_path)
 
 
+@pytest.mark.parametrize("read", [read_parquet, read_dataset])
 @pytest.mark.parametrize(("n_files", "faulty"), [(2, 0), (2, 1), (40, 17)])
-def test_any_reader_names_the_one_file_that_lacks_a_column(spark, tmp_path, n_files, faulty):
+def test_any_reader_names_the_one_file_that_lacks_a_column(spark, tmp_path, read, n_files, faulty):
     for number in range(n_files):
         columns = WITHOUT_WATER if number == faulty else STACK_STATES
         write_parquet(tmp_path / f"logger-{number}.parquet", [state(number, 0.0)], columns)
     with pytest.raises(ValueError, match=f"missing columns: water_flow in .*logger-{faulty}.parquet"):
-        read_parquet(spark, str(tmp_path), STACK_STATES)
+        read(spark, str(tmp_path), STACK_STATES)
 
 
-def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path):
+@pytest.mark.parametrize("faulty", [0, 1])
+def test_an_undeclared_column_is_needed_in_every_file_only_if_it_is_kept(spark, tmp_path, faulty):
+    for number in range(2):
+        columns = WITHOUT_WATER if number == faulty else STACK_STATES
+        write_parquet(tmp_path / f"logger-{number}.parquet", [state(number, 0.0)], columns)
+    assert read_dataset(spark, str(tmp_path), WITHOUT_WATER).count() == 2
+    for options in ({}, {"schema": WITHOUT_WATER, "keep_others": True}):
+        with pytest.raises(ValueError, match=f"missing columns: water_flow in .*logger-{faulty}.parquet"):
+            read_dataset(spark, str(tmp_path), **options)
+
+
+def test_exports_may_call_the_run_time_a_timestamp_if_all_of_them_do(spark, tmp_path):
+    declared = "run_id bigint, run_time double"
+    write_parquet(tmp_path / "a.parquet", [{"run_id": 1, "timestamp": 2.0}], "run_id int, timestamp float")
+    assert records(read_dataset(spark, str(tmp_path), declared)) == [{"run_id": 1, "run_time": 2.0}]
+    write_parquet(tmp_path / "b.parquet", [{"run_id": 2, "run_time": 3.0}], "run_id int, run_time float")
+    with pytest.raises(ValueError, match="missing columns: (timestamp in .*b|run_time in .*a).parquet"):
+        read_dataset(spark, str(tmp_path), declared)
+
+
+@pytest.mark.parametrize("read", [read_parquet, read_dataset])
+def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path, read):
     small_table(spark, [state(7, 0.0)], STACK_STATES).write.partitionBy("run_id").parquet(f"{tmp_path}/states")
-    assert records(read_parquet(spark, f"{tmp_path}/states", STACK_STATES)) == [state(7, 0.0)]
+    assert records(read(spark, f"{tmp_path}/states", STACK_STATES)) == [state(7, 0.0)]
 
 
 def test_a_running_view_stops_at_a_file_that_lacks_a_column_and_counts_none_of_it(spark, tmp_path):
