@@ -44,6 +44,7 @@ JOBS = {
     "early-detection-report": validation.early_detection_report,
     "predictor-lead-time-report": validation.predictor_lead_time_report,
     "run-validation-suite": validation.run_validation_suite,
+    "compare-saved-models": validation.compare_saved_models,
     "run-study": study.run_study,
     "publish-state-messages": broker.publish_state_messages,
     "stream-replay-runs": replay.publish_runs,

@@ -100,6 +100,14 @@ class FailureModel:
     def features(self) -> list[str]:
         return self.scaling.features
 
+    @property
+    def horizon(self) -> int:
+        return self.spec.horizon
+
+    @property
+    def model_type(self) -> str:
+        return self.spec.model_type
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_proba``, the probability of a failure, to a batch or a stream. Null inputs are fine."""
         require_columns(rows, self.features)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stackwatch.concurrency import in_parallel
 from stackwatch.functions.labels import failure_label, raises_alarm
 from stackwatch.models import evaluation, experiments, stress
-from stackwatch.models.classifier import BOOSTED_TREES, FailureModel
+from stackwatch.models.classifier import BOOSTED_TREES, LOGISTIC_REGRESSION, FailureModel, ModelSpec, TrainingSet
 from stackwatch.models.evaluation import SplitDataset
+from stackwatch.models.portable import PortableModel
 from stackwatch.operators.features import engineer_features
 from stackwatch.plans import datasets, study, training, validation
 from stackwatch.schemas import MEASUREMENTS
@@ -52,6 +53,17 @@ def train_supplied_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored.withColumn("pred_proba", vector_to_array(scored["probability"])[1]))
 
 
+def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a supplied random forest should replace the linear model, with the failures that it gains and loses."""
+    data, folder = _failure_set(spark, data_dir), scratch_folder(spark)
+    examples, forest = TrainingSet.of(data.train, data.features), RandomForestClassifier(maxDepth=6, seed=42)
+    fits = [partial(examples.fit, ModelSpec(LOGISTIC_REGRESSION)), partial(PortableModel.fit, examples, forest)]
+    for name, model in zip(("linear", "forest"), in_parallel(spark, fits), strict=True):
+        model.save(spark, f"{folder}/{name}")
+    models = f"linear={folder}/linear,forest={folder}/forest"
+    return validation.compare_saved_models(spark, table_path(data_dir, "failure_runs"), models, folder)
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warning that a saved boosted model gives before each trip, with the states read as a stream."""
     folder = scratch_folder(spark)

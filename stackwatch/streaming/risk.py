@@ -16,7 +16,7 @@ from stackwatch import schemas
 from stackwatch.concurrency import in_parallel
 from stackwatch.functions.labels import raises_alarm
 from stackwatch.functions.times import period_start, seconds_after, utc_date
-from stackwatch.models.classifier import FailureModel
+from stackwatch.models.saved import SavedModel
 from stackwatch.operators.alignment import last_known_inputs, live_measurements
 from stackwatch.operators.joins import lookup_join
 from stackwatch.operators.messages import POINT_KEY, readings
@@ -46,7 +46,7 @@ class FailureRisk(DatedView):
     def __init__(self, spark: SparkSession, store: str, units: str, model: str):
         super().__init__(spark, store)
         self._units, self._model_path = units, model
-        self._model: FailureModel | None = None
+        self._model: SavedModel | None = None
         self._log = self.stored_table("risk_readings", Layout(partition_by=("event_date",), sort_by=("period",)))
         self._period_ends = self.stored_table("risk_period_ends", by_date(*SENSOR_KEY, "period", precedence=RECENCY))
         per_day = Layout(keys=(*SENSOR_KEY, "event_date"), precedence=RECENCY)

@@ -7,7 +7,7 @@ from stackwatch import schemas
 from stackwatch.functions.measurements import measurements_from_state
 from stackwatch.functions.rules import SafetyLimits
 from stackwatch.functions.times import utc_date
-from stackwatch.models.classifier import FailureModel
+from stackwatch.models.saved import SavedModel, holds_model, load_model
 from stackwatch.operators.commands import ignored_commands, route_commands
 from stackwatch.operators.lead_time import run_warnings
 from stackwatch.operators.trips import run_status
@@ -65,7 +65,7 @@ class ActiveFaults(LiveView):
 class ModelWarnings(LiveView):
     """Per run, a saved model's scores so far, and how long before the trip it first raised an alarm.
 
-    The first start copies the bundle at the path ``model`` into the store. Restarts use that copy, so
+    The first start copies the model at the path ``model`` into the store. Restarts use that copy, so
     retraining cannot mix two models' scores in one view.
     """
 
@@ -82,12 +82,12 @@ class ModelWarnings(LiveView):
         return run_warnings(scored, limits=self._limits)
 
 
-def pinned_model(spark: SparkSession, path: str, store: str) -> FailureModel:
+def pinned_model(spark: SparkSession, path: str, store: str) -> SavedModel:
     """A view's own copy of the model at ``path``, made on first use. Its inputs must be among the measurements."""
     pinned = f"{store}/model"
-    if FailureModel.is_saved(spark, pinned):
-        return FailureModel.load(spark, pinned)
-    model = FailureModel.load(spark, path)
+    if holds_model(spark, pinned):
+        return load_model(spark, pinned)
+    model = load_model(spark, path)
     if lacking := [name for name in model.features if name not in schemas.MEASUREMENTS]:
         raise ValueError(f"a live view has only the measurements, but the model needs inputs such as {lacking[0]}")
     model.save(spark, pinned)

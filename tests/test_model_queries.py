@@ -104,6 +104,13 @@ RESULTS = {
         "split label pred_proba predicted",
         "count_if(predicted = (pred_proba > 0.5)::INT) = count(*) AND corr(pred_proba, label) > 0.4",
     ),
+    "compare_saved_models": (
+        "model_name",
+        f"model_type noise_f1 missing_f1 n_rows positives {COUNTS} "
+        "failing_runs warned_runs runs_gained runs_lost mean_warning is_best",
+        "count(DISTINCT warned_runs - runs_gained + runs_lost) = 1 AND count_if(is_best) = 1 "
+        f"AND max(f1) FILTER (is_best) = max(f1) AND {f1_law('positives')}",
+    ),
     "score_raw_states": (
         "run_id run_time",
         "null_inputs pred_proba predicted",
