@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from stackwatch.cli import main
 from stackwatch.models.classifier import TrainingSet
 from stackwatch.models.portable import PortableModel, classifier_from
+from stackwatch.operators.lead_time import lead_time_summary, lead_time_to_failure
 from stackwatch.operators.metrics import roc_auc
 from stackwatch.plans.training import train_supplied_classifier
 from stackwatch.queries import modelling
 from stackwatch.schemas import FAILURE_RUNS, MEASUREMENTS
+from stackwatch.sources.scratch import materialize
 from stackwatch.sources.store import read_saved
-from stackwatch.sources.tables import small_table
+from stackwatch.sources.tables import read_table, small_table
 from tests.building import failure_row, records, write_parquet
 
 # In each run the water flow falls as the failure nears. One sensor is never known, and another only at times.
@@ -78,6 +80,10 @@ def test_what_cannot_be_trained_is_named(spark, tmp_path):
         classifier_from("Oracle")
 
 
-def test_the_full_forest_ranks_failing_rows_above_the_others(spark, data):
+def test_the_full_forest_ranks_failing_rows_above_the_others_and_warns_early(spark, data):
     scored = modelling.train_supplied_classifier(spark, data).withColumn("positive", F.col("label") == 1)
-    assert roc_auc(scored.where("split = 'train'"), ["split"]).first()["auc"] >= 0.75
+    countdowns = read_table(spark, data, "failure_runs").select("run_id", "run_time", "time_to_failure").distinct()
+    log = materialize(scored.join(countdowns, ["run_id", "run_time"]).withColumn("model_name", F.lit("forest")))
+    assert roc_auc(log.where("split = 'train'"), ["split"]).first()["auc"] >= 0.75
+    unseen = log.where("split = 'test'")
+    assert lead_time_summary(lead_time_to_failure(unseen), unseen).first()["claim_validated"]
