@@ -16,7 +16,7 @@ from stackwatch.operators.relational import row_key
 from stackwatch.operators.series import Series
 from stackwatch.sources.files import Location, file_writer
 from stackwatch.sources.store import Layout
-from stackwatch.sources.tables import read_dataset, small_table
+from stackwatch.sources.tables import quoted_table, read_dataset, small_table
 from stackwatch.sources.versions import VersionedFolder
 
 _BUCKETS_PROPERTY = "stackwatch.buckets"
@@ -50,7 +50,7 @@ def publish(
     The first publication fixes the columns and the number of ``buckets``, by default that of shuffle partitions.
     """
     spark, layouts = runs.sparkSession, [Layout(file_format) for file_format in dict.fromkeys(formats)]
-    name = ".".join(f"`{part.replace('`', '``')}`" for part in table.split("."))
+    name = quoted_table(table)
     buckets = _published_buckets(runs, name) or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folders = {layout.file_format: f"{output}/{layout.file_format}" for layout in layouts}
     for folder in folders.values():

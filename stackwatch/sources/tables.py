@@ -16,6 +16,7 @@ from stackwatch.sources.store import StoredTable
 
 # Loggers export the seconds since the start of a run under this name.
 _EXPORTED_NAMES = {"timestamp": "run_time"}
+_NAMED_TABLE = "table:"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +27,11 @@ def table_paths(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, name) for name in names]
 
 
+def quoted_table(name: str) -> str:
+    """A table's name, perhaps with its database, as SQL."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables, from ``<data_dir>/<name>.parquet`` (a file or a folder)."""
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
@@ -62,17 +68,21 @@ def spread_messages(messages: DataFrame) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str | None = None, keep_others: bool = False) -> DataFrame:
-    """A training set: a saved table, CSV with a header (a path ending in ``.csv``), or Parquet.
+    """A training set: a saved table, CSV with a header (a path ending in ``.csv``), Parquet, or ``table:<name>``.
+
+    A table that is read by its name keeps its buckets, so work on whole runs of a published one needs no shuffle.
 
     Every declared column must be there. Without a schema, as for feature tables, the stored columns are taken
     as they are. With ``keep_others`` the undeclared ones stay too, as text if they come from CSV. A file that
     lacks any column of the result is an error that names both.
     """
-    if not Location(spark, path).exists():
+    name = quoted_table(path.removeprefix(_NAMED_TABLE)) if path.startswith(_NAMED_TABLE) else None
+    if not (spark.catalog.tableExists(name) if name else Location(spark, path).exists()):
         raise FileNotFoundError(f"no dataset at {path}")
     declared = StructType.fromDDL(schema) if schema else None
-    saved = StoredTable(spark, path)
-    if saved.exists():
+    if name:
+        rows = spark.table(name)
+    elif (saved := StoredTable(spark, path)).exists():
         rows = saved.read()
     elif path.rstrip("/").endswith(".csv"):
         rows = _read_csv(spark, path, declared)

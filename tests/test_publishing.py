@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stackwatch.operators.features import engineer_features
 from stackwatch.operators.series import Series
+from stackwatch.plans.datasets import build_feature_table
 from stackwatch.plans.publishing import publish, publish_training_table
 from stackwatch.schemas import FAILURE_RUNS
 from stackwatch.sources.files import Location
-from stackwatch.sources.tables import read_table, small_table, table_path
+from stackwatch.sources.tables import read_dataset, read_table, small_table, table_path
 from tests.building import as_if_large, failure_row, records
 from tests.comparing import assert_same_rows
 
@@ -68,6 +70,18 @@ def test_runs_lie_together_in_time_order_and_windows_over_them_need_no_shuffle(s
     assert "Exchange" not in stepped._jdf.queryExecution().executedPlan().toString()
 
 
+def test_jobs_take_a_published_table_by_name_and_engineer_its_features_without_a_shuffle(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError, match=f"no dataset at table:{name}"):
+        read_dataset(spark, f"table:{name}")
+    rows = [failure_row(run, time, 70.0 - time, water_flow=(run + time) % 7) for run in range(4) for time in range(64)]
+    publish(runs := small_table(spark, rows, FAILURE_RUNS), name, tmp_path, formats=[], buckets=3)
+    features = engineer_features(read_dataset(spark, f"table:{name}", FAILURE_RUNS))
+    assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+    built = build_feature_table(spark, f"table:{name}", f"{tmp_path}/features", run_to_failure=True)
+    assert built.count() == 16
+    assert_same_rows(built, engineer_features(runs))
+
+
 def test_an_oversized_run_is_written_by_several_tasks(spark, tmp_path, name):
     rows = small_table(spark, [*FIRST, *(failure_row(99, time // 2, 900.0) for time in range(1600))], FAILURE_RUNS)
     with as_if_large(spark, longest_series=100):
