@@ -1,5 +1,7 @@
 """Vectorized work on Arrow batches of texts: words, hashes of word ranges, and ragged results."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,13 +20,15 @@ from stackwatch.llm.plumbing import plain_text, prepare_workers
 # Two bytes that UTF-8 never uses stand for the end of a text and for any gap between words.
 TEXT_END, _GAP = 0xFF, 0xFE
 _SLICE_BYTES, _SLICE_ROWS = 2 * 2**20, 64
+# Work on texts one by one gains nothing from larger slices, and needs some thirty times their size.
+_TEXT_SLICE_BYTES = 2**19
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list], text: Column, ddl: str) -> Column:
     """The value of type ``ddl`` that ``compute`` gives for each text.
 
-    It is called on a few megabytes of whole texts at a time, with nulls made empty.
+    It is called on about half a megabyte of whole texts at a time, with nulls made empty.
     """
     prepare_workers(spark)
     result_type = DataType.fromDDL(ddl)
@@ -34,11 +38,20 @@ def over_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | lis
         return pa.array(values, arrow_type) if isinstance(values, list) else values.cast(arrow_type)
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([typed([]), *(typed(compute(part)) for part in slices(texts))])
+        values = pa.concat_arrays([typed([]), *(typed(compute(part)) for part in slices(texts, _TEXT_SLICE_BYTES))])
+        _release_freed_memory()
+        return values
 
     return F.arrow_udf(on_batch, result_type)(plain_text(text))
 
 
+def _release_freed_memory() -> None:
+    """Spark keeps idle workers alive, and each would otherwise hold on to the most memory that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def each_row(rows: DataFrame, compute: Callable[[dict], dict | None], ddl: str) -> DataFrame:
     """All the rows that ``compute`` gives, as a dictionary of columns, for each input row."""
     prepare_workers(rows.sparkSession)
