@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from stackwatch.llm import lines as line_dedup
 from stackwatch.llm.batches import LETTERS_AND_DIGITS, Words, joined
 from stackwatch.llm.edit_distance import each_within_edits, edit_distance, within_edits
 from stackwatch.llm.line_anchors import groups_in_reach
+from stackwatch.llm.line_signatures import sketches
 from stackwatch.llm.lines import (
     BUCKET_FORMS_SETTING,
     block_masks,
@@ -205,3 +207,22 @@ def test_an_empty_table_has_no_lines(spark):
 def test_the_query_matches_brute_force(spark, small_data):
     texts = [row["text"] for row in records(read_documents(spark, small_data), "doc_id")]
     assert outcomes(deduplicated_lines(spark, small_data)) == by_brute_force(texts)
+
+
+def test_a_short_line_has_no_more_anchors_than_grams():
+    (sketch,) = sketches(pa.array([b"short line"], pa.large_binary()), 85)
+    assert 0 < np.count_nonzero(sketch["anchors"]) <= len("short line")
+
+
+def test_a_shuffle_holds_a_line_no_more_often_when_more_masks_are_needed(spark, monkeypatch):
+    cells, shuffled = line_dedup._cells, []
+
+    def counted(forms, masks, capacity):
+        shuffled.append(masks)
+        return cells(forms, masks, capacity)
+
+    monkeypatch.setattr(line_dedup, "_cells", counted)
+    documents = spark.range(2000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    with setting(spark, BUCKET_FORMS_SETTING, "6"):
+        assert find_repeated_lines(documents).where("n_removed > 0").isEmpty()
+    assert sum(shuffled, []) == block_masks(6, 2) and max(map(len, shuffled)) == len(block_masks(6, 1))
