@@ -67,7 +67,9 @@ def ungranted_messages(messages: DataFrame, grants: DataFrame) -> DataFrame:
     possible = topic_patterns(seen, writable, on=["publisher"])
     allowed = lookup_join(possible, granted, granted.columns, ["topic"], "left_semi")
     users = grants.select("publisher", F.lit("topic_not_granted").alias("reason")).distinct()
-    refused = lookup_join(seen.join(allowed, sender, "left_anti"), users, ["publisher"], ["topic"], "left")
+    # Nearly all senders are allowed, so that side grows with the fleet and must not be broadcast.
+    unmatched = seen.join(allowed.hint("merge"), sender, "left_anti")
+    refused = lookup_join(unmatched, users, ["publisher"], ["topic"], "left")
     offending = lookup_join(named, materialize(refused.fillna({"reason": "unknown_publisher"})), sender, ["message_id"])
     anonymous = log.where(F.col("publisher").isNull()).withColumn("reason", F.lit("anonymous"))
     return anonymous.unionByName(offending)

@@ -30,7 +30,8 @@ def lookup_join(
     """
     if facts.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS))):
         return rows.join(F.broadcast(facts), list(keys), how)
-    return Series.of(rows, keys, spread_by).join(facts, how).rows
+    # Without the hint, Spark would still broadcast a table that is small only while it is compressed.
+    return Series.of(rows, keys, spread_by).join(facts.hint("merge"), how).rows
 
 
 def prefilter(rows: DataFrame, row_keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:

@@ -131,3 +131,9 @@ def test_fault_checks_stage_only_watched_periods_even_if_the_prefilter_is_full(s
     assert_same_rows(verification._traffic_near(watched, messages, seconds=4), staged)
     times = staged["received_at"].to_pylist()
     assert (max(times) - min(times)).total_seconds() < 8
+
+
+def test_neither_side_of_a_large_lookup_is_broadcast_on_an_estimate(spark):
+    rows, facts = spark.range(900).withColumn("key", F.col("id") % 9), spark.range(7).toDF("key")
+    with as_if_large(spark, longest_series=1000):
+        assert "Broadcast" not in plan_of(lookup_join(rows, facts, ["key"], spread_by=["id"]))
