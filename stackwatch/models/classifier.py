@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -23,6 +24,7 @@ from stackwatch.functions.labels import HORIZON, fails_within
 from stackwatch.functions.randomness import SEED, row_seed
 from stackwatch.models.boosting import EDGE_SAMPLE_ROWS, MAX_DEPTH, bin_edges, boost, tree_weights
 from stackwatch.models.tree_files import as_mllib_model
+from stackwatch.models.tree_scores import TreeArrays
 from stackwatch.operators.metrics import with_outcomes
 from stackwatch.operators.relational import require_columns, row_key
 from stackwatch.operators.scaling import Scaling
@@ -115,9 +117,15 @@ class FailureModel:
     def model_type(self) -> str:
         return self.spec.model_type
 
+    @cached_property
+    def _trees(self) -> TreeArrays | None:
+        return TreeArrays.of(self.classifier) if self.model_type == BOOSTED_TREES else None
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_proba``, the probability of a failure, to a batch or a stream. Null inputs are fine."""
         require_columns(rows, self.features)
+        if self._trees:
+            return rows.withColumn("pred_proba", self._trees.probability(self.scaling.filled_array()))
         scored = self.classifier.transform(rows.withColumn("_inputs", array_to_vector(self.scaling.filled_array())))
         failure_probability = vector_to_array(F.col("_probability"))[1]
         return scored.withColumn("pred_proba", failure_probability).drop("_inputs", "_probability")

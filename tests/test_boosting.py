@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,12 @@ def test_a_large_set_is_not_copied_to_disk(spark):
     before = set(folder.rglob("part-*"))
     training = TrainingSet.of(made_up_rows(spark, 140_000), INPUTS)
     assert training.n_rows == 140_000 and set(folder.rglob("part-*")) <= before
+
+
+def test_trees_scored_in_batches_give_the_probabilities_of_mllib(spark, monkeypatch):
+    model = FailureModel.fit(made_up_rows(spark, 400), INPUTS, ModelSpec(trees=4))
+    rows = made_up_rows(spark, 2000).withColumn("a", F.expr("if(id % 50 = 0, double('NaN'), a)"))
+    walked = model.classifier.transform(rows.withColumn("_inputs", array_to_vector(model.scaling.filled_array())))
+    expected = [row[0] for row in walked.orderBy("id").select(vector_to_array(F.col("_probability"))[1]).collect()]
+    monkeypatch.setattr(type(model.classifier), "transform", lambda *_: pytest.fail("rows were scored one by one"))
+    assert scores(model, rows) == pytest.approx(expected, abs=1e-14)
