@@ -74,6 +74,9 @@ class PlantMonitor:
 
     def absorb(self, decoded: DataFrame, batch_id: int) -> None:
         """Bring all tables of messages up to date with one batch of them."""
+        # Payloads are most of a batch, and only the quarantine reads any, so the others are not cached.
+        decoded = decoded.withColumn("payload", F.when(F.col("problem").isNotNull(), F.col("payload")))
+        decoded = decoded.drop("publisher")
         views = {"sensor store": self.sensors, "status log": self.statuses, "silences": self.dropouts}
         parts = {name: partial(view.absorb, view.select(decoded)) for name, view in views.items()}
         parts |= {"displays": partial(self._show, decoded), "traffic": partial(self._count, decoded, batch_id)}

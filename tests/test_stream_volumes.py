@@ -1,9 +1,12 @@
 """How much the live jobs shuffle and cache, on made-up traffic."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from stackwatch import schemas
-from stackwatch.streaming import base
+from stackwatch.operators.messages import decode
+from stackwatch.streaming import base, plant
 from stackwatch.streaming.displays import TopicDeliveries
 from stackwatch.streaming.replay import replay_into
 from tests.building import records, state, write_parquet
@@ -17,3 +20,15 @@ def test_replayed_messages_reach_their_view_without_being_shuffled(spark, tmp_pa
     monkeypatch.setattr(base, "spread_messages", lambda _: pytest.fail("every message is shuffled"))
     view = replay_into(TopicDeliveries(spark, f"{tmp_path}/store"), str(states), str(catalog), f"{tmp_path}/replay")
     assert [row["n_messages"] for row in records(view.where("sensor = 'water_flow'"))] == [3, 3]
+
+
+def test_the_monitor_caches_only_the_payloads_that_go_into_quarantine(spark, tmp_path, monkeypatch):
+    reading = '{"el": "EL1", "sensor": "water_flow", "timestamp": 1.5, "value": 1.2, "sequence_id": 1}'
+    messages = spark.createDataFrame([(1, reading), (2, "{")], "message_id long, payload string").selectExpr(
+        "*", "timestamp_seconds(2) AS received_at", "'EL1' AS publisher", "'electrolyser/plant-A/EL1/flow' AS topic"
+    )
+    held = []
+    monkeypatch.setattr(plant, "cached", lambda rows: nullcontext(held.append(rows)))
+    monkeypatch.setattr(plant, "in_parallel", lambda *_: None)
+    plant.PlantMonitor(spark, str(tmp_path), units="", catalog="").absorb(decode(messages), batch_id=0)
+    assert [row["payload"] for row in records(held[0], "message_id")] == [None, "{"]
