@@ -1,5 +1,6 @@
 """Boosted trees on large training sets, held against MLlib's own on made-up rows."""
 
+import pickle
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackwatch.models import boosting
 from stackwatch.models.classifier import SMALL_SET_SETTING, FailureModel, ModelSpec, TrainingSet
+from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import checkpoint_root
 from tests.building import setting
 
@@ -65,3 +68,32 @@ def test_trees_scored_in_batches_give_the_probabilities_of_mllib(spark, monkeypa
     expected = [row[0] for row in walked.orderBy("id").select(vector_to_array(F.col("_probability"))[1]).collect()]
     monkeypatch.setattr(type(model.classifier), "transform", lambda *_: pytest.fail("rows were scored one by one"))
     assert scores(model, rows) == pytest.approx(expected, abs=1e-14)
+
+
+def test_a_level_moves_only_the_margins_to_python_and_finds_the_same_trees(spark, monkeypatch):
+    rows, spec, moved, grow = made_up_rows(spark, 700_000), ModelSpec(trees=2, depth=3), [], boosting._grow
+
+    def measured(blocks, *settings):
+        moved.append(blocks.map(pickle.dumps).map(len).sum())
+        return grow(blocks, *settings)
+
+    monkeypatch.setattr(boosting, "_grow", measured)
+    training = TrainingSet.of(rows, INPUTS)
+    mounted = training.fit(spec)
+    assert max(moved) < 8.1 * 700_000
+    assert not list(Path(urlparse(checkpoint_root(spark)).path).rglob("*.bins"))
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    cached = training.fit(spec)
+    assert max(moved) > 12 * 700_000
+    assert mounted.classifier.toDebugString.splitlines()[1:] == cached.classifier.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize(("n_rows", "margin"), [(50, 0.3), (20_000, -1.2), (2**18 - 1, -40.0)])
+def test_sums_over_packed_bins_are_exact_up_to_a_full_block_of_the_largest_residuals(n_rows, margin):
+    bins = np.random.default_rng(1).integers(0, [[32], [1], [32], [5]], (4, n_rows)).astype(np.uint16)
+    block = 1, np.array([bins[0] | bins[1] << 5 | bins[2] << 10, bins[3]]), np.full(n_rows, margin)
+    splits = np.zeros(4, int), np.full(4, 32, np.uint8), 0
+    ((counts, residuals),) = next(boosting._sums([block], splits, np.array([1]), 4))
+    expected = np.array([np.bincount(of_input, minlength=32) for of_input in bins])
+    assert not counts[0].any() and (counts[1] == expected).all()
+    assert (residuals[1] == expected * round(2**28 / (1 + np.exp(2 * margin)))).all()
