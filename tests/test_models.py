@@ -251,6 +251,20 @@ def test_noise_and_gaps_wear_the_score_down_whatever_the_partitioning(dataset, m
     assert records(stress.missing_data_robustness(shuffled, model, rates=(0.5,))) == gaps[1:2]
 
 
+def test_gaps_are_drawn_in_generated_code_and_equal_those_of_a_wide_table(dataset, model, monkeypatch):
+    plans, store = [], stress.materialize
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(stress, "materialize", planned)
+    spelled_out = records(stress.missing_data_robustness(dataset.rows, model), "missing_rate")
+    monkeypatch.setattr(stress, "_MAX_SPELLED_OUT", 0)
+    assert records(stress.missing_data_robustness(dataset.rows, model), "missing_rate") == spelled_out
+    assert ["lambdafunction" in plan for plan in plans] == [False, True]
+
+
 def test_validation_draws_its_verdict_from_the_saved_checks(spark, plant, results):
     runs, bundle = table_path(plant, "failure_runs"), f"{results}/models/boosted_trees"
     (verdict,) = records(validation.run_validation_suite(spark, runs, bundle, results))
