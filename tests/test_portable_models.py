@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from stackwatch.cli import main
+from stackwatch.models import evaluation
 from stackwatch.models.classifier import TrainingSet
 from stackwatch.models.portable import PortableModel, classifier_from
 from stackwatch.operators.lead_time import lead_time_summary, lead_time_to_failure
@@ -87,3 +88,12 @@ def test_the_full_forest_ranks_failing_rows_above_the_others_and_warns_early(spa
     assert roc_auc(log.where("split = 'train'"), ["split"]).first()["auc"] >= 0.75
     unseen = log.where("split = 'test'")
     assert lead_time_summary(lead_time_to_failure(unseen), unseen).first()["claim_validated"]
+
+
+def test_training_and_scoring_share_one_split_of_the_rows(spark, tmp_path, monkeypatch):
+    splits, split = [], evaluation.ordered_split
+    monkeypatch.setattr(evaluation, "ordered_split", lambda runs: splits.append(runs) or split(runs))
+    write_parquet(tmp_path / "failure_runs.parquet", RUNS + RUNS[:7], FAILURE_RUNS)
+    scored = records(modelling.train_supplied_classifier(spark, str(tmp_path)), "run_id", "run_time")
+    assert [row["split"] for row in scored] == ["train"] * 120 + ["test"] * 30
+    assert len(splits) == 1
