@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackwatch.models import boosting
+from stackwatch.models import boosting, experiments
 from stackwatch.models.classifier import SMALL_SET_SETTING, FailureModel, ModelSpec, TrainingSet
+from stackwatch.operators.metrics import evaluate
 from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import checkpoint_root
 from tests.building import setting
@@ -97,3 +98,33 @@ def test_sums_over_packed_bins_are_exact_up_to_a_full_block_of_the_largest_resid
     expected = np.array([np.bincount(of_input, minlength=32) for of_input in bins])
     assert not counts[0].any() and (counts[1] == expected).all()
     assert (residuals[1] == expected * round(2**28 / (1 + np.exp(2 * margin)))).all()
+
+
+def with_counted_reads(rows: DataFrame, name: str):
+    """The rows, and an accumulator of how many values of one column have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(value: float) -> float:
+        reads.add(1)
+        return value
+
+    return rows.withColumn(name, F.udf(counted, "double")(name)), reads
+
+
+def test_a_sweep_reads_the_inputs_once_per_step_and_gives_the_models_of_separate_fits(spark):
+    rows, spec = made_up_rows(spark, 3000).drop("id").coalesce(2), ModelSpec(trees=2, depth=2)
+    watched, reads = with_counted_reads(rows, "a")
+    with setting(spark, SMALL_SET_SETTING, "100"):
+        sweep = {row["horizon"]: row for row in experiments.horizon_sweep(watched, spec, (90, 60, 120)).collect()}
+        alone = evaluate(experiments.Trial.with_validation(rows, spec).outcomes(), ["split"]).where("split = 'test'")
+    assert reads.value <= 4 * 3000
+    assert (sweep[60]["test_rows"], sweep[60]["test_f1"], sweep[60]["test_auc"]) == pytest.approx(
+        tuple(alone.select("n_rows", "f1", "auc").first())
+    )
+
+
+def test_scoring_reads_only_the_inputs_that_the_trees_split_on(spark):
+    rows = made_up_rows(spark, 400)
+    model = FailureModel.fit(rows, INPUTS, ModelSpec(trees=2, depth=2))
+    watched, reads = with_counted_reads(rows, "stuck")
+    assert (scores(model, watched) == scores(model, rows)).all() and reads.value == 0
