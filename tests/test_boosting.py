@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stackwatch.models import boosting, experiments
 from stackwatch.models.classifier import SMALL_SET_SETTING, FailureModel, ModelSpec, TrainingSet
 from stackwatch.operators.metrics import evaluate
+from stackwatch.schemas import MEASUREMENTS
 from stackwatch.sources.files import Location
 from stackwatch.sources.scratch import checkpoint_root
 from tests.building import setting
@@ -128,3 +129,15 @@ def test_scoring_reads_only_the_inputs_that_the_trees_split_on(spark):
     model = FailureModel.fit(rows, INPUTS, ModelSpec(trees=2, depth=2))
     watched, reads = with_counted_reads(rows, "stuck")
     assert (scores(model, watched) == scores(model, rows)).all() and reads.value == 0
+
+
+def test_all_five_models_of_the_experiments_share_their_passes(spark):
+    rows = made_up_rows(spark, 3000).drop("id").coalesce(2).withColumn("time_to_failure", F.expr("a / 30"))
+    others = {"fault_type": F.lit("leak"), **dict.fromkeys(MEASUREMENTS, F.lit(1.0))}
+    watched, reads = with_counted_reads(rows.withColumns(others), "a")
+    with setting(spark, SMALL_SET_SETTING, "100"):
+        suite = experiments.experiment_suite(watched, ModelSpec(trees=1, depth=2)).collect()
+    assert reads.value <= 5 * 3000
+    n_rows = {row["subject"]: row["n_rows"] for row in suite if row["experiment"] != "importance"}
+    expected = dict.fromkeys(("model", "rules", "leak"), 600) | dict.fromkeys(("30", "60", "120", "300"), 450)
+    assert n_rows == pytest.approx(expected, abs=2)
