@@ -144,7 +144,8 @@ def boost(
     blocks, held, trees = _blocks(parts, n_rows, n_inputs, cores, folder), [], []
     try:
         for number, step in enumerate(steps):
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            # Blocks are bytes already. Cached as serialized, they would be decompressed again for every level.
+            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number % _TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             tree = _grow(blocks, n_inputs, class_weights, depth)

@@ -109,7 +109,7 @@ def with_counted_reads(rows: DataFrame, name: str):
         reads.add(1)
         return value
 
-    return rows.withColumn(name, F.udf(counted, "double")(name)), reads
+    return rows.withColumn(name, F.udf(counted, "double", useArrow=False)(name)), reads
 
 
 def test_a_sweep_reads_the_inputs_once_per_step_and_gives_the_models_of_separate_fits(spark):
@@ -141,3 +141,16 @@ def test_all_five_models_of_the_experiments_share_their_passes(spark):
     n_rows = {row["subject"]: row["n_rows"] for row in suite if row["experiment"] != "importance"}
     expected = dict.fromkeys(("model", "rules", "leak"), 600) | dict.fromkeys(("30", "60", "120", "300"), 450)
     assert n_rows == pytest.approx(expected, abs=2)
+
+
+def test_margins_are_not_decompressed_for_every_level(spark, monkeypatch):
+    levels, grow = [], boosting._grow
+
+    def watched(blocks, *settings):
+        levels.append(blocks.getStorageLevel())
+        return grow(blocks, *settings)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    with setting(spark, SMALL_SET_SETTING, "100"):
+        FailureModel.fit(made_up_rows(spark, 400), INPUTS, ModelSpec(trees=2, depth=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
