@@ -132,6 +132,16 @@ def test_raw_states_get_the_scores_of_their_labelled_rows(spark, plant, tmp_path
     assert all(row["null_inputs"] == (row["run_time"] % 50 == 7) for row in rows)
 
 
+def test_null_inputs_are_counted_in_generated_code(spark, plant, model, tmp_path, monkeypatch):
+    model.save(spark, f"{tmp_path}/model")
+    monkeypatch.setattr(training, "save_table", lambda rows, _: rows)
+    log = training.score_states(spark, table_path(plant, "stack_states"), f"{tmp_path}/model", f"{tmp_path}/scores")
+    assert "lambdafunction" not in log._jdf.queryExecution().optimizedPlan().toJSON().lower()
+    states = records(read_table(spark, plant, "stack_states").withColumns(measurements_from_state()))
+    expected = {(row["run_id"], row["run_time"]): sum(row[name] is None for name in model.features) for row in states}
+    assert {(row["run_id"], row["run_time"]): row["null_inputs"] for row in records(log)} == expected
+
+
 def test_the_lead_time_report_follows_from_the_saved_score_log(spark, plant, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     features = table_path(plant, "labelled_runs")
