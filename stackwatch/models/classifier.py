@@ -27,7 +27,8 @@ from stackwatch.concurrency import in_parallel
 from stackwatch.functions.labels import HORIZON, fails_within
 from stackwatch.functions.randomness import SEED, row_seed
 from stackwatch.models.boosting import EDGE_SAMPLE_ROWS, MAX_DEPTH, bin_edges, binned, boost, tree_weights
-from stackwatch.models.tree_files import as_mllib_model
+from stackwatch.models.newton import MAX_INPUTS, minimize
+from stackwatch.models.tree_files import as_mllib_linear_model, as_mllib_model
 from stackwatch.models.tree_scores import TreeArrays
 from stackwatch.operators.metrics import with_outcomes
 from stackwatch.operators.relational import require_columns, row_key
@@ -259,11 +260,23 @@ class TrainingSet:
             fit = _BinnedFit(spec, self.scaling, F.col("_label").cast("int"), self.positives, self.negatives)
             return _boosted(self.unscaled, [fit])[0]
         positive_weight, negative_weight = spec.class_weights(self.positives, self.negatives)
+        is_narrow = len(self.scaling.features) <= MAX_INPUTS
+        if spec.model_type == LOGISTIC_REGRESSION and self.unscaled is not None and is_narrow:
+            return self._fit_by_newton(spec, np.array([negative_weight, positive_weight]))
         weight = F.when(F.col("_label") == 1, positive_weight).otherwise(negative_weight)
         examples = self.laid_out_examples() if spec.model_type == BOOSTED_TREES else self.examples
         classifier = spec.estimator(self.n_rows).fit(examples.withColumn("_weight", weight))
         return FailureModel(spec, self.scaling, classifier)
 
+    def _fit_by_newton(self, spec: ModelSpec, class_weights: np.ndarray) -> FailureModel:
+        _require_finite(self.scaling)
+        spark, settings = self.unscaled.sparkSession, spec.estimator(self.n_rows)
+        rows = self.unscaled.selectExpr(*_as_doubles(self.scaling.features), "_label")
+        with releasing_scratch():
+            folder = Location(spark, scratch_folder(spark)).mounted_path()
+            *coefficients, intercept = minimize(rows, self.scaling, class_weights, settings.getMaxIter(), folder)
+        return FailureModel(spec, self.scaling, as_mllib_linear_model(spark, settings, coefficients, intercept))
+
 
 class _BinnedFit(NamedTuple):
     """Boosted trees to be grown on the rows whose ``label`` is not null."""
@@ -312,13 +325,12 @@ def _boosted(rows: DataFrame, fits: Sequence[_BinnedFit]) -> list[FailureModel]:
     """Trees grown on all rows of each fit, binned. The fits have the same inputs, and share two passes over them."""
     spark, features = rows.sparkSession, fits[0].scaling.features
     for fit in fits:
-        if broken := [name for name, mean in zip(features, fit.means, strict=True) if not math.isfinite(mean)]:
-            raise ValueError(f"cannot train on values that are NaN or infinite: {', '.join(broken)}")
+        _require_finite(fit.scaling)
 
     def labelled(labels: Sequence[Column]) -> DataFrame:
         named = {f"_label_{number}": label for number, label in enumerate(labels)}
         wanted = rows.where(reduce(or_, [label.isNotNull() for label in labels])).withColumns(named)
-        return wanted.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in features], *named)
+        return wanted.selectExpr(*_as_doubles(features), *named)
 
     sample = labelled([fit.sampled_label(row_key(rows)) for fit in fits]).toArrow().columns
     edges = [fit.edges(sample[: len(features)], labels) for fit, labels in zip(fits, sample[len(features) :])]
@@ -331,6 +343,15 @@ def _boosted(rows: DataFrame, fits: Sequence[_BinnedFit]) -> list[FailureModel]:
     return in_parallel(spark, [partial(fit.grow, *its, cores) for fit, *its in zip(fits, parts, edges, strict=True)])
 
 
+def _require_finite(scaling: Scaling) -> None:
+    if broken := [name for name, mean in zip(scaling.features, scaling.means) if not math.isfinite(mean or 0.0)]:
+        raise ValueError(f"cannot train on values that are NaN or infinite: {', '.join(broken)}")
+
+
+def _as_doubles(features: Sequence[str]) -> list[str]:
+    return [f"double(`{name}`) AS `{name}`" for name in features]
+
+
 def _laid_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
     """The rows, divided and sorted by their keys and their number alone.
 

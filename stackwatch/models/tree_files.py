@@ -1,13 +1,21 @@
-"""Handing boosted trees to MLlib through its saved format, so that they score, save and load like its own."""
+"""Handing models to MLlib through its saved format, so that they score, save and load like its own."""
 
 import json
 import math
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from stackwatch.models.boosting import Tree
 from stackwatch.sources.scratch import releasing_scratch, scratch_folder
@@ -28,11 +36,7 @@ def as_mllib_model(
     edges: Sequence[np.ndarray],
 ) -> GBTClassificationModel:
     """A model with the parameters of ``settings``, whose trees split each input at its ``edges``."""
-
-    def metadata(kind: str, parameters: dict, **sizes: int) -> str:
-        about = {"class": f"org.apache.spark.ml.{kind}", "uid": uuid.uuid4().hex, "sparkVersion": spark.version}
-        return json.dumps({**about, "timestamp": 0, "paramMap": parameters, "defaultParamMap": {}, **sizes})
-
+    metadata = partial(_metadata, spark)
     folder, sizes = scratch_folder(spark), {"numFeatures": len(edges), "numTrees": len(trees)}
     parameters = {parameter.name: value for parameter, value in settings.extractParamMap().items()}
     whole = metadata("classification.GBTClassificationModel", parameters, **sizes)
@@ -47,6 +51,27 @@ def as_mllib_model(
     return GBTClassificationModel.read().session(spark).load(folder)
 
 
+@releasing_scratch()
+def as_mllib_linear_model(
+    spark: SparkSession, settings: LogisticRegression, coefficients: Sequence[float], intercept: float
+) -> LogisticRegressionModel:
+    """A model of two classes with the parameters of ``settings``."""
+    folder, n_inputs = scratch_folder(spark), len(coefficients)
+    parameters = {parameter.name: value for parameter, value in settings.extractParamMap().items()}
+    whole = _metadata(spark, "classification.LogisticRegressionModel", parameters)
+    fitted = 2, n_inputs, DenseVector([intercept]), DenseMatrix(1, n_inputs, coefficients, True), False
+    names = ["numClasses", "numFeatures", "interceptVector", "coefficientMatrix", "isMultinomial"]
+    data = spark.createDataFrame([fitted], names).withColumns({name: F.col(name).cast("int") for name in names[:2]})
+    small_table(spark, [{"value": whole}], "value string").coalesce(1).write.text(f"{folder}/metadata")
+    data.coalesce(1).write.parquet(f"{folder}/data")
+    return LogisticRegressionModel.read().session(spark).load(folder)
+
+
+def _metadata(spark: SparkSession, kind: str, parameters: dict, **sizes: int) -> str:
+    about = {"class": f"org.apache.spark.ml.{kind}", "uid": uuid.uuid4().hex, "sparkVersion": spark.version}
+    return json.dumps({**about, "timestamp": 0, "paramMap": parameters, "defaultParamMap": {}, **sizes})
+
+
 def _nodes(tree: Tree, edges: Sequence[np.ndarray]) -> Iterator[dict]:
     """Neither scores nor importances need a node's impurity, so it is not computed."""
     ids = {node: number for number, node in enumerate(np.flatnonzero(tree.n_rows).tolist())}
