@@ -5,18 +5,22 @@ objects per row and visits every row for every level. Here an input is five bits
 is one Spark aggregation over the smaller child of each split; the sums of its sibling are the parent's less its own.
 Sums are whole numbers, so the trees do not depend on how the rows are divided, and the rows need no sorting.
 
-The bins never change, and moving them from Spark's cache to Python for each level costs more than counting them. So
-where the shared folder is a mounted one they lie there, and only each row's margin is cached.
+Moving bins and margins from Spark's cache to Python for each level costs more than counting them. So where the shared
+folder is a mounted one they lie there, and only their paths are cached. No file changes once it is written, so a task
+can be repeated.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import pickle
+import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from operator import add
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, reduce
+from operator import add, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +45,8 @@ _BINS_PER_ROW, _MIN_TASK_BINS, _MAX_TASK_BINS = 40, 2**25, 2**28
 # Spark reads thousands of values at a time, so a value holds no more than this many bytes of codes.
 _PART_BYTES = 2**14
 _TREES_PER_CHECKPOINT = 25
+# A Python task whose input is only a few paths waits some 40 ms for TCP's delayed acknowledgement. This much does not.
+_FILLER_BYTES = 2**17
 # The most bytes of sums that are merged in one place.
 _MERGED_BYTES = 2**27
 # What rounding alone can gain in a node whose residuals are all equal.
@@ -63,21 +69,33 @@ class Tree(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Rows of one label. ``stored`` is their codes, with a column per row, or the path of the file that has them."""
+    """Rows of one label. Their ``codes`` have a column per row."""
 
     label: int
-    stored: np.ndarray | str
+    codes: np.ndarray
     margins: np.ndarray
 
-    def codes(self) -> np.ndarray:
-        if not isinstance(self.stored, str):
-            return self.stored
-        return np.asarray(np.memmap(self.stored, np.uint16, "r")).reshape(-1, len(self.margins))
-
-    def amounts(self, chosen: np.ndarray | slice) -> np.ndarray:
-        """A count of one and the size of the residual, which is the slope of the log loss, for each chosen row."""
-        residuals = 4 * _RESIDUAL_UNITS / (1 + np.exp((4.0 * self.label - 2) * self.margins[chosen]))
-        return np.rint(residuals).astype(np.int64).view(np.uint64) << _COUNT_BITS | 1
+    @classmethod
+    def of(cls, label: int, codes: np.ndarray | str, margins: np.ndarray | str, _filler: bytes = b"") -> _Block:
+        """The block of a cached tuple, which holds the arrays or the paths of their files."""
+        if isinstance(codes, str):
+            margins = np.asarray(np.memmap(margins, np.float64, "r"))
+            codes = np.asarray(np.memmap(codes, np.uint16, "r")).reshape(-1, len(margins))
+        return cls(label, codes, margins)
+
+    def amounts(self, chosen: np.ndarray | None) -> np.ndarray:
+        """A count of one and the size of the residual, which is the slope of the log loss, for some rows or all."""
+        residuals = self.margins.copy() if chosen is None else self.margins.take(chosen, mode="wrap")
+        residuals *= 4.0 * self.label - 2
+        np.exp(residuals, out=residuals)
+        residuals += 1
+        np.divide(4 * _RESIDUAL_UNITS, residuals, out=residuals)
+        # Adding 2**52 rounds a double to a whole number, and leaves that number in its low bits.
+        residuals += 2**52
+        amounts = residuals.view(np.uint64)
+        amounts <<= _COUNT_BITS
+        amounts |= 1
+        return amounts
 
 
 def bin_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -138,42 +156,70 @@ def boost(
 ) -> list[Tree]:
     """A tree per weight in ``steps``, from the two columns of one set in ``binned``, grown on so many ``cores``.
 
-    ``class_weights`` are those of labels 0 and 1. The bins are written to ``folder``, a path that all executors have
-    mounted, and without one are cached.
+    ``class_weights`` are those of labels 0 and 1. The bins, and the margins before the latest two trees, are written
+    to ``folder``, a path that all executors have mounted, and without one are cached.
     """
-    blocks, held, trees = _blocks(parts, n_rows, n_inputs, cores, folder), [], []
+    margin_folders = [_new_folder(folder)] if folder else []
+    first = blocks = _blocks(parts, n_rows, n_inputs, cores, folder, *margin_folders)
+    held, trees = [], []
     try:
         for number, step in enumerate(steps):
             # Blocks are bytes already. Cached as serialized, they would be decompressed again for every level.
             held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            if number % _TREES_PER_CHECKPOINT == 0:
+            if not number or not folder and number % _TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             tree = _grow(blocks, n_inputs, class_weights, depth)
             if not number:
                 # The first tree is fitted to labels of -1 and 1, which are half of the residuals at a margin of 0.
                 tree = tree._replace(value=tree.value / 2, gain=tree.gain / 4)
             trees.append(tree)
-            if len(held) > 1:
-                held.pop(0).unpersist()
-            splits = tree.feature, tree.last_bin, depth
-            blocks = blocks.map(partial(_corrected, splits=splits, values=step * tree.value))
+            correction = {"splits": (tree.feature, tree.last_bin, depth), "values": step * tree.value}
+            if len(held) > (2 if folder else 1):
+                held.pop(-2).unpersist()
+            if folder:
+                if number:
+                    shutil.rmtree(margin_folders.pop(0), ignore_errors=True)
+                margin_folders.append(_new_folder(folder))
+                blocks = first.mapPartitions(_shipped(_corrected_files, folders=tuple(margin_folders), **correction))
+            else:
+                blocks = blocks.map(_shipped(_corrected, **correction))
     finally:
         for cached in held:
             cached.unpersist()
     return trees
 
 
-def _blocks(parts: DataFrame, n_rows: int, n_inputs: int, cores: int, folder: str | None) -> RDD:
+def _new_folder(parent: str) -> str:
+    os.mkdir(path := f"{parent}/{uuid.uuid4().hex}")
+    return path
+
+
+def _shipped(function: Callable, **settings: object) -> Callable:
+    """A function for tasks. Its code is pickled once, which takes as long as a small level does."""
+    code = _pickled(function)
+    return lambda blocks: pickle.loads(code)(blocks, **settings)
+
+
+@cache
+def _pickled(function: Callable) -> bytes:
+    return cloudpickle.dumps(function)
+
+
+def _blocks(
+    parts: DataFrame, n_rows: int, n_inputs: int, cores: int, folder: str | None, margin_folder: str | None = None
+) -> RDD:
     """The rows as blocks before the first tree, spread evenly over the cores."""
     work = n_rows * (n_inputs + _BINS_PER_ROW)
     n_tasks = min(math.ceil(work / _MIN_TASK_BINS), math.ceil(work / _MAX_TASK_BINS / cores) * cores)
     n_codes = math.ceil(n_inputs / _BINS_PER_CODE)
 
     def block(label: int, codes: np.ndarray) -> tuple:
-        stored = codes = np.ascontiguousarray(codes)
-        if folder:
-            codes.tofile(stored := f"{folder}/{uuid.uuid4().hex}.bins")
-        return label, stored, np.zeros(codes.shape[1])
+        codes, margins, name = np.ascontiguousarray(codes), np.zeros(codes.shape[1]), uuid.uuid4().hex
+        if not folder:
+            return label, codes, margins
+        codes.tofile(codes_file := f"{folder}/{name}.bins")
+        margins.tofile(margins_file := f"{margin_folder}/{name}.margins")
+        return label, codes_file, margins_file
 
     def joined(parts: Iterable[Row]) -> Iterator[tuple]:
         lots, sizes = [[], []], [0, 0]
@@ -201,58 +247,80 @@ def _nodes(codes: np.ndarray, feature: np.ndarray, last_bin: np.ndarray, level:
     """The node of each row on some level."""
     feature, last_bin = feature.tolist(), last_bin.tolist()
     nodes = np.ones(codes.shape[1], np.min_scalar_type(len(feature)))
-    bins = {
-        place: (codes[place // _BINS_PER_CODE] >> _BIN_BITS * (place % _BINS_PER_CODE)).astype(np.uint8) & N_BINS - 1
-        for place in set(feature[1 : 2**level])
-    }
+    bins, is_here, is_above = np.empty(len(nodes), np.uint16), *np.empty((2, len(nodes)), bool)
     for first in (2**above for above in range(level)):
         goes_right = np.zeros(len(nodes), bool)
         for node in range(first, 2 * first):
             if last_bin[node] < N_BINS:
-                goes_right |= (nodes == node) & (bins[feature[node]] > last_bin[node])
-        nodes += nodes + goes_right.view(np.uint8)
+                code, shift = feature[node] // _BINS_PER_CODE, _BIN_BITS * (feature[node] % _BINS_PER_CODE)
+                np.bitwise_and(codes[code], N_BINS - 1 << shift, out=bins)
+                np.greater(bins, last_bin[node] << shift, out=is_above)
+                is_above &= np.equal(nodes, node, out=is_here)
+                goes_right |= is_above
+        nodes += nodes
+        nodes += goes_right.view(np.uint8)
     return nodes
 
 
+def _members(nodes: np.ndarray, counted: np.ndarray) -> list[np.ndarray]:
+    """The rows in each of some nodes. One search for them all and a sort beat a search for each."""
+    chosen = np.flatnonzero(reduce(or_, (nodes == node for node in counted.tolist())))
+    if len(counted) == 1:
+        return [chosen]
+    order = np.argsort(found := nodes.take(chosen), kind="stable")
+    chosen, found, wanted = chosen.take(order), found.take(order), counted.astype(nodes.dtype)
+    return [chosen[start:end] for start, end in zip(found.searchsorted(wanted), found.searchsorted(wanted, "right"))]
+
+
 def _corrected(fields: tuple, splits: tuple, values: np.ndarray) -> tuple:
     """A block after one more tree. Blocks are cached as plain tuples, which pickle without this module's code."""
-    block = _Block(*fields)
-    return block.label, block.stored, block.margins + values.take(_nodes(block.codes(), *splits))
+    block = _Block.of(*fields)
+    margins = values.take(_nodes(block.codes, *splits), mode="wrap")
+    margins += block.margins
+    return *fields[:2], margins
+
+
+def _corrected_files(blocks: Iterable[tuple], folders: tuple, splits: tuple, values: np.ndarray) -> Iterator[tuple]:
+    """``_corrected`` from the margins in one folder into the next. A file is complete before it has its name."""
+    for number, (label, codes, first_margins) in enumerate(blocks):
+        earlier, later = (f"{folder}/{os.path.basename(first_margins)}" for folder in folders)
+        _corrected((label, codes, earlier), splits, values)[-1].tofile(draft := f"{later}.{uuid.uuid4().hex}")
+        os.replace(draft, later)
+        yield label, codes, later, bytes(0 if number else _FILLER_BYTES)
 
 
 def _sums(blocks: Iterable[tuple], splits: tuple, counted: np.ndarray, n_inputs: int) -> Iterator[np.ndarray]:
     """The rows and the residuals in the ``counted`` nodes, each by node, label, input and bin."""
     totals = np.zeros((len(counted), 2, 2, n_inputs, N_BINS), np.uint64)
-    for block in map(_Block._make, blocks):
-        codes = block.codes()
-        nodes = _nodes(codes, *splits)
-        members = dict(enumerate(np.flatnonzero(nodes == node) for node in counted.tolist()))
+    for block in (_Block.of(*fields) for fields in blocks):
+        members = dict(enumerate(_members(_nodes(block.codes, *splits), counted)))
         few = {at: chosen for at, chosen in members.items() if 0 < len(chosen) < _ROWS_FOR_CODES}
-        found = {at: _by_code(block, codes, chosen) for at, chosen in members.items() if len(chosen) >= _ROWS_FOR_CODES}
+        found = {at: _by_code(block, chosen) for at, chosen in members.items() if len(chosen) >= _ROWS_FOR_CODES}
         if few:
-            found |= zip(few, _by_bin(block, codes, list(few.values())), strict=True)
+            found |= zip(few, _by_bin(block, list(few.values())), strict=True)
         for at, packed in found.items():
             totals[at, 0, block.label] += packed[:n_inputs] & 2**_COUNT_BITS - 1
             totals[at, 1, block.label] += packed[:n_inputs] >> _COUNT_BITS
     yield totals
 
 
-def _by_code(block: _Block, codes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _by_code(block: _Block, chosen: np.ndarray) -> np.ndarray:
     """The amounts of many rows by input and bin. One addition per code fills a cube, whose sides are three inputs."""
-    is_all = len(chosen) == codes.shape[1]
-    amounts, cube = block.amounts(slice(None) if is_all else chosen), np.empty((N_BINS, N_BINS**2), np.uint64)
-    sums = np.empty((len(codes), _BINS_PER_CODE, N_BINS), np.uint64)
-    for of_code, its_codes in zip(sums, codes, strict=True):
+    is_all = len(chosen) == len(block.margins)
+    amounts, cube = block.amounts(None if is_all else chosen), np.empty((N_BINS, N_BINS**2), np.uint64)
+    sums, cells = np.empty((len(block.codes), _BINS_PER_CODE, N_BINS), np.uint64), np.empty(len(chosen), np.intp)
+    for of_code, its_codes in zip(sums, block.codes, strict=True):
         cube.fill(0)
-        np.add.at(cube.ravel(), (its_codes if is_all else its_codes.take(chosen, mode="wrap")).astype(np.intp), amounts)
+        cells[:] = its_codes if is_all else its_codes.take(chosen, mode="wrap")
+        np.add.at(cube.ravel(), cells, amounts)
         square = cube.sum(axis=0).reshape(N_BINS, N_BINS)
         of_code[:] = square.sum(axis=0), square.sum(axis=1), cube.sum(axis=1)
     return sums.reshape(-1, N_BINS)
 
 
-def _by_bin(block: _Block, codes: np.ndarray, groups: Sequence[np.ndarray]) -> np.ndarray:
+def _by_bin(block: _Block, groups: Sequence[np.ndarray]) -> np.ndarray:
     """The amounts of small groups of rows by group, input and bin."""
-    chosen = np.concatenate(groups)
+    codes, chosen = block.codes, np.concatenate(groups)
     cells = np.repeat(N_BINS * np.arange(len(groups), dtype=np.uint16), [*map(len, groups)])
     amounts, sums = block.amounts(chosen), np.zeros((len(codes), _BINS_PER_CODE, len(groups) * N_BINS), np.uint64)
     for of_code, its_codes in zip(sums, codes.take(chosen, axis=1, mode="wrap"), strict=True):
@@ -267,7 +335,7 @@ def _grow(blocks: RDD, n_inputs: int, class_weights: np.ndarray, depth: int) ->
     counted, parents = [1], {}
     for level in range(max(depth, 1)):
         splits = tree.feature, tree.last_bin, level
-        parts = blocks.mapPartitions(partial(_sums, splits=splits, counted=np.array(counted), n_inputs=n_inputs))
+        parts = blocks.mapPartitions(_shipped(_sums, splits=splits, counted=np.array(counted), n_inputs=n_inputs))
         is_large = n_tasks * len(counted) * n_inputs * N_BINS * 32 > _MERGED_BYTES
         sums = dict(zip(counted, parts.treeReduce(add) if is_large else parts.reduce(add), strict=True))
         sums |= {node ^ 1: parents[node // 2] - own for node, own in sums.items() if node > 1}

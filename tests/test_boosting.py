@@ -154,3 +154,20 @@ def test_margins_are_not_decompressed_for_every_level(spark, monkeypatch):
     with setting(spark, SMALL_SET_SETTING, "100"):
         FailureModel.fit(made_up_rows(spark, 400), INPUTS, ModelSpec(trees=2, depth=1))
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+def test_a_level_moves_no_rows_to_python_and_lost_blocks_are_made_again(spark, monkeypatch):
+    training, spec = TrainingSet.of(made_up_rows(spark, 140_000), INPUTS), ModelSpec(trees=4, depth=2)
+    expected, moved, kept, grow = training.fit(spec), [], [], boosting._grow
+
+    def after_a_loss(blocks, *settings):
+        moved.append(blocks.map(pickle.dumps).map(len).sum())
+        blocks._jrdd.unpersist(True)
+        tree = grow(blocks, *settings)
+        kept.append(len({file.parent for file in Path(urlparse(checkpoint_root(spark)).path).rglob("*.margins")}))
+        return tree
+
+    monkeypatch.setattr(boosting, "_grow", after_a_loss)
+    model = training.fit(spec)
+    assert max(moved) < 140_000 and kept == [1, 2, 2, 2]
+    assert model.classifier.toDebugString.splitlines()[1:] == expected.classifier.toDebugString.splitlines()[1:]
